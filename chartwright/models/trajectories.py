@@ -94,7 +94,7 @@ def _mean_curve() -> Column:
 
 
 def _cluster_means(curves: DataFrame, cluster: Column) -> Centres:
-    return dict(sorted(curves.groupBy(cluster).agg(_mean_curve()).collect()))
+    return dict(sorted(curves.withColumn("cluster", cluster).groupBy("cluster").agg(_mean_curve()).collect()))
 
 
 def _distance(centre: list[float]) -> Column:

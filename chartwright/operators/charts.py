@@ -11,10 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week, on_calendar
 from chartwright.operators.movement import rank_weeks, with_movement
 from chartwright.operators.relational import concat_in_order, ids_as, skew_join
 from chartwright.schemas import Catalog
+from chartwright.sources.scratch import materialise
 
 CHART_COLUMNS = ("song_id", "rank", "track_name", "artist_names", "record_company_name", "streams")
 FULL_CHART_COLUMNS = (*CHART_COLUMNS, "previous", "move", "type_move", "peak")
@@ -121,11 +123,15 @@ def top_songs_week_full(catalog: Catalog, start: date, end: date, first_end: dat
     """A calendar week's chart with movement and peak, in rank order. Any other period has no rows."""
     if not on_calendar(start, end, first_end):
         catalog = replace(catalog, weeks_songs=catalog.weeks_songs.limit(0))
-    ranks = weekly_ranks(catalog, end, first_end)
-    listed = ranks.where(F.col("end_date") == end).select("song_id")
+    played = period_facts(catalog.weeks_songs, start, end).select("song_id").distinct()
+    ranks, listed = concurrently(
+        played.sparkSession,
+        lambda: weekly_ranks(catalog, end, first_end),
+        lambda: materialise(song_details(catalog, only=played)),
+    )
     # Earlier weeks are ranked over all their songs; only then is history narrowed to the listed ones.
     chart = with_movement(ranks.join(listed, "song_id", "left_semi")).where(F.col("end_date") == end)
-    return chart.join(song_details(catalog, only=listed), "song_id").select(*FULL_CHART_COLUMNS).orderBy("rank")
+    return chart.join(listed, "song_id").select(*FULL_CHART_COLUMNS).orderBy("rank")
 
 
 def top_songs_week_moves(catalog: Catalog, start: date, end: date, first_end: date = FIRST_WEEK_END) -> DataFrame:

@@ -25,12 +25,11 @@ def skew_join(
     that silently. Null-safe keys are hashed as expressions of their own, so this join shares its shuffles
     with neither. A side that is measured to be small is still broadcast.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    renamed = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matches = [f"`{key}` <=> `{other}`" for key, other in renamed.items()]
     if not nulls_match:
-        right = right.dropna(subset=keys)
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+        matches += [f"`{other}` IS NOT NULL" for other in renamed.values()]
+    return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
 def ids_as(table: DataFrame, column: str) -> DataFrame:

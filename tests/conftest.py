@@ -1,9 +1,15 @@
 import os
+from dataclasses import replace
 
 import pytest
 
-from chartwright import Warehouse, build_session
+from chartwright import Catalog, Warehouse, build_session
+from chartwright.operators.normalise import normalise
+from chartwright.operators.repair import delete_duplicate_songs, remap_facts
 from chartwright.session import local_settings
+from chartwright.sources.scratch import materialise
+from tests.golden import golden_staging
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +24,37 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables(seed=1), []))
+
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def tables(request):
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def unrepaired(spark):
+    """The golden feed, normalised."""
+    catalog = normalise(golden_staging(spark))
+    return Catalog.of(lambda table: materialise(catalog[table]))
+
+
+@pytest.fixture(scope="session")
+def repaired(unrepaired):
+    """The golden feed, normalised and with its duplicate songs merged."""
+    remapped = replace(unrepaired, weeks_songs=remap_facts(unrepaired.weeks_songs, unrepaired.songs))
+    catalog = delete_duplicate_songs(remapped)
+    return Catalog.of(lambda table: materialise(catalog[table]))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartwright.schemas import STAGING, Catalog
+from chartwright.schemas import CATALOG_TABLES, STAGING, Catalog
 
 SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR"}
 
@@ -24,9 +24,13 @@ def period(number):
     return week(number) - timedelta(days=6), week(number)
 
 
-def frame(spark, ddl, rows):
+def arrow_table(ddl, rows):
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), ddl)
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark, ddl, rows):
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
 def staged(spark, *rows):
@@ -40,6 +44,22 @@ def catalog_of(spark, **rows):
     return Catalog.of(lambda table: frame(spark, table.ddl, rows.get(table.name, [])))
 
 
+def store(warehouse, catalog):
+    draft = warehouse.open()
+    draft.replace_all({table: catalog[table] for table in CATALOG_TABLES})
+    draft.commit()
+
+
+def contents(catalog):
+    return {table.name: rows_of(catalog[table]) for table in CATALOG_TABLES}
+
+
+def final_plan(result):
+    """The physical plan that adaptive execution ended up running."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(result, *columns):
     """A result as sorted tuples, with nulls first."""
     return in_order((result.select(*columns) if columns else result).collect())
