@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from chartwright.plans.loading import chart_from_files
+from chartwright.plans.end_to_end import chart_from_files, update_from_files
 from chartwright.queries.registry import all_queries
 from chartwright.session import build_session, local_settings
 
@@ -16,7 +16,7 @@ PARSERS = {date: date.fromisoformat, int: int}
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="chartwright", description="Run a chart job or report.")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for query in (*all_queries().values(), chart_from_files):
+    for query in (*all_queries().values(), chart_from_files, update_from_files):
         summary = inspect.getdoc(query).splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(query.__name__, help=summary, description=inspect.getdoc(query)), query)
 

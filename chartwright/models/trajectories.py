@@ -11,7 +11,7 @@ from chartwright.schemas import Table
 from chartwright.sources.scratch import materialise
 from chartwright.sources.warehouse import Warehouse
 
-CURVE_WEEKS = 8
+CURVE = tuple(f"week_{week}" for week in range(8))
 TRAJECTORY_CLUSTERS = Table(
     "trajectory_clusters", {"cluster": "int", "tracks": "bigint", "mean_curve": "array<double>"}
 )
@@ -38,17 +38,13 @@ def decay_rates(points: DataFrame, min_points: int = 4) -> DataFrame:
 
 
 def opening_curves(points: DataFrame) -> DataFrame:
-    """``(uri, first_end_date, curve)`` for tracks present in all their first eight weeks, scaled to a peak of 1."""
+    """``(uri, first_end_date, *CURVE)`` for tracks present in all their first eight weeks, scaled to a peak of 1."""
     age = weeks_between("first_end_date", "end_date")
-    opening = points.withColumn("first_end_date", F.min("end_date").over(Window.partitionBy("uri")))
-    curve = [F.max(F.when(age == week, F.col("streams"))) / F.max("streams") for week in range(CURVE_WEEKS)]
-    return (
-        opening.where(age < CURVE_WEEKS)
-        .groupBy("uri", "first_end_date")
-        .agg(F.array(*curve).alias("curve"), F.count("*").alias("weeks"))
-        .where(F.col("weeks") == CURVE_WEEKS)
-        .drop("weeks")
-    )
+    dated = points.withColumn("first_end_date", F.min("end_date").over(Window.partitionBy("uri")))
+    curve = [
+        (F.max(F.when(age == week, F.col("streams"))) / F.max("streams")).alias(name) for week, name in enumerate(CURVE)
+    ]
+    return dated.where(age < len(CURVE)).groupBy("uri", "first_end_date").agg(*curve).dropna()
 
 
 def cluster_trajectories(
@@ -80,8 +76,8 @@ def cluster_trajectories(
 
 
 def _by_lateness(curves: DataFrame, clusters: int) -> Column:
-    weights = [F.col("curve")[week] for week in range(CURVE_WEEKS)]
-    lateness = F.floor(100 * sum(week * weight for week, weight in enumerate(weights)) / sum(weights))
+    mean_week = sum(week * F.col(name) for week, name in enumerate(CURVE)) / sum(map(F.col, CURVE))
+    lateness = F.floor(100 * mean_week)
     # An exact percentile is cheap here, because lateness takes at most 700 values.
     shares = [number / clusters for number in range(1, clusters + 1)]
     borders = curves.agg(F.percentile(lateness, shares)).first()[0] or []
@@ -90,7 +86,7 @@ def _by_lateness(curves: DataFrame, clusters: int) -> Column:
 
 def _mean_curve() -> Column:
     """Cut to 12 decimals, so that the order in which tasks add up their curves leaves no trace."""
-    return F.array(*(F.round(F.avg(F.col("curve")[week]), 12) for week in range(CURVE_WEEKS)))
+    return F.array(*(F.round(F.avg(name), 12) for name in CURVE))
 
 
 def _cluster_means(curves: DataFrame, cluster: Column) -> Centres:
@@ -98,7 +94,7 @@ def _cluster_means(curves: DataFrame, cluster: Column) -> Centres:
 
 
 def _distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow(curve[{week}] - {value!r}D, 2)" for week, value in enumerate(centre)))
+    return F.expr(" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(CURVE, centre)))
 
 
 def _nearest(centres: Centres) -> Column:
@@ -113,7 +109,7 @@ def _with_missing_centres(curves: DataFrame, means: Centres, clusters: int) -> C
     """Restart each empty cluster at the curve that is farthest from every centre, while there is one."""
     centres = dict(means)
     for number in sorted(set(range(clusters)) - means.keys()):
-        distance, curve = curves.agg(F.max(F.struct(_nearest(centres)["distance"], "curve"))).first()[0]
+        distance, *curve = curves.agg(F.max(F.struct(_nearest(centres)["distance"], *CURVE))).first()[0]
         if distance < 1e-18:
             break
         centres[number] = curve

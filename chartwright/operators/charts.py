@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week, on_calendar
-from chartwright.operators.movement import rank_weeks, with_movement
+from chartwright.operators.movement import rank_top, rank_weeks, with_movement
 from chartwright.operators.relational import concat_in_order, ids_as, skew_join
 from chartwright.schemas import Catalog
 from chartwright.sources.scratch import materialise
@@ -139,6 +139,13 @@ def top_songs_week_moves(catalog: Catalog, start: date, end: date, first_end: da
     return top_songs_week_full(catalog, start, end, first_end).drop("peak")
 
 
+def top_charts(catalog: Catalog, places: int, first_end: date = FIRST_WEEK_END) -> DataFrame:
+    """Every week's full chart as a list of ``places`` songs. A song is NEW or a RE-ENTRY when it joins that list."""
+    ranks = materialise(rank_top(chart_entries(catalog, first_end=first_end), places))
+    listed = song_details(catalog, only=ranks.select("song_id").distinct())
+    return with_movement(ranks).join(listed, "song_id").select("end_date", *FULL_CHART_COLUMNS)
+
+
 def ranks_up_to(ranks: DataFrame, end: date, include_week: bool | None) -> DataFrame:
     """``(found_song_id, found_rank)`` of the weeks before ``end``, and of ``end`` itself if the flag is true."""
     return ranks.where(F.col("end_date") <= _last_day(end, include_week)).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.operators.relational import skew_join
+from chartwright.operators.relational import replace_ids, skew_join
 from chartwright.schemas import STAGED_SONG_KEY
 from chartwright.sources.scratch import materialise, materialise_counted
 
@@ -29,7 +29,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         lesser = F.when(own < other, F.col("node")).otherwise(F.col("neighbour"))
         merge = materialise(neighbours.groupBy("node").agg(F.min_by(lesser, F.least(own, other)).alias("into")))
         merges.append(merge)
-        edges, remaining = materialise_counted(_simplified(_follow(_follow(edges, "a", merge), "b", merge)))
+        edges, remaining = materialise_counted(_simplified(replace_ids(replace_ids(edges, "a", merge), "b", merge)))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
@@ -37,8 +37,8 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     # Composed from the last step backwards, where the tables are smallest.
     final = merges.pop()
     while merges:
-        final = _follow(merges.pop(), "into", final)
-    return materialise(_follow(labelled, "component", final))
+        final = replace_ids(merges.pop(), "into", final)
+    return materialise(replace_ids(labelled, "component", final))
 
 
 def song_identity_clusters(staging: DataFrame) -> DataFrame:
@@ -61,8 +61,3 @@ def song_identity_clusters(staging: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    moved = skew_join(rows, merge.toDF(column, "_into"), column, "left")
-    return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")

@@ -1,5 +1,6 @@
 """Checks on delivered records, each a row with ``file_name``, ``line_no`` and ``line``. Line 1 is a header."""
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -22,8 +23,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``field_count``, ``integer`` and ``date``, and the feed columns are null.
     """
     line, fields = F.col("line"), F.col("_fields")
-    # Generating the fields, instead of projecting them, stops a later filter from re-splitting per use.
-    split = lines.select("*", F.explode(F.array(raw_fields(line))).alias("_fields"))
+    split = lines.withColumn("_fields", raw_fields(line))
     texts = split.withColumns({f"_{name}": field_text(F.get(fields, i)) for i, name in enumerate(FEED_COLUMNS)})
     typed = texts.withColumns({name: typed_value(F.col(f"_{name}"), kind) for name, kind in FEED_COLUMNS.items()})
 
@@ -38,7 +38,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .when(unreadable("date"), "date")
     )
     values = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in FEED_COLUMNS]
-    return typed.withColumn("reason", reason).select(*lines.columns, "reason", *values)
+    # A filter is not pushed through a generator. Pushed through a projection, it would split the line per use.
+    return typed.withColumn("reason", reason).select(*lines.columns, F.inline(F.array(F.struct("reason", *values))))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -46,9 +47,10 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return parse_records(lines.where(is_record())).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
-def file_arrivals(lines: DataFrame) -> DataFrame:
-    """``(file_name, arrived_at)``: a file has arrived when its last line has."""
-    return lines.groupBy("file_name").agg(F.max("received_at").alias("arrived_at"))
+def split_by_arrival(lines: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files that arrived before ``day``, and the rest. A file arrives with its last line."""
+    late = lines.where(F.col("received_at").cast("date") >= day).select("file_name").distinct()
+    return skew_join(lines, late, "file_name", "left_anti"), skew_join(lines, late, "file_name", "left_semi")
 
 
 def find_resent_files(lines: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions.text import comma_tokens, match_name
-from chartwright.operators.relational import skew_join
-from chartwright.schemas import STAGED_SONG_KEY
+from chartwright.operators.relational import skew_join, union_all
+from chartwright.schemas import NAME_TABLES, STAGED_SONG_KEY, Catalog
 from chartwright.sources.scratch import materialise
 
 
@@ -29,11 +29,12 @@ def suspect_comma_names(staging: DataFrame, min_songs: int = 2) -> DataFrame:
     )
 
 
-def name_variants(names: DataFrame) -> DataFrame:
-    """The ``(table_name, id, name)`` rows that share their ``match_name`` with another row of the same table.
+def name_variants(catalog: Catalog) -> DataFrame:
+    """The artists and labels that share their ``match_name`` with another row of the same table.
 
-    Each gets its group's ``first_id`` and ``group_size``.
+    Each comes as ``(table_name, id, name, match_name)`` with its group's ``first_id`` and ``group_size``.
     """
+    names = union_all(catalog[table].select(F.lit(table.name).alias("table_name"), "*") for table in NAME_TABLES)
     key = ["table_name", "match_name"]
     folded = materialise(names.dropna(subset="name").withColumn("match_name", match_name("name")))
     groups = folded.groupBy(*key).agg(F.min("id").alias("first_id"), F.count("*").alias("group_size"))

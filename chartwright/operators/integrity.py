@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from chartwright.functions.bits import block_of, mask_agg
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week
 from chartwright.operators.relational import ids_as, skew_join, union_all
 from chartwright.schemas import CATALOG_TABLES, FOREIGN_KEYS, UNIQUE_KEYS, Catalog, Table
@@ -72,17 +73,17 @@ def broken_unique_keys(catalog: Catalog) -> DataFrame:
 
 
 def require_sound(catalog: Catalog) -> None:
-    """Raise :class:`IntegrityError` unless every primary key, unique key and foreign key holds."""
-    findings = [
-        check_primary_key(catalog[table], ["id"]).select(F.lit(f"primary key of {table.name}"))
-        for table in CATALOG_TABLES
-    ]
-    findings += [
-        broken_unique_keys(catalog).select(F.format_string("unique key of %s", "table_name")),
-        broken_references(catalog).select(F.format_string("foreign key %s.%s", "table_name", "column_name")),
-    ]
-    broken = union_all(rules.toDF("rule") for rules in findings).groupBy("rule").count().collect()
-    if broken:
+    """Raise :class:`IntegrityError` unless every primary key, unique key and foreign key holds.
+
+    This guards every rebuild of the catalog and only has to count, so it shuffles masks of ids instead of rows.
+    """
+    faults = {f"primary key of {table.name}": _surplus_rows(catalog[table], ["id"]) for table in CATALOG_TABLES}
+    for table, key in UNIQUE_KEYS.items():
+        faults[f"unique key of {table.name}"] = _surplus_rows(catalog[table].dropna(subset=list(key)), key)
+    for child, column, parent in FOREIGN_KEYS:
+        faults[f"foreign key {child.name}.{column}"] = _missing_ids(catalog[child], column, catalog[parent])
+    found = union_all(counts.where("n > 0").withColumn("rule", F.lit(rule)) for rule, counts in faults.items())
+    if broken := found.groupBy("rule").sum("n").collect():
         raise IntegrityError("; ".join(f"{rule}: {count} broken" for rule, count in sorted(broken)))
 
 
@@ -138,3 +139,19 @@ def uncharted_facts(catalog: Catalog, first_end: date = FIRST_WEEK_END) -> DataF
     )
     judged = skew_join(catalog.weeks_songs, songs, "song_id", "left")
     return judged.select("id", "song_id", "end_date", "streams", reason.alias("reason")).dropna(subset="reason")
+
+
+def _surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Counts ``n`` that add up to the rows whose key repeats another's or begins with a null."""
+    first, *rest = key
+    if rows.schema[first].dataType == StringType():
+        return rows.groupBy(*key).agg((F.count("*") - F.least(F.count(first), F.lit(1))).alias("n")).select("n")
+    surplus = F.count("*") - F.zeroifnull(F.bit_count(mask_agg(first)))
+    return rows.groupBy(block_of(first), *rest).agg(surplus.alias("n")).select("n")
+
+
+def _missing_ids(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Counts ``n`` that add up to the distinct non-null values of ``column`` that are no id of ``parent``."""
+    ids = union_all([child.select(column), parent.select("id")]).withColumn("either", F.coalesce(column, "id"))
+    missing = mask_agg(column).bitwiseAND(F.bitwise_not(F.zeroifnull(mask_agg("id"))))
+    return ids.groupBy(block_of("either")).agg(F.bit_count(missing).alias("n")).select("n")

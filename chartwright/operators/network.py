@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.functions.bits import mask_agg
 from chartwright.operators.components import both_ways, with_components
 from chartwright.operators.pairs import pairs_within
 from chartwright.operators.relational import ids_as, skew_join, union_all
@@ -101,12 +102,7 @@ def partnerships(casts: DataFrame, ensemble_cast: int = ENSEMBLE_CAST) -> Partne
     largest = [row.song_id for row in sizes.orderBy(F.desc("count"), "song_id").limit(MASK_BITS).collect()]
     is_ensemble = F.col("song_id").isin(largest)
     bit = F.array_position(F.lit(largest).cast("array<bigint>"), F.col("song_id")) - 1
-    masks = (
-        casts.where(is_ensemble)
-        .withColumn("bit", bit.cast("int"))
-        .groupBy("artist_id")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-    )
+    masks = casts.where(is_ensemble).withColumn("bit", bit).groupBy("artist_id").agg(mask_agg("bit").alias("mask"))
     links = pairs_within(casts.where(~is_ensemble), ["song_id"], "artist_id").select("a", "b").distinct()
     return Partnerships(materialise(links), materialise(masks) if largest else masks, len(largest))
 

@@ -21,8 +21,9 @@ def split_artist_names(staging: DataFrame) -> DataFrame:
 
 def new_artists(staging: DataFrame, stored: DataFrame | None = None, start: int | None = None) -> DataFrame:
     """``(id, name)`` of the artists not stored yet, by first appearance, from ``start`` or after the stored ids."""
-    mentions = split_artist_names(staging).select("name", F.struct("id", "pos").alias("seen"))
-    return _new_names(mentions, stored, start)
+    # As one number, (id, pos) has a minimum that Spark finds by hashing; a struct would sort every token.
+    seen = F.col("id").cast("decimal(19, 0)") * 2**31 + F.col("pos")
+    return _new_names(split_artist_names(staging).select("name", seen.alias("seen")), stored, start)
 
 
 def new_record_companies(staging: DataFrame, stored: DataFrame | None = None, start: int | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts whose positions differ only in these low bits are concatenated by the same task.
@@ -37,6 +37,12 @@ def ids_as(table: DataFrame, column: str) -> DataFrame:
     return table.select(F.col("id").alias(column))
 
 
+def replace_ids(rows: DataFrame, column: str, replacements: DataFrame) -> DataFrame:
+    """Replace the values of ``column`` that the two-column frame of (old, new) ids lists, and keep the others."""
+    matched = skew_join(rows, replacements.toDF(column, "_new_id"), column, "left")
+    return matched.withColumn(column, F.coalesce("_new_id", column)).drop("_new_id")
+
+
 def concat_in_order(
     rows: DataFrame, keys: Sequence[str], position: str, separators: Mapping[str, str], sums: Sequence[str] = ()
 ) -> DataFrame:
@@ -47,11 +53,12 @@ def concat_in_order(
     receives the finished pieces of its result.
     """
 
-    def joined_by(order: str) -> list:
-        texts = [
-            F.expr(f"listagg(`{column}`, '{separator}') WITHIN GROUP (ORDER BY `{order}`)").alias(column)
-            for column, separator in separators.items()
-        ]
+    def joined(column: str, order: str) -> Column:
+        pieces = F.collect_list(F.when(F.isnotnull(column), F.struct(order, column)))
+        return F.when(F.array_size(pieces) > 0, F.array_join(F.sort_array(pieces)[column], separators[column]))
+
+    def joined_by(order: str) -> list[Column]:
+        texts = [joined(column, order).alias(column) for column in separators]
         return texts + [F.sum(column).alias(column) for column in sums]
 
     chunks = rows.groupBy(*keys, F.shiftright(position, CHUNK_BITS).alias("_chunk")).agg(*joined_by(position))

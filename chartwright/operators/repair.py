@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartwright.operators.charts import named_credits
 from chartwright.operators.integrity import IntegrityError, check_unique
-from chartwright.operators.relational import concat_in_order, ids_as, skew_join, union_all
+from chartwright.operators.relational import concat_in_order, ids_as, replace_ids, skew_join, union_all
 from chartwright.schemas import FACT_KEY, SONG_KEY, Catalog
 
 OnConflict = Literal["error", "sum"]
@@ -81,12 +81,7 @@ def song_merge_groups(songs: DataFrame, facts: DataFrame) -> DataFrame:
 
 def repoint(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Move each ``song_id`` to its survivor, keeping the old one as ``original_id``. Unknown ids stay."""
-    moves = duplicates.select("id", "first_id").toDF("song_id", "_survivor")
-    return (
-        skew_join(rows, moves, "song_id", "left")
-        .withColumns({"song_id": F.coalesce("_survivor", "song_id"), "original_id": F.col("song_id")})
-        .drop("_survivor")
-    )
+    return replace_ids(rows.withColumn("original_id", F.col("song_id")), "song_id", duplicates.select("id", "first_id"))
 
 
 def resolve_collisions(facts: DataFrame, on_conflict: OnConflict) -> DataFrame:

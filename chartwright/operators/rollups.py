@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.functions.bits import block_of, mask_agg
 from chartwright.functions.weeks import FIRST_WEEK_END, weeks_between
 from chartwright.operators.chart_history import total_streams
 from chartwright.operators.charts import calendar_totals, chartable_songs, named_credits, weekly_ranks
@@ -34,8 +35,8 @@ def artist_career_totals(catalog: Catalog, first_end: date = FIRST_WEEK_END) ->
     """
     week = weeks_between(F.lit(first_end), "end_date")
     ranks = weekly_ranks(catalog, first_end=first_end).withColumn("week", week)
-    song_spans = ranks.groupBy("song_id", F.shiftright("week", 6).alias("span")).agg(
-        F.bit_or(F.expr("shiftleft(1L, week % 64)")).alias("weeks"),
+    song_spans = ranks.groupBy("song_id", block_of("week").alias("span")).agg(
+        mask_agg("week").alias("weeks"),
         total_streams().alias("streams"),
         F.min("rank").alias("peak"),
     )

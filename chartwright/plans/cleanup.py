@@ -1,4 +1,4 @@
-"""Jobs that take rows out of the catalog: merging duplicate songs, and takedowns."""
+"""Jobs that take rows out of the catalog: merging duplicate songs and names, and takedowns."""
 
 import logging
 
@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.operators import integrity, repair
-from chartwright.operators.relational import ids_as, skew_join, union_all
-from chartwright.schemas import ARTISTS, CATALOG_TABLES, RECORD_COMPANIES, SONG_ARTIST, SONGS, WEEKS_SONGS, Table
+from chartwright.operators.feed_quality import name_variants
+from chartwright.operators.relational import ids_as, replace_ids, skew_join, union_all
+from chartwright.schemas import (
+    ARTISTS,
+    CATALOG_TABLES,
+    FOREIGN_KEYS,
+    NAME_TABLES,
+    RECORD_COMPANIES,
+    SONG_ARTIST,
+    SONGS,
+    WEEKS_SONGS,
+    Table,
+)
 from chartwright.sources.scratch import materialise_counted
 from chartwright.sources.warehouse import Warehouse
 
@@ -37,12 +48,33 @@ def merge_duplicate_songs(warehouse: Warehouse, strict: bool = False) -> DataFra
 
     repaired = repair.delete_duplicate_songs(catalog, duplicates)
     draft.replace_all({SONGS: repaired.songs, SONG_ARTIST: repaired.song_artist})
-    draft.commit()
+    draft.commit(duplicate_songs=count)
 
     credits = draft.read(SONG_ARTIST).groupBy("song_id").agg(F.count("*").alias("credit_count"))
     return skew_join(facts, credits, "song_id", "left").fillna({"credit_count": 0})
 
 
+def merge_name_variants(warehouse: Warehouse) -> DataFrame:
+    """Merge artists and labels that are spelling variants into the first of them, with their credits and songs.
+
+    The result is ``(table_name, id, name, first_id, moved_rows)`` per removed name. Merging labels can turn their
+    songs into duplicates, so this belongs before :func:`merge_duplicate_songs`.
+    """
+    draft = warehouse.open()
+    catalog = draft.catalog()
+    variants, count = materialise_counted(name_variants(catalog).where(F.col("id") != F.col("first_id")))
+    changed, reports = {}, []
+    for child, column, parent in (key for key in FOREIGN_KEYS if key.parent in NAME_TABLES):
+        removed = variants.where(F.col("table_name") == parent.name)
+        changed[parent] = catalog[parent].join(removed, "id", "left_anti")
+        changed[child] = replace_ids(catalog[child], column, removed.select("id", "first_id"))
+        uses = catalog[child].groupBy(F.col(column).alias("id")).agg(F.count("*").alias("moved_rows"))
+        reports.append(removed.join(uses, "id", "left").fillna({"moved_rows": 0}))
+    draft.replace_all(changed)
+    draft.commit(merged_names=count)
+    return union_all(reports).select("table_name", "id", "name", "first_id", "moved_rows")
+
+
 def take_down(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Delete the requested labels, artists and songs with their dependants; return every row's ``outcome``."""
     draft = warehouse.open()

@@ -30,18 +30,24 @@ def merge_facts(draft: Draft, changes: DataFrame, key: Sequence[str]) -> DataFra
     return identified
 
 
-def upsert_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Apply the latest valid update per song and period, and return every fact with its ``action``.
+def apply_updates(draft: Draft, updates: DataFrame) -> DataFrame:
+    """:func:`merge_facts` for the latest valid update per song and period.
 
     Updates with a null key or an unknown song go to ``rejected_updates``.
     """
-    draft = warehouse.open()
     screened = materialise(upserts.screen_updates(updates, draft.read(SONGS)))
     merged, _ = concurrently(
         draft.spark,
         partial(merge_facts, draft, upserts.latest_updates(screened.where(F.isnull("reason"))), FACT_KEY),
         partial(draft.append_missing, REJECTED_UPDATES, screened.dropna(subset="reason")),
     )
+    return merged
+
+
+def upsert_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Commit :func:`apply_updates`, and return every fact with its ``action``: insert, update or keep."""
+    draft = warehouse.open()
+    merged = apply_updates(draft, updates)
     draft.commit()
 
     actions = merged.select("id", F.when(F.isnull("stored_id"), "insert").otherwise("update").alias("action"))
@@ -80,8 +86,9 @@ def backfill_start_dates(warehouse: Warehouse) -> DataFrame:
     is_wrong = ~F.col("start_date").eqNullSafe(week_start("end_date"))
     facts = draft.read(WEEKS_SONGS).withColumn("changed", is_wrong)
     changed_per_week = dict(facts.where("changed").groupBy("end_date").count().collect())
-    log.info("Changing the start date of %d facts", sum(changed_per_week.values()))
+    changed = sum(changed_per_week.values())
+    log.info("Changing the start date of %d facts", changed)
     if weeks := list(changed_per_week):
         draft.replace_weeks(WEEKS_SONGS, backfill_start_date(draft.read(WEEKS_SONGS, weeks)), weeks)
-        draft.commit()
+        draft.commit(changed_start_dates=changed)
     return backfill_start_date(facts)

@@ -69,13 +69,21 @@ def unused_id(draft: Draft, table: Table) -> int:
 
 
 def append_batch(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Merge staged weeks into the stored catalog and return what became of each song and week.
+    """Commit :func:`merge_batch`, and return each staged song and week with its ``action``: insert or update."""
+    draft = warehouse.open()
+    merged = merge_batch(draft, staging)
+    draft.commit()
+    action = F.when(F.isnull("stored_id"), "insert").otherwise("update").alias("action")
+    return merged.select(*STAGED_SONG_KEY, "end_date", "start_date", "streams", "stored_song_id", "song_id", action)
+
+
+def merge_batch(draft: Draft, staging: DataFrame) -> DataFrame:
+    """Merge staged weeks into the catalog and return the facts that they became.
 
     Known artists, labels and songs keep their ids, and only the unknown ones are appended. Only the weeks in
     the batch are rewritten. Rows without an end date go to ``undated_rows``. Merging a batch again changes
     no table.
     """
-    draft = warehouse.open()
     dated = staging.dropna(subset="end_date")
     concurrently(
         draft.spark,
@@ -85,10 +93,7 @@ def append_batch(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     songs = _add_unknown_songs(draft, dated)
     totals = normalise.song_week_totals(normalise.latest_track_weeks(dated)).drop("id", "uri_count")
     changes = materialise(skew_join(totals, songs, STAGED_SONG_KEY, nulls_match=True))
-    merged = merge_facts(draft, changes, ("song_id", "end_date"))
-    draft.commit()
-    action = F.when(F.isnull("stored_id"), "insert").otherwise("update").alias("action")
-    return merged.select(*STAGED_SONG_KEY, "end_date", "start_date", "streams", "stored_song_id", "song_id", action)
+    return merge_facts(draft, changes, ("song_id", "end_date"))
 
 
 def _add_unknown_songs(draft: Draft, staging: DataFrame) -> DataFrame:

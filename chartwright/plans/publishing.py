@@ -1,17 +1,18 @@
 """Storing the full chart of every week in ``weekly_charts``, and revising it when facts change."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week
-from chartwright.operators import upserts
 from chartwright.operators.chart_history import changed_entries
 from chartwright.operators.charts import calendar_totals, song_details
 from chartwright.operators.movement import rank_weeks, with_movement
-from chartwright.plans.facts import merge_facts
-from chartwright.schemas import FACT_KEY, WEEKLY_CHARTS, WEEKS_SONGS
+from chartwright.plans.facts import apply_updates
+from chartwright.schemas import WEEKLY_CHARTS, WEEKS_SONGS
 from chartwright.sources.scratch import materialise
 from chartwright.sources.warehouse import Draft, Warehouse, in_weeks, weeks_of
 
@@ -49,11 +50,11 @@ def restate_charts(warehouse: Warehouse, updates: DataFrame, first_end: date = F
     """Apply late and restated facts, revise the published charts, and return the entries that changed."""
     draft = warehouse.open()
     old = draft.read(WEEKLY_CHARTS)
-    valid = upserts.screen_updates(updates, draft.catalog().songs).where(F.isnull("reason"))
-    changes = materialise(upserts.latest_updates(valid))
-    merge_facts(draft, changes, FACT_KEY)
+    changes, songs = concurrently(
+        draft.spark, partial(apply_updates, draft, updates), partial(materialise, song_details(draft.catalog()))
+    )
     weeks = calendar_weeks_of(changes, first_end)
-    revise_charts(draft, materialise(song_details(draft.catalog())), weeks, first_end)
+    revise_charts(draft, songs, weeks, first_end)
     draft.commit()
     is_revised = F.col("end_date") >= min(weeks) if weeks else F.lit(False)
     return changed_entries(old.where(is_revised), draft.read(WEEKLY_CHARTS).where(is_revised))

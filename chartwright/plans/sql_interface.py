@@ -26,7 +26,7 @@ TABLE_FUNCTIONS = {
     "find_week_by_date(find_date DATE)": """
         SELECT max(date(start_date_week)) AS found_start_date, max(date(end_date_week)) AS found_end_date
         FROM week_calendar
-        WHERE datediff(date(end_date_week), find_date) IN (0, 1, 2, 3, 4, 5, 6)""",
+        WHERE datediff(date(end_date_week), find_date) BETWEEN 0 AND 6""",
     "top_songs_week(first_day DATE, last_day DATE)": f"""
         SELECT {", ".join(CHART_COLUMNS)}
         FROM period_ranks JOIN song_details USING (song_id)

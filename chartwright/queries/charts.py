@@ -60,6 +60,11 @@ def top_songs_week_full(
     return charts.top_songs_week_full(read_catalog(spark, data_dir), start, end)
 
 
+def top_charts(spark: SparkSession, data_dir: str, places: int = 200) -> DataFrame:
+    """Show every week's Top 200 the way it is printed, with moves, debuts and peaks within that list."""
+    return charts.top_charts(read_catalog(spark, data_dir), places)
+
+
 def chart_for_date(spark: SparkSession, data_dir: str, day: date = LOOKUP_DAY, today: date = TODAY) -> DataFrame:
     """Fetch the full chart of the week that contains ``day``, through the functions that SQL callers use."""
     register_sql_interface(read_catalog(spark, data_dir), today=today)

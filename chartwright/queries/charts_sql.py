@@ -49,6 +49,11 @@ FULL_CHART_SQL = f"SELECT * EXCLUDE (end_date) FROM ({ALL_CHARTS_SQL}) WHERE end
 
 CHART_WITH_MOVES_SQL = f"SELECT * EXCLUDE (end_date, peak) FROM ({ALL_CHARTS_SQL}) WHERE end_date = DATE '2022-01-13'"
 
+TOP_200_CHARTS_SQL = f"""
+WITH {ranks()}, listed AS (SELECT * FROM ranks WHERE rank <= 200), {moves(ranked="listed")}, {DETAILS}
+SELECT end_date, song_id, rank, track_name, artist_names, record_company_name, streams, previous, move, type_move, peak
+FROM moves JOIN details USING (song_id)"""
+
 CHART_FOR_DATE_SQL = f"""
 {_MOVES}
 SELECT end_date - 6 AS found_start_date, end_date AS found_end_date,

@@ -3,11 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartwright.operators import deliveries
-from chartwright.operators.relational import skew_join
-from chartwright.plans import loading
+from chartwright.plans import end_to_end, loading
 from chartwright.queries.defaults import WEEK_END
 from chartwright.schemas import CHART_LINES, REJECTED_LINES
 from chartwright.sources.csv_files import write_deliveries
@@ -44,12 +42,11 @@ def resume_interrupted_load(
     files and loads them, and the third finds nothing to do.
     """
     warehouse = output_warehouse(spark, output_dir)
-    lines = read_table(spark, data_dir, CHART_LINES)
-    early = deliveries.file_arrivals(lines).where(F.col("arrived_at").cast("date") < stopped_on)
-    inbox = _as_csv_folder(skew_join(lines, early, "file_name", "left_semi"))
+    early, late = deliveries.split_by_arrival(read_table(spark, data_dir, CHART_LINES), stopped_on)
+    inbox = _as_csv_folder(early)
     loading.prepare_load(warehouse, inbox)
 
-    write_deliveries(skew_join(lines, early, "file_name", "left_anti"), inbox)
+    write_deliveries(late, inbox)
     loading.load_files(warehouse, inbox)
     loading.load_files(warehouse, inbox)
     return loading.load_report(warehouse)
@@ -60,7 +57,19 @@ def files_to_full_chart(
 ) -> DataFrame:
     """Go from the delivered files to one week's full chart: load, normalise, merge duplicates, check, rank."""
     inbox = _as_csv_folder(read_table(spark, data_dir, CHART_LINES))
-    return loading.chart_from_files(spark, inbox, output_warehouse(spark, output_dir).root, end)
+    return end_to_end.chart_from_files(spark, inbox, output_warehouse(spark, output_dir).root, end)
+
+
+def update_charts_from_files(
+    spark: SparkSession, data_dir: str, first_run: date = date(2022, 12, 1), output_dir: str | None = None
+) -> DataFrame:
+    """Publish charts from the files that arrived before ``first_run``, then add the later files to them."""
+    root = output_warehouse(spark, output_dir).root
+    early, late = deliveries.split_by_arrival(read_table(spark, data_dir, CHART_LINES), first_run)
+    inbox = _as_csv_folder(early)
+    end_to_end.update_from_files(spark, inbox, root)
+    write_deliveries(late, inbox)
+    return end_to_end.update_from_files(spark, inbox, root)
 
 
 def _as_csv_folder(lines: DataFrame) -> str:

@@ -38,6 +38,30 @@ loaded AS (
     FROM parsed ANTI JOIN rejected USING (file_name)
 )"""
 
+
+def _charts(staged: str) -> str:
+    """``charts``: every week's full chart of the staged rows, with each song under its first row's id."""
+    return f"""
+counted AS (
+    SELECT min(id) OVER (PARTITION BY track_name, source) AS song_id, end_date, streams FROM {staged}
+    QUALIFY id = max(id) OVER (PARTITION BY uri, track_name, source, end_date)
+),
+ranks AS (
+    SELECT end_date, song_id, sum(streams)::BIGINT AS streams,
+           row_number() OVER (PARTITION BY end_date ORDER BY sum(streams) DESC NULLS FIRST, song_id) AS rank
+    FROM counted
+    WHERE isodow(end_date) = 4 AND end_date >= DATE '2022-01-06'
+      AND song_id IN (SELECT id FROM {staged} WHERE source IS NOT NULL AND artist_names <> '')
+    GROUP BY end_date, song_id
+), {moves()},
+charts AS (
+    SELECT moves.end_date, song_id, moves.rank, track_name,
+           array_to_string(list_transform(string_split(artist_names, ','), lambda name: trim(name, ' ')), ', ')
+           AS artist_names, source AS record_company_name, moves.streams, previous, move, type_move, peak
+    FROM moves JOIN {staged} ON id = song_id
+)"""
+
+
 BAD_LINES_SQL = f"WITH {PARSED} SELECT line_id, file_name, line_no, reason FROM parsed WHERE reason IS NOT NULL"
 
 RESENT_FILES_SQL = """
@@ -62,21 +86,17 @@ FROM (SELECT DISTINCT file_name FROM chart_lines) LEFT JOIN loaded USING (file_n
 GROUP BY file_name"""
 
 CHART_FROM_FILES_SQL = f"""
+WITH {_LOADED}, {_charts("loaded")}
+SELECT * EXCLUDE (end_date) FROM charts WHERE end_date = DATE '2022-06-09'"""
+
+CHARTS_AFTER_TWO_LOADS_SQL = f"""
 WITH {_LOADED},
-counted AS (
-    SELECT min(id) OVER (PARTITION BY track_name, source) AS song_id, end_date, streams FROM loaded
-    QUALIFY id = max(id) OVER (PARTITION BY uri, track_name, source, end_date)
+late AS (SELECT file_name FROM chart_lines WHERE received_at >= DATE '2022-12-01'),
+staged AS (
+    SELECT * REPLACE (row_number() OVER (ORDER BY file_name IN (FROM late), id) AS id)
+    FROM loaded WHERE end_date IS NOT NULL
 ),
-ranks AS (
-    SELECT end_date, song_id, sum(streams)::BIGINT AS streams,
-           row_number() OVER (PARTITION BY end_date ORDER BY sum(streams) DESC NULLS FIRST, song_id) AS rank
-    FROM counted
-    WHERE isodow(end_date) = 4 AND end_date >= DATE '2022-01-06'
-      AND song_id IN (SELECT id FROM loaded WHERE source IS NOT NULL AND artist_names <> '')
-    GROUP BY end_date, song_id
-), {moves()}
-SELECT song_id, moves.rank, track_name,
-       array_to_string(list_transform(string_split(artist_names, ','), lambda name: trim(name, ' ')), ', ')
-       AS artist_names, source AS record_company_name, moves.streams, previous, move, type_move, peak
-FROM moves JOIN loaded ON id = song_id
-WHERE moves.end_date = DATE '2022-06-09'"""
+song_ids AS (
+    SELECT min(id) AS song_id, row_number() OVER (ORDER BY min(id)) AS dense_id FROM staged GROUP BY track_name, source
+), {_charts("staged")}
+SELECT charts.* REPLACE (dense_id AS song_id) FROM charts JOIN song_ids USING (song_id)"""

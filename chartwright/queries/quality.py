@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartwright.operators import feed_quality, integrity
 from chartwright.operators.relational import union_all
-from chartwright.schemas import ARTISTS, CATALOG_TABLES, FACT_KEY, FACT_UPDATES, RECORD_COMPANIES, STAGING, VALUE_LIMITS
+from chartwright.schemas import CATALOG_TABLES, FACT_KEY, FACT_UPDATES, STAGING, VALUE_LIMITS
 from chartwright.sources.tables import read_catalog, read_table, table_reader
 
 
@@ -49,9 +49,7 @@ def uncharted_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find artists and labels stored under spellings that differ only in case, white space or Unicode form."""
-    read = table_reader(spark, data_dir)
-    names = [read(table).select(F.lit(table.name).alias("table_name"), "*") for table in (ARTISTS, RECORD_COMPANIES)]
-    return feed_quality.name_variants(union_all(names))
+    return feed_quality.name_variants(read_catalog(spark, data_dir))
 
 
 def suspect_comma_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,11 @@ def repair_duplicate_songs(
     return cleanup.merge_duplicate_songs(working_warehouse(spark, data_dir, output_dir), strict)
 
 
+def merge_name_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge artists and labels that differ only in case, white space or Unicode form, and list the removed ones."""
+    return cleanup.merge_name_variants(working_warehouse(spark, data_dir, output_dir))
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take down the requested labels, artists and songs with every row that depends on them."""
     warehouse = working_warehouse(spark, data_dir, output_dir)

@@ -1,5 +1,6 @@
 """What the queries that merge and delete songs return, in DuckDB SQL."""
 
+from chartwright.queries.quality_sql import NAME_VARIANTS_SQL
 from chartwright.queries.shared_sql import REPOINTED, SURVIVORS, moves, ranks
 
 _MERGED = f"""{REPOINTED},
@@ -75,6 +76,14 @@ SELECT end_date, count(stored.rank) AS entries_before, count(merged.rank) AS ent
 FROM stored FULL JOIN merged USING (end_date, song_id)
 GROUP BY end_date"""
 
+MERGED_NAMES_SQL = f"""
+WITH uses AS (
+    SELECT 'artists' AS table_name, artist_id AS id FROM song_artist
+    UNION ALL SELECT 'record_companies', record_company_id FROM songs
+)
+SELECT table_name, id, name, first_id, count(uses.id) AS moved_rows
+FROM ({NAME_VARIANTS_SQL}) LEFT JOIN uses USING (table_name, id) WHERE id <> first_id GROUP BY ALL"""
+
 DELETION_OUTCOMES_SQL = """
 WITH gone_labels AS (SELECT id FROM record_companies WHERE id IN (SELECT record_company_id FROM delete_requests)),
 gone_artists AS (SELECT id FROM artists WHERE id IN (SELECT artist_id FROM delete_requests)),

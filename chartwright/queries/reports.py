@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwright.operators import chart_history, rollups
 from chartwright.operators.charts import chart_entries, weekly_ranks
+from chartwright.operators.movement import rank_top
 from chartwright.operators.shipments import LINEITEM, PART, shipments_chart
 from chartwright.schemas import CHART_REQUESTS
 from chartwright.sources.tables import read_catalog, read_table, table_reader
@@ -21,6 +22,12 @@ def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_history.chart_runs(_ranks(spark, data_dir))
 
 
+def number_one_reigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each unbroken spell that a song spent at number one."""
+    leaders = rank_top(chart_entries(read_catalog(spark, data_dir)), places=1)
+    return chart_history.chart_runs(leaders).drop("best_rank", "rank_path")
+
+
 def chart_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the songs that left the chart each week, and when they came back."""
     return chart_history.chart_dropouts(_ranks(spark, data_dir))

@@ -23,6 +23,16 @@ SELECT song_id, row_number() OVER (PARTITION BY song_id ORDER BY run) AS run_no,
        string_agg(rank::VARCHAR, '-' ORDER BY end_date) AS rank_path
 FROM islands GROUP BY song_id, run"""
 
+NUMBER_ONE_REIGNS_SQL = f"""
+{_MOVES},
+leaders AS (
+    SELECT *, count(*) FILTER (previous IS DISTINCT FROM 1) OVER (PARTITION BY song_id ORDER BY end_date) AS run_no
+    FROM moves WHERE rank = 1
+)
+SELECT song_id, run_no, min(end_date) AS first_end_date, max(end_date) AS last_end_date, count(*) AS weeks,
+       {_STREAMS} AS streams
+FROM leaders GROUP BY song_id, run_no"""
+
 DROPOUTS_SQL = f"""
 {_MOVES}
 SELECT * FROM (

@@ -36,7 +36,8 @@ def stream_new_names(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep the artist and label tables complete while rows stream in, and list the names that were added."""
     warehouse = working_warehouse(spark, data_dir, output_dir)
     before = warehouse.open()
-    replay(read_table(spark, data_dir, STAGING), "loaded_at", feed.add_new_names, warehouse)
+    names = read_table(spark, data_dir, STAGING).select("id", "artist_names", "source", "loaded_at")
+    replay(names, "loaded_at", feed.add_new_names, warehouse)
     return union_all(
         warehouse.read(table)
         .join(before.read(table), "id", "left_anti")
@@ -48,22 +49,25 @@ def stream_new_names(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_weekly_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one total per song and week from a stream with reloaded, restated and late rows."""
     warehouse = output_warehouse(spark, output_dir)
-    replay(read_table(spark, data_dir, STAGING), "loaded_at", feed.keep_weekly_facts, warehouse)
+    counts = read_table(spark, data_dir, STAGING).select(*feed.TRACK_WEEKS.columns, "loaded_at")
+    replay(counts, "loaded_at", feed.keep_weekly_facts, warehouse)
     return warehouse.read(feed.SONG_WEEKS)
 
 
 def stream_label_weekly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running weekly totals per label, with the part of each that arrived late."""
     warehouse = output_warehouse(spark, output_dir)
-    replay(read_table(spark, data_dir, STAGING), "loaded_at", feed.keep_label_totals, warehouse)
+    counts = read_table(spark, data_dir, STAGING).select("source", "end_date", "streams", "loaded_at")
+    replay(counts, "loaded_at", feed.keep_label_totals, warehouse)
     return warehouse.read(feed.LABEL_WEEKS)
 
 
 def stream_track_streaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each uri's unbroken weeks on the chart, where a late week can join two runs."""
     warehouse = output_warehouse(spark, output_dir)
-    replay(read_table(spark, data_dir, STAGING), "loaded_at", feed.track_streaks, warehouse)
-    return feed.current_streaks(warehouse)
+    weeks = read_table(spark, data_dir, STAGING).select("uri", "end_date", "loaded_at")
+    replay(weeks, "loaded_at", feed.track_streaks, warehouse)
+    return feed.latest_streaks(warehouse.read(feed.STREAK_CHANGES))
 
 
 def stream_fact_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

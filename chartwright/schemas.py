@@ -49,6 +49,8 @@ RECORD_COMPANIES = Table("record_companies", {"id": "bigint", "name": "string"})
 SONGS = Table("songs", {"id": "bigint", "track_name": "string", "record_company_id": "bigint"})
 SONG_ARTIST = Table("song_artist", {"id": "bigint", "song_id": "bigint", "artist_id": "bigint"})
 WEEKS_SONGS = Table("weeks_songs", {"id": "bigint", **FACT_COLUMNS}, by_week=True)
+NAME_TABLES = (ARTISTS, RECORD_COMPANIES)
+# Every table comes after those that it points at.
 CATALOG_TABLES = (ARTISTS, RECORD_COMPANIES, SONGS, SONG_ARTIST, WEEKS_SONGS)
 
 CHART_LINES = Table(

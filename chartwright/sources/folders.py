@@ -9,6 +9,7 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,16 +32,25 @@ class Location:
         finally:
             stream.close()
 
+    def pending(self) -> "Location":
+        """An unused name beside this one, under which to prepare its content."""
+        return Location(self._spark, f"{self.absolute}.{uuid.uuid4().hex}.pending")
+
+    def publish(self, finished: "Location") -> None:
+        """Give a finished file or folder this name; raise ``FileExistsError`` if the name is taken."""
+        self._files.mkdirs(self._path.getParent())
+        if self.exists() or not self._files.rename(finished._path, self._path):
+            raise FileExistsError(self.absolute)
+
     def publish_text(self, text: str) -> None:
-        """Make a new file appear whole or not at all; raise ``FileExistsError`` if its name is taken."""
-        pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+        """Make a new file appear whole or not at all."""
+        pending = self.pending()
+        stream = self._files.create(pending._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(pending, self._path):
-            raise FileExistsError(self.absolute)
+        self.publish(pending)
 
 
 class TemporaryFolder(Location):

@@ -47,11 +47,17 @@ class Warehouse:
     def catalog(self) -> Catalog:
         return self.open().catalog()
 
+    def expired_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that only versions before the last ``keep_versions`` use, for a retention policy."""
+        used = [self.open(version).data_folders() for version in self.versions()]
+        return sorted(set().union(*used[:-keep_versions]).difference(*used[-keep_versions:]))
+
 
 class Draft:
     """One version of a warehouse plus changes that nobody else sees until :meth:`commit`.
 
-    ``progress`` maps a streaming job's name to its last applied batch and is committed with the tables.
+    ``progress`` holds, per job, how far it has read its input, and is committed with the tables. ``summary`` holds
+    the figures that the job which committed this version reported.
     """
 
     def __init__(self, warehouse: Warehouse, version: int):
@@ -62,6 +68,7 @@ class Draft:
         self._folders: dict[str, list[str]] = listed.get("folders", {})
         self._links: dict[str, str] = listed.get("links", {})
         self.progress: dict[str, int] = listed.get("progress", {})
+        self.summary: dict[str, int] = listed.get("summary", {})
 
     def read(self, table: Table, weeks: Weeks | None = None) -> DataFrame:
         """The table's rows, or only those ending on the given dates. A table never written is empty."""
@@ -85,6 +92,10 @@ class Draft:
         values = {folder.rpartition("end_date=")[2] for folder in self._folders.get(table.name, [])}
         return sorted(date.fromisoformat(value) for value in values - {NULL_FOLDER})
 
+    def data_folders(self) -> set[str]:
+        root = self._warehouse.root
+        return {f"{root}/{name}/{folder}" for name, folders in self._folders.items() for folder in folders}
+
     def link(self, table: Table, path: str) -> None:
         """Make the table start out as an existing Parquet table, which is neither copied nor ever changed."""
         self.reset(table)
@@ -124,11 +135,12 @@ class Draft:
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         concurrently(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def commit(self) -> int:
+    def commit(self, **summary: int) -> int:
         """Publish all changes as the next version; raise ``FileExistsError`` if another job got there first."""
-        listed = {"folders": self._folders, "links": self._links, "progress": self.progress}
+        listed = {"folders": self._folders, "links": self._links, "progress": self.progress, "summary": summary}
         self._warehouse.version_file(self.version + 1).publish_text(json.dumps(listed, indent=1, sort_keys=True))
         self.version += 1
+        self.summary = summary
         return self.version
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

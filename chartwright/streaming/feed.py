@@ -82,19 +82,39 @@ def keep_label_totals(staging: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return warehouse_sink(figures, warehouse, "label_totals", apply_batch)
 
 
-def track_streaks(staging: DataFrame, warehouse: Warehouse, first_end: date = FIRST_WEEK_END) -> DataStreamWriter:
+def track_streaks(
+    staging: DataFrame, warehouse: Warehouse, first_end: date = FIRST_WEEK_END, compact_every: int = 50
+) -> DataStreamWriter:
     """Append the run figures of every uri that a batch mentions to ``streak_changes``.
 
     A late week can join two runs, so a uri's whole set of weeks is needed. That set is bounded by the calendar
-    and looked up by uri, which suits Spark's state store better than a table stored by week.
+    and looked up by uri, which suits Spark's state store better than a table stored by week. Superseded figures
+    are dropped from the table once in ``compact_every`` batches.
     """
     charted = staging.where(F.isnotnull("uri") & is_calendar_end(F.col("end_date"), first_end))
     histories = charted.groupBy("uri").agg(F.sort_array(F.collect_set("end_date")).alias("weeks"))
+    job = "track_streaks"
 
+    def apply_batch(draft: Draft, changed: DataFrame) -> None:
+        draft.append(STREAK_CHANGES, changed)
+        if (draft.progress[job] + 1) % compact_every == 0:
+            draft.replace(STREAK_CHANGES, latest_streaks(draft.read(STREAK_CHANGES)))
+
+    return warehouse_sink(_streaks(histories), warehouse, job, apply_batch).outputMode("update")
+
+
+def latest_streaks(changes: DataFrame) -> DataFrame:
+    """Each uri's latest figures. Weeks are only ever added, so those are the ones with the most weeks."""
+    latest = F.max(F.struct(*STREAK_FIGURES, "last_end_date")).alias("latest")
+    return changes.groupBy("uri").agg(latest).select("uri", "latest.*")
+
+
+def _streaks(histories: DataFrame) -> DataFrame:
+    """The run figures of each uri's sorted ``weeks``."""
     weeks, ends, lengths = F.col("weeks"), F.col("run_ends"), F.col("run_lengths")
     run_ends = F.transform(weeks, lambda week, i: F.when(~F.get(weeks, i + 1).eqNullSafe(F.date_add(week, 7)), i + 1))
-    run_lengths = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
-    streaks = (
+    run_lengths = F.transform(ends, lambda end, i: end - F.zeroifnull(F.get(ends, i - 1)))
+    return (
         histories.withColumn("run_ends", F.array_compact(run_ends))
         .withColumn("run_lengths", run_lengths)
         .select(
@@ -106,11 +126,3 @@ def track_streaks(staging: DataFrame, warehouse: Warehouse, first_end: date = FI
             F.array_max(weeks).alias("last_end_date"),
         )
     )
-    sink = warehouse_sink(streaks, warehouse, "track_streaks", lambda draft, rows: draft.append(STREAK_CHANGES, rows))
-    return sink.outputMode("update")
-
-
-def current_streaks(warehouse: Warehouse) -> DataFrame:
-    """Each uri's latest figures. Weeks are only ever added, so those are the ones with the most weeks."""
-    latest = F.max(F.struct(*STREAK_FIGURES, "last_end_date")).alias("latest")
-    return warehouse.read(STREAK_CHANGES).groupBy("uri").agg(latest).select("uri", "latest.*")

@@ -2,26 +2,43 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from chartwright.sources.folders import Location
 from chartwright.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
-def deliver(rows: DataFrame, job: StreamingJob, warehouse: Warehouse, inbox: str) -> None:
-    """Add rows to the Parquet folder ``inbox``, start the job from its saved progress, and let it catch up."""
-    rows.write.mode("append").parquet(inbox)
-    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+def catch_up(job: StreamingJob, warehouse: Warehouse, inbox: str, schema: StructType) -> None:
+    """Start the job from its saved progress, and return when it has read all Parquet files now under ``inbox``."""
+    stream = warehouse.spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
     job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(rows: DataFrame, arrival: str, job: StreamingJob, warehouse: Warehouse, waves: int = 3) -> None:
-    """Feed all ``rows``, unchanged, to a job in about equal waves by ``arrival``, restarting it for each wave."""
+    """Feed all ``rows``, unchanged, to a job in about equal waves by ``arrival``, restarting it for each wave.
+
+    The waves are laid out once per job and warehouse, so calling this again only finishes an interrupted backfill.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.root}/_replays/{job.__name__}"
+    waiting, inbox = Location(spark, f"{folder}/waiting"), Location(spark, f"{folder}/inbox")
+    if not waiting.exists():
+        laid_out = waiting.pending()
+        rows.withColumn("wave", _wave(rows, arrival, waves)).write.partitionBy("wave").parquet(laid_out.absolute)
+        waiting.publish(laid_out)
+    if inbox.exists():
+        catch_up(job, warehouse, inbox.absolute, rows.schema)
+    for wave in waiting.child_names():
+        if wave.startswith("wave="):
+            Location(spark, f"{inbox.absolute}/{wave}").publish(Location(spark, f"{waiting.absolute}/{wave}"))
+            catch_up(job, warehouse, inbox.absolute, rows.schema)
+
+
+def _wave(rows: DataFrame, arrival: str, waves: int) -> Column:
     fractions = [wave / waves for wave in range(1, waves + 1)]
     borders = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    wave_of = sum((F.when(F.col(arrival) > border, 1).otherwise(0) for border in borders[:-1]), F.lit(0))
-    for wave in range(waves):
-        deliver(rows.where(wave_of == wave), job, warehouse, f"{warehouse.root}/_inbox/{job.__name__}")
+    return sum((F.when(F.col(arrival) > border, 1).otherwise(0) for border in borders[:-1]), F.lit(0))

@@ -14,7 +14,7 @@ from chartwright.operators.shipments import LINEITEM, PART
 from chartwright.streaming.charts import EVENTS
 from tests.support import arrow_table, week
 
-NAMES = ["Ana", "ana", " Ana", "Bo", "Bo\t", "Cy\xa0Cy", "cy cy", "Én", "Én", "🌙", "ｚ", "", "NULL", "x" * 121]
+NAMES = ["Ana", "ana", " Ana", "Bo", "Bo\t", "Cy\xa0Cy", "cy cy", "\xc9n", "E\u0301n", "🌙", "ｚ", "", "NULL", "x" * 121]
 TITLES = ["Alpha", "alpha", "Alpha!", "Beta", 'say "hi"', "two\nlines", "cr\r\nlf", "a,b", "\\", "🌙🌙🌙", "", "y" * 356]
 STREAMS = [0, -1, 5, 5, 5, 7, 100, 900, 2**31 - 1, 2**31, -(2**31) - 1]
 END_DATES = [week(n) for n in (-1, 0, 0, 1, 1, 2, 3, 20, 21, 21, 22, 22, 22, 23, 52)] + [date(2022, 6, 5)]

@@ -98,12 +98,32 @@ def test_a_strict_repair_publishes_nothing_and_a_second_repair_changes_nothing(w
     assert warehouse.versions() == [1]
 
     cleanup.merge_duplicate_songs(warehouse)
+    assert warehouse.open().summary == {"duplicate_songs": 2}
     once = contents(warehouse.catalog())
     assert (once["songs"], once["song_artist"]) == ([(1, None, None), (4, "", None)], [(1, 1, 7)])
     cleanup.merge_duplicate_songs(warehouse)
     assert contents(warehouse.catalog()) == once
 
 
+def test_merged_spellings_hand_over_their_credits_and_songs(spark, warehouse):
+    variants = catalog_of(
+        spark,
+        artists=[(1, "\u00c9n"), (2, " E\u0301N\t"), (3, "En")],
+        record_companies=[(1, "Red Tapes"), (2, "red\xa0 tapes")],
+        songs=[(1, "a", 2), (2, "b", None)],
+        song_artist=[(1, 1, 2), (2, 1, 3)],
+    )
+    store(warehouse, variants)
+    cleanup.merge_name_variants(warehouse)
+    assert contents(warehouse.catalog()) == {
+        "artists": [(1, "\u00c9n"), (3, "En")],
+        "record_companies": [(1, "Red Tapes")],
+        "songs": [(1, "a", 1), (2, "b", None)],
+        "song_artist": [(1, 1, 1), (2, 1, 3)],
+        "weeks_songs": [],
+    }
+
+
 def test_deleting_a_label_takes_its_songs_but_no_artist(repaired):
     assert sizes(integrity.cascade_delete(repaired, RECORD_COMPANIES, F.col("name") == "Red")) == [7, 1, 3, 5, 7]
 

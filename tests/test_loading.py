@@ -1,9 +1,9 @@
 """The files in this module are made up for the tests."""
 
-from chartwright.plans import loading
-from chartwright.schemas import SONGS
+from chartwright.plans import end_to_end, loading
+from chartwright.schemas import SONGS, WEEKLY_CHARTS
 from tests.golden import CHARTS, FEED
-from tests.support import rows_of, week
+from tests.support import in_order, rows_of, week
 
 
 def deliver(inbox, name, *streams):
@@ -36,16 +36,30 @@ def test_each_file_is_loaded_once_whatever_is_interrupted(warehouse, tmp_path):
     assert rows_of(warehouse.read(loading.REJECTED_FILES)) == quarantined
 
 
-def test_files_become_the_golden_chart(spark, warehouse, repaired, tmp_path):
+def deliver_golden(inbox, name, row_numbers):
+    inbox.mkdir(exist_ok=True)
+    records = ['{},{},"{}",{},{},,,,{},{}'.format(number, *FEED[number]) for number in row_numbers]
+    (inbox / name).write_text("\n".join(["header", *records]), encoding="utf-8")
+
+
+def test_weekly_updates_with_a_late_and_a_resent_file_reach_the_golden_charts(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for number in CHARTS:
-        records = [
-            f'{rank},{uri},"{artists}",{title},{source},,,,{streams},{end}'
-            for rank, (uri, artists, title, source, streams, end) in enumerate(FEED)
-            if end == week(number)
-        ]
-        (inbox / f"{week(number)}.csv").write_text("\n".join(["header", *records]), encoding="utf-8")
-    chart = loading.chart_from_files(spark, str(inbox), warehouse.root, week(2))
+    deliver_golden(inbox, "first.csv", [0, 1, 2, 4, 5, 6, 7, 8, 9, 10])
+    end_to_end.update_from_files(spark, str(inbox), warehouse.root)
+    first_week_files = warehouse.read(WEEKLY_CHARTS, [week(0)]).inputFiles()
+
+    deliver_golden(inbox, "late.csv", [3, 11])
+    deliver_golden(inbox, "resent.csv", [4, 5])
+    for _ in range(2):
+        published = end_to_end.update_from_files(spark, str(inbox), warehouse.root)
+    golden = in_order((week(number), *row[1:]) for number, chart in CHARTS.items() for row in chart)
+    assert rows_of(published.drop("song_id")) == golden
+    assert warehouse.read(WEEKLY_CHARTS, [week(0)]).inputFiles() == first_week_files
+    assert warehouse.versions() == [1, 2]
+
+
+def test_files_become_the_golden_chart(spark, warehouse, repaired, tmp_path):
+    deliver_golden(tmp_path / "inbox", "all.csv", range(len(FEED)))
+    chart = end_to_end.chart_from_files(spark, str(tmp_path / "inbox"), warehouse.root, week(2))
     assert [tuple(row) for row in chart.collect()] == CHARTS[2]
     assert rows_of(warehouse.read(SONGS)) == rows_of(repaired.songs)

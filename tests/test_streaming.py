@@ -1,5 +1,7 @@
 """Streaming results do not depend on arrival order, batch borders, crashes or restarts."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from chartwright.queries import streams, streams_sql
 from chartwright.schemas import ARTISTS, FACT_UPDATES, RECORD_COMPANIES, REJECTED_UPDATES
 from chartwright.sources.warehouse import Draft
 from chartwright.streaming import feed, updates
-from chartwright.streaming.replay import deliver
+from chartwright.streaming.replay import catch_up
 from tests.support import assert_matches_sql, rows_of, staged, week
 
 STATEMENTS = {
@@ -24,6 +26,11 @@ STATEMENTS = {
 }
 
 
+def deliver(rows, job, warehouse, inbox):
+    rows.write.mode("append").parquet(inbox)
+    catch_up(job, warehouse, inbox, rows.schema)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_random_batches_with_crashes_before_and_after_a_commit(spark, odd_dir, tmp_path, monkeypatch, query):
     commit = Draft.commit
@@ -47,6 +54,22 @@ def test_random_batches_with_crashes_before_and_after_a_commit(spark, odd_dir, t
     assert_matches_sql(query(spark, odd_dir).drop("id"), odd_dir, STATEMENTS[query])
 
 
+def test_an_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    commit = Draft.commit
+
+    def crash_in_second_batch(draft):
+        if draft.version == 1:
+            raise InterruptedError
+        commit(draft)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patched.setattr(Draft, "commit", crash_in_second_batch)
+        streams.stream_label_weekly_totals(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        totals = streams.stream_label_weekly_totals(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(totals, odd_dir, streams_sql.LABEL_WEEK_TOTALS_SQL)
+
+
 def test_new_names_get_unique_ids_that_never_change(spark, tables, tmp_path):
     added = streams.stream_new_names(spark, tables, str(tmp_path))
     assert_matches_sql(added.drop("id"), tables, streams_sql.UNKNOWN_NAMES_SQL)
@@ -57,15 +80,19 @@ def test_new_names_get_unique_ids_that_never_change(spark, tables, tmp_path):
         assert len(dict(history[-1])) == len(history[-1])
 
 
-def test_a_late_week_joins_two_runs_and_only_its_uri_is_written(spark, warehouse, tmp_path):
+def test_a_late_week_joins_two_runs_and_only_its_uri_is_written_until_the_log_is_compacted(spark, warehouse, tmp_path):
+    job = partial(feed.track_streaks, compact_every=3)
+
     def arrive(*entries):
         rows = staged(spark, *({"uri": uri, "end_date": week(number)} for uri, number in entries))
-        deliver(rows, feed.track_streaks, warehouse, str(tmp_path / "inbox"))
-        return rows_of(feed.current_streaks(warehouse).where(F.col("uri") == "a"))
+        deliver(rows, job, warehouse, str(tmp_path / "inbox"))
+        return rows_of(feed.latest_streaks(warehouse.read(feed.STREAK_CHANGES)).where(F.col("uri") == "a"))
 
     assert arrive(("a", 0), ("a", 1), ("a", 3), ("b", 0)) == [("a", 3, 2, 2, 1, week(3))]
     assert arrive(("a", 2), ("a", 1)) == [("a", 4, 1, 4, 4, week(3))]
     assert rows_of(warehouse.read(feed.STREAK_CHANGES), "uri") == [("a",), ("a",), ("b",)]
+    assert arrive(("a", 9)) == [("a", 5, 2, 4, 1, week(9))]
+    assert rows_of(warehouse.read(feed.STREAK_CHANGES), "uri") == [("a",), ("b",)]
 
 
 def test_delivering_all_updates_again_changes_nothing(spark, warehouse, odd_dir, tmp_path):

@@ -39,6 +39,8 @@ def test_changes_show_only_after_the_commit_and_leave_earlier_versions_intact(sp
     assert rows_of(read_table(spark, warehouse.root, ARTISTS)) == [(11, ""), (12, None)]
     assert rows_of(warehouse.open(first).read(ARTISTS)) == [(1, "")]
     assert written.items() <= files_under(warehouse.root).items()
+    assert warehouse.expired_folders(keep_versions=1) == list(warehouse.open(first).data_folders())
+    assert warehouse.expired_folders(keep_versions=2) == []
 
 
 def test_the_later_of_two_competing_commits_fails(warehouse):
