@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions.bits import mask_agg
+from chartwright.operators.charts import named_credits
 from chartwright.operators.components import both_ways, with_components
 from chartwright.operators.pairs import pairs_within
 from chartwright.operators.relational import ids_as, skew_join, union_all
@@ -45,11 +46,13 @@ def song_casts(catalog: Catalog) -> DataFrame:
 def artist_collaborations(catalog: Catalog) -> DataFrame:
     """Per pair of artists, their ``shared_songs``, with duplicates counted once, and those songs' ``streams``."""
     totals = catalog.weeks_songs.groupBy("song_id").agg(F.sum("streams").alias("streams"))
-    songs = song_survivors(catalog.songs).join(totals, "song_id", "left")
+    songs = song_survivors(catalog.songs).join(totals, "song_id", "left").fillna({"streams": 0})
+    credits = named_credits(catalog.song_artist, catalog.artists).select("song_id", "artist_id").distinct()
+    casts = materialise(skew_join(credits, songs, "song_id"))
     return (
-        skew_join(pairs_within(song_casts(catalog), ["song_id"], "artist_id"), songs, "song_id")
+        pairs_within(casts, ["song_id", "first_id", "streams"], "artist_id")
         .groupBy(F.col("a").alias("artist_a"), F.col("b").alias("artist_b"))
-        .agg(F.count_distinct("first_id").alias("shared_songs"), F.zeroifnull(F.sum("streams")).alias("streams"))
+        .agg(F.count_distinct("first_id").alias("shared_songs"), F.sum("streams").alias("streams"))
     )
 
 
