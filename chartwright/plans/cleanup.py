@@ -1,10 +1,12 @@
 """Jobs that take rows out of the catalog: merging duplicate songs and names, and takedowns."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.concurrency import concurrently
 from chartwright.operators import integrity, repair
 from chartwright.operators.feed_quality import name_variants
 from chartwright.operators.relational import ids_as, replace_ids, skew_join, union_all
@@ -20,7 +22,7 @@ from chartwright.schemas import (
     Table,
 )
 from chartwright.sources.scratch import materialise_counted
-from chartwright.sources.warehouse import Warehouse
+from chartwright.sources.warehouse import Warehouse, in_weeks, weeks_of
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +83,13 @@ def take_down(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     targets = {table: requests.select(F.col(column).alias("id")) for table, column in TARGET_COLUMNS.items()}
     outcomes = integrity.deletion_outcomes(draft.catalog(), targets)
     remaining = integrity.kept_rows(outcomes)
-    draft.replace_all({table: remaining[table] for table in CATALOG_TABLES})
+
+    def rewrite_weeks_that_lose_facts() -> None:
+        weeks = weeks_of(outcomes.weeks_songs.where(F.col("outcome") != "kept"))
+        draft.replace_weeks(WEEKS_SONGS, remaining.weeks_songs.where(in_weeks(weeks)), weeks)
+
+    others = {table: remaining[table] for table in CATALOG_TABLES if table is not WEEKS_SONGS}
+    concurrently(draft.spark, partial(draft.replace_all, others), rewrite_weeks_that_lose_facts)
     draft.commit()
     return union_all(
         outcomes[table].select(F.lit(table.name).alias("table_name"), "id", "outcome") for table in CATALOG_TABLES

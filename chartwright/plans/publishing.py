@@ -12,38 +12,48 @@ from chartwright.operators.chart_history import changed_entries
 from chartwright.operators.charts import calendar_totals, song_details
 from chartwright.operators.movement import rank_weeks, with_movement
 from chartwright.plans.facts import apply_updates
-from chartwright.schemas import WEEKLY_CHARTS, WEEKS_SONGS
+from chartwright.schemas import CATALOG_TABLES, WEEKLY_CHARTS, WEEKS_SONGS
 from chartwright.sources.scratch import materialise
 from chartwright.sources.warehouse import Draft, Warehouse, in_weeks, weeks_of
 
+# The progress entry that names the version whose catalog the published charts show.
+CHARTED_VERSION = "charted_version"
+
 
 def publish_charts(warehouse: Warehouse, first_end: date = FIRST_WEEK_END) -> None:
     """Compute every week's full chart from the catalog and replace the published ones."""
     draft = warehouse.open()
-    songs = materialise(song_details(draft.catalog()))
-    ranks = _rank(draft.read(WEEKS_SONGS), songs, first_end)
-    draft.replace(WEEKLY_CHARTS, with_movement(ranks).join(songs, "song_id"))
+    _replace_all_weeks(draft, materialise(song_details(draft.catalog())), first_end)
+    draft.progress[CHARTED_VERSION] = draft.version + 1
     draft.commit()
 
 
+def charts_are_outdated(draft: Draft) -> bool:
+    """Whether a job such as a repair or a takedown has changed the catalog since the charts were published."""
+    return draft.changed_since(draft.progress.get(CHARTED_VERSION, 0), CATALOG_TABLES)
+
+
 def calendar_weeks_of(facts: DataFrame, first_end: date = FIRST_WEEK_END) -> list[date]:
     """The chart weeks that these facts or updates bear on."""
     return weeks_of(facts.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end)))
 
 
 def revise_charts(draft: Draft, songs: DataFrame, weeks: list[date], first_end: date = FIRST_WEEK_END) -> None:
-    """Bring the draft's charts in line with its facts, given the weeks whose facts changed.
+    """Bring the draft's charts in line with its facts, given the weeks whose facts the draft changed.
 
     Only those weeks are ranked again. Later weeks keep their ranks but get new moves and peaks, and earlier
-    weeks are only read. ``songs`` are the catalog's ``song_details``.
+    weeks are only read. Charts that were already outdated are computed anew. ``songs`` are the catalog's
+    ``song_details``.
     """
-    if not weeks:
-        return
-    fresh = _rank(draft.read(WEEKS_SONGS, weeks), songs, first_end)
-    standing = draft.read(WEEKLY_CHARTS).where(~in_weeks(weeks)).select(*fresh.columns)
-    revised = with_movement(fresh.unionByName(standing)).where(F.col("end_date") >= min(weeks))
-    later = [week for week in draft.stored_weeks(WEEKLY_CHARTS) if week >= min(weeks)]
-    draft.replace_weeks(WEEKLY_CHARTS, revised.join(songs, "song_id"), {*weeks, *later})
+    if charts_are_outdated(draft):
+        _replace_all_weeks(draft, songs, first_end)
+    elif weeks:
+        fresh = _rank(draft.read(WEEKS_SONGS, weeks), songs, first_end)
+        standing = draft.read(WEEKLY_CHARTS).where(~in_weeks(weeks)).select(*fresh.columns)
+        revised = with_movement(fresh.unionByName(standing)).where(F.col("end_date") >= min(weeks))
+        later = [week for week in draft.stored_weeks(WEEKLY_CHARTS) if week >= min(weeks)]
+        draft.replace_weeks(WEEKLY_CHARTS, revised.join(songs, "song_id"), {*weeks, *later})
+    draft.progress[CHARTED_VERSION] = draft.version + 1
 
 
 def restate_charts(warehouse: Warehouse, updates: DataFrame, first_end: date = FIRST_WEEK_END) -> DataFrame:
@@ -60,5 +70,10 @@ def restate_charts(warehouse: Warehouse, updates: DataFrame, first_end: date = F
     return changed_entries(old.where(is_revised), draft.read(WEEKLY_CHARTS).where(is_revised))
 
 
+def _replace_all_weeks(draft: Draft, songs: DataFrame, first_end: date) -> None:
+    ranks = _rank(draft.read(WEEKS_SONGS), songs, first_end)
+    draft.replace(WEEKLY_CHARTS, with_movement(ranks).join(songs, "song_id"))
+
+
 def _rank(facts: DataFrame, songs: DataFrame, first_end: date) -> DataFrame:
     return rank_weeks(calendar_totals(facts, first_end).join(songs, "song_id", "left_semi"))

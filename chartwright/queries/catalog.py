@@ -9,7 +9,7 @@ from chartwright.operators.profile import profile_columns
 from chartwright.operators.relational import union_all
 from chartwright.plans import normalising
 from chartwright.schemas import ARTISTS, CATALOG_TABLES, RECORD_COMPANIES, SONGS, STAGING
-from chartwright.sources.tables import output_warehouse, read_table, table_reader, working_warehouse
+from chartwright.sources.tables import output_warehouse, read_table, table_reader, working_warehouse, write_tables
 
 
 def write_chart_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,17 +17,16 @@ def write_chart_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     read = table_reader(spark, data_dir)
     tables = {table: read(table) for table in (STAGING, *CATALOG_TABLES)}
     warehouse = output_warehouse(spark, output_dir)
-    draft = warehouse.open()
-    draft.replace_all(tables)
-    draft.commit()
+    write_tables(warehouse, tables)
 
+    draft = warehouse.open()
     for table in tables:
         draft.reset(table)
     draft.commit()
+
     has_even_id = F.col("id") % 2 == 0
     for half in (has_even_id, ~has_even_id):
-        draft.append_all({table: rows.where(half) for table, rows in tables.items()})
-        draft.commit()
+        write_tables(warehouse, {table: rows.where(half) for table, rows in tables.items()}, append=True)
 
     stored = warehouse.open()
     return union_all(

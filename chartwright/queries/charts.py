@@ -132,6 +132,6 @@ def publish_all_weekly_charts(spark: SparkSession, data_dir: str, output_dir: st
 def refresh_restated_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Revise the published charts for the waiting fact updates, and list every rank and peak that changed."""
     warehouse = working_warehouse(spark, data_dir, output_dir)
-    if not warehouse.open().stored_weeks(WEEKLY_CHARTS):
+    if publishing.charts_are_outdated(warehouse.open()):
         publishing.publish_charts(warehouse)
     return publishing.restate_charts(warehouse, read_table(spark, data_dir, FACT_UPDATES))

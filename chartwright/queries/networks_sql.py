@@ -16,6 +16,47 @@ SELECT this.artist_id AS artist_a, other.artist_id AS artist_b,
 FROM casts this JOIN casts other USING (song_id) JOIN songs ON id = song_id
 WHERE this.artist_id < other.artist_id GROUP BY artist_a, artist_b"""
 
+CIRCLES_SQL = f"""
+WITH RECURSIVE {_LINKS},
+reached AS (
+    SELECT id AS artist_id, id AS origin FROM artists
+    WHERE id NOT IN (SELECT artist_id FROM links WHERE partner_id < artist_id)
+    UNION
+    SELECT partner_id, origin FROM reached JOIN links USING (artist_id) WHERE origin < partner_id
+)
+SELECT artist_id, min(origin) AS circle_id, count(*) OVER (PARTITION BY min(origin)) AS circle_size
+FROM reached GROUP BY artist_id"""
+
+DISTANCES_SQL = f"""
+WITH RECURSIVE {_LINKS},
+reached(artist_id, distance, via_artist_id) USING KEY (artist_id) AS (
+    (SELECT artist_id, 0, NULL::BIGINT FROM casts GROUP BY artist_id ORDER BY count(*) DESC, artist_id LIMIT 1)
+    UNION ALL
+    SELECT partner_id, min(distance) + 1, min(artist_id) FROM reached JOIN links USING (artist_id)
+    WHERE partner_id NOT IN (SELECT artist_id FROM recurring.reached) GROUP BY partner_id
+)
+SELECT id AS artist_id, distance, via_artist_id FROM artists LEFT JOIN reached ON artist_id = id"""
+
+IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE releases AS (
+    SELECT uri, track_name, source, min(id) AS id FROM staging
+    WHERE uri IS NOT NULL AND track_name IS NOT NULL AND source IS NOT NULL GROUP BY ALL
+),
+links AS (
+    SELECT this.id, other.id AS linked_id FROM releases this JOIN releases other USING (uri)
+    UNION
+    SELECT this.id, other.id FROM releases this JOIN releases other USING (track_name, source)
+),
+reached AS (
+    SELECT id, id AS origin FROM releases
+    UNION
+    SELECT linked_id, origin FROM reached JOIN links USING (id) WHERE origin < linked_id
+)
+SELECT uri, track_name, source, cluster_id, count(DISTINCT uri) OVER members AS uri_count,
+       count(DISTINCT (track_name, source)) OVER members AS song_count
+FROM releases JOIN (SELECT id, min(origin) AS cluster_id FROM reached GROUP BY id) USING (id)
+WINDOW members AS (PARTITION BY cluster_id)"""
+
 INFLUENCE_SQL = f"""
 WITH RECURSIVE {_LINKS},
 degrees AS (SELECT artist_id, count(*) AS partners, (count(*) OVER ())::DOUBLE AS n FROM links GROUP BY artist_id),

@@ -1,6 +1,6 @@
-"""Finding the declared tables in a data folder: either ``<name>.parquet`` tables or a warehouse."""
+"""Reading and writing the declared tables. A data folder is either ``<name>.parquet`` tables or a warehouse."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,16 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog.of(table_reader(spark, data_dir))
 
 
+def write_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame], append: bool = False) -> None:
+    """Replace the tables, or append to them, in one new version. They need not exist yet."""
+    draft = warehouse.open()
+    if append:
+        draft.append_all(tables)
+    else:
+        draft.replace_all(tables)
+    draft.commit()
+
+
 def output_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The warehouse at ``output_dir``, or a new one in the shared folder."""
     return Warehouse(spark, output_folder(spark, output_dir))

@@ -72,16 +72,17 @@ class Draft:
 
     def read(self, table: Table, weeks: Weeks | None = None) -> DataFrame:
         """The table's rows, or only those ending on the given dates. A table never written is empty."""
-        folders = self._folders.get(table.name, [])
+        folders, link = self._storage(table)
         if weeks is not None and table.by_week:
             folders = _week_folders(folders, weeks)
-        rows = empty_table(self.spark, table)
         if folders:
             base = f"{self._warehouse.root}/{table.name}"
             reader = self.spark.read.schema(table.ddl).option("basePath", base)
             rows = reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*table.columns)
-        if table.name in self._links:
-            rows = rows.unionByName(self.spark.read.schema(table.ddl).parquet(self._links[table.name]))
+        else:
+            rows = self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
+        if link:
+            rows = rows.unionByName(self.spark.read.schema(table.ddl).parquet(link))
         return rows if weeks is None else rows.where(in_weeks(weeks))
 
     def catalog(self) -> Catalog:
@@ -96,6 +97,11 @@ class Draft:
         root = self._warehouse.root
         return {f"{root}/{name}/{folder}" for name, folders in self._folders.items() for folder in folders}
 
+    def changed_since(self, version: int, tables: Collection[Table]) -> bool:
+        """Whether a commit after ``version`` changed any of the tables. The draft's own changes do not count."""
+        then, now = self._warehouse.open(version), self._warehouse.open(self.version)
+        return any(then._storage(table) != now._storage(table) for table in tables)
+
     def link(self, table: Table, path: str) -> None:
         """Make the table start out as an existing Parquet table, which is neither copied nor ever changed."""
         self.reset(table)
@@ -143,6 +149,9 @@ class Draft:
         self.summary = summary
         return self.version
 
+    def _storage(self, table: Table) -> tuple[list[str], str | None]:
+        return self._folders.get(table.name, []), self._links.get(table.name)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self._warehouse.root}/{table.name}/{folder}"
@@ -154,10 +163,6 @@ class Draft:
         return [f"{folder}/{name}" for name in Location(self.spark, path).child_names() if name.startswith("end_date=")]
 
 
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())).limit(0)
-
-
 def weeks_of(rows: DataFrame) -> list[date | None]:
     """The distinct end dates of ``rows``. The calendar bounds this list, however many rows there are."""
     return [row.end_date for row in rows.select("end_date").distinct().collect()]
@@ -165,9 +170,10 @@ def weeks_of(rows: DataFrame) -> list[date | None]:
 
 def in_weeks(weeks: Weeks) -> Column:
     """Whether ``end_date`` is one of the given dates, with null as a date of its own."""
-    end_date = F.col("end_date")
-    listed = end_date.isNotNull() & end_date.isin([week for week in weeks if week is not None])
-    return listed | end_date.isNull() if None in weeks else listed
+    # SQL literals, because a Python date reaches Spark through a Java class that shifts some days of 1582.
+    days = ", ".join(f"DATE '{week}'" for week in weeks if week is not None)
+    listed = F.expr(f"end_date IS NOT NULL AND end_date IN ({days})") if days else F.lit(False)
+    return listed | F.isnull("end_date") if None in weeks else listed
 
 
 def _week_folders(folders: list[str], weeks: Weeks) -> list[str]:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartwright.schemas import CATALOG_TABLES, STAGING, Catalog
+from chartwright.sources.tables import write_tables
 
 SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR"}
 
@@ -45,9 +46,7 @@ def catalog_of(spark, **rows):
 
 
 def store(warehouse, catalog):
-    draft = warehouse.open()
-    draft.replace_all({table: catalog[table] for table in CATALOG_TABLES})
-    draft.commit()
+    write_tables(warehouse, {table: catalog[table] for table in CATALOG_TABLES})
 
 
 def contents(catalog):

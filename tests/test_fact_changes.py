@@ -1,8 +1,8 @@
 from datetime import datetime
 
 from chartwright import read_catalog, read_table
-from chartwright.plans import facts, publishing
-from chartwright.schemas import FACT_UPDATES, REJECTED_UPDATES, SONGS, WEEKLY_CHARTS, WEEKS_SONGS
+from chartwright.plans import cleanup, facts, publishing
+from chartwright.schemas import DELETE_REQUESTS, FACT_UPDATES, REJECTED_UPDATES, SONGS, WEEKLY_CHARTS, WEEKS_SONGS
 from tests.golden import CHARTS
 from tests.support import frame, in_order, period, rows_of, store, week
 
@@ -65,3 +65,15 @@ def test_restating_equals_a_rebuild_and_leaves_earlier_weeks_alone(spark, wareho
     revised = rows_of(warehouse.read(WEEKLY_CHARTS))
     publishing.publish_charts(warehouse)
     assert rows_of(warehouse.read(WEEKLY_CHARTS)) == revised
+
+
+def test_charts_that_a_takedown_outdated_are_rebuilt_by_the_next_revision(spark, warehouse, repaired):
+    store(warehouse, repaired)
+    publishing.publish_charts(warehouse)
+    assert not publishing.charts_are_outdated(warehouse.open())
+    cleanup.take_down(warehouse, frame(spark, DELETE_REQUESTS.ddl, [(1, None, None, 1)]))
+    assert publishing.charts_are_outdated(warehouse.open())
+
+    publishing.restate_charts(warehouse, frame(spark, FACT_UPDATES.ddl, [(1, 2, *period(4), 1, datetime(2022, 3, 1))]))
+    assert rows_of(warehouse.read(WEEKLY_CHARTS, [week(0)]), "song_id", "rank") == [(2, 1), (3, 2)]
+    assert not publishing.charts_are_outdated(warehouse.open())

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -65,6 +66,13 @@ def test_weeks_are_read_and_replaced_alone(spark, warehouse):
     assert draft.read(WEEKS_SONGS, [week(0)]).inputFiles() == first_week_files
 
 
+def test_a_week_with_a_mistyped_century_is_found_again(spark, warehouse):
+    facts = [(1, 1, None, date(1582, 10, 7), 1), (2, 1, None, date(9999, 12, 31), 1), (3, 1, None, date(1, 1, 1), 1)]
+    draft = warehouse.open()
+    draft.append(WEEKS_SONGS, frame(spark, WEEKS_SONGS.ddl, facts))
+    assert rows_of(draft.read(WEEKS_SONGS, draft.stored_weeks(WEEKS_SONGS))) == facts
+
+
 def test_a_linked_table_can_change_without_its_files_being_touched(spark, warehouse, tmp_path):
     frame(spark, WEEKS_SONGS.ddl, FACTS[1:]).write.parquet(str(tmp_path / "facts"))
     original = files_under(tmp_path / "facts")
