@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartwright import read_catalog, read_table
+from chartwright.functions.minhash import minhash_buckets
 from chartwright.operators import components, network, similarity
 from chartwright.queries import networks
 from chartwright.queries.networks_sql import ALL_SIMILAR_TITLES_SQL
@@ -128,3 +131,21 @@ def test_titles_are_compared_whole_and_by_code_point(spark):
     songs = [(number, title, 1) for number, title in enumerate(titles)] + [(20, "été", 1), (21, "été", 2)]
     pairs = similarity.near_duplicate_titles(frame(spark, SONGS.ddl, songs))
     assert rows_of(pairs, "song_a", "song_b") == [(0, 1), (5, 6), (8, 9)]
+
+
+def test_splitting_crowded_buckets_saves_comparisons_and_loses_no_pair(spark):
+    titles = [f"untitled track {number}" for number in random.Random(1).sample(range(10**6), 1500)]
+    pieces = [{title[start : start + 3] for start in range(len(title) - 2)} for title in titles]
+    rows = [(1, sorted(shape), number) for number, shape in enumerate(pieces)]
+    shapes = frame(spark, "record_company_id bigint, pieces array<string>, shape bigint", rows)
+
+    def matches_among(pairs):
+        return {(a, b) for a, b in pairs if len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b]) >= 0.7}
+
+    buckets = defaultdict(list)
+    for shape, bucket in rows_of(shapes.select("shape", F.explode(minhash_buckets("pieces", 36, 6)))):
+        buckets[bucket].append(shape)
+    unsplit = {pair for members in buckets.values() for pair in combinations(members, 2)}
+    compared = rows_of(similarity.candidate_shapes(shapes, 0.7, bands=36, band_size=6), "a", "b")
+    assert matches_among(compared) == matches_among(unsplit) != set()
+    assert len(compared) < len(unsplit) / 10
