@@ -55,8 +55,9 @@ def contents(catalog):
 
 def final_plan(result):
     """The physical plan that adaptive execution ended up running."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        result.collect()
+        return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def rows_of(result, *columns):
