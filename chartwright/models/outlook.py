@@ -8,6 +8,7 @@ and gives the same fit however the rows are partitioned.
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from chartwright.functions.weeks import weeks_between
 from chartwright.models.fitting import ModelRun, clip
 from chartwright.operators.movement import history_of, history_so_far
-from chartwright.sources.scratch import materialise
+from chartwright.sources.scratch import materialise, materialise_counted
 from chartwright.sources.warehouse import Warehouse
 
 # Weekly changes in the logarithm of streams are clipped here, so that a wild count cannot steer a fit.
@@ -81,9 +82,12 @@ def predict_exits(points: DataFrame, warehouse: Warehouse, cutoff: date) -> Data
     score = run.fit(estimator, judged.where(F.date_add("end_date", 7) <= cutoff), features, F.col("exited"), prior=0.5)
 
     scored = score(judged.where(F.col("end_date") >= cutoff))
-    exits = materialise(scored.select("uri", "end_date", "exited", F.col("score").alias("exit_probability")))
-    run.report(_exit_measures(exits))
-    return exits
+    exits, count = materialise_counted(scored.select("uri", "end_date", "exited", "score"))
+    labelled = exits.withColumn("label", F.col("exited").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled) if count else None
+    means = labelled.agg(F.avg("label").alias("exit_share"), F.avg("score").alias("mean_probability"))
+    run.report(means.withColumns({"rows": F.lit(count), "auc": F.lit(auc)}))
+    return exits.withColumnRenamed("score", "exit_probability")
 
 
 def _history_features() -> dict[str, Column]:
@@ -114,20 +118,3 @@ def _with_standing(rows: DataFrame) -> DataFrame:
     # A 64-bit count has under 2,200 steps, which bounds each week's window.
     steps = stepped.groupBy("end_date", "step").count().select("end_date", "step", standing.alias("standing"))
     return stepped.join(materialise(steps), ["end_date", "step"])
-
-
-def _exit_measures(exits: DataFrame) -> DataFrame:
-    """The area under the ROC curve and the calibration, from a histogram of 1,001 probability steps."""
-    steps = exits.groupBy(F.floor(1000 * F.col("exit_probability")).alias("step")).agg(
-        F.count_if("exited").cast("double").alias("exits"),
-        F.count_if(~F.col("exited")).cast("double").alias("stays"),
-        F.sum("exit_probability").alias("expected"),
-    )
-    stays_below = F.sum("stays").over(Window.orderBy("step")) - F.col("stays") / 2
-    rows = F.sum("exits") + F.sum("stays")
-    return steps.withColumn("stays_below", stays_below).agg(
-        rows.alias("rows"),
-        F.try_divide(F.sum(F.col("exits") * F.col("stays_below")), F.sum("exits") * F.sum("stays")).alias("auc"),
-        (F.sum("exits") / rows).alias("exit_share"),
-        (F.sum("expected") / rows).alias("mean_probability"),
-    )

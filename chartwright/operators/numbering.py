@@ -3,6 +3,7 @@
 A ``row_number`` window sorts each group in one task, and here a group is a whole week or a whole table.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,20 +29,9 @@ def number_rows(
         .sortWithinPartitions(*within, *order_by)
         .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
-    earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("_rows").over(earlier_ranges), F.lit(0))
-    piece = F.struct("_range", *within).alias("_piece")
-    shifts = (
-        ordered.groupBy("_range", *within)
-        .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
-        .select(piece, (rows_before - F.col("_first")).alias("_shift"))
-    )
-    # There are at most (ranges + groups) shifts, which is small if there is one group or one per date.
-    # For any other grouping the planner decides by their stored size.
-    bounded = [rows.schema[column].dataType for column in within] in ([], [DateType()])
-    shifts = F.broadcast(shifts) if bounded else materialise(shifts)
-    number = F.col("_position") + F.col("_shift") + F.lit(start)
-    return ordered.select("*", piece).join(shifts, "_piece").select(*rows.columns, number.alias(name))
+    pieces = ordered.groupBy("_range", *within).agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
+    shifted = _shift_by_group(ordered, pieces, within) if within else _shift_by_range(ordered, pieces)
+    return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift") + start).alias(name))
 
 
 def assign_ids(rows: DataFrame, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
@@ -53,3 +43,24 @@ def next_id(*used: DataFrame) -> int:
     """One more than the largest value in the given one-column frames, or 1 if they hold none."""
     largest = union_all(ids.toDF("id") for ids in used).agg(F.max("id")).first()[0]
     return 1 if largest is None else largest + 1
+
+
+def _shift_by_group(ordered: DataFrame, pieces: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add ``_shift``, which turns a position into a count from 0. A piece is one group's part of one range."""
+    rows_before = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_rows")
+    piece = F.struct("_range", *within).alias("_piece")
+    shifts = pieces.select(piece, (rows_before - F.col("_first")).alias("_shift"))
+    # There are at most (ranges + groups) pieces, which is small if the groups are dates. For any other
+    # grouping the planner decides by their stored size.
+    by_date = [ordered.schema[column].dataType for column in within] == [DateType()]
+    return ordered.select("*", piece).join(F.broadcast(shifts) if by_date else materialise(shifts), "_piece")
+
+
+def _shift_by_range(ordered: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The same without groups, where there is one piece per shuffle partition and a lookup replaces the join."""
+    shifts, rows_before = {}, 0
+    for number, size, first in sorted(pieces.collect()):
+        shifts[number] = rows_before - first
+        rows_before += size
+    listed = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    return ordered.withColumn("_shift", F.get(F.from_json(F.lit(listed), "array<bigint>"), "_range"))

@@ -1,11 +1,10 @@
-"""Reading and writing the declared tables. A data folder is either ``<name>.parquet`` tables or a warehouse."""
+"""Reading and writing the declared tables. A data folder holds ``<name>.parquet`` tables, a warehouse or both."""
 
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwright.schemas import CATALOG_TABLES, Catalog, Table
-from chartwright.sources.folders import Location
 from chartwright.sources.scratch import output_folder
 from chartwright.sources.warehouse import Warehouse
 
@@ -13,9 +12,13 @@ from chartwright.sources.warehouse import Warehouse
 def table_reader(spark: SparkSession, data_dir: str) -> Callable[[Table], DataFrame]:
     """A function that reads tables with their declared schemas, all from one version if there are versions."""
     stored = Warehouse(spark, data_dir).open()
-    if stored.version:
-        return stored.read
-    return lambda table: spark.read.schema(table.ddl).parquet(_parquet_path(data_dir, table))
+
+    def read(table: Table) -> DataFrame:
+        if table in stored:
+            return stored.read(table)
+        return spark.read.schema(table.ddl).parquet(_parquet_path(data_dir, table))
+
+    return read
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -51,9 +54,9 @@ def working_warehouse(
         return warehouse
     source = Warehouse(spark, data_dir).open()
     for table in tables:
-        if source.version:
+        if table in source:
             draft.replace(table, source.read(table))
-        elif Location(spark, _parquet_path(data_dir, table)).exists():
+        else:
             draft.link(table, _parquet_path(data_dir, table))
     draft.commit()
     return warehouse

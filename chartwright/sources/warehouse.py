@@ -70,6 +70,9 @@ class Draft:
         self.progress: dict[str, int] = listed.get("progress", {})
         self.summary: dict[str, int] = listed.get("summary", {})
 
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._folders
+
     def read(self, table: Table, weeks: Weeks | None = None) -> DataFrame:
         """The table's rows, or only those ending on the given dates. A table never written is empty."""
         folders, link = self._storage(table)
@@ -104,8 +107,11 @@ class Draft:
 
     def link(self, table: Table, path: str) -> None:
         """Make the table start out as an existing Parquet table, which is neither copied nor ever changed."""
+        existing = Location(self.spark, path)
+        if not existing.exists():
+            raise FileNotFoundError(path)
         self.reset(table)
-        self._links[table.name] = Location(self.spark, path).absolute
+        self._links[table.name] = existing.absolute
 
     def reset(self, table: Table) -> None:
         """Make the table empty, whether or not it exists."""

@@ -3,11 +3,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from chartwright import read_table
 from chartwright.schemas import ARTISTS, WEEKS_SONGS
 from chartwright.sources.scratch import materialise, scratch_scope, shared_folder
+from chartwright.sources.tables import working_warehouse
 from tests.support import configured, final_plan, frame, period, rows_of, week
 
 FACTS = [(1, 1, *period(0), 10), (2, 1, *period(1), 20), (3, 1, None, None, None)]
@@ -44,6 +46,15 @@ def test_changes_show_only_after_the_commit_and_leave_earlier_versions_intact(sp
     assert warehouse.expired_folders(keep_versions=2) == []
 
 
+def test_a_missing_input_table_is_an_error_and_starts_no_warehouse(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        working_warehouse(spark, str(tmp_path / "mistyped"), warehouse.root)
+    assert warehouse.versions() == []
+    warehouse.open().commit()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_table(spark, warehouse.root, ARTISTS)
+
+
 def test_the_later_of_two_competing_commits_fails(warehouse):
     one, other = warehouse.open(), warehouse.open()
     one.commit()
