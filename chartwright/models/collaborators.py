@@ -14,7 +14,7 @@ from chartwright.models.fitting import ModelRun, is_held_out
 from chartwright.operators.components import both_ways
 from chartwright.operators.network import Partnerships, share_no_ensemble, with_mask
 from chartwright.operators.numbering import number_rows
-from chartwright.operators.relational import skew_join, union_all
+from chartwright.operators.relational import skew_join, union_all, unmatched
 from chartwright.sources.scratch import materialise
 from chartwright.sources.warehouse import Warehouse
 
@@ -79,17 +79,15 @@ def candidates(links: DataFrame, masks: DataFrame, places: int, busy_partners: i
         (F.col("artist_id") != F.col("other_id")) & share_no_ensemble("artist_id_mask", "other_mask")
     )
     attention = 1 / F.col("connector_partners")
-    return (
-        strangers.groupBy("artist_id", "other_id")
-        .agg(
-            F.max("partners").alias("partners"),
-            F.max("other_partners").alias("other_partners"),
-            F.count_if(~is_busy).alias("common"),
-            F.round(F.sum(F.when(is_busy, 0).otherwise(attention)), 9).alias("attention"),
-            F.max(attention).alias("closest"),
-        )
-        .join(both_ways(links, "artist_id", "other_id"), ["artist_id", "other_id"], "left_anti")
+    pair = ["artist_id", "other_id"]
+    described = strangers.groupBy(*pair).agg(
+        F.max("partners").alias("partners"),
+        F.max("other_partners").alias("other_partners"),
+        F.count_if(~is_busy).alias("common"),
+        F.round(F.sum(F.when(is_busy, 0).otherwise(attention)), 9).alias("attention"),
+        F.max(attention).alias("closest"),
     )
+    return unmatched(described, both_ways(links, *pair), pair)
 
 
 def _as_others(spokes: DataFrame) -> DataFrame:

@@ -77,16 +77,19 @@ def period_facts(facts: DataFrame, start: date, end: date) -> DataFrame:
     return facts.where((F.col("start_date") == start) & (F.col("end_date") == end))
 
 
-def calendar_totals(facts: DataFrame, first_end: date = FIRST_WEEK_END) -> DataFrame:
-    """``(end_date, song_id, streams)`` per song and calendar week."""
-    return _song_totals(facts.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end)))
+def calendar_totals(facts: DataFrame, songs: DataFrame, first_end: date = FIRST_WEEK_END) -> DataFrame:
+    """``end_date`` and total ``streams`` for each calendar week of each of the distinct ``songs``.
+
+    The join is inner, not semi, so that Spark cannot move it ahead of the aggregation that shrinks a hot song.
+    """
+    totals = _song_totals(facts.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end)))
+    return totals.join(songs, "song_id").select("end_date", *songs.columns, "streams")
 
 
 def chart_entries(catalog: Catalog, through: date | None = None, first_end: date = FIRST_WEEK_END) -> DataFrame:
     """``(end_date, song_id, streams)`` of every chart up to the date ``through``, before ranking."""
     facts = catalog.weeks_songs if through is None else catalog.weeks_songs.where(F.col("end_date") <= through)
-    charted = calendar_totals(facts, first_end).join(chartable_songs(catalog), "song_id", "left_semi")
-    return charted.select("end_date", "song_id", "streams")
+    return calendar_totals(facts, chartable_songs(catalog).select("song_id"), first_end)
 
 
 def weekly_ranks(catalog: Catalog, through: date | None = None, first_end: date = FIRST_WEEK_END) -> DataFrame:
@@ -99,7 +102,7 @@ def period_ranks(catalog: Catalog) -> DataFrame:
     period = ["end_date", "start_date"]
     dated = catalog.weeks_songs.dropna(subset=period)
     totals = dated.groupBy(*period, "song_id").agg(F.sum("streams").alias("streams"))
-    return rank_weeks(totals.join(chartable_songs(catalog), "song_id", "left_semi"), period=period)
+    return rank_weeks(totals.join(chartable_songs(catalog).select("song_id"), "song_id"), period=period)
 
 
 def week_entries(catalog: Catalog, start: date, end: date) -> DataFrame:

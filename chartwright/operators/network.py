@@ -13,7 +13,7 @@ from chartwright.functions.bits import mask_agg
 from chartwright.operators.charts import named_credits
 from chartwright.operators.components import both_ways, with_components
 from chartwright.operators.pairs import pairs_within
-from chartwright.operators.relational import ids_as, skew_join, union_all
+from chartwright.operators.relational import ids_as, skew_join, union_all, unmatched
 from chartwright.operators.repair import song_survivors
 from chartwright.schemas import Catalog
 from chartwright.sources.scratch import materialise, materialise_counted
@@ -93,7 +93,7 @@ def artist_distance(catalog: Catalog) -> DataFrame:
             .agg((F.min("distance") + 1).alias("distance"), F.min("via").alias("via_artist_id"))
         )
         # Links go both ways, so a partner is new unless it is on this level or the one before.
-        frontier, size = materialise_counted(partners.join(union_all(levels[-2:]), "artist_id", "left_anti"))
+        frontier, size = materialise_counted(unmatched(partners, union_all(levels[-2:]), ["artist_id"]))
         levels.append(frontier)
         reached += size
     return ids_as(catalog.artists, "artist_id").join(union_all(levels), "artist_id", "left")

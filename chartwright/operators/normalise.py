@@ -7,7 +7,7 @@ from chartwright.concurrency import concurrently
 from chartwright.functions.text import comma_tokens
 from chartwright.functions.weeks import week_start
 from chartwright.operators.numbering import assign_ids, next_id
-from chartwright.operators.relational import skew_join
+from chartwright.operators.relational import skew_join, unmatched
 from chartwright.schemas import STAGED_SONG_KEY, Catalog
 
 TRACK_WEEK_KEY = ("uri", *STAGED_SONG_KEY, "end_date")
@@ -125,7 +125,7 @@ def _catalog(staging: DataFrame, song_rows: DataFrame, facts: DataFrame) -> Cata
 def _new_names(mentions: DataFrame, stored: DataFrame | None, start: int | None) -> DataFrame:
     names = mentions.groupBy("name").agg(F.min("seen").alias("seen"))
     if stored is not None:
-        names = names.join(stored.select("name").distinct(), "name", "left_anti")
+        names = unmatched(names, stored, ["name"])
     if start is None:
         start = 1 if stored is None else next_id(stored.select("id"))
     return assign_ids(names, ["seen"], start).select("id", "name")

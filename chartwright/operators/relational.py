@@ -32,6 +32,16 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
+def unmatched(groups: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The aggregated ``groups`` whose key is not among ``others``.
+
+    Spark moves a semi or anti join below an aggregation when it expects to broadcast the other side. If that side
+    then proves too large, the join shuffles the raw rows, hot keys and all. An inner or outer join stays in place.
+    """
+    found = others.select(*key).distinct().withColumn("_found", F.lit(True))
+    return groups.join(found, list(key), "left").where(F.isnull("_found")).select(*groups.columns)
+
+
 def ids_as(table: DataFrame, column: str) -> DataFrame:
     """A table's ids under the name by which other tables refer to them."""
     return table.select(F.col("id").alias(column))

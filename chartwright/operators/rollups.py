@@ -74,7 +74,7 @@ def artist_career_totals(catalog: Catalog, first_end: date = FIRST_WEEK_END) ->
 
 def label_weekly_share(catalog: Catalog, first_end: date = FIRST_WEEK_END) -> DataFrame:
     """Each label's charted songs, best rank and share of the streams per week; null where the week totals 0."""
-    ranks = rank_weeks(calendar_totals(catalog.weeks_songs, first_end).join(chartable_songs(catalog), "song_id"))
+    ranks = rank_weeks(calendar_totals(catalog.weeks_songs, chartable_songs(catalog), first_end))
     labels = ranks.groupBy("end_date", "record_company_id").agg(
         F.count("*").alias("song_count"),
         F.count_if(F.col("rank") <= TOP_RANKS).alias("top_10_songs"),

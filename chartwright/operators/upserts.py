@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.operators.numbering import assign_ids, number_rows
-from chartwright.operators.relational import ids_as, skew_join
+from chartwright.operators.relational import ids_as, skew_join, unmatched
 from chartwright.schemas import FACT_KEY, INT32_RANGE
 from chartwright.sources.scratch import materialise
 
@@ -56,13 +56,9 @@ def try_inserts(updates: DataFrame, facts: DataFrame, songs: DataFrame, start: i
     too_large = ~F.col("streams").between(*INT32_RANGE)
     refusal = F.when(too_large, "out_of_range").when(F.col("unknown_song"), "unknown_song")
     tried = materialise(_flag_unknown_songs(updates.distinct(), songs).withColumn("refusal", refusal))
-    winners = (
-        tried.where(F.isnull("refusal") & ~has_null_key())
-        .groupBy(*FACT_KEY)
-        .agg(F.min(F.struct(*ARRIVAL_ORDER))["update_id"].alias("update_id"))
-        .join(facts.select(*FACT_KEY).distinct(), list(FACT_KEY), "left_anti")
-        .select("update_id", F.lit(True).alias("wins"))
-    )
+    valid = tried.where(F.isnull("refusal") & ~has_null_key())
+    firsts = valid.groupBy(*FACT_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER))["update_id"].alias("update_id"))
+    winners = unmatched(firsts, facts, FACT_KEY).select("update_id", F.lit(True).alias("wins"))
     outcome = F.coalesce("refusal", F.when(has_null_key() | F.col("wins"), "inserted"), F.lit("duplicate"))
     judged = materialise(tried.join(winners, "update_id", "left").select(*updates.columns, outcome.alias("outcome")))
     is_inserted = F.col("outcome") == "inserted"

@@ -76,4 +76,4 @@ def _replace_all_weeks(draft: Draft, songs: DataFrame, first_end: date) -> None:
 
 
 def _rank(facts: DataFrame, songs: DataFrame, first_end: date) -> DataFrame:
-    return rank_weeks(calendar_totals(facts, first_end).join(songs, "song_id", "left_semi"))
+    return rank_weeks(calendar_totals(facts, songs.select("song_id"), first_end))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from chartwright.operators.relational import unmatched
 from chartwright.schemas import Table
 from chartwright.sources.scratch import materialise, scratch_scope
 from chartwright.sources.warehouse import Draft, Warehouse, Weeks
@@ -45,4 +46,4 @@ def fold_into(
 
 def first_deliveries(draft: Draft, seen: Table, rows: DataFrame, key: Sequence[str], weeks: Weeks) -> DataFrame:
     """The distinct ``rows`` whose key is not in ``seen`` yet. The caller appends them to it."""
-    return materialise(rows.distinct().join(draft.read(seen, weeks).select(*key), list(key), "left_anti"))
+    return materialise(unmatched(rows.distinct(), draft.read(seen, weeks), key))

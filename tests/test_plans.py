@@ -7,6 +7,7 @@ import pytest
 from chartwright import read_catalog
 from chartwright.operators import charts
 from chartwright.operators.movement import with_movement
+from chartwright.operators.relational import unmatched
 from chartwright.queries import catalog, files, quality, repair, reports
 from tests.support import final_plan, period, week
 
@@ -26,6 +27,14 @@ def test_dates_and_column_choices_reach_the_scans(spark, data_dir):
     assert not scans_of(history, "name")
 
 
+def test_hot_rows_are_aggregated_before_they_are_joined(spark, data_dir):
+    tables = read_catalog(spark, data_dir)
+    per_song = tables.weeks_songs.groupBy("song_id").count()
+    for result in (charts.chart_entries(tables), unmatched(per_song, tables.song_artist, ["song_id"])):
+        plan = final_plan(result)
+        assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_all_movement_columns_share_one_window_and_one_shuffle(spark):
     ranks = spark.range(10).selectExpr("id % 3 AS song_id", "id AS rank", "date_add('2022-01-06', int(id)) AS end_date")
     plan = final_plan(with_movement(ranks))
