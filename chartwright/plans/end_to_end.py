@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright.functions.weeks import FIRST_WEEK_END, period_ending
-from chartwright.operators.charts import song_details, top_songs_week_full
+from chartwright.operators.charts import top_songs_week_full
 from chartwright.plans.loading import load_files, prepare_load
 from chartwright.plans.normalising import merge_batch, rebuild_catalog
 from chartwright.plans.publishing import calendar_weeks_of, revise_charts
 from chartwright.schemas import STAGING, WEEKLY_CHARTS
-from chartwright.sources.scratch import materialise
 from chartwright.sources.warehouse import Warehouse
 
 LAST_MERGED_ID = "last_merged_staging_id"
@@ -39,8 +38,7 @@ def update_from_files(spark: SparkSession, inbox: str, output_dir: str, first_en
     unmerged = draft.read(STAGING).where(F.col("id") > draft.progress.get(LAST_MERGED_ID, 0))
     if last_id_per_week := dict(unmerged.groupBy("end_date").max("id").collect()):
         facts = merge_batch(draft, draft.read(STAGING, list(last_id_per_week)))
-        songs = materialise(song_details(draft.catalog()))
-        revise_charts(draft, songs, calendar_weeks_of(facts, first_end), first_end)
+        revise_charts(draft, calendar_weeks_of(facts, first_end), first_end)
         draft.progress[LAST_MERGED_ID] = max(last_id_per_week.values())
     if loaded or last_id_per_week:
         draft.commit()

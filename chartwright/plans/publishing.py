@@ -1,12 +1,10 @@
 """Storing the full chart of every week in ``weekly_charts``, and revising it when facts change."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week
 from chartwright.operators.chart_history import changed_entries
 from chartwright.operators.charts import calendar_totals, song_details
@@ -23,7 +21,7 @@ CHARTED_VERSION = "charted_version"
 def publish_charts(warehouse: Warehouse, first_end: date = FIRST_WEEK_END) -> None:
     """Compute every week's full chart from the catalog and replace the published ones."""
     draft = warehouse.open()
-    _replace_all_weeks(draft, materialise(song_details(draft.catalog())), first_end)
+    _replace_all_weeks(draft, first_end)
     draft.progress[CHARTED_VERSION] = draft.version + 1
     draft.commit()
 
@@ -38,21 +36,16 @@ def calendar_weeks_of(facts: DataFrame, first_end: date = FIRST_WEEK_END) -> lis
     return weeks_of(facts.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end)))
 
 
-def revise_charts(draft: Draft, songs: DataFrame, weeks: list[date], first_end: date = FIRST_WEEK_END) -> None:
+def revise_charts(draft: Draft, weeks: list[date], first_end: date = FIRST_WEEK_END) -> None:
     """Bring the draft's charts in line with its facts, given the weeks whose facts the draft changed.
 
     Only those weeks are ranked again. Later weeks keep their ranks but get new moves and peaks, and earlier
-    weeks are only read. Charts that were already outdated are computed anew. ``songs`` are the catalog's
-    ``song_details``.
+    weeks are only read. Charts that were already outdated are computed anew.
     """
     if charts_are_outdated(draft):
-        _replace_all_weeks(draft, songs, first_end)
+        _replace_all_weeks(draft, first_end)
     elif weeks:
-        fresh = _rank(draft.read(WEEKS_SONGS, weeks), songs, first_end)
-        standing = draft.read(WEEKLY_CHARTS).where(~in_weeks(weeks)).select(*fresh.columns)
-        revised = with_movement(fresh.unionByName(standing)).where(F.col("end_date") >= min(weeks))
-        later = [week for week in draft.stored_weeks(WEEKLY_CHARTS) if week >= min(weeks)]
-        draft.replace_weeks(WEEKLY_CHARTS, revised.join(songs, "song_id"), {*weeks, *later})
+        _replace_from(draft, weeks, first_end)
     draft.progress[CHARTED_VERSION] = draft.version + 1
 
 
@@ -60,19 +53,27 @@ def restate_charts(warehouse: Warehouse, updates: DataFrame, first_end: date = F
     """Apply late and restated facts, revise the published charts, and return the entries that changed."""
     draft = warehouse.open()
     old = draft.read(WEEKLY_CHARTS)
-    changes, songs = concurrently(
-        draft.spark, partial(apply_updates, draft, updates), partial(materialise, song_details(draft.catalog()))
-    )
-    weeks = calendar_weeks_of(changes, first_end)
-    revise_charts(draft, songs, weeks, first_end)
+    weeks = calendar_weeks_of(apply_updates(draft, updates), first_end)
+    revise_charts(draft, weeks, first_end)
     draft.commit()
     is_revised = F.col("end_date") >= min(weeks) if weeks else F.lit(False)
     return changed_entries(old.where(is_revised), draft.read(WEEKLY_CHARTS).where(is_revised))
 
 
-def _replace_all_weeks(draft: Draft, songs: DataFrame, first_end: date) -> None:
-    ranks = _rank(draft.read(WEEKS_SONGS), songs, first_end)
-    draft.replace(WEEKLY_CHARTS, with_movement(ranks).join(songs, "song_id"))
+def _replace_all_weeks(draft: Draft, first_end: date) -> None:
+    catalog = draft.catalog()
+    songs = materialise(song_details(catalog))
+    draft.replace(WEEKLY_CHARTS, with_movement(_rank(catalog.weeks_songs, songs, first_end)).join(songs, "song_id"))
+
+
+def _replace_from(draft: Draft, changed: list[date], first_end: date) -> None:
+    affected = {*changed, *(week for week in draft.stored_weeks(WEEKLY_CHARTS) if week > min(changed))}
+    played = draft.read(WEEKS_SONGS, affected).select("song_id").distinct()
+    songs = materialise(song_details(draft.catalog(), only=played))
+    fresh = _rank(draft.read(WEEKS_SONGS, changed), songs, first_end)
+    standing = draft.read(WEEKLY_CHARTS).where(~in_weeks(changed)).select(*fresh.columns)
+    revised = with_movement(fresh.unionByName(standing)).where(in_weeks(affected))
+    draft.replace_weeks(WEEKLY_CHARTS, revised.join(songs, "song_id"), affected)
 
 
 def _rank(facts: DataFrame, songs: DataFrame, first_end: date) -> DataFrame:

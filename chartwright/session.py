@@ -10,6 +10,7 @@ SETTINGS = {
     # Joins on a popular song, artist or label count on adaptive execution to split the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state has one entry per track, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END, week_end_of
-from chartwright.operators.charts import song_details
 from chartwright.operators.movement import previous_week_rank, rank_weeks
 from chartwright.plans.publishing import calendar_weeks_of, revise_charts
 from chartwright.schemas import WEEKS_SONGS, Table
-from chartwright.sources.scratch import materialise
 from chartwright.sources.warehouse import Draft, Warehouse, weeks_of
 from chartwright.streaming.sink import first_deliveries, fold_into, warehouse_sink
 
@@ -23,17 +21,13 @@ USER_WEEKS = Table("user_weeks", {"end_date": "date", "user_id": "bigint", "even
 
 
 def keep_charts(facts: DataFrame, warehouse: Warehouse, first_end: date = FIRST_WEEK_END) -> DataStreamWriter:
-    """Append each batch to the fact table and revise ``weekly_charts`` in the same version.
-
-    Songs, credits and names are read once, when the job starts.
-    """
-    songs = materialise(song_details(warehouse.catalog()))
+    """Append each batch to the fact table and revise ``weekly_charts`` in the same version."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         weeks, _ = concurrently(
             draft.spark, partial(calendar_weeks_of, batch, first_end), partial(draft.append, WEEKS_SONGS, batch)
         )
-        revise_charts(draft, songs, weeks, first_end)
+        revise_charts(draft, weeks, first_end)
 
     return warehouse_sink(facts, warehouse, "full_charts", apply_batch)
 
