@@ -13,7 +13,7 @@ from chartwright.functions.bits import mask_agg
 from chartwright.operators.charts import named_credits
 from chartwright.operators.components import both_ways, with_components
 from chartwright.operators.pairs import pairs_within
-from chartwright.operators.relational import ids_as, skew_join, union_all, unmatched
+from chartwright.operators.relational import ids_as, skew_join, union_all
 from chartwright.operators.repair import song_survivors
 from chartwright.schemas import Catalog
 from chartwright.sources.scratch import materialise, materialise_counted
@@ -82,18 +82,18 @@ def artist_distance(catalog: Catalog) -> DataFrame:
     )
     levels, reached = [frontier], size
     while size:
-        credits = skew_join(casts, frontier, "artist_id")
-        songs = credits.groupBy("song_id", "distance").agg(F.min("artist_id").alias("via"))
+        credits = skew_join(casts, frontier, "artist_id", "left_semi")
+        songs = credits.groupBy("song_id").agg(F.min("artist_id").alias("via_artist_id"))
         if 4 * reached >= unreached:
-            casts = materialise(skew_join(casts, union_all(levels).select("artist_id"), "artist_id", "left_anti"))
+            casts = materialise(skew_join(casts, union_all(levels), "artist_id", "left_anti"))
             unreached, reached = unreached - reached, 0
+        # Links go both ways, so a partner is new unless it has a distance on this level or the one before.
         partners = (
-            skew_join(casts, songs, "song_id")
+            union_all([skew_join(casts, songs, "song_id"), *levels[-2:]])
             .groupBy("artist_id")
-            .agg((F.min("distance") + 1).alias("distance"), F.min("via").alias("via_artist_id"))
+            .agg(F.min("distance").alias("distance"), F.min("via_artist_id").alias("via_artist_id"))
         )
-        # Links go both ways, so a partner is new unless it is on this level or the one before.
-        frontier, size = materialise_counted(unmatched(partners, union_all(levels[-2:]), ["artist_id"]))
+        frontier, size = materialise_counted(partners.where(F.isnull("distance")).fillna({"distance": len(levels)}))
         levels.append(frontier)
         reached += size
     return ids_as(catalog.artists, "artist_id").join(union_all(levels), "artist_id", "left")
