@@ -13,6 +13,7 @@ from chartwright.schemas import FEED_COLUMNS
 
 
 def is_record() -> Column:
+    """Whether a line is data, as opposed to its file's header."""
     return F.col("line_no") != 1
 
 

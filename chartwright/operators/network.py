@@ -38,6 +38,7 @@ class Partnerships(NamedTuple):
 
 
 def song_casts(catalog: Catalog) -> DataFrame:
+    """The catalog's ``casts``, materialised because every graph job reads them several times."""
     credits = skew_join(catalog.song_artist, ids_as(catalog.artists, "artist_id"), "artist_id", "left_semi")
     credits = skew_join(credits, ids_as(catalog.songs, "song_id"), "song_id", "left_semi")
     return materialise(credits.select("song_id", "artist_id").distinct())
@@ -116,6 +117,7 @@ def with_mask(rows: DataFrame, artist: str, masks: DataFrame) -> DataFrame:
 
 
 def share_no_ensemble(first_mask: str, second_mask: str) -> Column:
+    """Whether the masks in two columns have no bit in common."""
     return F.col(first_mask).bitwiseAND(F.col(second_mask)) == 0
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chartwright.operators.charts import named_credits
 from chartwright.operators.integrity import IntegrityError, check_unique
 from chartwright.operators.relational import concat_in_order, ids_as, replace_ids, skew_join, union_all
+from chartwright.operators.upserts import has_null_key
 from chartwright.schemas import FACT_KEY, SONG_KEY, Catalog
 
 OnConflict = Literal["error", "sum"]
@@ -96,9 +97,8 @@ def resolve_collisions(facts: DataFrame, on_conflict: OnConflict) -> DataFrame:
         return facts.select("id", *FACT_KEY, "streams", F.lit(1).cast("bigint").alias("merged_facts"))
     if on_conflict != "sum":
         raise ValueError(f"on_conflict must be 'error' or 'sum', not {on_conflict!r}")
-    incomplete = F.col("song_id").isNull() | F.col("start_date").isNull() | F.col("end_date").isNull()
     return (
-        facts.groupBy(*FACT_KEY, F.when(incomplete, F.col("id")).alias("_alone"))
+        facts.groupBy(*FACT_KEY, F.when(has_null_key(), F.col("id")).alias("_alone"))
         .agg(F.min("id").alias("id"), F.sum("streams").alias("streams"), F.count("*").alias("merged_facts"))
         .select("id", *FACT_KEY, "streams", "merged_facts")
     )

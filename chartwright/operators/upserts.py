@@ -14,6 +14,7 @@ ARRIVAL_ORDER = ("received_at", "update_id")
 
 
 def has_null_key() -> Column:
+    """Whether a fact or an update lacks its song or one of its dates."""
     return F.isnull("song_id") | F.isnull("start_date") | F.isnull("end_date")
 
 

@@ -28,15 +28,15 @@ def prepare_load(warehouse: Warehouse, inbox: str) -> Draft | None:
 
     Good files go to staging. A file with a bad line is listed in ``rejected_files`` with the first such line.
     Rows and the record of their file are committed together, so an unfinished load never counts and can simply
-    be run again. The result is ``None`` if there is no new file.
+    be run again. The result is ``None`` if no file is new since the last load.
     """
     draft = warehouse.open()
-    paths = unread_paths(draft.spark, inbox, draft.read(FILE_LOADS))
+    paths = unread_paths(draft.spark, inbox, draft.read(FILE_LOADS)) if FILE_LOADS in draft else [inbox]
     if not paths:
         return None
 
     is_bad = is_record() & F.isnotnull("reason")
-    parsed = parse_records(read_records(draft.spark, paths))
+    parsed = parse_records(read_records(draft.spark, inbox, paths))
     lines = materialise(parsed.withColumn("line", F.when(is_bad, F.col("line"))))
     counts = lines.groupBy("file_name").agg(F.count_if(is_record()).alias("records"))
     faults = lines.where(is_bad).groupBy("file_name").agg(

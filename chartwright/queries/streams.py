@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from chartwright.operators.relational import union_all
 from chartwright.schemas import (
-    ARTISTS,
     CHART_LINES,
     FACT_KEY,
     FACT_UPDATES,
     FEED_COLUMNS,
-    RECORD_COMPANIES,
+    NAME_TABLES,
     REJECTED_LINES,
     SONG_ARTIST,
     SONGS,
@@ -42,7 +41,7 @@ def stream_new_names(spark: SparkSession, data_dir: str, output_dir: str | None
         warehouse.read(table)
         .join(before.read(table), "id", "left_anti")
         .select(F.lit(table.name).alias("table_name"), "name", "id")
-        for table in (ARTISTS, RECORD_COMPANIES)
+        for table in NAME_TABLES
     )
 
 
@@ -79,7 +78,7 @@ def stream_fact_upserts(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stream_full_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep all charts current as facts stream in; a late fact revises its week and later moves and peaks."""
-    warehouse = working_warehouse(spark, data_dir, output_dir, (ARTISTS, RECORD_COMPANIES, SONGS, SONG_ARTIST))
+    warehouse = working_warehouse(spark, data_dir, output_dir, (*NAME_TABLES, SONGS, SONG_ARTIST))
     replay(read_table(spark, data_dir, WEEKS_SONGS), "id", charts.keep_charts, warehouse)
     return warehouse.read(WEEKLY_CHARTS).drop("track_name", "artist_names", "record_company_name")
 

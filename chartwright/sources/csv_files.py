@@ -14,33 +14,39 @@ from chartwright.functions.records import has_odd_quotes, is_well_quoted, quoted
 from chartwright.operators.deliveries import is_record, parse_records
 from chartwright.operators.relational import concat_in_order, skew_join
 from chartwright.schemas import FEED_COLUMNS
-from chartwright.sources.scratch import materialise
+from chartwright.sources.folders import Location
+from chartwright.sources.scratch import materialise, materialise_counted
 from chartwright.sources.warehouse import NULL_FOLDER
 
+# One short row per input split is broadcast up to this many splits, which is about 128 TB of text.
+MAX_BROADCAST_SPLITS = 1_000_000
 
-def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``(file_name, line_no, line)`` for each header and record; ``line_no`` is the line on which it starts.
 
-    Spark's multi-line CSV reader gives a whole file to one task. This reads plain lines, which splits a file
-    of any size, and then rejoins the few lines that belong to one record.
+def read_records(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """``(file_name, line_no, line)`` for each header and record in the folder, or in ``only`` those paths of it.
+
+    ``file_name`` is the path below the folder, and ``line_no`` the line on which the record starts. Spark's
+    multi-line CSV reader gives a whole file to one task. This reads plain lines, which splits a file of any size,
+    and then rejoins the few lines that belong to one record.
     """
-    lines = _numbered_lines(spark, paths)
-    is_whole = ~F.col("starts_quoted") & ~F.col("ends_quoted")
-    records = lines.where(is_whole).select("file_name", "line_no", "line").unionByName(_rejoin(lines.where(~is_whole)))
-    return records.withColumn("line", _without_carriage_return(F.col("line")))
+    return _records(_numbered_lines(spark, only or folder, _depth_of(spark, folder)))
 
 
 def load_weekly_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ten typed feed columns of every record. Any action on the result fails if a record is bad."""
-    records = parse_records(read_records(spark, paths).where(is_record()))
+    records = parse_records(_records(_numbered_lines(spark, paths, depth=0)).where(is_record()))
     complaint = F.format_string("%s, line %d: bad %s", "file_name", "line_no", "reason")
     return records.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()).select(*FEED_COLUMNS)
 
 
 def unread_paths(spark: SparkSession, folder: str, known: DataFrame) -> list[str]:
-    """Paths of the deliveries in ``folder`` whose ``file_name`` is not in ``known``. No file is opened."""
+    """Paths of the deliveries in ``folder`` whose ``file_name`` is not in ``known``.
+
+    No file is opened, and the list is no longer than the one that Spark keeps to plan a scan of those files.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    named = listing.select("path", _delivery_name(F.col("_metadata.file_path")).alias("file_name"))
+    file_name = _delivery_name(F.col("_metadata.file_path"), _depth_of(spark, folder))
+    named = listing.select("path", file_name.alias("file_name"))
     unread = named.join(known, "file_name", "left_anti").select("path").collect()
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in unread]
 
@@ -61,7 +67,7 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: str | Sequence[str], depth: int) -> DataFrame:
     """Each physical line with its number, and whether it starts and ends inside a quoted field.
 
     A line starts inside quotes if an odd number of earlier lines had an odd number of quotes. That count is
@@ -94,10 +100,10 @@ def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
             F.sum("flip").alias("flips"),
             F.min_by("flip", "local_no").alias("first_flip"),
         )
-        .withColumn("file_name", _delivery_name(F.col("path")))
+        .withColumn("file_name", _delivery_name(F.col("path"), depth))
     )
     header_flip = F.first("first_flip").over(in_file)
-    carried = materialise(
+    carried, split_count = materialise_counted(
         splits.select(
             *split,
             "file_name",
@@ -109,7 +115,7 @@ def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     line_no = F.col("lines_before") + F.col("local_no")
     flips_through = F.col("flips_before") + F.col("local_flips")
     flips_until = flips_through - F.col("flip")
-    return lines.join(carried, split).select(
+    return lines.join(F.broadcast(carried) if split_count <= MAX_BROADCAST_SPLITS else carried, split).select(
         "file_name",
         line_no.alias("line_no"),
         "line",
@@ -119,6 +125,12 @@ def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     )
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    is_whole = ~F.col("starts_quoted") & ~F.col("ends_quoted")
+    records = lines.where(is_whole).select("file_name", "line_no", "line").unionByName(_rejoin(lines.where(~is_whole)))
+    return records.withColumn("line", _without_carriage_return(F.col("line")))
+
+
 def _rejoin(pieces: DataFrame) -> DataFrame:
     """Join the lines of each multi-line record.
 
@@ -140,15 +152,19 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _delivery_name(uri: Column) -> Column:
-    """The name of the delivery that a file belongs to, undoing URI escapes and those of partition folders."""
+def _depth_of(spark: SparkSession, folder: str) -> int:
+    return len(re.findall("[^/]+", Location(spark, folder).absolute))
+
+
+def _delivery_name(uri: Column, depth: int) -> Column:
+    """The name in a part's ``file_name=`` folder, or else the file's URI without its first ``depth`` segments."""
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     folder = F.regexp_extract(uri, "/file_name=([^/]+)/[^/]+$", 1)
     return (
-        F.when(folder == "", unescaped(F.substring_index(uri, "/", -1)))
+        F.when(folder == "", unescaped(F.regexp_replace(uri, f"^([^/]+/+){{{depth}}}", "")))
         .when(folder == NULL_FOLDER, "")
         .otherwise(unescaped(unescaped(folder)))
     )

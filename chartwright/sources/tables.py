@@ -22,10 +22,12 @@ def table_reader(spark: SparkSession, data_dir: str) -> Callable[[Table], DataFr
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of a data folder. A table that is not there is an error."""
     return table_reader(spark, data_dir)(table)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The five catalog tables of a data folder."""
     return Catalog.of(table_reader(spark, data_dir))
 
 

@@ -36,6 +36,15 @@ def test_each_file_is_loaded_once_whatever_is_interrupted(warehouse, tmp_path):
     assert rows_of(warehouse.read(loading.REJECTED_FILES)) == quarantined
 
 
+def test_files_of_one_name_in_different_folders_are_different_files(warehouse, tmp_path):
+    inbox = tmp_path / "in box"
+    for folder, streams in ((inbox, 1), (inbox / "list 1", 2), (inbox / "list 2", 3)):
+        deliver(folder, "week.csv", streams)
+        loading.load_files(warehouse, f"{inbox}/")
+    loaded = rows_of(warehouse.read(loading.FILE_STAGING), "streams", "file_name")
+    assert loaded == [(1, "week.csv"), (2, "list 1/week.csv"), (3, "list 2/week.csv")]
+
+
 def deliver_golden(inbox, name, row_numbers):
     inbox.mkdir(exist_ok=True)
     records = ['{},{},"{}",{},{},,,,{},{}'.format(number, *FEED[number]) for number in row_numbers]

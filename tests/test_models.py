@@ -17,8 +17,8 @@ from chartwright.queries import estimates
 from chartwright.queries.defaults import TRAINING_CUTOFF
 from chartwright.queries.estimates_sql import TRACK_POINTS_SQL
 from chartwright.schemas import STAGING
+from tests.graphs import casts_of, catalog_with_casts, neighbours_in
 from tests.support import frame, rows_of, run_sql, staged, week
-from tests.test_networks import casts_of, catalog_with_casts, neighbours_in
 
 POINTS = "uri string, end_date date, streams bigint"
 SEVEN_DAYS = week(1) - week(0)
