@@ -179,3 +179,17 @@ def test_models_give_finite_scores_on_odd_and_empty_tables(spark, request, folde
     assert all(0 <= row.match_probability <= 1 for row in estimates.learn_song_matching(spark, data).collect())
     assert all(0 <= row.score <= 1 for row in estimates.suggest_collaborators(spark, data).collect())
     assert estimates.cluster_track_trajectories(spark, data).isEmpty()
+
+
+@pytest.mark.parametrize("all_exit", [False, True])
+def test_a_history_with_only_one_outcome_predicts_that_outcome(spark, warehouse, all_exit):
+    rows = [(f"t{track}/{n * all_exit}", week(n), 5) for track in range(3) for n in range(4)]
+    history = frame(spark, POINTS, rows)
+    assert rows_of(outlook.predict_exits(history, warehouse, week(2)), "exit_probability") == [(all_exit,)] * 3
+    assert rows_of(outlook.forecast_streams(history, warehouse, week(2)), "predicted_streams") == [(5,)] * 6
+
+
+def test_suggestions_are_made_even_if_no_hidden_link_can_be_found(spark, warehouse):
+    star = network.partnerships(network.song_casts(catalog_with_casts(spark, [{0, leaf} for leaf in range(1, 9)])))
+    suggestions = collaborators.suggest_collaborators(star, warehouse, places=1)
+    assert rows_of(suggestions, "artist_id", "suggested_artist_id") == [(1, 2), *((leaf, 1) for leaf in range(2, 9))]
