@@ -43,11 +43,14 @@ class Location:
             raise FileExistsError(self.absolute)
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         pending = self.pending()
         stream = self._files.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(pending)
