@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartwright.functions.weeks import FIRST_WEEK_END, week_start, weeks_between
 from chartwright.operators.movement import history_of, history_so_far, with_movement
-from chartwright.operators.numbering import number_rows
+from chartwright.operators.numbering import first_rows_by, number_rows
 
 
 def total_streams(streams: Column | str = "streams") -> Column:
@@ -63,18 +63,10 @@ def chart_dropouts(ranks: DataFrame) -> DataFrame:
 
 
 def biggest_movers(ranks: DataFrame, places: int = 10) -> DataFrame:
-    """Each week's largest climbs and falls and highest debuts and returns.
-
-    Spark applies the limit on each task before the shuffle, so the window never receives a whole week.
-    """
-    headlines = Window.partitionBy("end_date", "type_move").orderBy(F.desc("move"), "rank")
-    return (
-        with_movement(ranks)
-        .where(F.col("type_move") != "STOP")
-        .withColumn("place", F.row_number().over(headlines))
-        .where(F.col("place") <= places)
-        .select("end_date", "type_move", "place", "song_id", "rank", "previous", "move")
-    )
+    """Each week's largest climbs and falls and highest debuts and returns. No task receives a whole week."""
+    moved = with_movement(ranks).where(F.col("type_move") != "STOP")
+    headlines = first_rows_by(moved, [F.desc("move"), "rank"], "place", ["end_date", "type_move"], places)
+    return headlines.select("end_date", "type_move", F.col("place").cast("int"), "song_id", "rank", "previous", "move")
 
 
 def weekly_turnover(ranks: DataFrame) -> DataFrame:

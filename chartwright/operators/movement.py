@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartwright.operators.numbering import number_rows
+from chartwright.operators.numbering import first_rows_by, number_rows
 
 SONG = ("song_id",)
 
@@ -33,16 +33,8 @@ def rank_weeks(
 
 
 def rank_top(totals: DataFrame, places: int, keys: Sequence[str] = SONG, measure: str = "streams") -> DataFrame:
-    """The rows of :func:`rank_weeks` down to rank ``places``.
-
-    For a short list, Spark keeps only each task's best rows before the shuffle, so no week is sorted as a whole.
-    """
-    short_list = int(totals.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if places > short_list:
-        return rank_weeks(totals, keys, measure).where(F.col("rank") <= places)
-    position = F.row_number().over(Window.partitionBy("end_date").orderBy(F.desc_nulls_first(measure), *keys))
-    top = totals.withColumn("rank", position).where(F.col("rank") <= places)
-    return top.withColumn("rank", F.col("rank").cast("bigint"))
+    """The rows of :func:`rank_weeks` down to rank ``places``."""
+    return first_rows_by(totals, [F.desc_nulls_first(measure), *keys], "rank", ["end_date"], places)
 
 
 def previous_week_rank(ranked: DataFrame, keys: Sequence[str] = SONG) -> DataFrame:

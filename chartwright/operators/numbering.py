@@ -34,6 +34,19 @@ def number_rows(
     return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift") + start).alias(name))
 
 
+def first_rows_by(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, within: Sequence[str], places: int
+) -> DataFrame:
+    """The rows of :func:`number_rows` down to number ``places``.
+
+    For a short list, Spark keeps only each task's best rows before the shuffle, so no group is sorted as a whole.
+    """
+    if places > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(rows, order_by, name, within).where(F.col(name) <= places)
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
+    return rows.withColumn(name, position).where(F.col(name) <= places).withColumn(name, F.col(name).cast("bigint"))
+
+
 def assign_ids(rows: DataFrame, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
     """Put consecutive ids from ``start``, in the given order, before the other columns."""
     return number_rows(rows, order_by, "id", start=start).select("id", *rows.columns)

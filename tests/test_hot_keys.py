@@ -105,6 +105,13 @@ def test_lookups_of_one_song_are_split_and_headlines_are_cut_before_the_shuffle(
     assert "row_number(), 10, Partial" in final_plan(biggest_movers(ranks))
 
 
+def test_a_long_list_of_headlines_is_sorted_by_many_tasks(spark):
+    ranks = spark.range(1, ROWS).select(F.lit(week(0)), "id", "id", "id").toDF("end_date", "song_id", "streams", "rank")
+    debuts = biggest_movers(ranks, places=ROWS // 2)
+    assert debuts.where("place = rank").count() == debuts.count() == ROWS // 2
+    assert len(debuts.inputFiles()) > 12
+
+
 def test_texts_are_joined_in_order_across_chunks(spark):
     positions = [-(2**40), -1, 0, 1, 2**16 - 1, 2**16, 2**50]
     rows = [("a", position, text, 1) for position, text in zip(positions, ["p", "q", None, "", "r", None, "s"])]
