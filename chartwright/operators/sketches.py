@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartwright.functions.text import comma_tokens
 from chartwright.operators.normalise import split_artist_names
+from chartwright.operators.relational import union_all
 
 LANES = 64
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
@@ -44,8 +45,10 @@ def approx_distinct_catalog(staging: DataFrame) -> DataFrame:
         "all": F.lit("all"),
     }
     levels = F.array(*(F.struct(F.lit(level).alias("level"), name.alias("period")) for level, name in periods.items()))
+    # The overall row exists even if no week does.
+    overall = staging.sparkSession.sql("SELECT 'all' AS level, 'all' AS period, 0L AS row_count")
     return (
-        weekly.select("*", F.inline(levels))
+        union_all([weekly.select("*", F.inline(levels)), overall])
         .groupBy("level", "period")
         .agg(
             F.sum("row_count").alias("row_count"),

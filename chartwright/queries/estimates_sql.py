@@ -21,6 +21,7 @@ periods AS (
     SELECT id, uri, source, unnest(['week', 'month', 'all']) AS level,
            unnest([end_date::VARCHAR, strftime(end_date, '%Y-%m'), 'all']) AS period
     FROM staging WHERE end_date IS NOT NULL
+    UNION ALL SELECT NULL, NULL, NULL, 'all', 'all'
 )
 SELECT level, period, count(DISTINCT id) AS row_count, count(DISTINCT uri) AS uri_count,
        count(DISTINCT name) AS artist_count, count(DISTINCT source) AS label_count

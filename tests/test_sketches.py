@@ -8,7 +8,7 @@ from chartwright.operators import sketches
 from chartwright.queries import estimates
 from chartwright.queries.estimates_sql import EXACT_CREDIT_COUNTS_SQL, EXACT_DISTINCT_COUNTS_SQL
 from chartwright.schemas import STAGING
-from tests.support import rows_of, run_sql, week
+from tests.support import rows_of, run_sql, staged, week
 
 
 def test_distinct_counts_are_close_and_row_counts_exact(spark, tables):
@@ -19,6 +19,10 @@ def test_distinct_counts_are_close_and_row_counts_exact(spark, tables):
         assert all(abs(guess - count) <= 0.05 * count for guess, count in zip(estimate[3:], truth[3:]))
 
 
+def test_a_feed_without_dates_still_has_its_overall_row(spark):
+    assert rows_of(sketches.approx_distinct_catalog(staged(spark, {"uri": "t"}))) == [("all", "all", 0, 0, 0, 0)]
+
+
 def test_thresholds_are_values_of_the_week_at_their_percentile(spark, tables):
     weeks = defaultdict(list)
     for end_date, streams in rows_of(read_table(spark, tables, STAGING).select("end_date", "streams").dropna()):
