@@ -13,22 +13,24 @@ def comma_tokens(names: Column | str) -> Column:
     return F.split(F.nullif(names, F.lit("")), ",")
 
 
-def lower_case(text: Column | str, composed: bool = False) -> Column:
-    """The text in lower case, after conversion to Unicode NFC if ``composed``.
+def lower_case(text: Column | str) -> Column:
+    """The text in lower case by Unicode's own rules. Without the collation, Spark follows the locale of the JVM."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
 
-    Spark has no Unicode normalisation, and its own lower-casing follows the locale of the JVM.
-    """
+
+def composed(text: Column | str) -> Column:
+    """The text in Unicode NFC, for which Spark has no function."""
 
     @F.pandas_udf("string")
-    def lowered(texts: pd.Series) -> pd.Series:
-        return (texts.str.normalize("NFC") if composed else texts).str.lower()
+    def in_nfc(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
 
-    return lowered(text)
+    return in_nfc(text)
 
 
 def match_name(name: Column | str) -> Column:
     """A spelling that ignores case, white space and Unicode form, but not accents."""
-    return F.trim(F.regexp_replace(lower_case(name, composed=True), WHITE_SPACE, " "))
+    return F.trim(F.regexp_replace(lower_case(composed(name)), WHITE_SPACE, " "))
 
 
 def trigrams(text: Column | str) -> Column:
