@@ -1,119 +1,71 @@
 """Learning which artists who never shared a song are likely partners.
 
-A candidate is a partner's partner. To learn, a fifth of the links are hidden, and a logistic model is fitted
-to tell the hidden links from the other candidates of what remains.
+A candidate is a partner's partner. To learn, a fifth of the links are hidden, and a logistic model is fitted to tell
+the hidden links from the other candidates of what remains. Ensembles are evidence throughout, but are never hidden.
 """
 
+from dataclasses import replace
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.concurrency import concurrently
 from chartwright.models.fitting import ModelRun, is_held_out
 from chartwright.operators.components import both_ways
-from chartwright.operators.network import Partnerships, share_no_ensemble, with_mask
-from chartwright.operators.numbering import number_rows
-from chartwright.operators.relational import skew_join, union_all, unmatched
+from chartwright.operators.introductions import PAIR, Introductions
+from chartwright.operators.numbering import first_rows_by
+from chartwright.operators.partnerships import Partnerships
+from chartwright.operators.relational import union_all
 from chartwright.sources.scratch import materialise
 from chartwright.sources.warehouse import Warehouse
 
-BUSY_PARTNERS = 64
-
 
 def suggest_collaborators(
-    network: Partnerships, warehouse: Warehouse, places: int = 5, busy_partners: int = BUSY_PARTNERS
+    network: Partnerships, warehouse: Warehouse, places: int = 5, examples_per_artist: int = 50
 ) -> DataFrame:
-    """``(artist_id, place, suggested_artist_id, score)``: each artist's best candidates under the fitted model."""
+    """``(artist_id, place, suggested_artist_id, score)``: the best of all each artist's candidates under the model.
+
+    The model is fitted and tested on each artist's ``examples_per_artist`` candidates with the most attention.
+    """
     hidden = is_held_out("a", "b")
-    practice, current = concurrently(
-        warehouse.spark,
-        lambda: candidates(network.links.where(~hidden), network.masks, places, busy_partners),
-        lambda: candidates(network.links, network.masks, places, busy_partners),
-    )
-    answers = both_ways(network.links.where(hidden), "artist_id", "other_id").withColumn("linked", F.lit(True))
-    practice = materialise(practice.join(answers, ["artist_id", "other_id"], "left").fillna({"linked": False}))
+    remaining = replace(network, links=network.links.where(~hidden), apart=network.apart.where(~hidden))
+    answers = both_ways(network.apart.where(hidden).select("a", "b"), *PAIR).withColumn("linked", F.lit(True))
+
+    def examples() -> DataFrame:
+        likeliest = Introductions(remaining).best(lambda rows: rows.withColumn("score", _attention()), examples_per_artist)
+        return materialise(likeliest.drop("score", "place").join(answers, list(PAIR), "left").fillna({"linked": False}))
 
+    practice, current = concurrently(warehouse.spark, examples, lambda: Introductions(network))
     features = {
-        "shared_attention": F.col("attention"),
-        "common_partners": F.log1p("common"),
-        "closest_introduction": F.col("closest"),
+        "shared_attention": _attention(),
+        "introductions": F.log("common"),
         "popularity": F.log("other_partners"),
         "selectiveness": -F.log("partners"),
     }
-    # The shortlists of busy artists are exact only for a score that never falls as a feature rises.
+    # The search is exact only for a score that never falls as a feature rises.
     no_negative_weights = Matrices.dense(1, len(features), [0.0] * len(features))
     estimator = LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-5, lowerBoundsOnCoefficients=no_negative_weights)
     run = ModelRun(warehouse, "collaborators")
     tested = is_held_out("artist_id")
     score = run.fit(estimator, practice.where(~tested), features, F.col("linked"), prior=0.5)
 
-    trial = practice.where(tested)
+    def found_by(measure: str) -> DataFrame:
+        order = [F.desc(measure), F.desc("other_partners"), "other_id"]
+        return first_rows_by(score(practice.where(tested)), order, "place", ["artist_id"], places).where("linked")
+
     tallies = {
         "hidden_links": answers.where(tested),
-        "found": _best(score(trial), places).where("linked"),
-        "found_by_popularity": _best(trial.withColumn("score", F.col("other_partners")), places).where("linked"),
+        "found": found_by("score"),
+        "found_by_popularity": found_by("other_partners"),
     }
     marked = union_all(rows.select(F.lit(1).alias(name)) for name, rows in tallies.items())
     run.report(marked.agg(*(F.count(name).alias(name) for name in tallies)))
     suggested = F.col("other_id").alias("suggested_artist_id")
-    return _best(score(current), places).select("artist_id", "place", suggested, "score")
-
-
-def candidates(links: DataFrame, masks: DataFrame, places: int, busy_partners: int) -> DataFrame:
-    """The ``(artist_id, other_id)`` with a common partner and no shared song that can reach the first ``places``.
-
-    ``common`` counts the common partners who are not busy and ``attention`` sums one over their numbers of
-    partners. ``closest`` is the largest such fraction over all common partners, busy or not.
-    """
-    spokes = both_ways(links, "connector", "artist_id")
-    degrees = spokes.groupBy("artist_id").agg(F.count("*").alias("partners"))
-    spokes = skew_join(spokes, degrees.toDF("connector", "connector_partners"), "connector")
-    spokes = materialise(skew_join(spokes, with_mask(degrees, "artist_id", masks), "artist_id"))
-    is_busy = F.col("connector_partners") > busy_partners
-
-    ordinary = spokes.where(~is_busy)
-    shortlisted = _shortlisted(spokes.where(is_busy), places)
-    introduced = ordinary.join(_as_others(ordinary), "connector").unionByName(shortlisted)
-    strangers = introduced.where(
-        (F.col("artist_id") != F.col("other_id")) & share_no_ensemble("artist_id_mask", "other_mask")
-    )
-    attention = 1 / F.col("connector_partners")
-    pair = ["artist_id", "other_id"]
-    described = strangers.groupBy(*pair).agg(
-        F.max("partners").alias("partners"),
-        F.max("other_partners").alias("other_partners"),
-        F.count_if(~is_busy).alias("common"),
-        F.round(F.sum(F.when(is_busy, 0).otherwise(attention)), 9).alias("attention"),
-        F.max(attention).alias("closest"),
-    )
-    return unmatched(described, both_ways(links, *pair), pair)
-
-
-def _as_others(spokes: DataFrame) -> DataFrame:
-    columns = spokes.select("connector", "artist_id", "partners", "artist_id_mask")
-    return columns.toDF("connector", "other_id", "other_partners", "other_mask")
-
-
-def _shortlisted(spokes: DataFrame, places: int) -> DataFrame:
-    """Introduce each partner of a busy artist to just enough of the others, instead of pairing them all.
-
-    Candidates who have only this busy artist in common differ in popularity alone. The first ``places`` of
-    them, after the artist's own partners and the artist are struck out, beat all the rest, so the result is the
-    same as with every pair. Ensemble mates are struck out first, in one list per ensemble mask.
-    """
-    audience = ["connector", "artist_id_mask"]
-    eligible = skew_join(_as_others(spokes), spokes.select(*audience).distinct(), "connector")
-    eligible = eligible.where(share_no_ensemble("artist_id_mask", "other_mask"))
-    lists = number_rows(eligible, [F.desc("other_partners"), "other_id"], "position", within=audience)
-
-    # Positions are joined in pages that grow with their depth, so a long shortlist is few rows and many tasks.
-    needed = F.least(F.col("partners") + places + 1, F.col("connector_partners"))
-    requests = spokes.withColumn("page", F.explode(F.sequence(F.lit(1), F.floor(F.sqrt(needed)))))
-    pages = lists.withColumn("page", F.floor(F.sqrt("position")))
-    return skew_join(requests, pages, [*audience, "page"]).where(F.col("position") <= needed).drop("page", "position")
+    return current.best(score, places).select("artist_id", F.col("place").cast("int"), suggested, "score")
 
 
-def _best(scored: DataFrame, places: int) -> DataFrame:
-    order = Window.partitionBy("artist_id").orderBy(F.desc("score"), F.desc("other_partners"), "other_id")
-    return scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+def _attention() -> Column:
+    """Rounded, so that the order in which it was summed breaks no tie."""
+    return F.round(F.log("attention"), 9)

@@ -4,39 +4,22 @@
 share of all artists, so circles, distances and influence are computed without listing the pairs in its cast.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.functions.bits import mask_agg
 from chartwright.operators.charts import named_credits
 from chartwright.operators.components import both_ways, with_components
 from chartwright.operators.pairs import pairs_within
+from chartwright.operators.partnerships import ENSEMBLE_CAST, Partnerships
 from chartwright.operators.relational import ids_as, skew_join, union_all
 from chartwright.operators.repair import song_survivors
 from chartwright.schemas import Catalog
 from chartwright.sources.scratch import materialise, materialise_counted
 
-ENSEMBLE_CAST = 64
-MASK_BITS = 63
 # How many iterations may pile up in one plan before it is materialised.
 LINEAGE_STEPS = 5
 
 
-class Partnerships(NamedTuple):
-    """Who has worked with whom: two artists have if they are linked or if their ensemble masks overlap.
-
-    ``links`` holds ``(a, b)`` with ``a < b`` for the artists who share an ordinary song. The songs with the
-    largest casts are *ensembles* and get one bit each instead: ``masks`` holds ``(artist_id, mask)`` for their
-    members, and ``ensembles`` is their number.
-    """
-
-    links: DataFrame
-    masks: DataFrame
-    ensembles: int
-
-
 def song_casts(catalog: Catalog) -> DataFrame:
     """The catalog's ``casts``, materialised because every graph job reads them several times."""
     credits = skew_join(catalog.song_artist, ids_as(catalog.artists, "artist_id"), "artist_id", "left_semi")
@@ -69,103 +52,62 @@ def artist_circles(catalog: Catalog) -> DataFrame:
     return skew_join(labelled, circles, "component").drop("component")
 
 
-def artist_distance(catalog: Catalog) -> DataFrame:
+def artist_distance(catalog: Catalog, ensemble_cast: int = ENSEMBLE_CAST) -> DataFrame:
     """Each artist's ``distance`` from the most credited one, and the smallest partner id that is one step closer.
 
-    A breadth-first search from artists to songs to artists. Whenever a quarter of the remaining artists has
-    been reached, their credits are dropped, so that the long tail of the search scans little.
+    A breadth-first search with one join and one aggregation per level, and two more where there are ensembles.
+    Finished levels are folded into one table, so no plan grows with the depth. When a quarter of the remaining
+    artists has been reached by then, the ways to them are dropped, so that the long tail of the search scans little.
     """
-    casts = song_casts(catalog)
-    credited, unreached = materialise_counted(casts.groupBy("artist_id").count())
-    origin = credited.orderBy(F.desc("count"), "artist_id").limit(1)
+    casts, artists = song_casts(catalog), ids_as(catalog.artists, "artist_id")
+    network = Partnerships.of(casts, ensemble_cast)
+    ways = [both_ways(network.apart.select("a", "b"), "via_artist_id", "artist_id")]
+    if network.ensembles:
+        ways.append(network.ensembles.credits)
+
+    credited, unreached = materialise_counted(artists.join(casts.groupBy("artist_id").count(), "artist_id", "left"))
+    origin = credited.orderBy(F.desc_nulls_last("count"), "artist_id").limit(1)
     frontier, size = materialise_counted(
         origin.select("artist_id", F.lit(0).alias("distance"), F.lit(None).cast("bigint").alias("via_artist_id"))
     )
-    levels, reached = [frontier], size
+    levels, reached, distance = [frontier], size, 0
     while size:
-        credits = skew_join(casts, frontier, "artist_id", "left_semi")
-        songs = credits.groupBy("song_id").agg(F.min("artist_id").alias("via_artist_id"))
-        if 4 * reached >= unreached:
-            casts = materialise(skew_join(casts, union_all(levels), "artist_id", "left_anti"))
-            unreached, reached = unreached - reached, 0
+        distance += 1
+        vias = frontier.select(F.col("artist_id").alias("via_artist_id"))
+        steps = [skew_join(ways[0], vias, "via_artist_id", "left_semi")]
+        if network.ensembles:
+            entered = skew_join(network.ensembles.credits, frontier, "artist_id", "left_semi")
+            songs = entered.groupBy("song_id").agg(F.min("artist_id").alias("via_artist_id"))
+            steps.append(skew_join(ways[1], songs, "song_id"))
         # Links go both ways, so a partner is new unless it has a distance on this level or the one before.
         partners = (
-            union_all([skew_join(casts, songs, "song_id"), *levels[-2:]])
+            union_all([*steps, *levels[-2:]])
             .groupBy("artist_id")
             .agg(F.min("distance").alias("distance"), F.min("via_artist_id").alias("via_artist_id"))
         )
-        frontier, size = materialise_counted(partners.where(F.isnull("distance")).fillna({"distance": len(levels)}))
+        frontier, size = materialise_counted(partners.where(F.isnull("distance")).fillna({"distance": distance}))
         levels.append(frontier)
         reached += size
-    return ids_as(catalog.artists, "artist_id").join(union_all(levels), "artist_id", "left")
-
-
-def partnerships(casts: DataFrame, ensemble_cast: int = ENSEMBLE_CAST) -> Partnerships:
-    """Split the casts into ensembles, the up to 63 largest above ``ensemble_cast``, and links for all others."""
-    sizes = casts.groupBy("song_id").count().where(F.col("count") > ensemble_cast)
-    largest = [row.song_id for row in sizes.orderBy(F.desc("count"), "song_id").limit(MASK_BITS).collect()]
-    is_ensemble = F.col("song_id").isin(largest)
-    bit = F.array_position(F.lit(largest).cast("array<bigint>"), F.col("song_id")) - 1
-    masks = casts.where(is_ensemble).withColumn("bit", bit).groupBy("artist_id").agg(mask_agg("bit").alias("mask"))
-    links = pairs_within(casts.where(~is_ensemble), ["song_id"], "artist_id").select("a", "b").distinct()
-    return Partnerships(materialise(links), materialise(masks) if largest else masks, len(largest))
-
-
-def with_mask(rows: DataFrame, artist: str, masks: DataFrame) -> DataFrame:
-    """Add ``<artist>_mask``, the ensembles of the artist in that column."""
-    return skew_join(rows, masks.toDF(artist, f"{artist}_mask"), artist, "left").fillna({f"{artist}_mask": 0})
-
-
-def share_no_ensemble(first_mask: str, second_mask: str) -> Column:
-    """Whether the masks in two columns have no bit in common."""
-    return F.col(first_mask).bitwiseAND(F.col(second_mask)) == 0
+        if len(levels) > 2 * LINEAGE_STEPS:
+            levels[:-2] = [materialise(union_all(levels[:-2]))]
+            if 4 * reached >= unreached:
+                ways = [materialise(skew_join(way, union_all(levels), "artist_id", "left_anti")) for way in ways]
+                unreached, reached = unreached - reached, 0
+    return artists.join(union_all(levels), "artist_id", "left")
 
 
 def artist_influence(
     catalog: Catalog, iterations: int = 20, damping: float = 0.85, ensemble_cast: int = ENSEMBLE_CAST
 ) -> DataFrame:
     """``(artist_id, partners, score)``: PageRank over distinct partners, for the artists who have any."""
-    links, masks, ensembles = partnerships(song_casts(catalog), ensemble_cast)
-    apart = with_mask(with_mask(links, "a", masks), "b", masks).where(share_no_ensemble("a_mask", "b_mask"))
-    direct = both_ways(apart.select("a", "b"), "artist_id", "partner_id")
-    overlaps = materialise(_overlapping(masks)) if ensembles else None
-
-    def sum_over_partners(values: DataFrame) -> DataFrame:
-        sent = skew_join(direct, values, "artist_id").select(F.col("partner_id").alias("artist_id"), "value", "one")
-        if ensembles:
-            sent = sent.unionByName(_sum_over_ensembles(values, masks, overlaps))
-        return sent.groupBy("artist_id").agg(F.sum("value").alias("total"), F.sum("one").alias("partners"))
-
-    # Each artist also sends a 1, so every step yields the partner counts that the next one divides by.
-    one = F.lit(1).cast("bigint").alias("one")
-    everyone = direct.select("artist_id").union(masks.select("artist_id")).distinct()
-    linked, count = materialise_counted(sum_over_partners(everyone.select("artist_id", F.lit(0.0).alias("value"), one)))
+    network = Partnerships.of(song_casts(catalog), ensemble_cast)
+    linked, count = materialise_counted(network.partner_counts())
     share = 1 / max(count, 1)
-    scores = linked.select("artist_id", "partners", F.lit(share).alias("score"))
+    scores = linked.withColumn("score", F.lit(share))
     for step in range(1, iterations + 1):
-        per_partner = (F.col("score") / F.col("partners")).alias("value")
-        received = sum_over_partners(scores.select("artist_id", per_partner, one))
-        score = (1 - damping) * share + damping * F.col("total")
-        scores = received.select("artist_id", "partners", score.alias("score"))
-        if ensembles or step % LINEAGE_STEPS == 0:
+        # Each artist also sends a 1, so every step yields the partner counts that the next one divides by.
+        sent = scores.withColumns({"partners": F.lit(1).cast("bigint"), "score": F.col("score") / F.col("partners")})
+        scores = network.sum_over_partners(sent).withColumn("score", (1 - damping) * share + damping * F.col("score"))
+        if network.ensembles or step % LINEAGE_STEPS == 0:
             scores = materialise(scores)
     return scores
-
-
-def _overlapping(masks: DataFrame) -> DataFrame:
-    """``(mask, other_mask)`` for every two masks in use that share a bit, a mask and itself included."""
-    in_use = masks.select("mask").distinct()
-    bits = in_use.select("mask", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))).alias("bit"))
-    pairs = pairs_within(bits.where(F.bit_get("mask", "bit") == 1), ["bit"], "mask").select("a", "b").distinct()
-    return both_ways(pairs, "mask", "other_mask").union(in_use.select("mask", "mask"))
-
-
-def _sum_over_ensembles(values: DataFrame, masks: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Per member, the totals over everyone else in any of their ensembles, by way of one total per mask."""
-    members = values.join(masks, "artist_id")
-    totals = [F.sum(name).alias(name) for name in ("value", "one")]
-    per_mask = members.groupBy(F.col("mask").alias("other_mask")).agg(*totals)
-    reach = skew_join(overlaps, per_mask, "other_mask").groupBy("mask").agg(*totals).toDF("mask", "values", "ones")
-    return skew_join(members, reach, "mask").select(
-        "artist_id", (F.col("values") - F.col("value")).alias("value"), (F.col("ones") - 1).alias("one")
-    )

@@ -30,7 +30,8 @@ FROM reached GROUP BY artist_id"""
 DISTANCES_SQL = f"""
 WITH RECURSIVE {_LINKS},
 reached(artist_id, distance, via_artist_id) USING KEY (artist_id) AS (
-    (SELECT artist_id, 0, NULL::BIGINT FROM casts GROUP BY artist_id ORDER BY count(*) DESC, artist_id LIMIT 1)
+    (SELECT id, 0, NULL::BIGINT FROM artists LEFT JOIN casts ON artist_id = id
+     GROUP BY id ORDER BY count(song_id) DESC, id LIMIT 1)
     UNION ALL
     SELECT partner_id, min(distance) + 1, min(artist_id) FROM reached JOIN links USING (artist_id)
     WHERE partner_id NOT IN (SELECT artist_id FROM recurring.reached) GROUP BY partner_id

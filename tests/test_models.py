@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,13 @@ from chartwright import read_catalog, read_table
 from chartwright.models import collaborators, outlook, song_matching, trajectories
 from chartwright.models.fitting import MODEL_REPORTS
 from chartwright.operators import network
+from chartwright.operators.introductions import Introductions
+from chartwright.operators.partnerships import Partnerships
 from chartwright.queries import estimates
 from chartwright.queries.defaults import TRAINING_CUTOFF
 from chartwright.queries.estimates_sql import TRACK_POINTS_SQL
 from chartwright.schemas import STAGING
-from tests.graphs import casts_of, catalog_with_casts, neighbours_in
+from tests.graphs import casts_of, catalog_with_casts, distances_from, neighbours_in
 from tests.support import frame, rows_of, run_sql, staged, week
 
 POINTS = "uri string, end_date date, streams bigint"
@@ -115,25 +118,43 @@ def test_decay_is_fitted_from_the_peak_with_gaps_kept(spark):
 
 def test_matching_is_accurate_on_held_out_pairs_and_reaches_most_respelled_uris(spark, data_dir, warehouse):
     staging = read_table(spark, data_dir, STAGING)
-    pairs = song_matching.match_entries(staging, warehouse).collect()
+    entries, pairs = (rows.collect() for rows in song_matching.compare_entries(staging, warehouse))
     entry_ids, entries_of = {}, defaultdict(set)
     for row_id, uri, *spelling in rows_of(staging, "id", "uri", *song_matching.ENTRY_KEY):
         entries_of[uri].add(entry_ids.setdefault(tuple(spelling), row_id))
-    respelled = [entries for uri, entries in entries_of.items() if uri is not None and len(entries) > 1]
-    same_song = neighbours_in(respelled)
-    assert all(pair.shares_uri == (pair.entry_b in same_song[pair.entry_a]) for pair in pairs)
+    respelled = [group for uri, group in entries_of.items() if uri is not None and len(group) > 1]
+    form_of = {row.entry: row.form for row in entries}
+    same_song = neighbours_in(set(map(form_of.get, group)) for group in respelled)
+    assert all(pair.shares_uri == (pair.b in same_song[pair.a]) for pair in pairs)
 
     tested = [pair for pair in pairs if pair.held_out]
     assert np.mean([pair.is_match == pair.shares_uri for pair in tested]) > 0.9
     assert min(reported(warehouse)[measure] for measure in ("precision", "recall")) > 0.85
-    matched = neighbours_in({pair.entry_a, pair.entry_b} for pair in pairs if pair.is_match)
-    assert np.mean([any(matched[entry] & entries for entry in entries) for entries in respelled]) > 0.85
 
+    songs = rows_of(song_matching.match_entries(staging, warehouse), "entry", "song_id")
+    matched = neighbours_in({pair.a, pair.b} for pair in pairs if pair.is_match)
+    assert songs == [(entry, min(distances_from(form_of[entry], matched))) for entry in sorted(entry_ids.values())]
+    assert np.mean([len(set(map(dict(songs).get, group))) < len(group) for group in respelled]) > 0.85
 
-def test_a_placeholder_title_does_not_make_matching_quadratic(spark, warehouse):
+
+def test_all_spellings_of_a_song_are_one_song_and_untitled_entries_have_one_too(spark, warehouse):
+    song = {"artist_names": "Ana, Bo", "source": "Red"}
+    spellings = [{"track_name": "Alpha" + " " * padding, **song} for padding in range(59)]
+    spellings += [{"track_name": "ALPHA", "artist_names": "bo,ana", "source": " red"}, {"artist_names": "Cy"}, {}]
+    matched = song_matching.match_entries(staged(spark, *spellings), warehouse)
+    assert rows_of(matched.groupBy("song_id", "match_probability").count()) == [(1, 1, 60), (61, 0, 1), (62, 0, 1)]
+
+
+def test_all_look_alike_forms_are_compared_with_each_other(spark, warehouse):
+    mixes = [{"track_name": f"A Night at the Lake {n}", "artist_names": "Ana", "source": "Red"} for n in range(60)]
+    assert song_matching.compare_entries(staged(spark, *mixes), warehouse)[1].count() == math.comb(60, 2)
+
+
+@pytest.mark.parametrize("lead", ["", "Ana, "])
+def test_a_placeholder_title_does_not_make_matching_quadratic(spark, warehouse, lead):
     placeholder = {"track_name": "Untitled", "source": "Red"}
-    rows = [{"uri": f"t{n // 2}", "artist_names": f"a{n}", **placeholder} for n in range(600)]
-    assert song_matching.match_entries(staged(spark, *rows), warehouse).count() <= song_matching.BANDS * len(rows)
+    rows = [{"uri": f"t{n // 2}", "artist_names": f"{lead}a{n}", **placeholder} for n in range(600)]
+    assert song_matching.compare_entries(staged(spark, *rows, placeholder), warehouse)[1].count() <= len(rows)
 
 
 def test_suggestions_are_strangers_with_a_common_partner_and_find_hidden_links(spark, data_dir, warehouse):
@@ -149,25 +170,50 @@ def test_suggestions_are_strangers_with_a_common_partner_and_find_hidden_links(s
     assert quality["found"] > max(quality["found_by_popularity"], 0.4 * quality["hidden_links"])
 
 
-def test_shortlists_of_busy_artists_lose_no_best_candidate(spark):
+def best_strangers(spark, casts, places, ensemble_cast=64, busy_partners=64):
+    """The search under a score that every piece of evidence moves."""
+    partnerships = Partnerships.of(network.song_casts(catalog_with_casts(spark, casts)), ensemble_cast)
+    score = F.round(F.log(F.sqrt("common") * F.col("attention") * F.col("other_partners")), 9)
+    return Introductions(partnerships, busy_partners).best(lambda rows: rows.withColumn("score", score), places)
+
+
+@pytest.mark.parametrize("ensemble_cast, busy_partners", [(99, 99), (99, 5), (10, 5), (2, 99)])
+def test_the_best_strangers_do_not_depend_on_what_counts_as_large(spark, ensemble_cast, busy_partners):
     sample = random.Random(5).sample
     casts = [{0, other} for other in range(1, 60)] + [set(sample(range(80), 3)) for _ in range(40)]
-    ensemble = set(range(1, 30))
-    links, masks, _ = network.partnerships(network.song_casts(catalog_with_casts(spark, [*casts, ensemble])), 10)
-    listed = defaultdict(list)
-    for row in collaborators.candidates(links, masks, places=3, busy_partners=5).collect():
-        listed[row.artist_id].append((-row.common - 9 * row.closest - row.other_partners, row.other_id))
-
-    partners = neighbours_in(casts)
-    assert sum(map(len, listed.values())) < 59 * 30
-    for artist, known in partners.items():
-        strangers = partners.keys() - known - {artist} - (ensemble if artist in ensemble else set())
-        scored = [
-            (-sum(size <= 5 for size in sizes) - 9 * (1 / min(sizes)) - len(partners[other]), other)
-            for other in strangers
-            if (sizes := [len(partners[shared]) for shared in known & partners[other]])
-        ]
-        assert sorted(listed[artist])[:3] == sorted(scored)[:3]
+    casts += [set(range(1, 30)), set(range(25, 45)), set(range(25, 45)), {*range(40, 55), *range(100, 120)}]
+    partners, distinct = neighbours_in(casts), set(map(frozenset, casts))
+    introductions = defaultdict(list)
+    for own, theirs in product(distinct, distinct):
+        for connector in own & theirs:
+            for pair in product(own - {connector}, theirs - {connector}):
+                introductions[pair].append(1 / (len(own) - 1) / (len(theirs) - 1) / len(partners[connector]))
+    ranked = defaultdict(list)
+    for (artist, other), weights in introductions.items():
+        if other != artist and other not in partners[artist]:
+            score = round(math.log(math.sqrt(len(weights)) * sum(weights) * len(partners[other])), 9)
+            ranked[artist].append((-score, -len(partners[other]), other, len(weights), pytest.approx(sum(weights))))
+    expected = [
+        (artist, place, *row[2:]) for artist in sorted(ranked) for place, row in enumerate(sorted(ranked[artist])[:3], 1)
+    ]
+    found = best_strangers(spark, casts, 3, ensemble_cast, busy_partners)
+    assert rows_of(found, "artist_id", "place", "other_id", "common", "attention") == expected
+
+
+@pytest.mark.parametrize("size", [64, 65])
+def test_casts_and_connectors_of_any_size_introduce(spark, size):
+    choir = [set(range(1000, 1000 + size)), {1000, 2000}]
+    hubs = [{hub, partner} for hub in (-1, -2, -3) for partner in range(size)]
+    found = best_strangers(spark, choir + hubs, places=100)
+    assert found.where("artist_id >= 1000").count() == 2 * (size - 1)
+    assert rows_of(found.where("artist_id BETWEEN 0 AND 999").groupBy("common").count()) == [(3, size * (size - 1))]
+
+
+def test_a_huge_cast_and_two_huge_hubs_are_not_expanded_into_pairs(spark):
+    choir = [set(range(30_000)), *({member, -member} for member in range(1, 5001))]
+    hubs = [{hub, fan} for hub in (40_000, 40_001) for fan in range(50_000, 80_000)]
+    found = best_strangers(spark, choir + hubs, places=2)
+    assert rows_of(found.groupBy("place").count()) == [(1, 65_002), (2, 65_000)]
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
@@ -190,6 +236,6 @@ def test_a_history_with_only_one_outcome_predicts_that_outcome(spark, warehouse,
 
 
 def test_suggestions_are_made_even_if_no_hidden_link_can_be_found(spark, warehouse):
-    star = network.partnerships(network.song_casts(catalog_with_casts(spark, [{0, leaf} for leaf in range(1, 9)])))
+    star = Partnerships.of(network.song_casts(catalog_with_casts(spark, [{0, leaf} for leaf in range(1, 9)])))
     suggestions = collaborators.suggest_collaborators(star, warehouse, places=1)
     assert rows_of(suggestions, "artist_id", "suggested_artist_id") == [(1, 2), *((leaf, 1) for leaf in range(2, 9))]

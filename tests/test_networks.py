@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from chartwright import read_catalog, read_table
 from chartwright.functions.minhash import minhash_buckets
+from chartwright.functions.text import lower_case
 from chartwright.operators import components, network, similarity
+from chartwright.operators.partnerships import Partnerships
 from chartwright.queries import networks
 from chartwright.queries.networks_sql import ALL_SIMILAR_TITLES_SQL
 from chartwright.schemas import SONGS, STAGING
 from tests.graphs import casts_of, catalog_with_casts, distances_from, neighbours_in
-from tests.support import frame, in_order, rows_of, run_sql
+from tests.support import catalog_of, final_plan, frame, in_order, rows_of, run_sql
 
 
 def test_circles(spark, tables):
@@ -25,16 +27,31 @@ def test_circles(spark, tables):
     assert rows_of(networks.artist_circles(spark, tables)) == expected
 
 
-def test_distances(spark, tables):
-    artists, casts = casts_of(read_catalog(spark, tables))
+def searched_in_memory(catalog):
+    artists, casts = casts_of(catalog)
     neighbours, songs = neighbours_in(casts), Counter(artist for cast in casts for artist in cast)
-    distances = distances_from(min(songs, key=lambda artist: (-songs[artist], artist), default=None), neighbours)
+    distances = distances_from(min(artists, key=lambda artist: (-songs[artist], artist), default=None), neighbours)
     via = {
         artist: min((other for other in neighbours[artist] if distances[other] == steps - 1), default=None)
         for artist, steps in distances.items()
     }
-    expected = in_order((artist, distances.get(artist), via.get(artist)) for artist in artists)
-    assert rows_of(networks.artist_distance(spark, tables)) == expected
+    return in_order((artist, distances.get(artist), via.get(artist)) for artist in artists)
+
+
+def test_distances(spark, tables):
+    assert rows_of(networks.artist_distance(spark, tables)) == searched_in_memory(read_catalog(spark, tables))
+
+
+def test_without_credits_the_smallest_artist_is_the_origin(spark):
+    uncredited = catalog_of(spark, artists=[(7, None), (3, None)], song_artist=[(1, 9, 7)])
+    assert rows_of(network.artist_distance(uncredited)) == [(3, 0, None), (7, None, None)]
+
+
+def test_a_deep_search_through_links_and_ensembles_ends_in_a_small_plan(spark):
+    chain = catalog_with_casts(spark, [{n, n + 1, *([100 + n, 200 + n] if n % 3 else [])} for n in range(22)])
+    distances = network.artist_distance(chain, ensemble_cast=3)
+    assert rows_of(distances) == searched_in_memory(chain)
+    assert final_plan(distances).count("FileScan") <= 2 * network.LINEAGE_STEPS
 
 
 def test_identity_clusters(spark, tables):
@@ -60,7 +77,7 @@ def test_long_chains_are_contracted(spark):
     assert rows_of(labelled.groupBy("component").count(), "count") == [(1000,), (1000,)]
 
 
-def test_influence_is_exact_with_more_overlapping_ensembles_than_mask_bits(spark):
+def test_influence_is_exact_with_many_overlapping_ensembles(spark):
     sample = random.Random(3).sample
     casts = [set(range(90)), set(range(90))] + [set(sample(range(200), 1 + song % 6)) for song in range(160)]
     neighbours = {artist: others for artist, others in neighbours_in(casts).items() if others}
@@ -77,10 +94,24 @@ def test_influence_is_exact_with_more_overlapping_ensembles_than_mask_bits(spark
 
 def test_a_song_that_credits_everyone_makes_no_pairs(spark):
     everyone = catalog_with_casts(spark, [set(range(30_000)), {1, 2}])
-    assert rows_of(network.partnerships(network.song_casts(everyone)).links) == [(1, 2)]
+    assert rows_of(Partnerships.of(network.song_casts(everyone)).links, "a", "b") == [(1, 2)]
     assert rows_of(network.artist_influence(everyone, iterations=1).select("partners").distinct()) == [(29_999,)]
 
 
+def test_any_number_of_separate_ensembles_makes_no_pairs(spark):
+    choirs = catalog_with_casts(spark, [set(range(first, first + 1000)) for first in range(0, 200_000, 1000)])
+    partnerships = Partnerships.of(network.song_casts(choirs))
+    assert partnerships.links.isEmpty() and partnerships.ensembles.overlaps.isEmpty()
+    assert rows_of(partnerships.partner_counts().groupBy("partners").count()) == [(999, 200_000)]
+
+
+def test_titles_are_lower_cased_by_unicode_rules_without_python(spark):
+    titles = ["İSTANBUL", "ΟΔΟΣ ΣΑΣ", "STRAẞE", "ÉTÉ 🌙", "", "I"]
+    lowered = frame(spark, "title string", [(title,) for title in titles]).repartition(2).select(lower_case("title"))
+    assert rows_of(lowered) == sorted((title.lower(),) for title in titles)
+    assert "Python" not in final_plan(lowered)
+
+
 def test_similar_titles_are_true_pairs_and_nearly_all_of_them(spark, tables):
     _, exact = run_sql(tables, ALL_SIMILAR_TITLES_SQL)
     found = rows_of(networks.near_duplicate_titles(spark, tables))
