@@ -34,9 +34,9 @@ def stream_load_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_new_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the artist and label tables complete while rows stream in, and list the names that were added."""
     warehouse = working_warehouse(spark, data_dir, output_dir)
-    before = warehouse.open()
     names = read_table(spark, data_dir, STAGING).select("id", "artist_names", "source", "loaded_at")
     replay(names, "loaded_at", feed.add_new_names, warehouse)
+    before = warehouse.open(warehouse.open().progress.get(feed.NAMES_START))
     return union_all(
         warehouse.read(table)
         .join(before.read(table), "id", "left_anti")

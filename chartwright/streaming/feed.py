@@ -31,6 +31,8 @@ STREAK_CHANGES = Table(
 )
 
 LATE_AFTER_DAYS = 7
+# The progress entry that names the version from which the stream of names started.
+NAMES_START = "new_names_start"
 
 
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -45,7 +47,12 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def add_new_names(staging: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each artist and label name that the warehouse lacks, under an id that never changes."""
-    return warehouse_sink(staging.select("id", "artist_names", "source"), warehouse, "new_names", add_unknown_names)
+
+    def apply_batch(draft: Draft, rows: DataFrame) -> None:
+        draft.progress.setdefault(NAMES_START, draft.version)
+        add_unknown_names(draft, rows)
+
+    return warehouse_sink(staging.select("id", "artist_names", "source"), warehouse, "new_names", apply_batch)
 
 
 def keep_weekly_facts(staging: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

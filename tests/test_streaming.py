@@ -54,20 +54,20 @@ def test_random_batches_with_crashes_before_and_after_a_commit(spark, odd_dir, t
     assert_matches_sql(query(spark, odd_dir).drop("id"), odd_dir, STATEMENTS[query])
 
 
-def test_an_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(spark, odd_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_an_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(spark, odd_dir, tmp_path, monkeypatch, query):
     commit = Draft.commit
 
     def crash_in_second_batch(draft):
-        if draft.version == 1:
+        if Warehouse(spark, str(tmp_path)).open().progress:
             raise InterruptedError
         commit(draft)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patched.setattr(Draft, "commit", crash_in_second_batch)
-        streams.stream_label_weekly_totals(spark, odd_dir, str(tmp_path))
+        query(spark, odd_dir, str(tmp_path))
     for _ in range(2):
-        totals = streams.stream_label_weekly_totals(spark, odd_dir, str(tmp_path))
-        assert_matches_sql(totals, odd_dir, streams_sql.LABEL_WEEK_TOTALS_SQL)
+        assert_matches_sql(query(spark, odd_dir, str(tmp_path)).drop("id"), odd_dir, STATEMENTS[query])
 
 
 def test_new_names_get_unique_ids_that_never_change(spark, tables, tmp_path):
