@@ -32,7 +32,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
-    """One argument per parameter of the query: positional if it has no default, and otherwise an option."""
+    """One argument per parameter of the query: positional if it has no default, and otherwise an option.
+
+    On the command line, ``today`` defaults to the clock.
+    """
     _, *parameters = inspect.signature(query).parameters.values()
     for parameter in parameters:
         flag, parse = f"--{parameter.name.replace('_', '-')}", PARSERS.get(parameter.annotation, str)
@@ -41,7 +44,8 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         else:
-            command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+            default = date.today() if parameter.name == "today" else parameter.default
+            command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
     command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
     command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder instead")

@@ -1,3 +1,5 @@
+from datetime import date, timedelta
+
 import pytest
 
 from chartwright import cli
@@ -19,3 +21,9 @@ def test_a_query_runs_on_a_warehouse_with_its_options(spark, warehouse, repaired
     assert rows_of(spark.read.parquet(saved)) == in_order(CHARTS[2])
     cli.main(["song_credits", warehouse.root])
     assert "Dee, The Third" in capsys.readouterr().out
+
+
+def test_the_calendar_ends_at_the_clock_unless_told_otherwise(spark, empty_dir, tmp_path):
+    cli.main(["week_calendar", empty_dir, "--save", str(tmp_path / "weeks")])
+    last_week = rows_of(spark.read.parquet(str(tmp_path / "weeks")), "end_date_week")[-1][0]
+    assert date.fromisoformat(last_week) >= date.today() - timedelta(days=7)
