@@ -1,14 +1,14 @@
 """The CSV dialect of the weekly feed, as expressions on one record's text.
 
-A field is either free of double quotes or wholly quoted with inner quotes doubled. Spark's own CSV parser
-forgives stray quotes, padded numbers and several date layouts, all of which the feed must reject.
+A field is either free of double quotes and line breaks, or wholly quoted with inner quotes doubled. Spark's own CSV
+parser forgives stray quotes, padded numbers and several date layouts, all of which the feed must reject.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The possessive quantifiers keep matching linear, and off the stack, however long a field is.
-FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
 INTEGER = r"\A[+-]?[0-9]+\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 VALUE_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "date": ISO_DATE}

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from chartwright.functions.weeks import FIRST_WEEK_END, period_ending
 from chartwright.operators.charts import top_songs_week_full
-from chartwright.plans.loading import load_files, prepare_load
-from chartwright.plans.normalising import merge_batch, rebuild_catalog
+from chartwright.operators.relational import skew_join
+from chartwright.plans.loading import WITHDRAWN, load_files, prepare_load
+from chartwright.plans.normalising import merge_batch, rebuild_catalog, withdraw_facts
 from chartwright.plans.publishing import calendar_weeks_of, revise_charts
 from chartwright.schemas import STAGING, WEEKLY_CHARTS
-from chartwright.sources.warehouse import Warehouse
+from chartwright.sources.scratch import materialise, scratch_scope
+from chartwright.sources.warehouse import Draft, Warehouse, weeks_of
 
 LAST_MERGED_ID = "last_merged_staging_id"
 
@@ -27,19 +29,38 @@ def chart_from_files(
 
 
 def update_from_files(spark: SparkSession, inbox: str, output_dir: str, first_end: date = FIRST_WEEK_END) -> DataFrame:
-    """Load the new files, merge them into the catalog and revise the published charts, all in one version.
+    """Load new and corrected files, merge them into the catalog and revise the published charts, all in one version.
 
-    A song's total may come from several files, so each week with a new row is totalled again from all of its
-    staged rows. No other week is parsed, merged or ranked again. The result is the published charts.
+    A song's total may come from several files, so each song and week that gains or loses a row is totalled again from
+    all of its staged rows. No other fact changes, and no other week is ranked again. The result is the published charts.
     """
     warehouse = Warehouse(spark, output_dir)
     loaded = prepare_load(warehouse, inbox)
     draft = loaded or warehouse.open()
-    unmerged = draft.read(STAGING).where(F.col("id") > draft.progress.get(LAST_MERGED_ID, 0))
-    if last_id_per_week := dict(unmerged.groupBy("end_date").max("id").collect()):
-        facts = merge_batch(draft, draft.read(STAGING, list(last_id_per_week)))
-        revise_charts(draft, calendar_weeks_of(facts, first_end), first_end)
-        draft.progress[LAST_MERGED_ID] = max(last_id_per_week.values())
-    if loaded or last_id_per_week:
-        draft.commit()
+    with scratch_scope(spark):
+        if _merge_changes(draft, first_end) or loaded:
+            draft.commit()
     return draft.read(WEEKLY_CHARTS)
+
+
+def _merge_changes(draft: Draft, first_end: date) -> bool:
+    """Bring catalog and charts in line with the rows staged or withdrawn since the last time, if there are any."""
+    key, last_merged = list(WITHDRAWN.columns), draft.progress.get(LAST_MERGED_ID, 0)
+    unmerged = draft.read(STAGING).where(F.col("id") > last_merged)
+    last_id_per_week = dict(unmerged.groupBy("end_date").max("id").collect())
+    withdrawn = draft.read(WITHDRAWN)
+    withdrawn_weeks = weeks_of(withdrawn)
+    if not last_id_per_week and not withdrawn_weeks:
+        return False
+
+    touched = unmerged.select(*key).union(withdrawn).distinct()
+    staged = draft.read(STAGING, [*last_id_per_week, *withdrawn_weeks])
+    batch = materialise(skew_join(staged, touched, key, "left_semi", nulls_match=True)) if last_merged else unmerged
+    weeks = calendar_weeks_of(merge_batch(draft, batch), first_end)
+    if withdrawn_weeks:
+        emptied = skew_join(withdrawn, batch.select(*key).distinct(), key, "left_anti", nulls_match=True)
+        weeks += calendar_weeks_of(withdraw_facts(draft, emptied, withdrawn_weeks), first_end)
+        draft.reset(WITHDRAWN)
+    revise_charts(draft, weeks, first_end)
+    draft.progress[LAST_MERGED_ID] = max([last_merged, *last_id_per_week.values()])
+    return True

@@ -1,71 +1,123 @@
-"""Loading delivered CSV files into staging, each file once, and wholly or not at all."""
+"""Loading delivered CSV files into staging, each content once, and wholly or not at all."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.operators.deliveries import is_record, parse_records
+from chartwright.concurrency import concurrently
 from chartwright.operators.numbering import assign_ids, next_id
-from chartwright.operators.relational import skew_join
+from chartwright.operators.relational import skew_join, union_all
 from chartwright.schemas import FEED_COLUMNS, STAGING, Table
-from chartwright.sources.csv_files import read_records, unread_paths
-from chartwright.sources.scratch import materialise
+from chartwright.sources.csv_files import hidden_files, list_files, read_deliveries
+from chartwright.sources.scratch import materialise, materialise_counted, scratch_scope
 from chartwright.sources.warehouse import Draft, Warehouse
 
 # The staging table as this job writes it, with the file that each row came from.
 FILE_STAGING = Table(STAGING.name, {**STAGING.columns, "file_name": "string"})
-FILE_LOADS = Table("file_loads", {"file_name": "string", "status": "string", "records": "bigint"})
+# One row whenever a file is read, under the warehouse version that took or refused it.
+FILE_LOADS = Table(
+    "file_loads",
+    {
+        "file_name": "string",
+        "version": "bigint",
+        "status": "string",
+        "bad_lines": "bigint",
+        "stamp": "bigint",
+        "digest": "bigint",
+    },
+)
 REJECTED_FILES = Table(
     "rejected_files",
-    {"file_name": "string", "bad_lines": "bigint", "line_no": "bigint", "reason": "string", "line": "string"},
+    {"file_name": "string", "version": "bigint", "line_no": "bigint", "reason": "string", "line": "string"},
 )
+# The songs and weeks that lost staged rows to a corrected file, until the catalog has caught up with that.
+WITHDRAWN = Table("withdrawn_song_weeks", {"track_name": "string", "source": "string", "end_date": "date"})
+# The progress entry below which no staging id is given again, although its row may be gone.
+FIRST_FREE_ID = "first_free_staging_id"
 
 # Ids follow the content of the rows, so they do not depend on how files are listed or split.
 ID_ORDER = ("end_date", *(name for name in FEED_COLUMNS if name != "end_date"), "file_name")
 
 
 def prepare_load(warehouse: Warehouse, inbox: str) -> Draft | None:
-    """Write the files of ``inbox`` that no earlier load has recorded, and return the uncommitted change.
+    """Write the files of ``inbox`` that are new or have changed, and return the uncommitted change.
 
-    Good files go to staging. A file with a bad line is listed in ``rejected_files`` with the first such line.
-    Rows and the record of their file are committed together, so an unfinished load never counts and can simply
-    be run again. The result is ``None`` if no file is new since the last load.
+    A good file's rows replace any that were staged under its name, unless its content is the same. A file with a bad
+    line changes no staged row, and its bad lines go to ``rejected_files``. A file that Spark would skip for its name
+    is recorded as ``hidden``. Rows and the record of their file are committed together, so an unfinished load never
+    counts and can simply be run again. The result is ``None`` if no file has changed since the last load.
     """
     draft = warehouse.open()
-    paths = unread_paths(draft.spark, inbox, draft.read(FILE_LOADS)) if FILE_LOADS in draft else [inbox]
-    if not paths:
-        return None
-
-    is_bad = is_record() & F.isnotnull("reason")
-    parsed = parse_records(read_records(draft.spark, inbox, paths))
-    lines = materialise(parsed.withColumn("line", F.when(is_bad, F.col("line"))))
-    counts = lines.groupBy("file_name").agg(F.count_if(is_record()).alias("records"))
-    faults = lines.where(is_bad).groupBy("file_name").agg(
-        F.count("*").alias("bad_lines"), F.min(F.struct("line_no", "reason", "line")).alias("first")
-    )
-    status = F.when(F.isnull("bad_lines"), "loaded").otherwise("rejected").alias("status")
-    files = materialise(counts.join(faults, "file_name", "left").select("*", "first.*", status).drop("first"))
-    rejected = files.where(F.col("status") == "rejected")
-
-    accepted = skew_join(lines.where(is_record()), rejected.select("file_name"), "file_name", "left_anti")
-    order = [F.asc_nulls_last(name) for name in ID_ORDER]
-    rows = assign_ids(accepted.select(*ID_ORDER), order, next_id(draft.read(STAGING).select("id")))
-    staged = rows.withColumn("loaded_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
-    draft.append_all({FILE_STAGING: staged, FILE_LOADS: files, REJECTED_FILES: rejected})
+    with scratch_scope(draft.spark):
+        known = file_states(draft)
+        listing = list_files(draft.spark, inbox)
+        stamps = listing.groupBy("file_name").agg(F.bit_xor("stamp").alias("stamp"))
+        if hidden := hidden_files(draft.spark, inbox):
+            stamps = stamps.union(draft.spark.createDataFrame([(name, 0) for name in hidden], stamps.schema))
+        if FILE_LOADS not in draft:
+            _stage(draft, stamps, known, *read_deliveries(draft.spark, inbox))
+            return draft
+
+        changed, any_changed = materialise_counted(stamps.join(known, ["file_name", "stamp"], "left_anti"))
+        if not any_changed:
+            return None
+        wanted = listing.join(changed, "file_name", "left_semi")
+        _stage(draft, changed, known, *read_deliveries(draft.spark, inbox, wanted))
     return draft
 
 
 def load_files(warehouse: Warehouse, inbox: str) -> None:
-    """Load the new files of ``inbox``. Without a new file, no version is added."""
+    """Load the new and changed files of ``inbox``. Without any, no version is added."""
     if draft := prepare_load(warehouse, inbox):
         draft.commit()
 
 
+def file_states(draft: Draft) -> DataFrame:
+    """Each recorded file's latest ``status``, ``bad_lines`` and ``stamp``, and the ``staged_digest`` of its rows."""
+    version = F.zeroifnull("version")
+    loaded_in = F.when(F.col("status") == "loaded", version)
+    latest = [F.max_by(name, version).alias(name) for name in ("status", "bad_lines", "stamp")]
+    staged_digest = F.max_by(F.zeroifnull("digest"), loaded_in).alias("staged_digest")
+    return draft.read(FILE_LOADS).groupBy("file_name").agg(*latest, staged_digest)
+
+
 def load_report(warehouse: Warehouse) -> DataFrame:
-    """Each recorded file's ``status`` beside the ``staged_rows`` and ``staged_streams`` that staging holds for it."""
+    """Each file's latest ``status`` and ``bad_lines``, and the ``staged_rows`` and ``staged_streams`` that it has."""
     stored = warehouse.open()
     staged = (
         stored.read(FILE_STAGING)
         .groupBy("file_name")
         .agg(F.count("*").alias("staged_rows"), F.sum("streams").alias("staged_streams"))
     )
-    return stored.read(FILE_LOADS).select("file_name", "status").join(staged, "file_name", "left").fillna(0)
+    return file_states(stored).select("file_name", "status", "bad_lines").join(staged, "file_name", "left").fillna(0)
+
+
+def _stage(draft: Draft, stamps: DataFrame, known: DataFrame, read: DataFrame, good: DataFrame, bad: DataFrame) -> None:
+    """Judge the files that ``stamps`` names, and write their rows, their bad lines and their record."""
+    faults = bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
+    status = F.when(F.isnull("digest"), "hidden").when(F.isnull("bad_lines"), "loaded").otherwise("rejected")
+    judged = (
+        stamps.join(read, "file_name", "left")
+        .join(faults, "file_name", "left")
+        .join(known.select("file_name", "staged_digest"), "file_name", "left")
+        .withColumns({"status": status, "bad_lines": F.zeroifnull("bad_lines"), "version": F.lit(draft.version + 1)})
+    )
+    is_taken = (F.col("status") == "loaded") & ~F.col("digest").eqNullSafe(F.col("staged_digest"))
+    (files, corrections), unused = concurrently(
+        draft.spark,
+        partial(materialise_counted, judged, is_taken & F.isnotnull("staged_digest")),
+        partial(next_id, draft.read(STAGING).select("id")),
+    )
+    taken = files.where(is_taken).select("file_name")
+    draft.progress[FIRST_FREE_ID] = max(unused, draft.progress.get(FIRST_FREE_ID, unused))
+    if corrections:
+        draft.append(WITHDRAWN, WITHDRAWN.conform(draft.delete(FILE_STAGING, materialise(taken))).distinct())
+
+    def append_rows() -> None:
+        accepted = skew_join(good, taken, "file_name", "left_semi").select(*ID_ORDER)
+        rows = assign_ids(accepted, [F.asc_nulls_last(name) for name in ID_ORDER], draft.progress[FIRST_FREE_ID])
+        draft.append(FILE_STAGING, rows.withColumn("loaded_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())))
+
+    refused = skew_join(bad, files.select("file_name", "version"), "file_name")
+    concurrently(draft.spark, append_rows, partial(draft.append_all, {FILE_LOADS: files, REJECTED_FILES: refused}))

@@ -22,10 +22,11 @@ from chartwright.schemas import (
     SONGS,
     STAGED_SONG_KEY,
     STAGING,
+    WEEKS_SONGS,
     Table,
 )
-from chartwright.sources.scratch import materialise
-from chartwright.sources.warehouse import Draft, Warehouse
+from chartwright.sources.scratch import materialise, scratch_scope
+from chartwright.sources.warehouse import Draft, Warehouse, Weeks
 
 UNDATED_ROWS = Table("undated_rows", STAGING.columns)
 NEW_NAMES = {ARTISTS: normalise.new_artists, RECORD_COMPANIES: normalise.new_record_companies}
@@ -33,12 +34,13 @@ NEW_NAMES = {ARTISTS: normalise.new_artists, RECORD_COMPANIES: normalise.new_rec
 
 def rebuild_catalog(warehouse: Warehouse, staging: DataFrame, merge_duplicates: bool = False) -> None:
     """Replace the five tables with those made from ``staging``, provided that the written ones pass every check."""
-    if merge_duplicates:
-        catalog = normalise.normalise_merged(staging, materialise(normalise.first_rows(staging)))
-    else:
-        catalog = normalise.normalise(staging)
     draft = warehouse.open()
-    draft.replace_all({table: catalog[table] for table in CATALOG_TABLES})
+    with scratch_scope(draft.spark):
+        if merge_duplicates:
+            catalog = normalise.normalise_merged(staging, materialise(normalise.first_rows(staging)))
+        else:
+            catalog = normalise.normalise(staging)
+        draft.replace_all({table: catalog[table] for table in CATALOG_TABLES})
     require_sound(draft.catalog())
     draft.commit()
 
@@ -48,7 +50,8 @@ def extend_names(warehouse: Warehouse, table: Table, staging: DataFrame) -> Data
     draft = warehouse.open()
     stored = draft.read(table)
     start = next_id(stored.select("id"))
-    draft.append(table, NEW_NAMES[table](staging, stored, start))
+    with scratch_scope(draft.spark):
+        draft.append(table, NEW_NAMES[table](staging, stored, start))
     draft.commit()
     return draft.read(table).withColumn("is_new", F.col("id") >= start)
 
@@ -96,6 +99,17 @@ def merge_batch(draft: Draft, staging: DataFrame) -> DataFrame:
     return merge_facts(draft, changes, ("song_id", "end_date"))
 
 
+def withdraw_facts(draft: Draft, song_weeks: DataFrame, weeks: Weeks) -> DataFrame:
+    """Remove and return the facts that :func:`merge_batch` made for these titles, sources and end dates."""
+    labelled = normalise.with_label_id(song_weeks, draft.read(RECORD_COMPANIES))
+    known = labelled.where(F.isnull("source") | F.isnotnull("record_company_id"))
+    songs = skew_join(known, song_groups(draft.read(SONGS)), SONG_KEY, nulls_match=True)
+    keys = materialise(songs.select(F.col("first_id").alias("song_id"), "end_date"))
+    stored = draft.read(WEEKS_SONGS, weeks)
+    draft.replace_weeks(WEEKS_SONGS, skew_join(stored, keys, keys.columns, "left_anti"), weeks)
+    return skew_join(stored, keys, keys.columns, "left_semi")
+
+
 def _add_unknown_songs(draft: Draft, staging: DataFrame) -> DataFrame:
     """Append new songs with their credits; return each staged song's ``stored_song_id`` and ``song_id``."""
     staged = normalise.with_label_id(normalise.first_rows(staging), draft.read(RECORD_COMPANIES))

@@ -49,7 +49,7 @@ def resume_interrupted_load(
     write_deliveries(late, inbox)
     loading.load_files(warehouse, inbox)
     loading.load_files(warehouse, inbox)
-    return loading.load_report(warehouse)
+    return loading.load_report(warehouse).drop("bad_lines")
 
 
 def files_to_full_chart(

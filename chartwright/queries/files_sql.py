@@ -2,7 +2,7 @@
 
 from chartwright.queries.shared_sql import moves
 
-_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+_FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 _FEED = "rank, uri, artist_names, track_name, source, peak_rank, previous_rank, weeks_on_chart, streams, end_date"
 
 PARSED = f"""

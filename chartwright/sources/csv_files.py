@@ -2,17 +2,23 @@
 
 A delivery is either one file, or a folder ``file_name=<name>`` of parts that continue one another, which is
 how many tasks write one large file. Records end with LF or CRLF, and quoted fields may span lines.
+
+Spark's multi-line CSV reader gives a whole file to one task. This module reads plain lines, which splits a file of any
+size, and parses each where it lies. Only the lines that are no good record by themselves are shuffled, to be joined
+with their neighbours or reported.
 """
 
 import re
 from collections.abc import Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartwright.functions.records import has_odd_quotes, is_well_quoted, quoted, raw_fields
+from chartwright.functions.records import field_text, has_odd_quotes, is_well_quoted, quoted
 from chartwright.operators.deliveries import is_record, parse_records
-from chartwright.operators.relational import concat_in_order, skew_join
+from chartwright.operators.relational import concat_in_order, skew_join, union_all
 from chartwright.schemas import FEED_COLUMNS
 from chartwright.sources.folders import Location
 from chartwright.sources.scratch import materialise, materialise_counted
@@ -20,138 +26,205 @@ from chartwright.sources.warehouse import NULL_FOLDER
 
 # One short row per input split is broadcast up to this many splits, which is about 128 TB of text.
 MAX_BROADCAST_SPLITS = 1_000_000
+PATH_BUCKETS = 1 << 16
+# How a record with broken quoting starts when it is written out, as one quoted field after this one.
+VERBATIM = "<verbatim>,"
+
+
+class Deliveries(NamedTuple):
+    """What a folder holds. ``file_name`` is the path below the folder.
+
+    ``files`` is ``(file_name, digest)`` with a checksum of the content. ``good`` is ``file_name`` and the ten feed
+    columns per valid record. ``bad`` is ``(file_name, line_no, reason, line)`` with the text as it was sent, where
+    ``line_no`` counts the header as 1 and then each record once, however many lines it spans.
+    """
 
+    files: DataFrame
+    good: DataFrame
+    bad: DataFrame
 
-def read_records(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """``(file_name, line_no, line)`` for each header and record in the folder, or in ``only`` those paths of it.
 
-    ``file_name`` is the path below the folder, and ``line_no`` the line on which the record starts. Spark's
-    multi-line CSV reader gives a whole file to one task. This reads plain lines, which splits a file of any size,
-    and then rejoins the few lines that belong to one record.
+def read_deliveries(spark: SparkSession, folder: str, only: DataFrame | None = None) -> Deliveries:
+    """All deliveries in a folder, or at least those whose files ``only`` lists as :func:`list_files` does.
+
+    No list of files leaves the cluster: the scan is pruned by a bounded set of hash buckets of their paths.
     """
-    return _records(_numbered_lines(spark, only or folder, _depth_of(spark, folder)))
+    text = _text_lines(spark, folder)
+    if only is not None:
+        buckets = [str(row[0]) for row in only.select(F.expr(_bucket_of("path"))).distinct().collect()]
+        text = text.where(f"{_bucket_of('_metadata.file_path')} IN ({', '.join(buckets) or 'NULL'})")
+    return _deliveries(text, _depth_of(spark, folder))
 
 
 def load_weekly_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ten typed feed columns of every record. Any action on the result fails if a record is bad."""
-    records = parse_records(_records(_numbered_lines(spark, paths, depth=0)).where(is_record()))
+    _, good, bad = _deliveries(_text_lines(spark, paths), depth=0)
     complaint = F.format_string("%s, line %d: bad %s", "file_name", "line_no", "reason")
-    return records.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()).select(*FEED_COLUMNS)
-
+    return union_all([bad.where(F.raise_error(complaint).isNull()), good]).select(*FEED_COLUMNS)
 
-def unread_paths(spark: SparkSession, folder: str, known: DataFrame) -> list[str]:
-    """Paths of the deliveries in ``folder`` whose ``file_name`` is not in ``known``.
 
-    No file is opened, and the list is no longer than the one that Spark keeps to plan a scan of those files.
-    """
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, path, stamp)`` per file, none of which is opened. The stamp changes with its size or time."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    file_name = _delivery_name(F.col("_metadata.file_path"), _depth_of(spark, folder))
-    named = listing.select("path", file_name.alias("file_name"))
-    unread = named.join(known, "file_name", "left_anti").select("path").collect()
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in unread]
+    path = F.col("_metadata.file_path")
+    stamp = F.xxhash64(path, "length", "modificationTime")
+    return listing.select(_delivery_name(path, _depth_of(spark, folder)), path, stamp).toDF("file_name", "path", "stamp")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files that Spark refuses to read because their name starts with an underscore or a dot."""
+    root, names = Location(spark, folder), []
+    for depth in count():
+        if not root.has_match("[!_.]*/" * depth + "*"):
+            return names
+        names += root.matches("[!_.]*/" * depth + "[_.]*.[cC][sS][vV]")
 
 
 def write_deliveries(lines: DataFrame, folder: str) -> None:
-    """Add ``(file_name, line_no, line)`` rows to a folder as CSV deliveries, each under the standard header."""
+    """Put ``(file_name, line_no, line)`` rows into a folder as CSV deliveries, each under the standard header."""
+    delivery_lines(lines).write.mode("append").partitionBy("file_name").text(folder, lineSep="\r\n")
+
+
+def delivery_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line)`` in the order of writing.
+
+    A record with broken quoting is wrapped, or else two damaged neighbours could add up to one valid record.
+    """
+    line = F.col("line")
+    is_intact = ~line.rlike('["\r\n]') | is_well_quoted(line)
+    records = lines.where(is_record()).select(
+        "file_name", "line_no", F.when(is_intact, line).otherwise(F.concat(F.lit(VERBATIM), quoted(line))).alias("line")
+    )
     headers = lines.select("file_name").distinct().withColumn("line", F.lit(",".join(FEED_COLUMNS)))
-    records = lines.where(is_record()).select("file_name", "line_no", "line")
     order = ["file_name", F.asc_nulls_first("line_no")]
-    (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("file_name", _self_contained(F.col("line")).alias("line"))
-        .write.mode("append")
-        .partitionBy("file_name")
-        .text(folder, lineSep="\r\n")
-    )
+    return union_all([records, headers]).repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
 
 
-def _numbered_lines(spark: SparkSession, paths: str | Sequence[str], depth: int) -> DataFrame:
-    """Each physical line with its number, and whether it starts and ends inside a quoted field.
+def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).text(paths, lineSep="\n")
 
-    A line starts inside quotes if an odd number of earlier lines had an odd number of quotes. That count is
-    taken within each input split and then carried from split to split.
-    """
-    text = spark.read.option("recursiveFileLookup", True).text(paths, lineSep="\n")
-    split = ["path", "offset"]
-    in_split = Window.partitionBy(*split).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    lines = materialise(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-            has_odd_quotes(F.col("value")).cast("long").alias("flip"),
-        ).select(
-            *split,
-            "line",
-            "flip",
-            F.count("*").over(in_split).alias("local_no"),
-            F.sum("flip").over(in_split).alias("local_flips"),
+
+def _deliveries(text: DataFrame, depth: int) -> Deliveries:
+    lines, files = _numbered_lines(text, depth)
+    lines = lines.where(is_record())
+    whole = lines.where(F.isnull("reason"))
+    pieces, any_gap = materialise_counted(_pieces(lines.dropna(subset="reason")), F.col("next_no") > F.col("line_no") + 1)
+    if any_gap:
+        # Lines that looked like records, but lie inside a quoted field.
+        gaps = pieces.where(F.col("next_no") > F.col("line_no") + 1).select(
+            "file_name", "first_no", F.explode(F.sequence(F.col("line_no") + 1, F.col("next_no") - 1)).alias("line_no")
         )
+        gaps, key = materialise(gaps), ["file_name", "line_no"]
+        pieces, whole = union_all([pieces, whole.join(gaps, key)]), whole.join(gaps, key, "left_anti")
+
+    counted = pieces.withColumn("lines", F.lit(1))
+    joined = concat_in_order(counted, ["file_name", "first_no"], "line_no", {"raw": "\n"}, sums=["lines"])
+    records = materialise(parse_records(joined.withColumn("line", _as_sent(F.col("raw"))).drop("raw")))
+    good = union_all([whole, records.where(F.isnull("reason"))]).select("file_name", *FEED_COLUMNS)
+    bad = _with_positions(records).dropna(subset="reason").select("file_name", "line_no", "reason", "line")
+    return Deliveries(files, good, bad)
+
+
+def _numbered_lines(text: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Each physical line, parsed as if it were a record and with its number, and each file's digest.
+
+    A line *flips* if it has an odd number of quotes. Lines and flips are counted per input split, and carried from
+    split to split as ``flips_before``, which leaves out the header's.
+    """
+    raw = F.col("value")
+    located = text.select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        has_odd_quotes(raw).cast("long").alias("flip"),
+        F.xxhash64(raw).alias("hash"),
+        raw.alias("raw"),
+        _without_carriage_return(raw).alias("line"),
     )
+    lines = materialise(parse_records(located).drop("line"))
 
-    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *split)
-    splits = (
-        lines.groupBy(*split)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("flip").alias("flips"),
-            F.min_by("flip", "local_no").alias("first_flip"),
-        )
-        .withColumn("file_name", _delivery_name(F.col("path"), depth))
+    splits = lines.groupBy("split").agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("first"),
+        F.sum("flip").alias("flips"),
+        F.min_by("flip", "position").alias("first_flip"),
     )
-    header_flip = F.first("first_flip").over(in_file)
+    in_file = Window.partitionBy("file_name").orderBy(F.length("split.file_path"), "split")
     carried, split_count = materialise_counted(
-        splits.select(
-            *split,
+        splits.withColumn("file_name", _delivery_name(F.col("split.file_path"), depth)).select(
+            "split",
             "file_name",
-            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
-            (F.sum("flips").over(in_file) - F.col("flips") - header_flip).alias("flips_before"),
+            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1).alias("shift"),
+            (F.sum("flips").over(in_file) - F.col("flips") - F.first("first_flip").over(in_file)).alias("flips_before"),
         )
     )
+    numbered = lines.join(F.broadcast(carried) if split_count <= MAX_BROADCAST_SPLITS else carried, "split")
+    numbered = numbered.withColumn("line_no", F.col("position") + F.col("shift"))
+    return numbered, numbered.groupBy("file_name").agg(F.bit_xor(F.xxhash64("hash", "line_no")).alias("digest"))
+
 
-    line_no = F.col("lines_before") + F.col("local_no")
-    flips_through = F.col("flips_before") + F.col("local_flips")
-    flips_until = flips_through - F.col("flip")
-    return lines.join(F.broadcast(carried) if split_count <= MAX_BROADCAST_SPLITS else carried, split).select(
+def _pieces(suspects: DataFrame) -> DataFrame:
+    """Give each line the ``first_no`` of its record, and the ``next_no`` of a line of these that continues it.
+
+    A *span* runs from a line that opens quotes to the one that closes them. A record cut off inside quotes would
+    swallow the rest of its file, so a span is one record only if it closes and its quoting is sound throughout.
+    """
+    in_split = Window.partitionBy("split").orderBy("line_no")
+    flips = F.col("flips_before") + F.sum("flip").over(in_split)
+    starts_quoted, ends_quoted = (F.col("flips") - F.col("flip")) % 2 == 1, F.col("flips") % 2 == 1
+    span = F.when(starts_quoted | ends_quoted, F.shiftright(F.col("flips") - F.col("flip"), 1))
+    marked = suspects.withColumns({"flips": flips, "next_in_split": F.lead("line_no").over(in_split)}).withColumn("span", span)
+
+    quote, raw = F.lit('"'), F.col("raw")
+    closed = F.when(ends_quoted, F.concat(raw, quote)).otherwise(_without_carriage_return(raw))
+    is_sound = F.bool_and(is_well_quoted(F.when(starts_quoted, F.concat(quote, closed)).otherwise(closed)))
+    parts = marked.dropna(subset="span").groupBy("split", "file_name", "span").agg(
+        F.min("line_no").alias("from_no"), is_sound.alias("is_sound"), F.bool_or(~ends_quoted).alias("closes")
+    )
+    in_span = Window.partitionBy("file_name", "span")
+    is_record_span = F.bool_and("is_sound").over(in_span) & F.bool_or("closes").over(in_span)
+    parts = parts.select(
+        "split",
+        "span",
+        F.when(is_record_span, F.min("from_no").over(in_span)).alias("first_no"),
+        F.lead("from_no").over(in_span.orderBy("from_no")).alias("next_part_no"),
+    )
+    continues = F.isnotnull("first_no") & ends_quoted
+    return marked.join(parts, ["split", "span"], "left").select(
         "file_name",
-        line_no.alias("line_no"),
-        "line",
-        ((line_no > 1) & (flips_until % 2 == 1)).alias("starts_quoted"),
-        (flips_through % 2 == 1).alias("ends_quoted"),
-        F.shiftright(flips_until, 1).alias("span"),
+        "line_no",
+        "raw",
+        F.coalesce("first_no", "line_no").alias("first_no"),
+        F.when(continues, F.coalesce("next_in_split", "next_part_no")).alias("next_no"),
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    is_whole = ~F.col("starts_quoted") & ~F.col("ends_quoted")
-    records = lines.where(is_whole).select("file_name", "line_no", "line").unionByName(_rejoin(lines.where(~is_whole)))
-    return records.withColumn("line", _without_carriage_return(F.col("line")))
+def _with_positions(records: DataFrame) -> DataFrame:
+    """Add ``line_no``: a record's first line less the extra lines of earlier ones, which are summed in bounded chunks."""
+    chunked = records.withColumns({"chunk": F.shiftright("first_no", 16), "extra": F.col("lines") - 1})
+    chunks = chunked.groupBy("file_name", "chunk").agg(F.sum("extra").alias("extra"))
 
+    def extra_before(order: str, *within: str) -> Column:
+        return F.sum("extra").over(Window.partitionBy(*within).orderBy(order)) - F.col("extra")
 
-def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Join the lines of each multi-line record.
+    carried = chunks.select("file_name", "chunk", extra_before("chunk", "file_name").alias("carried"))
+    line_no = F.col("first_no") - F.col("carried") - extra_before("first_no", "file_name", "chunk")
+    return chunked.join(carried, ["file_name", "chunk"]).withColumn("line_no", line_no)
 
-    A record cut off inside quotes would swallow the rest of its file. So a span is joined only if it closes
-    and its quoting is sound throughout; the lines of any other span stay separate records.
-    """
-    quote, line = F.lit('"'), F.col("line")
-    closed = F.when(F.col("ends_quoted"), F.concat(line, quote)).otherwise(_without_carriage_return(line))
-    standalone = F.when(F.col("starts_quoted"), F.concat(quote, closed)).otherwise(closed)
-    is_sound = F.bool_and(is_well_quoted(standalone)) & F.bool_or(~F.col("ends_quoted"))
-    spans = pieces.groupBy("file_name", "span").agg(F.when(is_sound, F.min("line_no")).alias("first_no"))
-    placed = skew_join(pieces, spans, ["file_name", "span"]).select(
-        "file_name", F.coalesce("first_no", "line_no").alias("line_no"), F.col("line_no").alias("piece_no"), "line"
-    )
-    return concat_in_order(placed, ["file_name", "line_no"], "piece_no", {"line": "\n"})
+
+def _as_sent(raw: Column) -> Column:
+    line = _without_carriage_return(raw)
+    unwrapped = field_text(F.substr(line, F.lit(len(VERBATIM) + 1)))
+    return F.when(line.startswith(VERBATIM) & ~is_well_quoted(unwrapped), unwrapped).otherwise(line)
 
 
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _bucket_of(path: str) -> str:
+    return f"pmod(hash({path}), {PATH_BUCKETS})"
+
+
 def _depth_of(spark: SparkSession, folder: str) -> int:
     return len(re.findall("[^/]+", Location(spark, folder).absolute))
 
@@ -168,19 +241,3 @@ def _delivery_name(uri: Column, depth: int) -> Column:
         .when(folder == NULL_FOLDER, "")
         .otherwise(unescaped(unescaped(folder)))
     )
-
-
-def _self_contained(record: Column) -> Column:
-    """The record as text that reads back with the same values, or the same fault, whatever lines surround it.
-
-    A bare field with a line break gets quotes. A record with broken quoting is closed and marked, or else two
-    damaged neighbours could add up to one valid record.
-    """
-    fields = raw_fields(record)
-    requoted = F.transform(fields, lambda field: F.when(field.rlike('\\A[^"]*\n'), quoted(field)).otherwise(field))
-    mark = F.when(has_odd_quotes(record), '" "damaged"').otherwise(' "damaged"')
-    return (
-        F.when(~record.contains("\n") & ~has_odd_quotes(record), record)
-        .when(is_well_quoted(record, fields), F.array_join(requoted, ","))
-        .otherwise(F.concat(record, mark))
-    )

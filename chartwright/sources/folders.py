@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on whatever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ class Location:
     def absolute(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def as_pattern(self) -> str:
+        """The glob pattern that fits this path alone."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.absolute)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -25,6 +31,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def has_match(self, pattern: str) -> bool:
+        return len(self._matching(pattern)) > 0
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a glob pattern."""
+        return [status.getPath().toString().removeprefix(f"{self.absolute}/") for status in self._matching(pattern)]
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -55,13 +71,16 @@ class Location:
             stream.close()
         self.publish(pending)
 
+    def _matching(self, pattern: str) -> list:
+        return self._files.globStatus(Location(self._spark, f"{self.as_pattern}/{pattern}")._path) or []
+
 
 class TemporaryFolder(Location):
     """A folder with a random name that this process creates, and removes at the latest when Spark exits."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright.sources.folders import TemporaryFolder
@@ -49,10 +49,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialise`, together with the number of rows, which is counted during the write."""
+def materialise_counted(rows: DataFrame, only: Column | bool = True) -> tuple[DataFrame, int]:
+    """:func:`materialise`, together with the number of rows, or of ``only`` some, which is counted during the write."""
     written = Observation()
-    stored = materialise(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+    stored = materialise(rows.observe(written, F.count_if(F.lit(only)).alias("rows")))
     return stored, written.get["rows"]
 
 

@@ -7,7 +7,7 @@ ever overwritten or removed. One job at a time may write to a warehouse.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -22,6 +22,10 @@ Weeks = Collection[date | None]
 # How Spark names the partition folder of a null or empty value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A warehouse, and what to call with each new version of it.
+Follower = tuple["Warehouse", Callable[["Draft"], None]]
+_followers: dict[SparkSession, Follower | None] = {}
+
 
 class Warehouse:
     """The versions stored under one folder."""
@@ -37,6 +41,14 @@ class Warehouse:
     def version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
+    def latest_version_sql(self) -> str:
+        """A Spark SQL query for the latest ``version``, whose files are listed whenever a statement uses it."""
+        # An empty folder gives the pattern a match even before the first commit.
+        Location(self.spark, f"{self.root}/_versions/none").make_folder()
+        files = f"{Location(self.spark, self.root).as_pattern}/_versions/*".replace("`", "``")
+        version = "try_cast(regexp_extract(path, '([0-9]+).json$') AS INT)"
+        return f"SELECT zeroifnull(max({version})) AS version FROM binaryFile.`{files}`"
+
     def open(self, version: int | None = None) -> "Draft":
         """The tables as of a version, by default the latest, ready to be read and changed."""
         return Draft(self, max(self.versions(), default=0) if version is None else version)
@@ -79,9 +91,7 @@ class Draft:
         if weeks is not None and table.by_week:
             folders = _week_folders(folders, weeks)
         if folders:
-            base = f"{self._warehouse.root}/{table.name}"
-            reader = self.spark.read.schema(table.ddl).option("basePath", base)
-            rows = reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*table.columns)
+            rows = self._scan(table, folders).select(*table.columns)
         else:
             rows = self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
         if link:
@@ -141,6 +151,20 @@ class Draft:
         outdated = set(_week_folders(folders, weeks))
         self._folders[table.name] = [folder for folder in folders if folder not in outdated] + self._write(table, rows)
 
+    def delete(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Remove and return the rows that match a row of ``keys``, rewriting only the folders that hold any."""
+        rows = self.read(table)
+        removed = rows.join(keys, keys.columns, "left_semi")
+        if table.name in self._links or table.by_week or not self._folders.get(table.name):
+            self.replace(table, rows.join(keys, keys.columns, "left_anti"))
+            return removed
+        located = self._scan(table, self._folders[table.name])
+        writes = [row.write for row in located.join(keys, keys.columns, "left_semi").select("write").distinct().collect()]
+        untouched = [folder for folder in self._folders[table.name] if folder.removeprefix("write=") not in writes]
+        remaining = located.where(F.col("write").isin(writes)).join(keys, keys.columns, "left_anti")
+        self._folders[table.name] = untouched + self._write(table, remaining)
+        return removed
+
     def append_all(self, tables: Mapping[Table, DataFrame]) -> None:
         concurrently(self.spark, *(partial(self.append, table, rows) for table, rows in tables.items()))
 
@@ -153,8 +177,19 @@ class Draft:
         self._warehouse.version_file(self.version + 1).publish_text(json.dumps(listed, indent=1, sort_keys=True))
         self.version += 1
         self.summary = summary
+        self._tell_followers()
         return self.version
 
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        base = f"{self._warehouse.root}/{table.name}"
+        return self.spark.read.schema(table.ddl).option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+
+    def _tell_followers(self) -> None:
+        for followed, on_commit in filter(None, list(_followers.values())):
+            same_folder = len({Location(self.spark, side.root).absolute for side in (followed, self._warehouse)}) == 1
+            if same_folder and followed.spark.sparkContext is self.spark.sparkContext:
+                on_commit(followed.open(self.version))
+
     def _storage(self, table: Table) -> tuple[list[str], str | None]:
         return self._folders.get(table.name, []), self._links.get(table.name)
 
@@ -169,6 +204,11 @@ class Draft:
         return [f"{folder}/{name}" for name in Location(self.spark, path).child_names() if name.startswith("end_date=")]
 
 
+def follow_commits(spark: SparkSession, follower: Follower | None) -> None:
+    """Have this application's commits to one warehouse reported, in place of whatever the session followed before."""
+    _followers[spark] = follower
+
+
 def weeks_of(rows: DataFrame) -> list[date | None]:
     """The distinct end dates of ``rows``. The calendar bounds this list, however many rows there are."""
     return [row.end_date for row in rows.select("end_date").distinct().collect()]

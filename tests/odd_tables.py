@@ -30,6 +30,8 @@ DAMAGED_LINES = [
     '1,u,a,t,s,1,1,1,"",2022-01-06',
     "1,u,a,t,s,1,1,1,5,2022-02-30",
     "1,u,a,t,s,1,1,1,5,2022-01-06\r",
+    "1,u,a,t,s,1,1,1,5,2022-01-06\n1,u,a,t,s,1,1,1,5,2022-01-06",
+    '1,u,"cut\nlater',
 ]
 
 
@@ -60,7 +62,7 @@ class OddValues(random.Random):
 
     def csv_field(self, value):
         text = "" if value is None else str(value)
-        needs_quotes = value == "" or '"' in text or "," in text
+        needs_quotes = value == "" or any(char in text for char in '",\r\n')
         return '"' + text.replace('"', '""') + '"' if needs_quotes or (text and self.random() < 0.3) else text
 
     def delivered_lines(self):
@@ -71,6 +73,8 @@ class OddValues(random.Random):
         files["bad.csv"].append(self.choice(DAMAGED_LINES))
         files["worse.csv"] += DAMAGED_LINES
         files |= {"again.csv": files["a.csv"][::-1], "twice.csv": files["a.csv"] * 2, "bare.csv": [], "void.csv": []}
+        files |= {"bad-resent.csv": files["bad.csv"][:-1], "a-resent.csv": files["worse.csv"], "A-resent.csv": []}
+        files |= {"twice-resent.csv": files["twice.csv"], "new-resent.csv": files["late.csv"]}
         lines = [
             (name, number, line, self.moment() if name == "late.csv" else datetime(2022, 6, 1))
             for name, records in files.items()

@@ -11,8 +11,8 @@ from pyspark.errors import SparkRuntimeException
 
 from chartwright.operators.deliveries import parse_records
 from chartwright.schemas import FEED_COLUMNS
-from chartwright.sources.csv_files import load_weekly_csv, read_records, write_deliveries
-from tests.support import configured, frame, in_order, rows_of, week
+from chartwright.sources.csv_files import list_files, load_weekly_csv, read_deliveries, write_deliveries
+from tests.support import configured, final_plan, frame, in_order, rows_of, week
 
 GOOD = "1,u,a,t,s,1,1,1,5,2022-01-06"
 REASONS = {
@@ -24,6 +24,8 @@ REASONS = {
     '1,u,"a"b,t,s,1,1,1,5,2022-01-06': "quoting",
     '1,u, "a",t,s,1,1,1,5,2022-01-06': "quoting",
     'x,"cut': "quoting",
+    "1,u,a\nb,t,s,1,1,1,5,2022-01-06": "quoting",
+    "1,u,a\rb,t,s,1,1,1,5,2022-01-06": "quoting",
     "": "field_count",
     GOOD + ",": "field_count",
     "1.0,u,a,t,s,1,1,1,5,no date": "integer",
@@ -76,8 +78,25 @@ def test_records_that_span_input_splits_are_rejoined(spark, tmp_path, line_end):
 def test_a_cut_record_does_not_swallow_the_lines_after_it(spark, tmp_path):
     lines = ['odd " header', '1,u,"cut', GOOD, GOOD, '2,u,"cut too', GOOD, '3,u,"never closed', GOOD]
     (tmp_path / "week 1+2%.csv").write_text("\n".join(lines))
-    expected = [("week 1+2%.csv", number, line) for number, line in enumerate(lines, 1)]
-    assert rows_of(read_records(spark, str(tmp_path))) == expected
+    _, good, bad = read_deliveries(spark, str(tmp_path))
+    assert rows_of(good, "file_name", "streams") == [("week 1+2%.csv", 5)] * 4
+    assert rows_of(bad) == [("week 1+2%.csv", number, "quoting", lines[number - 1]) for number in (2, 5, 7)]
+
+
+def test_bad_records_are_counted_by_record_and_good_ones_are_not_shuffled(spark, tmp_path):
+    three_lines, two_lines = GOOD.replace(",t,", f',"\n{GOOD}\n",'), 'x,"bad\r\nrecord"'
+    (tmp_path / "week.csv").write_text("\n".join(["header", three_lines, two_lines, GOOD, "short"]))
+    _, good, bad = read_deliveries(spark, str(tmp_path))
+    assert rows_of(bad, "line_no", "line") == [(3, two_lines), (5, "short")]
+    assert rows_of(good, "track_name") == [(f"\n{GOOD}\n",), ("t",)]
+    assert "Exchange hashpartitioning" not in final_plan(good)
+
+
+def test_only_the_listed_files_are_opened(spark, tmp_path):
+    (tmp_path / "new [é] 5%.csv").write_text(f"header\n{GOOD}\n")
+    (tmp_path / "old.csv.gz").write_text("not gzip")
+    wanted = list_files(spark, str(tmp_path)).where("file_name LIKE 'new%'")
+    assert rows_of(read_deliveries(spark, str(tmp_path), wanted).good, "file_name") == [("new [é] 5%.csv",)]
 
 
 def test_strict_load_fails_even_if_the_bad_column_is_not_read(spark, tmp_path):
@@ -91,13 +110,12 @@ def test_a_large_delivery_is_written_in_parts_and_read_back_in_order(spark, tmp_
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_deliveries(frame(spark, "file_name string, line_no int, line string", records[::-1]), str(tmp_path))
     assert len(list(tmp_path.glob("file_name=*/part-*"))) > 1
-    header, *read = rows_of(read_records(spark, str(tmp_path)))
-    assert header == ("big/one.csv", 1, ",".join(FEED_COLUMNS))
-    assert read == [(name, 2 * number - 2, line) for name, number, line in records]
+    assert rows_of(read_deliveries(spark, str(tmp_path)).bad, "file_name", "line_no", "line") == records
 
 
 def test_two_damaged_records_never_add_up_to_a_good_one(spark, tmp_path):
     halves = [("f", 2, '1,u,"first half'), ("f", 3, 'second half",t,s,1,1,1,5,2022-01-06')]
     write_deliveries(frame(spark, "file_name string, line_no int, line string", halves), str(tmp_path))
-    records = parse_records(read_records(spark, str(tmp_path))).where("line_no > 1")
-    assert rows_of(records, "line_no", "reason") == [(2, "quoting"), (3, "quoting")]
+    _, good, bad = read_deliveries(spark, str(tmp_path))
+    assert good.isEmpty()
+    assert rows_of(bad) == [(name, number, "quoting", line) for name, number, line in halves]

@@ -1,9 +1,11 @@
 """The files in this module are made up for the tests."""
 
-from chartwright.plans import end_to_end, loading
-from chartwright.schemas import SONGS, WEEKLY_CHARTS
+from datetime import datetime
+
+from chartwright.plans import cleanup, end_to_end, facts, loading
+from chartwright.schemas import DELETE_REQUESTS, FACT_UPDATES, RECORD_COMPANIES, SONGS, WEEKLY_CHARTS, WEEKS_SONGS
 from tests.golden import CHARTS, FEED
-from tests.support import in_order, rows_of, week
+from tests.support import configured, frame, in_order, period, rows_of, week
 
 
 def deliver(inbox, name, *streams):
@@ -27,13 +29,41 @@ def test_each_file_is_loaded_once_whatever_is_interrupted(warehouse, tmp_path):
     assert warehouse.versions() == [1, 2]
     assert rows_of(warehouse.read(loading.FILE_STAGING), "id", "streams") == [(1, 1), (2, 2), (3, 1), (4, 2)]
     assert rows_of(loading.load_report(warehouse)) == [
-        ("bad.csv", "rejected", 0, 0),
-        ("first [1].csv", "loaded", 2, 3),
-        ("header only.csv", "loaded", 0, 0),
-        ("second.csv", "loaded", 2, 3),
+        ("bad.csv", "rejected", 2, 0, 0),
+        ("first [1].csv", "loaded", 0, 2, 3),
+        ("header only.csv", "loaded", 0, 0, 0),
+        ("second.csv", "loaded", 0, 2, 3),
+    ]
+    assert rows_of(warehouse.read(loading.REJECTED_FILES)) == [
+        ("bad.csv", 1, 3, "integer", "1,u,a,t,s,,,,many,2022-01-06"),
+        ("bad.csv", 1, 4, "integer", "1,u,a,t,s,,,,more,2022-01-06"),
+    ]
+
+
+def test_corrected_files_replace_their_rows_and_leave_the_others(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "untouched.csv", 1)
+    loading.load_files(warehouse, str(inbox))
+    first_files = set(warehouse.read(loading.FILE_STAGING).inputFiles())
+    for name, streams in {"same.csv": 2, "spoilt.csv": 3, "changed.csv": 4, "emptied.csv": 5, "fixed.csv": "x"}.items():
+        deliver(inbox, name, streams)
+    loading.load_files(warehouse, str(inbox))
+
+    for name, streams in {"same.csv": 2, "spoilt.csv": "x", "changed.csv": 6, "fixed.csv": 7, "_2.csv": 8}.items():
+        deliver(inbox, name, streams)
+    deliver(inbox, "emptied.csv")
+    loading.prepare_load(warehouse, str(inbox))
+    assert warehouse.read(loading.FILE_STAGING).count() == 5
+    for _ in range(2):
+        loading.load_files(warehouse, str(inbox))
+
+    assert warehouse.versions() == [1, 2, 3]
+    assert rows_of(warehouse.read(loading.FILE_STAGING), "id", "streams") == [(n, n) for n in (1, 2, 3, 6, 7)]
+    assert first_files < set(warehouse.read(loading.FILE_STAGING).inputFiles())
+    assert rows_of(loading.load_report(warehouse).where("status != 'loaded'")) == [
+        ("_2.csv", "hidden", 0, 0, 0),
+        ("spoilt.csv", "rejected", 1, 1, 3),
     ]
-    quarantined = [("bad.csv", 2, 3, "integer", "1,u,a,t,s,,,,many,2022-01-06")]
-    assert rows_of(warehouse.read(loading.REJECTED_FILES)) == quarantined
 
 
 def test_files_of_one_name_in_different_folders_are_different_files(warehouse, tmp_path):
@@ -67,6 +97,46 @@ def test_weekly_updates_with_a_late_and_a_resent_file_reach_the_golden_charts(sp
     assert warehouse.versions() == [1, 2]
 
 
+def deliver_songs(inbox, name, *songs):
+    inbox.mkdir(exist_ok=True)
+    records = [f"1,{name}/{title},Ana,{title},{label},,,,{streams},{week(0)}" for title, label, streams in songs]
+    (inbox / name).write_text("\n".join(["header", *records]))
+
+
+def test_a_late_file_undoes_no_merge_restatement_or_takedown(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver_songs(inbox, "first.csv", ("Alpha", "Red", 900), ("Beta", "RED", 800), ("Gamma", "Red", 700))
+    end_to_end.update_from_files(spark, str(inbox), warehouse.root)
+    cleanup.merge_name_variants(warehouse)
+    facts.upsert_facts(warehouse, frame(spark, FACT_UPDATES.ddl, [(1, 1, *period(0), 5, datetime(2022, 3, 1))]))
+    cleanup.take_down(warehouse, frame(spark, DELETE_REQUESTS.ddl, [(1, None, None, 3)]))
+    before = rows_of(warehouse.read(WEEKS_SONGS))
+
+    deliver_songs(inbox, "late.csv", ("Delta", "Red", 600))
+    published = end_to_end.update_from_files(spark, str(inbox), warehouse.root)
+    assert rows_of(warehouse.read(WEEKS_SONGS))[:-1] == before
+    assert rows_of(published, "rank", "track_name", "streams") == [(1, "Beta", 800), (2, "Delta", 600), (3, "Alpha", 5)]
+    assert rows_of(warehouse.read(RECORD_COMPANIES), "name") == [("Red",)]
+
+
+def test_a_corrected_file_corrects_the_charts_and_no_scratch_stays(spark, warehouse, tmp_path):
+    inbox, shared = tmp_path / "inbox", tmp_path / "shared"
+
+    def charted():
+        with configured(spark, {"spark.checkpoint.dir": str(shared)}):
+            return rows_of(end_to_end.update_from_files(spark, str(inbox), warehouse.root), "track_name", "streams")
+
+    deliver_songs(inbox, "a.csv", ("Alpha", "Red", 1))
+    deliver_songs(inbox, "b.csv", ("Alpha", "Red", 20), ("Beta", "Red", 30), ("Gamma", "Red", 40))
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        assert charted() == [("Alpha", 21), ("Beta", 30), ("Gamma", 40)]
+        deliver_songs(inbox, "b.csv")
+        assert charted() == [("Alpha", 1)]
+        deliver_songs(inbox, "b.csv", ("Beta", "Red", 35))
+        assert charted() == [("Alpha", 1), ("Beta", 35)]
+    assert not list(shared.iterdir())
+
+
 def test_files_become_the_golden_chart(spark, warehouse, repaired, tmp_path):
     deliver_golden(tmp_path / "inbox", "all.csv", range(len(FEED)))
     chart = end_to_end.chart_from_files(spark, str(tmp_path / "inbox"), warehouse.root, week(2))
