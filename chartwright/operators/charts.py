@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week, on_calendar
-from chartwright.operators.movement import rank_top, rank_weeks, with_movement
+from chartwright.operators.movement import rank_lazily, rank_top, rank_weeks, with_movement
 from chartwright.operators.relational import concat_in_order, ids_as, skew_join
 from chartwright.schemas import Catalog
 from chartwright.sources.scratch import materialise
 
 CHART_COLUMNS = ("song_id", "rank", "track_name", "artist_names", "record_company_name", "streams")
 FULL_CHART_COLUMNS = (*CHART_COLUMNS, "previous", "move", "type_move", "peak")
+PERIOD = ("end_date", "start_date")
 
 
 def named_credits(song_artist: DataFrame, artists: DataFrame) -> DataFrame:
@@ -98,11 +99,22 @@ def weekly_ranks(catalog: Catalog, through: date | None = None, first_end: date
 
 
 def period_ranks(catalog: Catalog) -> DataFrame:
-    """:func:`weekly_ranks` with a ``start_date``, for every period that has facts, on the calendar or not."""
-    period = ["end_date", "start_date"]
-    dated = catalog.weeks_songs.dropna(subset=period)
-    totals = dated.groupBy(*period, "song_id").agg(F.sum("streams").alias("streams"))
-    return rank_weeks(totals.join(chartable_songs(catalog).select("song_id"), "song_id"), period=period)
+    """:func:`weekly_ranks` with a ``start_date``, for any period. Only the periods that the caller keeps are ranked."""
+    dated = catalog.weeks_songs.dropna(subset=list(PERIOD))
+    totals = dated.groupBy(*PERIOD, "song_id").agg(F.sum("streams").alias("streams"))
+    return rank_lazily(totals.join(chartable_songs(catalog).select("song_id"), "song_id"), PERIOD)
+
+
+def period_details(catalog: Catalog) -> DataFrame:
+    """:func:`song_details` for each period of a song, so that a filter on the period limits the songs described.
+
+    The last step groups by period and song alone, which lets Spark drop a left join whose columns nobody reads.
+    """
+    key, labelled = [*PERIOD, "song_id"], ["track_name", "record_company_name"]
+    played = catalog.weeks_songs.select(*key).distinct().join(labelled_songs(catalog), "song_id")
+    credits = skew_join(played, named_credits(catalog.song_artist, catalog.artists), "song_id")
+    lines = concat_in_order(credits, [*key, *labelled], "credit_id", {"artist_name": ", "})
+    return lines.groupBy(*key).agg(*(F.max(name).alias(name) for name in labelled), F.max("artist_name").alias("artist_names"))
 
 
 def week_entries(catalog: Catalog, start: date, end: date) -> DataFrame:

@@ -7,10 +7,11 @@ calendar.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartwright.operators.numbering import first_rows_by, number_rows
+from chartwright.operators.relational import union_all
 
 SONG = ("song_id",)
 
@@ -37,6 +38,34 @@ def rank_top(totals: DataFrame, places: int, keys: Sequence[str] = SONG, measure
     return first_rows_by(totals, [F.desc_nulls_first(measure), *keys], "rank", ["end_date"], places)
 
 
+def rank_lazily(totals: DataFrame, period: Sequence[str]) -> DataFrame:
+    """The song ranks of :func:`rank_weeks` as one plan, through which a later filter on the period reaches the scan.
+
+    Instead of sampled ranges it uses fixed ones: *bands* of streams within about 2% of each other, and in these, *cells*
+    of equal streams and neighbouring song ids. A rank is the rows of earlier bands and cells plus the place in its own.
+    """
+    magnitude = F.floor(64 * F.log1p(F.abs(F.col("streams").cast("double")))) * F.signum("streams").cast("int")
+    # Unknown streams come first, and a struct lets them join on plain equality.
+    placed = totals.withColumns(
+        {
+            "_band": F.coalesce(magnitude, F.lit(2**31)),
+            "_cell": F.struct("streams", F.shiftright("song_id", 16).alias("block")),
+        }
+    )
+    band, cell = [*period, "_band"], [*period, "_band", "_cell"]
+
+    def rows_before(within: Sequence[str], *order: Column | str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(*order)) - F.col("count")
+
+    cells = placed.groupBy(*cell).count()
+    bands = cells.groupBy(*band).agg(F.sum("count").alias("count"))
+    in_band = cells.select(*cell, rows_before(band, F.desc("_cell.streams"), "_cell.block").alias("_in_band"))
+    before_band = bands.select(*band, rows_before(period, F.desc("_band")).alias("_before_band"))
+    in_cells = placed.withColumn("_in_cell", F.row_number().over(Window.partitionBy(*cell).orderBy("song_id")))
+    rank = (F.col("_before_band") + F.col("_in_band") + F.col("_in_cell")).alias("rank")
+    return in_cells.join(in_band, cell).join(before_band, band).select(*totals.columns, rank)
+
+
 def previous_week_rank(ranked: DataFrame, keys: Sequence[str] = SONG) -> DataFrame:
     """Add ``previous``, the rank exactly seven days earlier. An older appearance does not count."""
     history = history_of(keys)
@@ -44,9 +73,9 @@ def previous_week_rank(ranked: DataFrame, keys: Sequence[str] = SONG) -> DataFra
     return ranked.withColumn("previous", F.when(charted_last_week, F.lag("rank").over(history)))
 
 
-def best_ranks(ranked: DataFrame, keys: Sequence[str] = SONG) -> DataFrame:
-    """Add ``best_prior_rank``, the best rank of earlier weeks, and ``peak``, which includes the row's own."""
-    best_prior = F.min("rank").over(history_of(keys).rowsBetween(Window.unboundedPreceding, -1))
+def best_ranks(ranked: DataFrame, keys: Sequence[str] = SONG, held: str = "rank") -> DataFrame:
+    """Add ``best_prior_rank``, the best rank ``held`` in earlier weeks, and ``peak``, which includes the row's own."""
+    best_prior = F.min(held).over(history_of(keys).rowsBetween(Window.unboundedPreceding, -1))
     return ranked.withColumn("best_prior_rank", best_prior).withColumn("peak", F.least("best_prior_rank", "rank"))
 
 
@@ -63,7 +92,16 @@ def classify_move(ranked: DataFrame) -> DataFrame:
     return ranked.withColumn("type_move", F.when(previous.isNull(), arrival).otherwise(direction))
 
 
-def with_movement(ranked: DataFrame, keys: Sequence[str] = SONG) -> DataFrame:
+def with_movement(ranked: DataFrame, keys: Sequence[str] = SONG, held: str = "rank") -> DataFrame:
     """Add ``previous``, ``move``, ``type_move`` and ``peak`` to every week, with one shuffle and one sort."""
-    moved = classify_move(rank_move(best_ranks(previous_week_rank(ranked, keys), keys)))
+    moved = classify_move(rank_move(best_ranks(previous_week_rank(ranked, keys), keys, held)))
     return moved.select(*ranked.columns, "previous", "move", "type_move", "peak")
+
+
+def continue_movement(ranked: DataFrame, earlier: DataFrame, keys: Sequence[str] = SONG) -> DataFrame:
+    """:func:`with_movement` for weeks that follow the ``earlier`` ones, which enter the window as one row per key."""
+    carried = earlier.groupBy(*keys).agg(
+        F.max("end_date").alias("end_date"), F.max_by("rank", "end_date").alias("rank"), F.min("rank").alias("_held")
+    )
+    own = ranked.withColumns({"_held": F.col("rank"), "_is_own": F.lit(True)})
+    return with_movement(union_all([own, carried]), keys, "_held").where("_is_own").drop("_held", "_is_own")

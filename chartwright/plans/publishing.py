@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week
 from chartwright.operators.chart_history import changed_entries
 from chartwright.operators.charts import calendar_totals, song_details
-from chartwright.operators.movement import rank_weeks, with_movement
+from chartwright.operators.movement import continue_movement, rank_weeks, with_movement
 from chartwright.plans.facts import apply_updates
 from chartwright.schemas import CATALOG_TABLES, WEEKLY_CHARTS, WEEKS_SONGS
-from chartwright.sources.scratch import materialise
+from chartwright.sources.scratch import materialise, scratch_scope
 from chartwright.sources.warehouse import Draft, Warehouse, in_weeks, weeks_of
 
-# The progress entry that names the version whose catalog the published charts show.
+# The progress entries that name the version whose catalog the published charts show, and their calendar's first day.
 CHARTED_VERSION = "charted_version"
+CHARTED_FROM = "charted_from"
 
 
 def publish_charts(warehouse: Warehouse, first_end: date = FIRST_WEEK_END) -> None:
     """Compute every week's full chart from the catalog and replace the published ones."""
     draft = warehouse.open()
-    _replace_all_weeks(draft, first_end)
-    draft.progress[CHARTED_VERSION] = draft.version + 1
+    with scratch_scope(draft.spark):
+        _replace_all_weeks(draft, first_end)
+    _mark_current(draft, first_end)
     draft.commit()
 
 
-def charts_are_outdated(draft: Draft) -> bool:
-    """Whether a job such as a repair or a takedown has changed the catalog since the charts were published."""
-    return draft.changed_since(draft.progress.get(CHARTED_VERSION, 0), CATALOG_TABLES)
+def charts_are_outdated(draft: Draft, first_end: date = FIRST_WEEK_END) -> bool:
+    """Whether no charts are published on this calendar, or a job such as a takedown has changed the catalog since."""
+    if draft.progress.get(CHARTED_FROM) != first_end.toordinal():
+        return True
+    return draft.changed_since(draft.progress[CHARTED_VERSION], CATALOG_TABLES)
 
 
 def calendar_weeks_of(facts: DataFrame, first_end: date = FIRST_WEEK_END) -> list[date]:
@@ -39,27 +43,33 @@ def calendar_weeks_of(facts: DataFrame, first_end: date = FIRST_WEEK_END) -> lis
 def revise_charts(draft: Draft, weeks: list[date], first_end: date = FIRST_WEEK_END) -> None:
     """Bring the draft's charts in line with its facts, given the weeks whose facts the draft changed.
 
-    Only those weeks are ranked again. Later weeks keep their ranks but get new moves and peaks, and earlier
-    weeks are only read. Charts that were already outdated are computed anew.
+    Only those weeks are ranked again. Later weeks keep their ranks but get new moves and peaks, and earlier weeks
+    shrink to one row for each song of these. Charts that were already outdated are computed anew.
     """
-    if charts_are_outdated(draft):
-        _replace_all_weeks(draft, first_end)
-    elif weeks:
-        _replace_from(draft, weeks, first_end)
-    draft.progress[CHARTED_VERSION] = draft.version + 1
+    with scratch_scope(draft.spark):
+        if charts_are_outdated(draft, first_end):
+            _replace_all_weeks(draft, first_end)
+        elif weeks:
+            _replace_from(draft, weeks, first_end)
+    _mark_current(draft, first_end)
 
 
 def restate_charts(warehouse: Warehouse, updates: DataFrame, first_end: date = FIRST_WEEK_END) -> DataFrame:
     """Apply late and restated facts, revise the published charts, and return the entries that changed."""
     draft = warehouse.open()
     old = draft.read(WEEKLY_CHARTS)
-    weeks = calendar_weeks_of(apply_updates(draft, updates), first_end)
+    with scratch_scope(draft.spark):
+        weeks = calendar_weeks_of(apply_updates(draft, updates), first_end)
     revise_charts(draft, weeks, first_end)
     draft.commit()
     is_revised = F.col("end_date") >= min(weeks) if weeks else F.lit(False)
     return changed_entries(old.where(is_revised), draft.read(WEEKLY_CHARTS).where(is_revised))
 
 
+def _mark_current(draft: Draft, first_end: date) -> None:
+    draft.progress |= {CHARTED_VERSION: draft.version + 1, CHARTED_FROM: first_end.toordinal()}
+
+
 def _replace_all_weeks(draft: Draft, first_end: date) -> None:
     catalog = draft.catalog()
     songs = materialise(song_details(catalog))
@@ -67,12 +77,14 @@ def _replace_all_weeks(draft: Draft, first_end: date) -> None:
 
 
 def _replace_from(draft: Draft, changed: list[date], first_end: date) -> None:
-    affected = {*changed, *(week for week in draft.stored_weeks(WEEKLY_CHARTS) if week > min(changed))}
+    published = set(draft.stored_weeks(WEEKLY_CHARTS))
+    affected = {*changed, *(week for week in published if week > min(changed))}
     played = draft.read(WEEKS_SONGS, affected).select("song_id").distinct()
     songs = materialise(song_details(draft.catalog(), only=played))
     fresh = _rank(draft.read(WEEKS_SONGS, changed), songs, first_end)
-    standing = draft.read(WEEKLY_CHARTS).where(~in_weeks(changed)).select(*fresh.columns)
-    revised = with_movement(fresh.unionByName(standing)).where(in_weeks(affected))
+    standing = draft.read(WEEKLY_CHARTS, affected - set(changed)).select(*fresh.columns)
+    earlier = draft.read(WEEKLY_CHARTS, published - affected).join(songs, "song_id", "left_semi")
+    revised = continue_movement(fresh.unionByName(standing), earlier)
     draft.replace_weeks(WEEKLY_CHARTS, revised.join(songs, "song_id"), affected)
 
 

@@ -6,65 +6,129 @@
     SELECT * FROM top_songs_week_moves('2022-06-03', '2022-06-09');
     SELECT * FROM top_songs_week_full('2022-06-03', '2022-06-09');
     SELECT * FROM previous_ranks('2022-06-09', true);
+
+Setting them up computes nothing. A call reads the facts up to its last day, or just one week of the published charts
+if those are current.
 """
 
+import uuid
+from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week
 from chartwright.operators.calendar import week_calendar
-from chartwright.operators.charts import CHART_COLUMNS, FULL_CHART_COLUMNS, period_ranks, song_details
-from chartwright.operators.movement import with_movement
-from chartwright.schemas import Catalog
-from chartwright.sources.scratch import materialise
-
-TABLE_FUNCTIONS = {
-    # An aggregate without groups gives one row of nulls where no week matches.
-    "find_week_by_date(find_date DATE)": """
-        SELECT max(date(start_date_week)) AS found_start_date, max(date(end_date_week)) AS found_end_date
-        FROM week_calendar
-        WHERE datediff(date(end_date_week), find_date) BETWEEN 0 AND 6""",
-    "top_songs_week(first_day DATE, last_day DATE)": f"""
-        SELECT {", ".join(CHART_COLUMNS)}
-        FROM period_ranks JOIN song_details USING (song_id)
-        WHERE start_date = first_day AND end_date = last_day
-        ORDER BY rank""",
-    "top_songs_week_moves(first_day DATE, last_day DATE)": f"""
-        SELECT {", ".join(FULL_CHART_COLUMNS[:-1])}
-        FROM weekly_moves JOIN song_details USING (song_id)
-        WHERE start_date = first_day AND end_date = last_day
-        ORDER BY rank""",
-    "top_songs_week_full(first_day DATE, last_day DATE)": f"""
-        SELECT {", ".join(FULL_CHART_COLUMNS)}
-        FROM weekly_moves JOIN song_details USING (song_id)
-        WHERE start_date = first_day AND end_date = last_day
-        ORDER BY rank""",
-    "previous_ranks(last_day DATE, include_week BOOLEAN DEFAULT false)": """
-        SELECT song_id AS found_song_id, rank AS found_rank
-        FROM weekly_moves
-        WHERE end_date <= if(include_week, last_day, date_sub(last_day, 1))""",
-}
-
-
-def register_sql_interface(catalog: Catalog, first_end: date = FIRST_WEEK_END, today: date | None = None) -> None:
-    """Create or replace the view and the functions.
-
-    Every period is ranked once, here, so that no call has to sort a chart again. The functions therefore show
-    the catalog as it is now; register again after it changes.
+from chartwright.operators.charts import CHART_COLUMNS, FULL_CHART_COLUMNS, period_details, period_ranks
+from chartwright.plans.publishing import charts_are_outdated
+from chartwright.schemas import WEEKLY_CHARTS, Catalog
+from chartwright.sources.warehouse import Draft, Warehouse, follow_commits
+
+# The session setting that lists the views which the functions now read.
+VIEWS_SETTING = "spark.chartwright.sqlViews"
+
+# An aggregate without groups gives one row of nulls where no week matches.
+WEEK_LOOKUP = """
+    SELECT max(date(start_date_week)) AS found_start_date, max(date(end_date_week)) AS found_end_date
+    FROM week_calendar
+    WHERE datediff(date(end_date_week), find_date) BETWEEN 0 AND 6"""
+
+PLAIN_CHART = """
+    SELECT * FROM {period_ranks} LEFT JOIN {period_details} USING (end_date, start_date, song_id)
+    WHERE start_date = first_day AND end_date = last_day"""
+
+# Each song's history shrinks to one row in an aggregation, which starts on the map side.
+COMPUTED_CHART = """
+    SELECT *, abs(previous - rank) AS move,
+           CASE WHEN weeks = 1 THEN 'NEW' WHEN previous IS NULL THEN 'RE-ENTRY'
+                WHEN rank < previous THEN 'UP' WHEN rank > previous THEN 'DOWN' ELSE 'STOP' END AS type_move
+    FROM (
+        SELECT song_id, max_by(rank, end_date) AS rank, max_by(streams, end_date) AS streams, min(rank) AS peak,
+               min(rank) FILTER (WHERE days_ago = 7) AS previous, count(*) AS weeks,
+               max(start_date) AS start_date, max(end_date) AS end_date
+        FROM (SELECT *, datediff(last_day, end_date) AS days_ago FROM {weekly_ranks} WHERE end_date <= last_day)
+        GROUP BY song_id
+    )
+    LEFT JOIN {period_details} USING (end_date, start_date, song_id)
+    WHERE start_date = first_day AND end_date = last_day"""
+
+PUBLISHED_CHART = "SELECT * FROM {weekly_ranks} WHERE end_date = last_day AND first_day = last_day - 6"
+
+RANK_HISTORY = """
+    SELECT song_id AS found_song_id, rank AS found_rank FROM {weekly_ranks}
+    WHERE end_date <= if(include_week, last_day, last_day - 1)"""
+
+# A branch without rows that fails if the warehouse has moved on, even where the chart itself is empty.
+VERSION_CHECK = """
+    FROM ({latest_version})
+    WHERE assert_true(version = {served}, 'The warehouse has a newer version. Call register_sql_interface again.')
+          IS NOT NULL"""
+
+
+def register_sql_interface(
+    source: Warehouse | Catalog, first_end: date = FIRST_WEEK_END, today: date | None = None
+) -> None:
+    """Create or replace the view and the functions. The calendar ends ``today``, or on the day of each call.
+
+    On a warehouse, every call reads its latest version, and that one alone. This application's commits take effect at
+    once. After another application's commit, a call fails and asks to register again, rather than answer from the past.
     """
-    spark = catalog.songs.sparkSession
-    ranks, songs = concurrently(spark, partial(period_ranks, catalog), partial(materialise, song_details(catalog)))
-    weeks = ranks.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end))
-    views = {
-        "week_calendar": week_calendar(spark, first_end, today),
-        "song_details": songs,
-        "period_ranks": ranks,
-        "weekly_moves": with_movement(weeks),
+    spark = source.spark if isinstance(source, Warehouse) else source.songs.sparkSession
+    week_calendar(spark, first_end, today).createOrReplaceTempView("week_calendar")
+    _define(spark, "find_week_by_date(find_date DATE)", WEEK_LOOKUP)
+    if isinstance(source, Catalog):
+        follow_commits(spark, None)
+        _serve(source, None, None, first_end)
+        return
+
+    def serve(version: Draft) -> None:
+        published = None if charts_are_outdated(version, first_end) else version.read(WEEKLY_CHARTS)
+        check = VERSION_CHECK.format(latest_version=source.latest_version_sql(), served=version.version)
+        _serve(version.catalog(), published, check, first_end)
+
+    follow_commits(spark, (source, serve))
+    serve(source.open())
+
+
+def _serve(catalog: Catalog, published: DataFrame | None, check: str | None, first_end: date) -> None:
+    """Point the functions at views with names of their own, so that each function switches to all of them at once."""
+    spark, ranks = catalog.songs.sparkSession, period_ranks(catalog)
+    on_calendar = ranks.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end))
+    views = _create_views(
+        {
+            "period_ranks": ranks,
+            "period_details": period_details(catalog),
+            "weekly_ranks": on_calendar if published is None else published,
+        }
+    )
+    full_chart = COMPUTED_CHART if published is None else PUBLISHED_CHART
+    charts = {
+        "top_songs_week": (CHART_COLUMNS, PLAIN_CHART),
+        "top_songs_week_moves": (FULL_CHART_COLUMNS[:-1], full_chart),
+        "top_songs_week_full": (FULL_CHART_COLUMNS, full_chart),
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    for signature, query in TABLE_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {query}")
+
+    def checked(query: str, width: int) -> str:
+        return f"{query} UNION ALL SELECT {', '.join(['NULL'] * width)} {check}" if check else query
+
+    for name, (columns, chart) in charts.items():
+        body = checked(f"SELECT {', '.join(columns)} FROM ({chart.format(**views)})", len(columns))
+        _define(spark, f"{name}(first_day DATE, last_day DATE)", f"{body} ORDER BY rank")
+    history = checked(RANK_HISTORY.format(**views), width=2)
+    _define(spark, "previous_ranks(last_day DATE, include_week BOOLEAN DEFAULT false)", history)
+
+    for superseded in spark.conf.get(VIEWS_SETTING, "").split():
+        spark.catalog.dropTempView(superseded)
+    spark.conf.set(VIEWS_SETTING, " ".join(views.values()))
+
+
+def _create_views(frames: Mapping[str, DataFrame]) -> dict[str, str]:
+    names = {role: f"{role}_{uuid.uuid4().hex[:12]}" for role in frames}
+    for role, rows in frames.items():
+        rows.createTempView(names[role])
+    return names
+
+
+def _define(spark: SparkSession, signature: str, body: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {body}")

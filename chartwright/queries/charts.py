@@ -1,18 +1,32 @@
 """The calendar, the weekly song charts and the rank history behind them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END
 from chartwright.operators import calendar, charts, movement
 from chartwright.operators.relational import union_all
-from chartwright.plans import publishing
+from chartwright.plans import cleanup, facts, publishing
 from chartwright.plans.sql_interface import register_sql_interface
-from chartwright.queries.defaults import LOOKUP_DAY, TODAY, WEEK_END, WEEK_START
-from chartwright.schemas import ARTISTS, CHART_REQUESTS, FACT_UPDATES, SONG_ARTIST, STAGING, WEEKLY_CHARTS, WEEKS_SONGS
+from chartwright.queries.defaults import LOOKUP_DAY, TODAY, WATCHED_DAYS, WEEK_END, WEEK_START
+from chartwright.schemas import (
+    ARTISTS,
+    CATALOG_TABLES,
+    CHART_REQUESTS,
+    DELETE_REQUESTS,
+    FACT_UPDATES,
+    SONG_ARTIST,
+    STAGING,
+    WEEKLY_CHARTS,
+    WEEKS_SONGS,
+)
+from chartwright.sources.scratch import materialise_counted
 from chartwright.sources.tables import read_catalog, read_table, table_reader, working_warehouse
+from chartwright.sources.warehouse import Warehouse
 
 
 def week_calendar(
@@ -67,16 +81,35 @@ def top_charts(spark: SparkSession, data_dir: str, places: int = 200) -> DataFra
 
 def chart_for_date(spark: SparkSession, data_dir: str, day: date = LOOKUP_DAY, today: date = TODAY) -> DataFrame:
     """Fetch the full chart of the week that contains ``day``, through the functions that SQL callers use."""
-    register_sql_interface(read_catalog(spark, data_dir), today=today)
-    week = spark.sql("SELECT * FROM find_week_by_date(:day)", {"day": day}).first()
-    return spark.sql(
-        """
-        SELECT date(:found_start_date) AS found_start_date, date(:found_end_date) AS found_end_date,
-               song_id, rank, streams, previous, move, type_move, peak
-        FROM top_songs_week_full(:found_start_date, :found_end_date)
-        """,
-        week.asDict(),
-    )
+    warehouse = Warehouse(spark, data_dir)
+    stored = warehouse.open()
+    is_versioned = all(table in stored for table in CATALOG_TABLES)
+    register_sql_interface(warehouse if is_versioned else read_catalog(spark, data_dir), today=today)
+    return _asked_in_sql(spark, day)[1]
+
+
+def live_sql_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Watch four dates through SQL functions that are set up once, while updates and then takedowns are committed.
+
+    A date without a finished week, or whose week has no entry, gives one row without a song.
+    """
+    warehouse, read = working_warehouse(spark, data_dir, output_dir), table_reader(spark, data_dir)
+    register_sql_interface(warehouse)
+
+    def answer(stage: str, day: date) -> DataFrame:
+        week, chart = _asked_in_sql(spark, day)
+        entries, any_entry = materialise_counted(chart)
+        rows = entries if any_entry else union_all([entries, week])
+        return rows.select(F.lit(stage).alias("stage"), F.lit(day).alias("find_date"), "*").drop("found_start_date")
+
+    def answers(stage: str) -> list[DataFrame]:
+        return concurrently(spark, *(partial(answer, stage, day) for day in WATCHED_DAYS))
+
+    stored = answers("stored")
+    facts.upsert_facts(warehouse, read(FACT_UPDATES))
+    updated = answers("updated")
+    cleanup.take_down(warehouse, read(DELETE_REQUESTS))
+    return union_all([*stored, *updated, *answers("deleted")])
 
 
 def previous_ranks(spark: SparkSession, data_dir: str, end: date = WEEK_END) -> DataFrame:
@@ -135,3 +168,12 @@ def refresh_restated_charts(spark: SparkSession, data_dir: str, output_dir: str
     if publishing.charts_are_outdated(warehouse.open()):
         publishing.publish_charts(warehouse)
     return publishing.restate_charts(warehouse, read_table(spark, data_dir, FACT_UPDATES))
+
+
+def _asked_in_sql(spark: SparkSession, day: date) -> tuple[DataFrame, DataFrame]:
+    """The week that the SQL functions find for a day, and its chart."""
+    found = spark.sql("SELECT * FROM find_week_by_date(:day)", {"day": day}).first().asDict()
+    week = "SELECT date(:found_start_date) AS found_start_date, date(:found_end_date) AS found_end_date"
+    chart = f"""{week}, song_id, rank, streams, previous, move, type_move, peak
+        FROM top_songs_week_full(:found_start_date, :found_end_date)"""
+    return spark.sql(week, found), spark.sql(chart, found)

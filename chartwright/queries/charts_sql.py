@@ -96,3 +96,36 @@ restated AS (
 SELECT end_date, song_id, was.rank AS old_rank, now.rank AS new_rank, was.peak AS old_peak, now.peak AS new_peak
 FROM now LEFT JOIN was USING (end_date, song_id)
 WHERE old_rank IS DISTINCT FROM new_rank OR old_peak IS DISTINCT FROM new_peak"""
+
+WATCHED_CHARTS_SQL = f"""
+WITH {LATEST_UPDATES},
+updated_facts AS (
+    SELECT song_id, start_date, end_date, streams
+    FROM weeks_songs ANTI JOIN latest USING (song_id, start_date, end_date)
+    UNION ALL
+    SELECT song_id, start_date, end_date, streams FROM latest
+),
+remaining_facts AS (
+    SELECT * FROM updated_facts ANTI JOIN delete_requests USING (song_id)
+    WHERE song_id IN (SELECT id FROM songs ANTI JOIN delete_requests USING (record_company_id))
+      AND song_id IN (
+          SELECT song_id FROM song_artist ANTI JOIN delete_requests USING (artist_id)
+          WHERE artist_id IN (SELECT id FROM artists)
+      )
+),
+{ranks()}, {moves(name="at_first")},
+{ranks("updated_facts", "updated_ranks")}, {moves(ranked="updated_ranks", name="updated")},
+{ranks("remaining_facts", "remaining_ranks")}, {moves(ranked="remaining_ranks", name="remaining")},
+charts AS (
+    SELECT 'stored' AS stage, * FROM at_first
+    UNION ALL SELECT 'updated', * FROM updated
+    UNION ALL SELECT 'deleted', * FROM remaining
+),
+asked AS (
+    SELECT stage, find_date, find_date + ((11 - isodow(find_date)) % 7)::INTEGER AS thursday,
+           if(thursday <= current_date, thursday, NULL) AS end_date
+    FROM unnest(['stored', 'updated', 'deleted']) stages(stage),
+         unnest(['2023-01-03', '2023-01-10', '2024-02-27', '2999-01-01']::DATE[]) days(find_date)
+)
+SELECT stage, find_date, end_date AS found_end_date, song_id, rank, streams, previous, move, type_move, peak
+FROM asked LEFT JOIN charts USING (stage, end_date)"""

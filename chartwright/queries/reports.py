@@ -8,8 +8,10 @@ from chartwright.operators import chart_history, rollups
 from chartwright.operators.charts import chart_entries, weekly_ranks
 from chartwright.operators.movement import rank_top
 from chartwright.operators.shipments import LINEITEM, PART, shipments_chart
-from chartwright.schemas import CHART_REQUESTS
+from chartwright.plans.publishing import charts_are_outdated
+from chartwright.schemas import CHART_REQUESTS, WEEKLY_CHARTS
 from chartwright.sources.tables import read_catalog, read_table, table_reader
+from chartwright.sources.warehouse import Warehouse
 
 
 def song_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +82,8 @@ def shipments_weekly_chart(spark: SparkSession, data_dir: str, first_end: date =
 
 
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_ranks(read_catalog(spark, data_dir))
+    """The published ranks if they are current, and otherwise those of the facts."""
+    stored = Warehouse(spark, data_dir).open()
+    if charts_are_outdated(stored):
+        return weekly_ranks(read_catalog(spark, data_dir))
+    return stored.read(WEEKLY_CHARTS).select("end_date", "song_id", "streams", "rank")

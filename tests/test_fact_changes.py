@@ -1,6 +1,7 @@
 from datetime import datetime
 
 from chartwright import read_catalog, read_table
+from chartwright.operators import movement
 from chartwright.plans import cleanup, facts, publishing
 from chartwright.schemas import DELETE_REQUESTS, FACT_UPDATES, REJECTED_UPDATES, SONGS, WEEKLY_CHARTS, WEEKS_SONGS
 from tests.golden import CHARTS
@@ -67,6 +68,21 @@ def test_restating_equals_a_rebuild_and_leaves_earlier_weeks_alone(spark, wareho
     assert rows_of(warehouse.read(WEEKLY_CHARTS)) == revised
 
 
+def test_restating_a_late_week_sends_one_earlier_row_per_song_into_the_window(spark, warehouse, repaired, monkeypatch):
+    store(warehouse, repaired)
+    publishing.publish_charts(warehouse)
+    windowed, with_movement = [], movement.with_movement
+
+    def recorded(ranked, *options):
+        windowed.extend(rows_of(ranked, "song_id", "end_date"))
+        return with_movement(ranked, *options)
+
+    monkeypatch.setattr(movement, "with_movement", recorded)
+    publishing.restate_charts(warehouse, frame(spark, FACT_UPDATES.ddl, [(1, 1, *period(4), 9, datetime(2022, 3, 1))]))
+    assert windowed == [(1, week(2)), (1, week(4)), (2, week(2)), (2, week(4))]
+    assert rows_of(warehouse.read(WEEKLY_CHARTS, [week(4)]), "song_id", "rank", "peak") == [(1, 2, 1), (2, 1, 1)]
+
+
 def test_charts_that_a_takedown_outdated_are_rebuilt_by_the_next_revision(spark, warehouse, repaired):
     store(warehouse, repaired)
     publishing.publish_charts(warehouse)
