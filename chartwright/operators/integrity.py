@@ -25,10 +25,10 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("n")).withColumn("problem", problem).dropna(subset="problem")
 
 
-def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``(*key, first_id, n)`` for the key values that several rows hold. Keys with a null are exempt."""
-    groups = rows.dropna(subset=list(key)).groupBy(*key).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-    return groups.where(F.col("n") > 1)
+def check_unique(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+    """``(*key, first_id, n, *totals)`` for the key values that several rows hold. Keys with a null are exempt."""
+    groups = rows.dropna(subset=list(key)).groupBy(*key)
+    return groups.agg(F.min("id").alias("first_id"), F.count("*").alias("n"), *totals).where(F.col("n") > 1)
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:

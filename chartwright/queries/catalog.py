@@ -7,6 +7,7 @@ from chartwright.operators import charts, normalise
 from chartwright.operators.numbering import next_id, number_rows
 from chartwright.operators.profile import profile_columns
 from chartwright.operators.relational import union_all
+from chartwright.operators.track_history import TRACK_VERSIONS, track_versions
 from chartwright.plans import normalising
 from chartwright.schemas import ARTISTS, CATALOG_TABLES, RECORD_COMPANIES, SONGS, STAGING
 from chartwright.sources.tables import output_warehouse, read_table, table_reader, working_warehouse, write_tables
@@ -89,3 +90,10 @@ def append_staged_batch(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the staged weeks into the stored catalog, reusing what is known and replacing restated facts."""
     warehouse = working_warehouse(spark, data_dir, output_dir)
     return normalising.append_batch(warehouse, read_table(spark, data_dir, STAGING))
+
+
+def track_detail_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store dated versions of each track's title, label and artists, so that no renaming or label move is lost."""
+    warehouse = output_warehouse(spark, output_dir)
+    write_tables(warehouse, {TRACK_VERSIONS: track_versions(read_table(spark, data_dir, STAGING))})
+    return warehouse.read(TRACK_VERSIONS)

@@ -86,3 +86,21 @@ SELECT week.track_name, week.source, end_date, start_date, streams, stored_song_
           'update', 'insert') AS action
 FROM song_weeks week JOIN numbered
   ON numbered.track_name IS NOT DISTINCT FROM week.track_name AND numbered.source IS NOT DISTINCT FROM week.source"""
+
+TRACK_VERSIONS_SQL = """
+WITH counted AS (
+    SELECT uri, end_date, track_name, source,
+           array_to_string(list_transform(string_split(nullif(artist_names, ''), ','), lambda name: trim(name, ' ')), ', ')
+           AS artist_names
+    FROM staging WHERE uri IS NOT NULL AND end_date IS NOT NULL
+    QUALIFY id = max(id) OVER (PARTITION BY uri, end_date)
+),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY uri ORDER BY end_date)
+            - row_number() OVER (PARTITION BY uri, track_name, source, artist_names ORDER BY end_date) AS island
+    FROM counted
+)
+SELECT uri, row_number() OVER in_time AS version_no, track_name, source, artist_names,
+       min(end_date) AS valid_from, lead(min(end_date)) OVER in_time AS valid_to, count(*) AS row_count
+FROM islands GROUP BY uri, track_name, source, artist_names, island
+WINDOW in_time AS (PARTITION BY uri ORDER BY min(end_date))"""

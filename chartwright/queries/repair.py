@@ -11,7 +11,7 @@ from chartwright.operators import repair
 from chartwright.operators.chart_history import compare_charts
 from chartwright.operators.charts import weekly_ranks
 from chartwright.operators.relational import union_all
-from chartwright.plans import cleanup
+from chartwright.plans import cleanup, restoring
 from chartwright.schemas import DELETE_REQUESTS, SONG_ARTIST, SONGS, WEEKS_SONGS
 from chartwright.sources.tables import read_catalog, read_table, table_reader, working_warehouse
 
@@ -94,3 +94,8 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Take down the requested labels, artists and songs with every row that depends on them."""
     warehouse = working_warehouse(spark, data_dir, output_dir)
     return cleanup.take_down(warehouse, read_table(spark, data_dir, DELETE_REQUESTS))
+
+
+def restore_integrity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the rows that break a unique key and quarantine orphans, and say what became of every row."""
+    return restoring.restore_integrity(working_warehouse(spark, data_dir, output_dir))

@@ -100,3 +100,31 @@ UNION ALL SELECT 'weeks_songs', id, if(song_id IN (FROM gone_songs), 'cascaded',
 UNION ALL
 SELECT 'song_artist', id, if(song_id IN (FROM gone_songs) OR artist_id IN (FROM gone_artists), 'cascaded', 'kept')
 FROM song_artist"""
+
+RESTORED_ROWS_SQL = """
+WITH sound_songs AS (
+    SELECT id FROM songs WHERE record_company_id IS NULL OR record_company_id IN (SELECT id FROM record_companies)
+),
+final AS (
+    SELECT 'artists' AS table_name, id, if(name IS NULL, id, min(id) OVER (PARTITION BY name)) AS final_id,
+           NULL::BIGINT AS streams
+    FROM artists
+    UNION ALL
+    SELECT 'record_companies', id, if(name IS NULL, id, min(id) OVER (PARTITION BY name)), NULL FROM record_companies
+    UNION ALL
+    SELECT 'songs', id, if(id IN (FROM sound_songs), id, NULL), NULL FROM songs
+    UNION ALL
+    SELECT 'song_artist', id, if((song_id IS NULL OR song_id IN (FROM sound_songs))
+                                 AND (artist_id IS NULL OR artist_id IN (SELECT id FROM artists)), id, NULL), NULL
+    FROM song_artist
+    UNION ALL
+    SELECT 'weeks_songs', id, if(song_id IS NULL OR song_id IN (FROM sound_songs), min(id) OVER same_key, NULL),
+           (sum(streams) OVER same_key)::BIGINT
+    FROM weeks_songs
+    WINDOW same_key AS (
+        PARTITION BY song_id, start_date, end_date, if(song_id IS NULL OR start_date IS NULL OR end_date IS NULL, id, 0)
+    )
+)
+SELECT table_name, id, CASE WHEN final_id IS NULL THEN 'quarantined' WHEN final_id = id THEN 'kept' ELSE 'merged' END
+       AS outcome, final_id, if(final_id = id, streams, NULL) AS streams
+FROM final"""
