@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from chartwright.llm.batches import cut_bytes, flat_bytes, with_computed
 from chartwright.llm.documents import whole_text
@@ -77,7 +78,8 @@ class Codec:
         self._lengths = [len(token) for token in self._tokens]
         self._shorter = [self._longest_proper_prefix(token) for token in self._tokens]
         self._compatible = lru_cache(MEMOISED_PAIRS)(self._survive_merging)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         self.encoder = SegmentEncoder(lambda segments: map(self.encode, segments))
 
     def encode(self, text: str) -> list[int]:
@@ -98,6 +100,12 @@ class Codec:
         decoded, token_offsets = flat_bytes(tokens)
         return pc.if_else(pc.and_(whole, known), cut_bytes(decoded, token_offsets[offsets]), None)
 
+    def _split(self, text: str) -> list[str]:
+        """The pre-tokens. ``regex`` is faster, but takes more of the newest code points for letters than tiktoken."""
+        if text.strip().isprintable():
+            return self._pattern.findall(text)
+        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(text)]
+
     def _backtrack(self, piece: str) -> list[int]:
         lengths, shorter, compatible, size = self._lengths, self._shorter, self._compatible, len(piece)
         longest = [None] * (size + 1)
