@@ -34,7 +34,8 @@ def suggest_collaborators(
     answers = both_ways(network.apart.where(hidden).select("a", "b"), *PAIR).withColumn("linked", F.lit(True))
 
     def examples() -> DataFrame:
-        likeliest = Introductions(remaining).best(lambda rows: rows.withColumn("score", _attention()), examples_per_artist)
+        search = Introductions(remaining)
+        likeliest = search.best(lambda rows: rows.withColumn("score", _attention()), examples_per_artist)
         return materialise(likeliest.drop("score", "place").join(answers, list(PAIR), "left").fillna({"linked": False}))
 
     practice, current = concurrently(warehouse.spark, examples, lambda: Introductions(network))

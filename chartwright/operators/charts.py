@@ -114,7 +114,8 @@ def period_details(catalog: Catalog) -> DataFrame:
     played = catalog.weeks_songs.select(*key).distinct().join(labelled_songs(catalog), "song_id")
     credits = skew_join(played, named_credits(catalog.song_artist, catalog.artists), "song_id")
     lines = concat_in_order(credits, [*key, *labelled], "credit_id", {"artist_name": ", "})
-    return lines.groupBy(*key).agg(*(F.max(name).alias(name) for name in labelled), F.max("artist_name").alias("artist_names"))
+    described = lines.groupBy(*key).agg(*(F.max(name) for name in (*labelled, "artist_name")))
+    return described.toDF(*key, *labelled, "artist_names")
 
 
 def week_entries(catalog: Catalog, start: date, end: date) -> DataFrame:

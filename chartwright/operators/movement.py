@@ -41,7 +41,7 @@ def rank_top(totals: DataFrame, places: int, keys: Sequence[str] = SONG, measure
 def rank_lazily(totals: DataFrame, period: Sequence[str]) -> DataFrame:
     """The song ranks of :func:`rank_weeks` as one plan, through which a later filter on the period reaches the scan.
 
-    Instead of sampled ranges it uses fixed ones: *bands* of streams within about 2% of each other, and in these, *cells*
+    Instead of sampled ranges it uses fixed ones: *bands* of streams within 2% of each other, and in these, *cells*
     of equal streams and neighbouring song ids. A rank is the rows of earlier bands and cells plus the place in its own.
     """
     magnitude = F.floor(64 * F.log1p(F.abs(F.col("streams").cast("double")))) * F.signum("streams").cast("int")

@@ -86,7 +86,8 @@ class Partnerships:
         credits = materialise(skew_join(casts, sized, "song_id").withColumn("closeness", 1 / (F.col("size") - 1)))
         is_large = F.col("size") > ensemble_cast
         pairs = pairs_within(credits.where(~is_large), ["song_id", "closeness"], "artist_id")
-        links = materialise(pairs.groupBy("a", "b").agg(F.count("*").alias("casts"), F.sum("closeness").alias("closeness")))
+        strength = F.count("*").alias("casts"), F.sum("closeness").alias("closeness")
+        links = materialise(pairs.groupBy("a", "b").agg(*strength))
         large, any_large = materialise_counted(credits.where(is_large).select("song_id", "artist_id", "closeness"))
         if not any_large:
             return cls(links, links, None)

@@ -32,7 +32,7 @@ def update_from_files(spark: SparkSession, inbox: str, output_dir: str, first_en
     """Load new and corrected files, merge them into the catalog and revise the published charts, all in one version.
 
     A song's total may come from several files, so each song and week that gains or loses a row is totalled again from
-    all of its staged rows. No other fact changes, and no other week is ranked again. The result is the published charts.
+    all its staged rows. No other fact changes, and no other week is ranked again. The result is the published charts.
     """
     warehouse = Warehouse(spark, output_dir)
     loaded = prepare_load(warehouse, inbox)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartwright.concurrency import concurrently
 from chartwright.operators.numbering import assign_ids, next_id
-from chartwright.operators.relational import skew_join, union_all
+from chartwright.operators.relational import skew_join
 from chartwright.schemas import FEED_COLUMNS, STAGING, Table
 from chartwright.sources.csv_files import hidden_files, list_files, read_deliveries
 from chartwright.sources.scratch import materialise, materialise_counted, scratch_scope
@@ -117,7 +117,8 @@ def _stage(draft: Draft, stamps: DataFrame, known: DataFrame, read: DataFrame, g
     def append_rows() -> None:
         accepted = skew_join(good, taken, "file_name", "left_semi").select(*ID_ORDER)
         rows = assign_ids(accepted, [F.asc_nulls_last(name) for name in ID_ORDER], draft.progress[FIRST_FREE_ID])
-        draft.append(FILE_STAGING, rows.withColumn("loaded_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())))
+        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        draft.append(FILE_STAGING, rows.withColumn("loaded_at", now))
 
     refused = skew_join(bad, files.select("file_name", "version"), "file_name")
     concurrently(draft.spark, append_rows, partial(draft.append_all, {FILE_LOADS: files, REJECTED_FILES: refused}))

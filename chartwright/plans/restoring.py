@@ -45,7 +45,8 @@ def _repointed(rows: DataFrame, table: Table, parents: dict[Table, DataFrame]) -
         fails = F.isnotnull(column) & F.isnull("parent_id")
         rows = (
             skew_join(rows, parents[parent].select("id", "final_id").toDF(column, "parent_id"), column, "left")
-            .withColumns({"failed_column": F.coalesce("failed_column", F.when(fails, column)), column: F.col("parent_id")})
+            .withColumn("failed_column", F.coalesce("failed_column", F.when(fails, column)))
+            .withColumn(column, F.col("parent_id"))
             .drop("parent_id")
         )
     return rows

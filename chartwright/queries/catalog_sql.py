@@ -90,7 +90,7 @@ FROM song_weeks week JOIN numbered
 TRACK_VERSIONS_SQL = """
 WITH counted AS (
     SELECT uri, end_date, track_name, source,
-           array_to_string(list_transform(string_split(nullif(artist_names, ''), ','), lambda name: trim(name, ' ')), ', ')
+           array_to_string([trim(name, ' ') FOR name IN string_split(nullif(artist_names, ''), ',')], ', ')
            AS artist_names
     FROM staging WHERE uri IS NOT NULL AND end_date IS NOT NULL
     QUALIFY id = max(id) OVER (PARTITION BY uri, end_date)

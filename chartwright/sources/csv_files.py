@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chartwright.functions.records import field_text, has_odd_quotes, is_well_quoted, quoted
 from chartwright.operators.deliveries import is_record, parse_records
-from chartwright.operators.relational import concat_in_order, skew_join, union_all
+from chartwright.operators.relational import concat_in_order, union_all
 from chartwright.schemas import FEED_COLUMNS
 from chartwright.sources.folders import Location
 from chartwright.sources.scratch import materialise, materialise_counted
@@ -68,7 +68,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     path = F.col("_metadata.file_path")
     stamp = F.xxhash64(path, "length", "modificationTime")
-    return listing.select(_delivery_name(path, _depth_of(spark, folder)), path, stamp).toDF("file_name", "path", "stamp")
+    file_name = _delivery_name(path, _depth_of(spark, folder))
+    return listing.select(file_name, path, stamp).toDF("file_name", "path", "stamp")
 
 
 def hidden_files(spark: SparkSession, folder: str) -> list[str]:
@@ -108,10 +109,11 @@ def _deliveries(text: DataFrame, depth: int) -> Deliveries:
     lines, files = _numbered_lines(text, depth)
     lines = lines.where(is_record())
     whole = lines.where(F.isnull("reason"))
-    pieces, any_gap = materialise_counted(_pieces(lines.dropna(subset="reason")), F.col("next_no") > F.col("line_no") + 1)
+    has_gap = F.col("next_no") > F.col("line_no") + 1
+    pieces, any_gap = materialise_counted(_pieces(lines.dropna(subset="reason")), has_gap)
     if any_gap:
         # Lines that looked like records, but lie inside a quoted field.
-        gaps = pieces.where(F.col("next_no") > F.col("line_no") + 1).select(
+        gaps = pieces.where(has_gap).select(
             "file_name", "first_no", F.explode(F.sequence(F.col("line_no") + 1, F.col("next_no") - 1)).alias("line_no")
         )
         gaps, key = materialise(gaps), ["file_name", "line_no"]
@@ -172,7 +174,8 @@ def _pieces(suspects: DataFrame) -> DataFrame:
     flips = F.col("flips_before") + F.sum("flip").over(in_split)
     starts_quoted, ends_quoted = (F.col("flips") - F.col("flip")) % 2 == 1, F.col("flips") % 2 == 1
     span = F.when(starts_quoted | ends_quoted, F.shiftright(F.col("flips") - F.col("flip"), 1))
-    marked = suspects.withColumns({"flips": flips, "next_in_split": F.lead("line_no").over(in_split)}).withColumn("span", span)
+    counted = suspects.withColumns({"flips": flips, "next_in_split": F.lead("line_no").over(in_split)})
+    marked = counted.withColumn("span", span)
 
     quote, raw = F.lit('"'), F.col("raw")
     closed = F.when(ends_quoted, F.concat(raw, quote)).otherwise(_without_carriage_return(raw))
@@ -199,7 +202,7 @@ def _pieces(suspects: DataFrame) -> DataFrame:
 
 
 def _with_positions(records: DataFrame) -> DataFrame:
-    """Add ``line_no``: a record's first line less the extra lines of earlier ones, which are summed in bounded chunks."""
+    """Add ``line_no``: a record's first line less the extra lines of earlier ones, summed in bounded chunks."""
     chunked = records.withColumns({"chunk": F.shiftright("first_no", 16), "extra": F.col("lines") - 1})
     chunks = chunked.groupBy("file_name", "chunk").agg(F.sum("extra").alias("extra"))
 

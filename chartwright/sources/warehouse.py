@@ -159,7 +159,8 @@ class Draft:
             self.replace(table, rows.join(keys, keys.columns, "left_anti"))
             return removed
         located = self._scan(table, self._folders[table.name])
-        writes = [row.write for row in located.join(keys, keys.columns, "left_semi").select("write").distinct().collect()]
+        holding = located.join(keys, keys.columns, "left_semi").select("write").distinct()
+        writes = [row.write for row in holding.collect()]
         untouched = [folder for folder in self._folders[table.name] if folder.removeprefix("write=") not in writes]
         remaining = located.where(F.col("write").isin(writes)).join(keys, keys.columns, "left_anti")
         self._folders[table.name] = untouched + self._write(table, remaining)
@@ -182,7 +183,8 @@ class Draft:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         base = f"{self._warehouse.root}/{table.name}"
-        return self.spark.read.schema(table.ddl).option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+        reader = self.spark.read.schema(table.ddl).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
     def _tell_followers(self) -> None:
         for followed, on_commit in filter(None, list(_followers.values())):

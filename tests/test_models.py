@@ -194,7 +194,9 @@ def test_the_best_strangers_do_not_depend_on_what_counts_as_large(spark, ensembl
             score = round(math.log(math.sqrt(len(weights)) * sum(weights) * len(partners[other])), 9)
             ranked[artist].append((-score, -len(partners[other]), other, len(weights), pytest.approx(sum(weights))))
     expected = [
-        (artist, place, *row[2:]) for artist in sorted(ranked) for place, row in enumerate(sorted(ranked[artist])[:3], 1)
+        (artist, place, *row[2:])
+        for artist in sorted(ranked)
+        for place, row in enumerate(sorted(ranked[artist])[:3], 1)
     ]
     found = best_strangers(spark, casts, 3, ensemble_cast, busy_partners)
     assert rows_of(found, "artist_id", "place", "other_id", "common", "attention") == expected

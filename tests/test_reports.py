@@ -35,7 +35,8 @@ def test_song_careers(spark, golden):
 
 def test_runs_and_reigns(spark, golden):
     runs = rows_of(reports.chart_runs(spark, golden), "song_id", "run_no", "rank_path")
-    assert runs == [(1, 1, "1-2-5"), (2, 1, "2-1-1"), (2, 2, "1"), (3, 1, "3"), (3, 2, "3"), (6, 1, "3-2"), (10, 1, "4")]
+    paths = {1: ["1-2-5"], 2: ["2-1-1", "1"], 3: ["3", "3"], 6: ["3-2"], 10: ["4"]}
+    assert runs == [(song, *run) for song in paths for run in enumerate(paths[song], 1)]
     assert rows_of(reports.number_one_reigns(spark, golden)) == [
         (1, 1, week(0), week(0), 1, 900),
         (2, 1, week(1), week(2), 2, 1940),
@@ -82,7 +83,8 @@ def test_cohort_survival(spark, golden):
 
 
 def test_standing_on_a_day(spark):
-    ranks = frame(spark, "end_date date, song_id long, streams long, rank long", [(week(0), 3, 7, 3), (week(2), 3, 9, 1)])
+    entries = [(week(0), 3, 7, 3), (week(2), 3, 9, 1)]
+    ranks = frame(spark, "end_date date, song_id long, streams long, rank long", entries)
     days = [week(-1), week(0), week(1), period(2)[0]]
     requests = frame(spark, CHART_REQUESTS.ddl, [(number, day, 3, None) for number, day in enumerate(days)])
     answers = rows_of(chart_history.song_rank_as_of(requests, ranks), "request_id", "rank", "on_chart")
@@ -142,7 +144,7 @@ def test_published_figures_follow_from_the_week_before(spark):
     names = ("end_date", "rank", "previous_rank", "peak_rank", "weeks_on_chart")
     weeks = [(week(0), 5, -1, 5, 1), (week(1), 3, 5, 3, 2), (week(2), 4, 2, 4, 3), (week(4), 9, 9, 9, 9)]
     wrong = feed_quality.reconcile_published_figures(staged(spark, *(dict(zip(names, row), uri="t") for row in weeks)))
-    assert rows_of(wrong, "id", "figure", "published", "expected") == [(3, "peak_rank", 4, 3), (3, "previous_rank", 2, 3)]
+    assert rows_of(wrong.drop("uri", "end_date")) == [(3, "peak_rank", 4, 3), (3, "previous_rank", 2, 3)]
 
 
 def test_a_file_is_resent_if_it_has_the_same_records_in_any_order(spark):
@@ -153,7 +155,8 @@ def test_a_file_is_resent_if_it_has_the_same_records_in_any_order(spark):
         for number, line in enumerate([name, *records], 1)
     ]
     found = rows_of(deliveries.find_resent_files(frame(spark, CHART_LINES.ddl, lines)))
-    assert found == [("again", 2, "first"), ("bare", 0, None), ("first", 2, None), ("longer", 3, None), ("void", 0, None)]
+    assert found[0] == ("again", 2, "first")
+    assert found[1:] == [("bare", 0, None), ("first", 2, None), ("longer", 3, None), ("void", 0, None)]
 
 
 def test_a_track_gets_a_version_per_change_of_its_details(spark):

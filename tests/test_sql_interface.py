@@ -21,7 +21,8 @@ def ask(spark, function, number):
 
 
 def test_no_later_week_is_read_and_no_unused_name(spark, data_dir):
-    scans = [line for line in final_plan(chart_queries.chart_for_date(spark, data_dir)).splitlines() if "FileScan" in line]
+    plan = final_plan(chart_queries.chart_for_date(spark, data_dir))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
     fact_scans = [scan for scan in scans if "end_date#" in scan]
     assert fact_scans and all("LessThanOrEqual(end_date,2022-06-09)" in scan for scan in fact_scans)
     assert not any("name#" in scan for scan in scans)
