@@ -24,7 +24,9 @@ SLICE_SIZE = 4 << 20
 _supplied_applications: set[str] = set()
 
 
-def with_computed(rows: DataFrame, inputs: Sequence[Column], fields: str, compute: Callable[..., Sequence]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, inputs: Sequence[Column], fields: str, compute: Callable[..., Sequence]
+) -> DataFrame:
     """Add the columns that ``fields`` declares. No other column than the ``inputs`` passes through Python.
 
     ``compute`` takes one Arrow array per input and returns one array or list per field. It sees about

@@ -70,7 +70,8 @@ class ContextTree:
         """``(gram, bits)`` for distinct grams: what the last byte costs after the others. The trees do not learn."""
         rows = _decisions(grams.select("gram")).withColumn("probability", F.lit(0.5))
         seen = F.when(F.col("bit") == 1, F.col("ones")).otherwise(F.col("zeros"))
-        estimate, stay, deeper = (seen + 0.5) / (F.col("zeros") + F.col("ones") + 1), F.col("stay"), F.col("probability")
+        estimate = (seen + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        stay, deeper = F.col("stay"), F.col("probability")
         for level in range(self.depth, -1, -1):
             nodes = self.levels[level].select(F.col("node").alias("ancestor"), "zeros", "ones", "stay")
             nodes = F.broadcast(nodes) if level <= BROADCAST_DEPTH else nodes

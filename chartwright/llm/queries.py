@@ -66,7 +66,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = settle(quality.ledger(read_documents(spark, data_dir)))
     policy = quality.POLICIES[-1]
     per_rule = quality.ablations(entries, policy).select("bit", F.col("rule").alias("deciding_rule"), "n_decided")
-    judged = quality.apply_policy(entries, policy).join(F.broadcast(per_rule), policy.violations() == F.col("bit"), "left")
+    is_sole_fault = policy.violations() == F.col("bit")
+    judged = quality.apply_policy(entries, policy).join(F.broadcast(per_rule), is_sole_fault, "left")
     return judged.withColumn("base_failed", quality.MINIMAL.violations() != 0).select(
         "doc_id",
         "n_words",

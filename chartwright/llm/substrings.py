@@ -2,7 +2,7 @@
 
 A difference cover is a set of residues such that every distance modulo the period lies between two of them. Wherever
 two copies of a window start, some shift below the period therefore puts both on the cover, and the *anchors* that
-start there are equal. An anchor is ``window - period + 1`` words, so it lies inside the window. That gives three passes:
+start there are equal. An anchor is ``window - period + 1`` words, so it lies inside the window. There are three passes:
 
 1. Hash the anchors, about a quarter of all positions, and find those that occur more than once.
 2. Extend each of these to the left and right into the windows that contain it, and compare those by 128-bit digests.

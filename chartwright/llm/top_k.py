@@ -60,8 +60,8 @@ def top_k_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFra
     n_blocks = max(math.ceil(n_queries / QUERY_ROWS), 1)
 
     # Lengths are below 2 ** 80, so there are at most 250 bands.
-    sizes = items.groupBy("band").agg(F.max("length").alias("longest"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
-    listed = [F.struct(F.lit(band), F.lit(longest), F.lit(shards).cast("long")) for band, longest, shards in sizes.collect()]
+    sizes = items.groupBy("band").agg(F.max("length"), F.ceil(F.count("*") / SHARD_ROWS))
+    listed = [F.struct(*map(F.lit, band)) for band in sizes.collect()]
     bands = F.array(*listed).cast("array<struct<band: long, longest: double, shards: long>>")
 
     tile = ["band", "shard", "block"]
@@ -81,7 +81,8 @@ def top_k_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFra
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         block = Vectors.of(asked["vec_id"], asked["vector"])
-        query, ids, scores = search_buckets(block, asked["floor"].to_numpy(), Vectors.of(held["vec_id"], held["vector"]), k)
+        shard = Vectors.of(held["vec_id"], held["vector"])
+        query, ids, scores = search_buckets(block, asked["floor"].to_numpy(), shard, k)
         return pa.table({"row": asked["row"].take(query), "query_id": block.ids[query], "vec_id": ids, "score": scores})
 
     # A tile's work is not in proportion to its bytes, so adaptive execution must not merge the tasks by size.
@@ -191,4 +192,5 @@ def _with_floors(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
         return [floors]
 
     floored = with_computed(queries, [F.col("vector"), F.col("vec_id")], "floor long", compute)
-    return floored.withColumn("reach", F.when(F.col("floor") > 0, F.col("floor") / F.col("length") / SLACK).otherwise(0))
+    floor = F.col("floor")
+    return floored.withColumn("reach", F.when(floor > 0, floor / F.col("length") / SLACK).otherwise(0))

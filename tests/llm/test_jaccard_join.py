@@ -10,7 +10,8 @@ from tests.support import rows_of
 
 
 def brute_force(texts, n=5, threshold=0.8):
-    sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, 1))} - {()} for words in map(words_of, texts)]
+    split = map(words_of, texts)
+    sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, 1))} - {()} for words in split]
     links = [set() for _ in sets]
     for a, own in enumerate(sets):
         for b, other in enumerate(sets[:a]):

@@ -55,7 +55,8 @@ def test_scores_equal_the_weighting_by_its_definition(spark, depth):
     texts = [*training, "the bat sat", "zzz", *ODD_TEXTS]
     model = lm_scoring.fit(documents(spark, training), depth)
     rows = by_id(lm_scoring.score(with_clashes(documents(spark, texts), "row", "block", "score"), model))
-    assert [row.score for row in rows] == pytest.approx(list(map(weighted_by_definition(training, depth), texts)), rel=1e-8)
+    expected = list(map(weighted_by_definition(training, depth), texts))
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-8)
     assert [row.n_bytes for row in rows] == [len(list(decisions_of(text, depth))) // 8 for text in texts]
 
 

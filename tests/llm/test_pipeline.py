@@ -63,7 +63,8 @@ def barren_dir(spark, tmp_path_factory, request):
     path, size = tmp_path_factory.mktemp("barren"), 2 * (request.param != "empty")
     ddl = "doc_id long, text string, lang string, source string, n_chars long"
     frame(spark, ddl, [(None,) * 5] * size).write.parquet(f"{path}/documents.parquet")
-    frame(spark, "vec_id long, embedding array<float>", [(None, None)] * size).write.parquet(f"{path}/embeddings.parquet")
+    embeddings = frame(spark, "vec_id long, embedding array<float>", [(None, None)] * size)
+    embeddings.write.parquet(f"{path}/embeddings.parquet")
     return str(path), size
 
 

@@ -29,7 +29,7 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_at_none(spark):
     for length in (34, 35):
         for pair in range(period**2):
             for lead in divmod(pair, period):
-                texts.append(f"{prose(len(texts), lead)} {prose(f'{pair} {length}', length)} {'end' * (lead % 2)}{lead}")
+                texts.append(f"{prose(len(texts), lead)} {prose(f'{pair} {length}', length)} end")
                 texts[-1] += str(len(texts))
                 expected.append([(lead, lead + 35)] if length == 35 else [])
     assert [row.removed for row in by_id(substrings.remove_repeated_passages(documents(spark, texts)))] == expected
@@ -41,7 +41,8 @@ def test_spliced_and_periodic_texts_match_brute_force(spark, window):
     texts = [" ".join(chance.choices("ab", k=chance.randint(0, 200))) for _ in range(20)]
     for number in range(60):
         starts = [chance.randrange(len(pool)) for _ in range(chance.randint(1, 4))]
-        texts.append(f" {prose(-number - 1, number % 3)}\n".join(" ".join(pool[at : at + chance.randint(1, 90)]) for at in starts))
+        passages = [" ".join(pool[at : at + chance.randint(1, 90)]) for at in starts]
+        texts.append(f" {prose(-number - 1, number % 3)}\n".join(passages))
     texts += ["la " * window, "li " * (window + 1), *ODD_TEXTS]
     rows = by_id(substrings.remove_repeated_passages(documents(spark, texts), window))
     assert [words_of(row.kept_text) for row in rows] == list(kept_words(texts, window))

@@ -20,7 +20,8 @@ def edited(counted, edits):
 
 
 def assert_sound(row):
-    assert (row.char_sums[1], row.token_sums[1], row.n_tokens) == (len(row.text or ""), count(row.text), count(row.text))
+    assert row.char_sums[1] == len(row.text or "")
+    assert row.token_sums[1] == row.n_tokens == count(row.text)
     for sums in (row.char_sums, row.token_sums):
         assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
 
@@ -43,7 +44,8 @@ def test_counts_stay_exact_through_successive_random_edits(spark):
         edits = []
         for number, text in enumerate(texts):
             starts = sorted({chance.randint(0, len(text)) for _ in range(chance.randint(0, 12))})
-            ends = [min(start + chance.choice((0, 1, 3, 400)), stop) for start, stop in zip(starts, [*starts[1:], len(text)])]
+            stops = [*starts[1:], len(text)]
+            ends = [min(start + chance.choice((0, 1, 3, 400)), stop) for start, stop in zip(starts, stops)]
             edits.append([(start, end, noise(0, 1, 1, 4, 900)) for start, end in zip(starts, ends)])
             for start, end, replacement in reversed(edits[-1]):
                 texts[number] = texts[number][:start] + replacement + texts[number][end:]

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(asked, held, k):
     found = []
     for query_id, query in asked:
-        products = [(sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in held if vec_id != query_id]
+        products = [(sum(map(mul, query, vector)), vec_id) for vec_id, vector in held if vec_id != query_id]
         best = sorted((-min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in products)[:k]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1)]
     return sorted(found)
@@ -52,7 +53,8 @@ def test_pruning_by_coordinates_and_by_length_saves_most_products(monkeypatch, s
 
 def test_ties_repeats_and_odd_vectors(spark):
     held = [(vec_id, [3, 4]) for vec_id in range(700, 0, -1)]
-    held += [(0, [0, 0]), (-1, []), (-2, [-3, -4]), (-3, [1, 1, 9]), (-3, [1, 1, 9]), (-4, [2**40, 1]), (-5, [2**62, -1])]
+    held += [(0, [0, 0]), (-1, []), (-2, [-3, -4]), (-3, [1, 1, 9]), (-3, [1, 1, 9])]
+    held += [(-4, [2**40, 1]), (-5, [2**62, -1])]
     left_out = [(None, [9, 9]), (900, None), (901, [9, None])]
     asked, everything = held[-9:], with_clashes(frame(spark, VECTORS, held + left_out), "row", "length", "band")
     found = top_k.top_k_products(frame(spark, VECTORS, asked + left_out), everything, k=4)
@@ -62,7 +64,8 @@ def test_ties_repeats_and_odd_vectors(spark):
 def test_a_query_gets_all_candidates_if_there_are_fewer_than_k(spark):
     few = frame(spark, VECTORS, [(1, [1]), (2, [-2])])
     assert rows_of(top_k.top_k_products(few, few, k=5)) == [(1, 1, 2, -2), (2, 1, 1, -2)]
-    assert rows_of(top_k.top_k_products(few, few.limit(0), k=5)) == rows_of(top_k.top_k_products(few.limit(0), few, 5)) == []
+    assert rows_of(top_k.top_k_products(few, few.limit(0), k=5)) == []
+    assert rows_of(top_k.top_k_products(few.limit(0), few, k=5)) == []
 
 
 def test_only_finite_embeddings_are_quantised(spark):
