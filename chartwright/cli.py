@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from chartwright.plans.end_to_end import chart_from_files, update_from_files
@@ -14,9 +14,14 @@ PARSERS = {date: date.fromisoformat, int: int}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="chartwright", description="Run a chart job or report.")
+    queries = (*all_queries().values(), chart_from_files, update_from_files)
+    run_command(argparse.ArgumentParser(prog="chartwright", description="Run a chart job or report."), queries, argv)
+
+
+def run_command(parser: argparse.ArgumentParser, queries: Iterable[Callable], argv: Sequence[str] | None) -> None:
+    """Offer each query as a command, run the chosen one, and print or save its result."""
     commands = parser.add_subparsers(required=True, metavar="query")
-    for query in (*all_queries().values(), chart_from_files, update_from_files):
+    for query in queries:
         summary = inspect.getdoc(query).splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(query.__name__, help=summary, description=inspect.getdoc(query)), query)
 
