@@ -41,20 +41,24 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in every text as ``kind:start:end``, with counts and a digest of the kinds without checksum."""
+    """List the secrets in every text as ``kind:start:end``, with counts and a digest of the kinds without checksum.
+
+    ``value_spans`` lists them without the keyword of an assignment, which is what a redaction covers.
+    """
     plain = [kind.name for kind in secret_scan.PLAIN_KINDS]
 
     def of_kind(*names: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*names))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"])), ",")
 
     return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(name)).cast("long").alias(f"n_{name}") for name in plain),
         F.sha2(listed(of_kind(*plain)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 
@@ -150,6 +154,20 @@ def count_tokens_after_redaction(spark: SparkSession, data_dir: str, tokenizer_d
     )
 
 
+QUERIES = (
+    encode_documents,
+    scan_secrets,
+    judge_quality,
+    remove_repeated_passages,
+    search_embeddings,
+    identify_languages,
+    pack_sequences,
+    join_near_duplicates,
+    score_texts,
+    count_tokens_after_redaction,
+)
+
+
 def _held_out(folds: int) -> Column:
     """One of ``folds`` shares of the documents, chosen by a checksum of the id. A null id is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -20,19 +20,20 @@ from chartwright.llm import checksums
 from chartwright.llm.batches import python_values, with_computed
 from chartwright.llm.documents import whole_text
 
-SECRETS_FIELD = "secrets array<struct<kind: string, start: long, end: long>>"
+SECRETS_FIELD = "secrets array<struct<kind: string, start: long, end: long, value_start: long>>"
 EDITS_FIELD = "edits array<struct<start: long, end: long, replacement: string>>"
 
 _FOLDING = bytes(ord("0") if chr(byte) in string.hexdigits else byte for byte in bytes(range(256)).lower())
 
-Span = tuple[str, int, int]
+Span = tuple[str, int, int, int]
 
 
 @dataclass(frozen=True)
 class SecretKind:
     """A credential format. Every match starts with one of the ``keywords``, none of which may contain another.
 
-    The secret is the match's ``group``. One that is shorter than ``shortest`` or fails the ``checksum`` is dropped.
+    A match ends with the secret value, which is its ``group``. It is dropped if that value is shorter than
+    ``shortest`` or fails the ``checksum``.
     """
 
     name: str
@@ -78,10 +79,14 @@ KINDS = PLAIN_KINDS + CHECKED_KINDS
 
 
 def find_secrets(docs: DataFrame, kinds: Sequence[SecretKind] = KINDS) -> DataFrame:
-    """Add ``secrets``, an array of ``(kind, start, end)`` in code points with the end exclusive.
+    """Add ``secrets``, an array of ``(kind, start, end, value_start)`` in code points with the end exclusive.
 
+    A span is a whole match, so that of an assignment starts at its keyword, and the secret itself at ``value_start``.
     Each kind's matches are the leftmost that do not overlap, and those of different kinds may overlap. They are
-    ordered by start and then as in ``kinds``. The array is empty for a null or empty text.
+    ordered by start, and on a tie as in ``kinds``. The array is empty for a null or empty text.
+
+    Texts of any length are scanned whole. Every row stays, repeated or not, so an empty table stays empty. Other
+    columns pass through, unless they have the name of a new one.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -91,9 +96,9 @@ def find_secrets(docs: DataFrame, kinds: Sequence[SecretKind] = KINDS) -> DataFr
 
 
 def redact_secrets(docs: DataFrame, kinds: Sequence[SecretKind] = KINDS, marker: str = "[REDACTED]") -> DataFrame:
-    """:func:`find_secrets`, and also ``redacted``, the text with a marker for each secret, and the ``edits`` made.
+    """:func:`find_secrets`, and also ``redacted``, the text with a marker for each value, and the ``edits`` made.
 
-    Secrets that overlap or touch share one marker. A text without secrets is unchanged, and a null one is empty.
+    Values that overlap or touch share one marker. A text without secrets is unchanged, and a null one is empty.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -124,10 +129,10 @@ class Scanner:
                 if position < consumed[number] or not (match := self._patterns[number].match(text, position)):
                     continue
                 consumed[number], kind = match.end(), self._kinds[number]
-                start, end = match.span(kind.group)
-                if end - start >= kind.shortest and (kind.checksum is None or kind.checksum(text[start:end])):
-                    found.append((start, number, end))
-        return [(self._kinds[number].name, start, end) for start, number, end in sorted(found)]
+                value = match[kind.group]
+                if len(value) >= kind.shortest and (kind.checksum is None or kind.checksum(value)):
+                    found.append((match.start(), number, match.end(), match.start(kind.group)))
+        return [(self._kinds[number].name, start, *rest) for start, number, *rest in sorted(found)]
 
 
 def _folded(text: str) -> str:
@@ -137,7 +142,7 @@ def _folded(text: str) -> str:
 
 def _merged(secrets: list[Span]) -> list[list[int]]:
     ranges = []
-    for _, start, end in secrets:
+    for start, end in sorted((value_start, end) for _, _, end, value_start in secrets):
         if ranges and start <= ranges[-1][1]:
             ranges[-1][1] = max(ranges[-1][1], end)
         else:

@@ -1,5 +1,3 @@
-import inspect
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,15 +5,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from chartwright.llm import queries
+from chartwright.llm.__main__ import main
 from tests.llm.corpora import ODD_TEXTS, TOKENIZER, documents, folder_of, prose, with_clashes
 from tests.support import frame, rows_of
 
-QUERIES = [
-    function
-    for name, function in vars(queries).items()
-    if inspect.isfunction(function) and "data_dir" in inspect.signature(function).parameters
-]
-
 
 def test_every_stage_takes_effect(spark, tmp_path):
     passage = prose("shared", 60)
@@ -68,8 +61,16 @@ def barren_dir(spark, tmp_path_factory, request):
     return str(path), size
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_and_rows_of_nulls(spark, barren_dir, query):
     folder, size = barren_dir
     drops_nulls = query in (queries.search_embeddings, corpus_pipeline.run)
     assert len(query(spark, folder).collect()) == (0 if drops_nulls else size)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["judge_quality", folder_of(spark, tmp_path, [prose(1, 60), "short"]), "--save", f"{tmp_path}/verdicts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts"), "kept", "deciding_rule") == [
+        (False, "few_words"),
+        (True, None),
+    ]

@@ -22,12 +22,12 @@ PARTS += ["0123456789ab", "ABCDEF012345", "Z9Z9Z9Z9", "abc", "é", "🌙", "to
 
 def scanned_whole(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end(), match.start(group))
         for order, (kind, pattern, group, shortest) in enumerate(PLAIN)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+    return [(kind, start, *rest) for start, _, kind, *rest in sorted(found)]
 
 
 def digits(number, alphabet, width):
@@ -60,7 +60,7 @@ def test_a_checked_format_counts_only_with_its_checksum():
     scan = secret_scan.Scanner(secret_scan.CHECKED_KINDS).scan
     secrets = [("crc_token", crc_token()), ("wallet_key", wallet_key()), ("age_key", age_key())]
     for kind, secret in [*secrets, ("card", "4" + "1" * 15), ("card", "4111 1111 1111 1111")]:
-        assert scan(f"é🌙 {secret}.") == [(kind, 3, 3 + len(secret))]
+        assert scan(f"é🌙 {secret}.") == [(kind, 3, 3 + len(secret), 3)]
         assert scan(f"é🌙 {secret[:-9]}7{secret[-8:]}.") == []
 
 
@@ -68,7 +68,7 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     filler = prose(1, 1000) * 800
     texts = [f'token = "{"0f" * 20}" and {crc_token()}', f"{filler} AKIA{'Z' * 16}", *ODD_TEXTS]
     rows = by_id(secret_scan.redact_secrets(with_clashes(documents(spark, texts), "secrets", "Edits"), marker="#"))
-    assert [span.kind for span in rows[0].secrets] == ["assign", "hex", "crc_token"]
+    assert rows[0].secrets == [("assign", 0, 49, 9), ("hex", 9, 49, 9), ("crc_token", 55, 95, 55)]
     assert rows[0].edits == [(9, 49, "#"), (55, 95, "#")]
     assert [row.redacted for row in rows] == ['token = "#" and #', f"{filler} #", *(text or "" for text in ODD_TEXTS)]
 
@@ -79,8 +79,8 @@ def test_the_report_on_given_and_odd_documents(spark, data_dir, tmp_path):
     rows = by_id(queries.scan_secrets(spark, folder_of(spark, tmp_path, texts)))
     for row, text in zip(rows, texts, strict=True):
         expected = scanned_whole(text)
-        listed = [f"{kind}:{start}:{end}" for kind, start, end in expected]
-        assert row[1:4] == tuple(sum(kind == name for kind, _, _ in expected) for name, *_ in PLAIN)
+        listed = [f"{kind}:{start}:{end}" for kind, start, end, _ in expected]
+        assert row[1:4] == tuple(sum(kind == name for kind, *_ in expected) for name, *_ in PLAIN)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
     assert all(sum(row[column] for row in rows) for column in (1, 2, 3))
