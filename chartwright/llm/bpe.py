@@ -32,7 +32,11 @@ MEMOISED_PAIRS = 1 << 18
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids`` and ``n_tokens`` by a tiktoken rank file. A null or empty text has no ids; no token is special."""
+    """Add ``ids`` and ``n_tokens`` by a tiktoken rank file. A null or empty text has no ids; no token is special.
+
+    Texts of any length are encoded whole, and of two equal merges the leftmost comes first. Every row stays, repeated
+    or not, so an empty table stays empty. Other columns pass through, unless they have one of these names.
+    """
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
 
     def compute(texts: pa.Array) -> list:

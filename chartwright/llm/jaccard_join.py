@@ -61,6 +61,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     the other rows linked to this one, copies included. A class is all that links connect, and its id is its smallest
     ``doc_id``. Words are compared unchanged. A text of fewer than n words is one n-gram, and a text without words,
     null included, is linked to nothing.
+
+    Texts of any length count whole, and a repeated row is a copy. A null ``doc_id`` names a class only if it has no
+    other. An empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     classes = _classes(with_row_key(docs.select("doc_id", "text"), "row"), similarity)
     return classes.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links", "class_size")

@@ -62,7 +62,10 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of every row that has a language and a letter. There may be none."""
+    """Learn from ``text`` and ``lang`` of every row that has a language and a letter. There may be none.
+
+    A repeated row counts again. More than ``MAX_LANGUAGES`` labels are taken for a wrong column and raise an error.
+    """
     examples = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
     languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().take(MAX_LANGUAGES + 1)))
@@ -90,6 +93,9 @@ def identify(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2) ->
     It is ambiguous if the score leads the runner-up's by less than ``least_lead``. A tie goes to the language that
     sorts first. A text that is null or has no letter, and any text if the model knows no language, is ``und`` with
     score 0, no runner-up, and ambiguous.
+
+    Texts of any length count whole. Every row stays, repeated or not, so an empty table stays empty. Other columns
+    pass through unread, unless they have the name of a new one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -64,6 +64,9 @@ def score(docs: DataFrame, model: TextModel) -> DataFrame:
     ``n_tokens`` counts the words and the end, and ``n_known`` those that the model has seen. ``base_score`` sums
     ``log10((count + 1) / (tokens + distinct tokens + 1))`` over them. ``score`` is the tree's log10 probability of the
     text's ``n_bytes``. A null or empty text is the end alone, and under an empty model a byte costs eight bits.
+
+    Texts of any length are scored whole. Every row is scored, also one that is repeated or has a null ``doc_id``, and
+    an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     spark, depth = docs.sparkSession, model.tree.depth
     ship_library(spark)

@@ -92,6 +92,9 @@ def with_ledger(docs: DataFrame) -> DataFrame:
 
     A line ends at a line feed and counts if it has a word. ``n_dup_lines`` are those equal to an earlier line, and
     ``n_repeat_words`` the words inside any occurrence of three words that the text has twice or more.
+
+    Texts of any length are measured whole, and one exactly at a threshold passes. Every row stays, repeated or not, so
+    an empty table stays empty. Other columns pass through, unless they have the name of a new one.
     """
     steps = [unused_name(docs, name) for name in ("whole", "words", "lines", "phrases", "distinct_lines")]
     text, words, lines, phrases, distinct_lines = map(F.col, steps)

@@ -75,6 +75,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     end exclusive. Words are compared unchanged, and white space not at all. All occurrences go, the first included,
     and are judged on the input. Kept words keep the white space between them, and where a run is cut out, the white
     space after it stays. A text shorter than the window loses nothing, and a longer one that is repeated everything.
+
+    A repeated row is a second occurrence, a null text is empty, and ``doc_id`` may be null or repeated. Every row
+    stays, so an empty table stays empty. Other columns pass through, unless they have the name of a new one.
     """
     anchoring = Anchoring.for_window(window)
     row, anchors, windows = (unused_name(docs, name) for name in ("row", "single_anchors", "single_windows"))

@@ -32,7 +32,9 @@ Edit = tuple[int, int, str]
 def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``n_tokens`` by a tiktoken rank file, and the tree ``char_sums`` and ``token_sums`` that edits will need.
 
-    A null or empty text has 0 tokens and a tree of one empty leaf.
+    A null or empty text has 0 tokens and a tree of one empty leaf, and texts of any length are counted whole. Every
+    row stays, repeated or not, so an empty table stays empty. Other columns pass through, unless they have one of
+    these names.
     """
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
 

@@ -50,6 +50,7 @@ def top_k_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFra
     Both frames have an integer ``vec_id`` and a ``vector`` of integers. A row with a null id, vector or component takes
     no part. A query never finds its own id, and has fewer than ``k`` results if there are no more. Repeated rows count
     separately. The shorter of two vectors is padded with zeros, and a score beyond 64 bits becomes the nearest long.
+    If either frame is empty, so is the result. Other columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
