@@ -11,9 +11,9 @@ borders of partitions, and no task sees more than its share of the pieces.
 
 import bisect
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import accumulate, batched, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +24,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from chartwright.llm.batches import python_values, with_computed
 from chartwright.llm.documents import settle, unused_name, whole_text, with_fields
-from chartwright.llm.segments import ID_TYPE, SegmentEncoder, broadcast_vocabulary
+from chartwright.llm.segments import ID_TYPE, SegmentEncoder, broadcast_vocabulary, joined_segments
 from chartwright.operators.numbering import number_rows
 
 PIECES_FIELD = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-TOKENIZER_BATCH = 2048
 
 
 class Run(NamedTuple):
@@ -186,16 +185,26 @@ class _BatchTokenizer:
             and self._tokenizer.normalizer is None
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
-        self._segments = SegmentEncoder(self._encode_each) if by_segments else None
+        self._segments = SegmentEncoder(self._encode_segments) if by_segments else None
+        # A byte-level token is spelled with one character per byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if self._segments:
             return python_values(self._segments.encode_texts(texts))
         return [np.array(ids, ID_TYPE).tobytes() for ids in self._encode_each(python_values(texts))]
 
-    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        for batch in batched(texts, TOKENIZER_BATCH):
-            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
+        """A call costs as much as a word, so the segments go in as a few texts and their ids are told apart by size."""
+        ids = list(chain.from_iterable(self._encode_each(joined_segments(segments))))
+        segment_ends = np.cumsum([len(segment.encode()) for segment in segments])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), segment_ends, side="right").tolist()
+        return (ids[start:end] for start, end in pairwise([0, *ends]))
+
+    def _encode_each(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
 
 
 @lru_cache(maxsize=1)

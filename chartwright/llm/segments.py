@@ -6,8 +6,9 @@ those of its segments in order. Ids are packed as little-endian unsigned 32-bit
 """
 
 import os
+import string
 import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -56,6 +57,17 @@ def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(content, borders), np.searchsorted(borders, offsets)
 
 
+def joined_segments(segments: Iterable[str], at_most: int = 2048) -> Iterator[str]:
+    """The segments in order, joined into texts wherever two of them meet at a border again."""
+    run = []
+    for segment in segments:
+        if run and (len(run) == at_most or run[-1][-1].isspace() or segment[0] not in string.whitespace):
+            yield "".join(run)
+            run = []
+        run.append(segment)
+    yield "".join(run)
+
+
 class SegmentEncoder:
     """Encodes batches with ``encode_each``, which only sees the segments that a bounded cache does not hold."""
 
