@@ -1,8 +1,9 @@
 """Tokenising whole batches by segments, so that a word that recurs is encoded once.
 
-A segment runs from one place where white space follows other text to the next. No match of the byte-level split
-pattern spans such a place or looks across it, so a segment is a run of whole pre-tokens, and the ids of a text are
-those of its segments in order. Ids are packed as little-endian unsigned 32-bit integers, the layout of token files.
+A *border* is a place where white space follows other text, or ASCII punctuation follows an ASCII letter or digit. No
+match of the byte-level split pattern spans a border or looks across it. So the *segment* between two borders is a run
+of whole pre-tokens, and the ids of a text are those of its segments in order. Ids are packed as little-endian unsigned
+32-bit integers, the layout of token files.
 """
 
 import os
@@ -27,6 +28,15 @@ LONGEST_CACHED_SEGMENT = 32
 WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_BYTES = [int.from_bytes(chr(code).encode()) for code in WIDE_SPACES]
 
+# A border lies where the level rises from one byte to the next. Other bytes can only come before white space.
+_LEVELS = {
+    ord(char): level
+    for level, chars in enumerate([string.ascii_letters + string.digits, string.punctuation, string.whitespace])
+    for char in chars
+}
+_ENDING_LEVELS = bytes(_LEVELS.get(byte, 1) for byte in range(256))
+_STARTING_LEVELS = bytes(_LEVELS.get(byte, 0) for byte in range(256))
+
 
 def vocabulary_path(file_name: str, tokenizer_dir: str | None = None) -> str:
     """A file in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -43,9 +53,10 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, and the offsets among them at which the texts start and end."""
     content, offsets = flat_bytes(texts)
-    blank = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    raw = content.tobytes()
+    ends, starts = (np.frombuffer(raw.translate(levels), np.uint8) for levels in (_ENDING_LEVELS, _STARTING_LEVELS))
     is_border = np.zeros(len(content) + 1, bool)
-    is_border[1:-1] = blank[1:] & ~blank[:-1]
+    is_border[1:-1] = starts[1:] > ends[:-1]
 
     after_wide = np.flatnonzero(is_border[1:] & (content >= 0x80)) + 1
     last_three = sum(content[after_wide - 1 - back].astype(np.int64) << 8 * back for back in range(3))
