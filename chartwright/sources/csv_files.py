@@ -151,12 +151,13 @@ def _numbered_lines(text: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
         F.min_by("flip", "position").alias("first_flip"),
     )
     in_file = Window.partitionBy("file_name").orderBy(F.length("split.file_path"), "split")
+    flips_before = F.sum("flips").over(in_file) - F.col("flips") - F.first("first_flip").over(in_file)
     carried, split_count = materialise_counted(
         splits.withColumn("file_name", _delivery_name(F.col("split.file_path"), depth)).select(
             "split",
             "file_name",
             (F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1).alias("shift"),
-            (F.sum("flips").over(in_file) - F.col("flips") - F.first("first_flip").over(in_file)).alias("flips_before"),
+            F.greatest(flips_before, F.lit(0)).alias("flips_before"),
         )
     )
     numbered = lines.join(F.broadcast(carried) if split_count <= MAX_BROADCAST_SPLITS else carried, "split")
@@ -211,7 +212,7 @@ def _with_positions(records: DataFrame) -> DataFrame:
 
     carried = chunks.select("file_name", "chunk", extra_before("chunk", "file_name").alias("carried"))
     line_no = F.col("first_no") - F.col("carried") - extra_before("first_no", "file_name", "chunk")
-    return chunked.join(carried, ["file_name", "chunk"]).withColumn("line_no", line_no)
+    return chunked.join(carried, ["file_name", "chunk"], "left").withColumn("line_no", line_no)
 
 
 def _as_sent(raw: Column) -> Column:

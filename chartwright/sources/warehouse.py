@@ -43,8 +43,9 @@ class Warehouse:
 
     def latest_version_sql(self) -> str:
         """A Spark SQL query for the latest ``version``, whose files are listed whenever a statement uses it."""
-        # An empty folder gives the pattern a match even before the first commit.
-        Location(self.spark, f"{self.root}/_versions/none").make_folder()
+        if not self.versions():
+            # An empty folder gives the pattern a match even before the first commit.
+            Location(self.spark, f"{self.root}/_versions/none").make_folder()
         files = f"{Location(self.spark, self.root).as_pattern}/_versions/*".replace("`", "``")
         version = "try_cast(regexp_extract(path, '([0-9]+).json$') AS INT)"
         return f"SELECT zeroifnull(max({version})) AS version FROM binaryFile.`{files}`"

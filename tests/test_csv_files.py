@@ -85,7 +85,7 @@ def test_a_cut_record_does_not_swallow_the_lines_after_it(spark, tmp_path):
 
 def test_bad_records_are_counted_by_record_and_good_ones_are_not_shuffled(spark, tmp_path):
     three_lines, two_lines = GOOD.replace(",t,", f',"\n{GOOD}\n",'), 'x,"bad\r\nrecord"'
-    (tmp_path / "week.csv").write_text("\n".join(["header", three_lines, two_lines, GOOD, "short"]))
+    (tmp_path / "week.csv").write_text("\n".join(['odd " header', three_lines, two_lines, GOOD, "short"]))
     _, good, bad = read_deliveries(spark, str(tmp_path))
     assert rows_of(bad, "line_no", "line") == [(3, two_lines), (5, "short")]
     assert rows_of(good, "track_name") == [(f"\n{GOOD}\n",), ("t",)]
