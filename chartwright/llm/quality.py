@@ -5,6 +5,8 @@ those bits. So a new policy, or the question of what a rule costs, is answered f
 operations, and no text is read again. Most thresholds are those of Rae et al. (2021).
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -45,7 +47,7 @@ MEASUREMENTS = (
     "n_insults",
 )
 
-# Common English terms of abuse. They match as whole words, in either case and with a plural s.
+# The default terms of abuse, which are English. A term matches as a whole word, in either case and with a plural s.
 INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile jerk loser moron pathetic scum scumbag "
     "stupid trash worthless"
@@ -87,7 +89,7 @@ CIVIL = Policy(3, (*WELL_FORMED.rules, "abuse"))
 POLICIES = (MINIMAL, WELL_FORMED, CIVIL)
 
 
-def with_ledger(docs: DataFrame) -> DataFrame:
+def with_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """Add the ``MEASUREMENTS`` and ``failure_bits``. A null or empty text measures 0 and fails only ``few_words``.
 
     A line ends at a line feed and counts if it has a word. ``n_dup_lines`` are those equal to an earlier line, and
@@ -112,6 +114,7 @@ def with_ledger(docs: DataFrame) -> DataFrame:
     def chars(strings: Column) -> Column:
         return F.length(F.concat_ws("", strings))
 
+    any_insult = "|".join(map(re.escape, insults)) or "(?!)"
     measured = {
         "n_words": F.size(words),
         "word_chars": chars(words),
@@ -125,16 +128,16 @@ def with_ledger(docs: DataFrame) -> DataFrame:
         "n_ellipsis_lines": lines_like(r"(?:\.\.\.|…)\s*+$"),
         "n_letterless_words": matches(rf"(?<![^{BLANKS}])[^\p{{L}}{BLANKS}]++(?!\p{{L}})"),
         "n_capitals": matches(r"\p{Lu}"),
-        "n_insults": matches(rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"),
+        "n_insults": matches(rf"(?i)(?<!\p{{L}})(?:{any_insult})s?(?!\p{{L}})"),
     }
     rows = with_fields(rows, F.struct(*(measured[name].cast("long") for name in MEASUREMENTS)), MEASUREMENTS)
     failures = [F.expr(condition).cast("long") * BITS[name] for name, condition in RULES.items()]
     return rows.drop(*steps, "failure_bits").withColumn("failure_bits", reduce(Column.bitwiseOR, failures))
 
 
-def ledger(docs: DataFrame) -> DataFrame:
+def ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """The table to store: ``doc_id``, the measurements and ``failure_bits``, without the texts."""
-    return with_ledger(docs.select("doc_id", "text")).drop("text")
+    return with_ledger(docs.select("doc_id", "text"), insults).drop("text")
 
 
 def apply_policy(entries: DataFrame, policy: Policy = POLICIES[-1]) -> DataFrame:
@@ -143,9 +146,9 @@ def apply_policy(entries: DataFrame, policy: Policy = POLICIES[-1]) -> DataFrame
     return entries.drop(*verdict).withColumns(verdict)
 
 
-def keep_passing(docs: DataFrame, policy: Policy = POLICIES[-1]) -> DataFrame:
+def keep_passing(docs: DataFrame, policy: Policy = POLICIES[-1], insults: Sequence[str] = INSULTS) -> DataFrame:
     """The documents that a policy keeps, with all their columns as they were."""
-    judged = with_ledger(docs.select("text", F.struct("*").alias("document")))
+    judged = with_ledger(docs.select("text", F.struct("*").alias("document")), insults)
     return apply_policy(judged, policy).where("kept").select("document.*")
 
 

@@ -50,6 +50,11 @@ def test_each_rule_sets_its_own_bit(spark):
     assert [row.failure_bits for row in rows] == [*quality.BITS.values(), 0, 0, 0, 1, 1]
 
 
+def test_the_terms_of_abuse_can_be_replaced(spark):
+    docs = documents(spark, ["Grr, s grrs g.r idiot"])
+    assert [quality.ledger(docs, terms).first().n_insults for terms in (["grr"], ["g.r"], [])] == [2, 1, 0]
+
+
 def test_filtering_keeps_rows_whole_whatever_their_columns(spark):
     docs = documents(spark, [*CLEAN, CLEAN[0], None, OFFENDERS["symbols"]], ids=[1, None, 3, 1, 5, 6])
     docs = with_clashes(docs, "kept", "n_words", "Words", "failure_bits", "document", "a.b")
