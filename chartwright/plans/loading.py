@@ -9,7 +9,7 @@ from chartwright.concurrency import concurrently
 from chartwright.operators.numbering import assign_ids, next_id
 from chartwright.operators.relational import skew_join
 from chartwright.schemas import FEED_COLUMNS, STAGING, Table
-from chartwright.sources.csv_files import hidden_files, list_files, read_deliveries
+from chartwright.sources.csv_files import Deliveries, hidden_files, list_files, read_deliveries
 from chartwright.sources.scratch import materialise, materialise_counted, scratch_scope
 from chartwright.sources.warehouse import Draft, Warehouse
 
@@ -50,20 +50,23 @@ def prepare_load(warehouse: Warehouse, inbox: str) -> Draft | None:
     """
     draft = warehouse.open()
     with scratch_scope(draft.spark):
-        known = file_states(draft)
         listing = list_files(draft.spark, inbox)
         stamps = listing.groupBy("file_name").agg(F.bit_xor("stamp").alias("stamp"))
         if hidden := hidden_files(draft.spark, inbox):
             stamps = stamps.union(draft.spark.createDataFrame([(name, 0) for name in hidden], stamps.schema))
-        if FILE_LOADS not in draft:
-            _stage(draft, stamps, known, *read_deliveries(draft.spark, inbox))
-            return draft
-
-        changed, any_changed = materialise_counted(stamps.join(known, ["file_name", "stamp"], "left_anti"))
-        if not any_changed:
-            return None
-        wanted = listing.join(changed, "file_name", "left_semi")
-        _stage(draft, changed, known, *read_deliveries(draft.spark, inbox, wanted))
+        wanted = None
+        if FILE_LOADS in draft:
+            stamps, changed = materialise_counted(stamps.join(file_states(draft), ["file_name", "stamp"], "left_anti"))
+            if not changed:
+                return None
+            wanted = listing.join(stamps, "file_name", "left_semi")
+        read, unused = concurrently(
+            draft.spark,
+            partial(read_deliveries, draft.spark, inbox, wanted),
+            partial(next_id, draft.read(STAGING).select("id")),
+        )
+        draft.progress[FIRST_FREE_ID] = max(unused, draft.progress.get(FIRST_FREE_ID, unused))
+        _stage(draft, stamps, read)
     return draft
 
 
@@ -93,32 +96,40 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return file_states(stored).select("file_name", "status", "bad_lines").join(staged, "file_name", "left").fillna(0)
 
 
-def _stage(draft: Draft, stamps: DataFrame, known: DataFrame, read: DataFrame, good: DataFrame, bad: DataFrame) -> None:
+def _stage(draft: Draft, stamps: DataFrame, read: Deliveries) -> None:
     """Judge the files that ``stamps`` names, and write their rows, their bad lines and their record."""
-    faults = bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
+    version = F.lit(draft.version + 1)
+    faults = read.bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
     status = F.when(F.isnull("digest"), "hidden").when(F.isnull("bad_lines"), "loaded").otherwise("rejected")
-    judged = (
-        stamps.join(read, "file_name", "left")
+    files = (
+        stamps.join(read.files, "file_name", "left")
         .join(faults, "file_name", "left")
-        .join(known.select("file_name", "staged_digest"), "file_name", "left")
-        .withColumns({"status": status, "bad_lines": F.zeroifnull("bad_lines"), "version": F.lit(draft.version + 1)})
+        .withColumns({"status": status, "bad_lines": F.zeroifnull("bad_lines"), "version": version})
     )
-    is_taken = (F.col("status") == "loaded") & ~F.col("digest").eqNullSafe(F.col("staged_digest"))
-    (files, corrections), unused = concurrently(
-        draft.spark,
-        partial(materialise_counted, judged, is_taken & F.isnotnull("staged_digest")),
-        partial(next_id, draft.read(STAGING).select("id")),
-    )
-    taken = files.where(is_taken).select("file_name")
-    draft.progress[FIRST_FREE_ID] = max(unused, draft.progress.get(FIRST_FREE_ID, unused))
-    if corrections:
-        draft.append(WITHDRAWN, WITHDRAWN.conform(draft.delete(FILE_STAGING, materialise(taken))).distinct())
+    if FILE_LOADS in draft:
+        files = _make_room(draft, files)
+        accepted = skew_join(read.good, files.where("is_taken").select("file_name"), "file_name", "left_semi")
+        refused = skew_join(read.bad, files.select("file_name"), "file_name", "left_semi")
+    else:
+        accepted, refused = skew_join(read.good, faults, "file_name", "left_anti"), read.bad
 
     def append_rows() -> None:
-        accepted = skew_join(good, taken, "file_name", "left_semi").select(*ID_ORDER)
-        rows = assign_ids(accepted, [F.asc_nulls_last(name) for name in ID_ORDER], draft.progress[FIRST_FREE_ID])
+        order = [F.asc_nulls_last(name) for name in ID_ORDER]
+        rows = assign_ids(accepted.select(*ID_ORDER), order, draft.progress[FIRST_FREE_ID])
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
         draft.append(FILE_STAGING, rows.withColumn("loaded_at", now))
 
-    refused = skew_join(bad, files.select("file_name", "version"), "file_name")
-    concurrently(draft.spark, append_rows, partial(draft.append_all, {FILE_LOADS: files, REJECTED_FILES: refused}))
+    records = {FILE_LOADS: files, REJECTED_FILES: refused.withColumn("version", version)}
+    concurrently(draft.spark, append_rows, partial(draft.append_all, records))
+
+
+def _make_room(draft: Draft, files: DataFrame) -> DataFrame:
+    """Mark as ``is_taken`` the good files whose content is not staged yet, and withdraw their earlier rows."""
+    compared = files.join(file_states(draft).select("file_name", "staged_digest"), "file_name", "left")
+    is_taken = (F.col("status") == "loaded") & ~F.col("digest").eqNullSafe(F.col("staged_digest"))
+    is_correction = is_taken & F.isnotnull("staged_digest")
+    marked, corrections = materialise_counted(compared.withColumn("is_taken", is_taken), is_correction)
+    if corrections:
+        superseded = draft.delete(FILE_STAGING, materialise(marked.where(is_correction).select("file_name")))
+        draft.append(WITHDRAWN, WITHDRAWN.conform(superseded).distinct())
+    return marked

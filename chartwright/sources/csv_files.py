@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chartwright.functions.records import field_text, has_odd_quotes, is_well_quoted, quoted
 from chartwright.operators.deliveries import is_record, parse_records
-from chartwright.operators.relational import concat_in_order, union_all
+from chartwright.operators.relational import concat_in_order, skew_join, union_all
 from chartwright.schemas import FEED_COLUMNS
 from chartwright.sources.folders import Location
 from chartwright.sources.scratch import materialise, materialise_counted
@@ -98,7 +98,9 @@ def delivery_lines(lines: DataFrame) -> DataFrame:
     )
     headers = lines.select("file_name").distinct().withColumn("line", F.lit(",".join(FEED_COLUMNS)))
     order = ["file_name", F.asc_nulls_first("line_no")]
-    return union_all([records, headers]).repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
+    # Opening a file costs more than its size suggests, so adaptive execution must not merge the writing tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return union_all([records, headers]).repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("line_no")
 
 
 def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -109,19 +111,14 @@ def _deliveries(text: DataFrame, depth: int) -> Deliveries:
     lines, files = _numbered_lines(text, depth)
     lines = lines.where(is_record())
     whole = lines.where(F.isnull("reason"))
-    has_gap = F.col("next_no") > F.col("line_no") + 1
-    pieces, any_gap = materialise_counted(_pieces(lines.dropna(subset="reason")), has_gap)
+    has_gap = F.col("last_no") - F.col("first_no") >= F.col("lines")
+    records, any_gap = materialise_counted(_records(_pieces(lines.dropna(subset="reason"))), has_gap)
     if any_gap:
-        # Lines that looked like records, but lie inside a quoted field.
-        gaps = pieces.where(has_gap).select(
-            "file_name", "first_no", F.explode(F.sequence(F.col("line_no") + 1, F.col("next_no") - 1)).alias("line_no")
-        )
-        gaps, key = materialise(gaps), ["file_name", "line_no"]
-        pieces, whole = union_all([pieces, whole.join(gaps, key)]), whole.join(gaps, key, "left_anti")
-
-    counted = pieces.withColumn("lines", F.lit(1))
-    joined = concat_in_order(counted, ["file_name", "first_no"], "line_no", {"raw": "\n"}, sums=["lines"])
-    records = materialise(parse_records(joined.withColumn("line", _as_sent(F.col("raw"))).drop("raw")))
+        # Some lines looked like records but lie inside a quoted field, so their records are joined again.
+        key, spanned = ["file_name", "line_no"], F.explode(F.sequence("first_no", "last_no")).alias("line_no")
+        inside = materialise(records.where(has_gap).select("file_name", "first_no", "last_no", spanned))
+        records = materialise(records.where(~has_gap).union(_records(lines.join(inside, key))))
+        whole = whole.join(inside, key, "left_anti")
     good = union_all([whole, records.where(F.isnull("reason"))]).select("file_name", *FEED_COLUMNS)
     bad = _with_positions(records).dropna(subset="reason").select("file_name", "line_no", "reason", "line")
     return Deliveries(files, good, bad)
@@ -166,40 +163,31 @@ def _numbered_lines(text: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _pieces(suspects: DataFrame) -> DataFrame:
-    """Give each line the ``first_no`` of its record, and the ``next_no`` of a line of these that continues it.
+    """Give each line the ``first_no`` and ``last_no`` of its record.
 
     A *span* runs from a line that opens quotes to the one that closes them. A record cut off inside quotes would
     swallow the rest of its file, so a span is one record only if it closes and its quoting is sound throughout.
     """
-    in_split = Window.partitionBy("split").orderBy("line_no")
-    flips = F.col("flips_before") + F.sum("flip").over(in_split)
+    flips = F.col("flips_before") + F.sum("flip").over(Window.partitionBy("split").orderBy("line_no"))
     starts_quoted, ends_quoted = (F.col("flips") - F.col("flip")) % 2 == 1, F.col("flips") % 2 == 1
     span = F.when(starts_quoted | ends_quoted, F.shiftright(F.col("flips") - F.col("flip"), 1))
-    counted = suspects.withColumns({"flips": flips, "next_in_split": F.lead("line_no").over(in_split)})
-    marked = counted.withColumn("span", span)
+    marked = suspects.withColumn("flips", flips).withColumn("span", span)
 
     quote, raw = F.lit('"'), F.col("raw")
     closed = F.when(ends_quoted, F.concat(raw, quote)).otherwise(_without_carriage_return(raw))
     is_sound = F.bool_and(is_well_quoted(F.when(starts_quoted, F.concat(quote, closed)).otherwise(closed)))
-    parts = marked.dropna(subset="span").groupBy("split", "file_name", "span").agg(
-        F.min("line_no").alias("from_no"), is_sound.alias("is_sound"), F.bool_or(~ends_quoted).alias("closes")
-    )
-    in_span = Window.partitionBy("file_name", "span")
-    is_record_span = F.bool_and("is_sound").over(in_span) & F.bool_or("closes").over(in_span)
-    parts = parts.select(
-        "split",
-        "span",
-        F.when(is_record_span, F.min("from_no").over(in_span)).alias("first_no"),
-        F.lead("from_no").over(in_span.orderBy("from_no")).alias("next_part_no"),
-    )
-    continues = F.isnotnull("first_no") & ends_quoted
-    return marked.join(parts, ["split", "span"], "left").select(
-        "file_name",
-        "line_no",
-        "raw",
-        F.coalesce("first_no", "line_no").alias("first_no"),
-        F.when(continues, F.coalesce("next_in_split", "next_part_no")).alias("next_no"),
-    )
+    is_one_record = is_sound & F.bool_or(~ends_quoted)
+    borders = {"first_no": F.min("line_no"), "last_no": F.max("line_no")}
+    spans = marked.groupBy("file_name", "span").agg(*(F.when(is_one_record, at).alias(n) for n, at in borders.items()))
+    placed = skew_join(marked, spans, ["file_name", "span"], "left")
+    return placed.withColumns({name: F.coalesce(name, "line_no") for name in borders})
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    """Join and parse the pieces of each record, and count them as ``lines``."""
+    key = ["file_name", "first_no", "last_no"]
+    joined = concat_in_order(pieces.withColumn("lines", F.lit(1)), key, "line_no", {"raw": "\n"}, sums=["lines"])
+    return parse_records(joined.withColumn("line", _as_sent(F.col("raw"))).drop("raw"))
 
 
 def _with_positions(records: DataFrame) -> DataFrame:
