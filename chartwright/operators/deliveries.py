@@ -1,8 +1,7 @@
 """Checks on delivered records, each a row with ``file_name``, ``line_no`` and ``line``. Line 1 is a header."""
 
 from datetime import date
-from functools import reduce
-from operator import or_
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,24 +22,9 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good record. For a bad one it is the first that applies of ``quoting``,
     ``field_count``, ``integer`` and ``date``, and the feed columns are null.
     """
-    line, fields = F.col("line"), F.col("_fields")
-    split = lines.withColumn("_fields", raw_fields(line))
-    texts = split.withColumns({f"_{name}": field_text(F.get(fields, i)) for i, name in enumerate(FEED_COLUMNS)})
-    typed = texts.withColumns({name: typed_value(F.col(f"_{name}"), kind) for name, kind in FEED_COLUMNS.items()})
-
-    def unreadable(*kinds: str) -> Column:
-        names = [name for name, kind in FEED_COLUMNS.items() if kind in kinds]
-        return reduce(or_, (F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in names))
-
-    reason = (
-        F.when(~is_well_quoted(line, fields), "quoting")
-        .when(F.array_size(fields) != len(FEED_COLUMNS), "field_count")
-        .when(unreadable("int", "bigint"), "integer")
-        .when(unreadable("date"), "date")
-    )
-    values = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in FEED_COLUMNS]
+    *steps, parsed = _parsing_steps()
     # A filter is not pushed through a generator. Pushed through a projection, it would split the line per use.
-    return typed.withColumn("reason", reason).select(*lines.columns, F.inline(F.array(F.struct("reason", *values))))
+    return reduce(lambda rows, step: rows.withColumns(step), steps, lines).select(*lines.columns, parsed)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -73,3 +57,25 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
     return skew_join(files, originals, content).select(
         "file_name", "record_count", F.when(is_copy, F.col("original")).alias("copy_of")
     )
+
+
+@cache
+def _parsing_steps() -> tuple:
+    """The columns that :func:`parse_records` adds in turn, and its generator. They are slow to build, so are kept."""
+    line, fields = F.col("line"), F.col("_fields")
+    texts = {f"_{name}": field_text(F.get(fields, i)) for i, name in enumerate(FEED_COLUMNS)}
+    typed = {name: typed_value(F.col(f"_{name}"), kind) for name, kind in FEED_COLUMNS.items()}
+
+    def unreadable(*kinds: str) -> Column:
+        names = [name for name, kind in FEED_COLUMNS.items() if kind in kinds]
+        return F.expr(" OR ".join(f"_{name} IS NOT NULL AND {name} IS NULL" for name in names))
+
+    reason = (
+        F.when(~is_well_quoted(line, fields), "quoting")
+        .when(F.array_size(fields) != len(FEED_COLUMNS), "field_count")
+        .when(unreadable("int", "bigint"), "integer")
+        .when(unreadable("date"), "date")
+    )
+    values = ", ".join(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in FEED_COLUMNS)
+    parsed = F.expr(f"inline(array(struct(reason, {values})))")
+    return {"_fields": raw_fields(line)}, texts, typed, {"reason": reason}, parsed

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright.concurrency import concurrently
@@ -50,21 +50,16 @@ def prepare_load(warehouse: Warehouse, inbox: str) -> Draft | None:
     """
     draft = warehouse.open()
     with scratch_scope(draft.spark):
-        listing = list_files(draft.spark, inbox)
-        stamps = listing.groupBy("file_name").agg(F.bit_xor("stamp").alias("stamp"))
-        if hidden := hidden_files(draft.spark, inbox):
-            stamps = stamps.union(draft.spark.createDataFrame([(name, 0) for name in hidden], stamps.schema))
-        wanted = None
+        survey = partial(_survey, draft.spark, inbox)
         if FILE_LOADS in draft:
+            listing, stamps = survey()
             stamps, changed = materialise_counted(stamps.join(file_states(draft), ["file_name", "stamp"], "left_anti"))
             if not changed:
                 return None
-            wanted = listing.join(stamps, "file_name", "left_semi")
-        read, unused = concurrently(
-            draft.spark,
-            partial(read_deliveries, draft.spark, inbox, wanted),
-            partial(next_id, draft.read(STAGING).select("id")),
-        )
+            read = read_deliveries(draft.spark, inbox, only=listing.join(stamps, "file_name", "left_semi"))
+        else:
+            (_, stamps), read = concurrently(draft.spark, survey, partial(read_deliveries, draft.spark, inbox))
+        unused = next_id(draft.read(STAGING).select("id")) if STAGING in draft else 1
         draft.progress[FIRST_FREE_ID] = max(unused, draft.progress.get(FIRST_FREE_ID, unused))
         _stage(draft, stamps, read)
     return draft
@@ -96,6 +91,15 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return file_states(stored).select("file_name", "status", "bad_lines").join(staged, "file_name", "left").fillna(0)
 
 
+def _survey(spark: SparkSession, inbox: str) -> tuple[DataFrame, DataFrame]:
+    """The files of the inbox, and one ``stamp`` per delivery, which is 0 for a hidden one."""
+    listing = list_files(spark, inbox)
+    stamps = listing.groupBy("file_name").agg(F.bit_xor("stamp").alias("stamp"))
+    if hidden := hidden_files(spark, inbox):
+        stamps = stamps.union(spark.createDataFrame([(name, 0) for name in hidden], stamps.schema))
+    return listing, stamps
+
+
 def _stage(draft: Draft, stamps: DataFrame, read: Deliveries) -> None:
     """Judge the files that ``stamps`` names, and write their rows, their bad lines and their record."""
     version = F.lit(draft.version + 1)
