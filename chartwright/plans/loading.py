@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.concurrency import concurrently
@@ -35,6 +35,7 @@ REJECTED_FILES = Table(
 WITHDRAWN = Table("withdrawn_song_weeks", {"track_name": "string", "source": "string", "end_date": "date"})
 # The progress entry below which no staging id is given again, although its row may be gone.
 FIRST_FREE_ID = "first_free_staging_id"
+HIDDEN_STAMP = 0
 
 # Ids follow the content of the rows, so they do not depend on how files are listed or split.
 ID_ORDER = ("end_date", *(name for name in FEED_COLUMNS if name != "end_date"), "file_name")
@@ -50,15 +51,17 @@ def prepare_load(warehouse: Warehouse, inbox: str) -> Draft | None:
     """
     draft = warehouse.open()
     with scratch_scope(draft.spark):
-        survey = partial(_survey, draft.spark, inbox)
+        # Files are stamped before they are read, so one that changes in between is read again by the next load.
+        listing = list_files(draft.spark, inbox)
+        stamp_all = partial(_stamps, listing, inbox)
         if FILE_LOADS in draft:
-            listing, stamps = survey()
-            stamps, changed = materialise_counted(stamps.join(file_states(draft), ["file_name", "stamp"], "left_anti"))
+            unknown = stamp_all().join(file_states(draft), ["file_name", "stamp"], "left_anti")
+            stamps, changed = materialise_counted(unknown)
             if not changed:
                 return None
             read = read_deliveries(draft.spark, inbox, only=listing.join(stamps, "file_name", "left_semi"))
         else:
-            (_, stamps), read = concurrently(draft.spark, survey, partial(read_deliveries, draft.spark, inbox))
+            stamps, read = concurrently(draft.spark, stamp_all, partial(read_deliveries, draft.spark, inbox))
         unused = next_id(draft.read(STAGING).select("id")) if STAGING in draft else 1
         draft.progress[FIRST_FREE_ID] = max(unused, draft.progress.get(FIRST_FREE_ID, unused))
         _stage(draft, stamps, read)
@@ -91,22 +94,24 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return file_states(stored).select("file_name", "status", "bad_lines").join(staged, "file_name", "left").fillna(0)
 
 
-def _survey(spark: SparkSession, inbox: str) -> tuple[DataFrame, DataFrame]:
-    """The files of the inbox, and one ``stamp`` per delivery, which is 0 for a hidden one."""
-    listing = list_files(spark, inbox)
-    stamps = listing.groupBy("file_name").agg(F.bit_xor("stamp").alias("stamp"))
-    if hidden := hidden_files(spark, inbox):
-        stamps = stamps.union(spark.createDataFrame([(name, 0) for name in hidden], stamps.schema))
-    return listing, stamps
+def _stamps(listing: DataFrame, inbox: str) -> DataFrame:
+    """One ``stamp`` per delivery, the hidden ones included."""
+    spark, stamps = listing.sparkSession, listing.groupBy("file_name").agg(F.bit_xor("stamp").alias("stamp"))
+    hidden = [(name, HIDDEN_STAMP) for name in hidden_files(spark, inbox)]
+    return stamps.union(spark.createDataFrame(hidden, stamps.schema)) if hidden else stamps
 
 
 def _stage(draft: Draft, stamps: DataFrame, read: Deliveries) -> None:
-    """Judge the files that ``stamps`` names, and write their rows, their bad lines and their record."""
+    """Judge the files that ``stamps`` names, and write their rows, their bad lines and their record.
+
+    A first load has nothing to compare with, and takes whatever it has read.
+    """
     version = F.lit(draft.version + 1)
     faults = read.bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
     status = F.when(F.isnull("digest"), "hidden").when(F.isnull("bad_lines"), "loaded").otherwise("rejected")
     files = (
-        stamps.join(read.files, "file_name", "left")
+        stamps.join(read.files, "file_name", "left" if FILE_LOADS in draft else "full")
+        .where(F.isnotnull("digest") | (F.col("stamp") == HIDDEN_STAMP))
         .join(faults, "file_name", "left")
         .withColumns({"status": status, "bad_lines": F.zeroifnull("bad_lines"), "version": version})
     )

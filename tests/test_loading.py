@@ -66,6 +66,21 @@ def test_corrected_files_replace_their_rows_and_leave_the_others(warehouse, tmp_
     ]
 
 
+def test_a_file_that_arrives_during_a_load_is_staged_once(warehouse, tmp_path, monkeypatch):
+    inbox, list_files = tmp_path / "inbox", loading.list_files
+    deliver(inbox, "early.csv", 1)
+
+    def list_then_deliver(*arguments):
+        listing = list_files(*arguments)
+        deliver(inbox, "meanwhile.csv", 2)
+        return listing
+
+    monkeypatch.setattr(loading, "list_files", list_then_deliver)
+    for _ in range(2):
+        loading.load_files(warehouse, str(inbox))
+    assert rows_of(warehouse.read(loading.FILE_STAGING), "id", "streams") == [(1, 1), (2, 2)]
+
+
 def test_files_of_one_name_in_different_folders_are_different_files(warehouse, tmp_path):
     inbox = tmp_path / "in box"
     for folder, streams in ((inbox, 1), (inbox / "list 1", 2), (inbox / "list 2", 3)):
