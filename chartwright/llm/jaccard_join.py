@@ -29,6 +29,8 @@ from chartwright.operators.relational import skew_join
 # A block holds about BLOCK_WEIGHT n-grams, where each set counts as SET_WEIGHT more than it has.
 BLOCK_WEIGHT = 1 << 19
 SET_WEIGHT = 512
+# Blocks shrink down to this many sets while that gives idle tasks a tile.
+SMALLEST_BLOCK = 100
 HASHED_AT_ONCE = 512
 COLUMNS_AT_ONCE = 4096
 
@@ -157,9 +159,9 @@ def _candidates(keyed: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     buckets = banded.groupBy(*bucket).agg(F.min("set").alias("leader"), F.count("*").alias("size"))
     shared = skew_join(banded, buckets.where(F.col("size") > 1), bucket)
     followers = settle(shared.groupBy("set", "n_grams", "leader").agg(F.collect_list("band").alias("bands")))
-    weights = followers.groupBy("leader").agg(
-        F.ceil(F.sum(F.least(F.col("n_grams") + SET_WEIGHT, F.lit(BLOCK_WEIGHT))) / BLOCK_WEIGHT).alias("blocks")
-    )
+    to_fit = F.sum(F.least(F.col("n_grams") + SET_WEIGHT, F.lit(BLOCK_WEIGHT))) / BLOCK_WEIGHT
+    to_spread = F.least(F.count("*") / SMALLEST_BLOCK, F.lit(2 * math.sqrt(_tasks(keyed))))
+    weights = followers.groupBy("leader").agg(F.ceil(F.greatest(to_fit, to_spread)).alias("blocks"))
     hosts = F.collect_list(F.struct("leader", "blocks", "bands")).alias("hosts")
     hosted = skew_join(followers, weights, "leader").groupBy("set").agg(hosts)
 
@@ -194,8 +196,12 @@ def _verified(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         return _verify_tile(*(part.as_py() for part in key), members, threshold)
 
     # A tile's work is not in proportion to its bytes, so adaptive execution must not merge the tasks by size.
-    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartition(tasks, *tile).groupBy(*tile).applyInArrow(verify, "set long, root long, links long")
+    tiles = placed.repartition(_tasks(placed), *tile).groupBy(*tile)
+    return tiles.applyInArrow(verify, "set long, root long, links long")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _verify_tile(leader: int, low: int, high: int, members: pa.Table, threshold: Fraction) -> pa.Table:
