@@ -42,6 +42,8 @@ def with_computed(
                 results = zip(compute(*batch[part].flatten()), declared, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=declared)
+        # Spark keeps idle workers, whose freed Arrow memory would otherwise count against the executor's.
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{position}") for position, column in enumerate(inputs)))
     return with_fields(rows, F.arrow_udf(computed, schema)(arguments), schema.names)
