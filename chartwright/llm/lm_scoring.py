@@ -3,41 +3,50 @@
 Both read a text as its words with A to Z in lower case, and then one end. The tree sees the words joined by single
 spaces and a line feed for the end, after a context of line feeds.
 
-Vocabulary and tree grow with the corpus, so neither is broadcast. Documents are dealt into blocks of bounded size, a
-block asks once for each distinct word and gram that it holds, and a join returns just that part of the model. The
-commonest word thus costs a row per block, not per occurrence.
+Vocabulary and tree grow with the corpus, so they stay in tables. Only their *head*, the commonest words and grams up
+to a fixed number of bytes, is broadcast. A text is scored against the head where it lies, and a join looks up each of
+its other words and grams once. No text is shuffled, and the keys that would crowd the join never reach it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.llm.batches import bounded_slices, cut_bytes, flat_bytes, ship_library
+from chartwright.llm.batches import bounded_slices, cut_bytes, flat_bytes, ship_library, with_computed
 from chartwright.llm.context_tree import ContextTree, grams_of
-from chartwright.llm.documents import settle, whole_text, with_row_key
+from chartwright.llm.documents import settle, whole_text
 from chartwright.operators.relational import skew_join, union_all
 
 BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
-# What a row weighs in its block besides its text, so that many empty texts make many blocks.
-ROW_BYTES = 64
+HEAD_BYTES = 16 << 20
+# What an entry of the head weighs besides the bytes of its word.
+ENTRY_BYTES = 16
 SPACE, END = 0x20, 0x0A
 COUNT_FIELDS = "word binary, gram long, count long"
+HEAD_SUM_FIELDS = (
+    "n_tokens long, n_known long, log_counts double, other_words array<struct<word: binary, uses: long>>, "
+    "n_bytes long, bits double, other_grams array<struct<gram: long, uses: long>>"
+)
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """``words`` is ``(word, count)``, a word being stored with a space after it and the end as a line feed."""
+    """``counts`` is ``(word, gram, count)`` with one of the two keys in each row.
+
+    A word is stored with a space after it, and the end as a line feed.
+    """
 
     tree: ContextTree
-    words: DataFrame
+    counts: DataFrame
     n_tokens: int
     n_distinct: int
 
@@ -53,12 +62,11 @@ def fit(docs: DataFrame, depth: int = 4) -> TextModel:
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, COUNT_FIELDS)
     counts = settle(partial.groupBy("word", "gram").agg(F.sum("count").alias("count")))
-    words = counts.where(F.isnotnull("word")).select("word", "count")
-    n_tokens, n_distinct = words.agg(F.sum("count"), F.count("*")).first()
-    return TextModel(ContextTree.fit(counts.where(F.isnotnull("gram")), depth), words, n_tokens or 0, n_distinct)
+    n_tokens, n_distinct = _keyed_by(counts, "word").agg(F.sum("count"), F.count("*")).first()
+    return TextModel(ContextTree.fit(_keyed_by(counts, "gram"), depth), counts, n_tokens or 0, n_distinct)
 
 
-def score(docs: DataFrame, model: TextModel) -> DataFrame:
+def score(docs: DataFrame, model: TextModel, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score, n_bytes, bits_per_byte)`` per document.
 
     ``n_tokens`` counts the words and the end, and ``n_known`` those that the model has seen. ``base_score`` sums
@@ -67,28 +75,23 @@ def score(docs: DataFrame, model: TextModel) -> DataFrame:
 
     Texts of any length are scored whole. Every row is scored, also one that is repeated or has a null ``doc_id``, and
     an empty table gives an empty result. Other columns are ignored, whatever their names.
+
+    ``head_bytes`` bounds what is broadcast. It changes the cost, and a score by no more than rounding.
     """
-    spark, depth = docs.sparkSession, model.tree.depth
-    ship_library(spark)
-    texts = with_row_key(docs.select("doc_id", "text"), "row")
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    n_blocks = max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
-    blocks = texts.select(F.pmod(F.xxhash64("row"), n_blocks).alias("block"), "doc_id", whole_text().alias("text"))
-
-    def ask(key: tuple, block: pa.Table) -> pa.Table:
-        wanted = _counts(block["text"], depth).select(["word", "gram"])
-        return wanted.append_column("block", pa.repeat(key[0], len(wanted)))
-
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _sums(block["text"], answers, depth).append_column("doc_id", block["doc_id"])
-
-    wanted = settle(blocks.drop("doc_id").groupBy("block").applyInArrow(ask, "word binary, gram long, block long"))
-    words, grams = (wanted.where(F.isnotnull(key)).select("block", key) for key in ("word", "gram"))
-    lengths = settle(model.tree.code_lengths(grams.select("gram").distinct()))
-    answers = settle(union_all([skew_join(words, model.words, "word"), skew_join(grams, lengths, "gram")]))
+    head = docs.sparkSession.sparkContext.broadcast(_Head(model, head_bytes))
+    texts = docs.select("doc_id", "text")
+    started = with_computed(texts, [whole_text()], HEAD_SUM_FIELDS, lambda batch: head.value.sums(batch))
+    started = settle(started.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    fields = f"n_tokens long, n_known long, log_counts double, n_bytes long, bits double, doc_id {blocks.dtypes[1][1]}"
-    sums = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, fields)
+    words, grams = (started.select("row", F.inline(name)) for name in ("other_words", "other_grams"))
+    lengths = settle(model.tree.code_lengths(grams.select("gram").distinct()))
+    found = union_all([skew_join(words, _keyed_by(model.counts, "word"), "word"), skew_join(grams, lengths, "gram")])
+    per_use = {"n_known": F.isnotnull("count").cast("long"), "log_counts": _log_count(), "bits": F.col("bits")}
+    rest = found.groupBy("row").agg(
+        F.struct(*(F.sum(F.col("uses") * value).alias(name) for name, value in per_use.items())).alias("rest")
+    )
+    totals = {name: F.col(name) + F.zeroifnull(F.col("rest")[name]) for name in per_use}
+    sums = started.join(rest, "row", "left").withColumns(totals)
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
     return sums.select(
         "doc_id",
@@ -101,6 +104,57 @@ def score(docs: DataFrame, model: TextModel) -> DataFrame:
     )
 
 
+def _keyed_by(counts: DataFrame, key: str) -> DataFrame:
+    return counts.where(F.isnotnull(key)).select(key, "count")
+
+
+def _log_count() -> Column:
+    return F.log10(F.col("count") + 1)
+
+
+def _commonest(counts: DataFrame, size: int) -> DataFrame:
+    """The entries with the highest counts that together weigh at most ``size`` bytes, found without a sort."""
+    # Four steps for each doubling of a count, with ties dealt sixteen ways, make fewer than 4,096 tiers.
+    tier = F.floor(4 * F.log2("count")) * 16 + F.pmod(F.xxhash64("word", "gram"), 16)
+    weight = F.zeroifnull(F.octet_length("word")) + ENTRY_BYTES
+    tiers = sorted(counts.groupBy(tier.alias("tier")).agg(F.sum(weight).alias("weight")).collect(), reverse=True)
+    too_many = (row.tier for row, total in zip(tiers, accumulate(row.weight for row in tiers)) if total > size)
+    return counts.where(tier > next(too_many, -1))
+
+
+class _Head:
+    """What the commonest words and grams add to a score. Any other key finds slot -1, which adds nothing."""
+
+    def __init__(self, model: TextModel, size: int):
+        entries = _commonest(model.counts, size)
+        words = _keyed_by(entries, "word").select("word", _log_count().alias("log_count")).toArrow()
+        grams = model.tree.code_lengths(_keyed_by(entries, "gram")).toArrow()
+        self._depth = model.tree.depth
+        self._words = words["word"].combine_chunks().cast(pa.large_binary())
+        self._log_counts = np.append(words["log_count"].to_numpy(), 0)
+        self._grams = pd.Index(grams["gram"].to_numpy())
+        self._bits = np.append(grams["bits"].to_numpy(), 0)
+
+    def sums(self, texts: pa.Array) -> list:
+        """The ``HEAD_SUM_FIELDS`` of each text."""
+        slices = _slices(texts)
+        return [*self._word_sums(slices), *map(pa.concat_arrays, zip(*map(self._gram_sums, slices)))]
+
+    def _word_sums(self, slices: list["_Normalised"]) -> list:
+        # Arrow hashes the head anew in every call, so the slices are looked up together.
+        tokens, sizes = zip(*(part.tokens() for part in slices))
+        tokens, sizes = pa.concat_arrays(tokens), np.concatenate(sizes)
+        slots = pc.index_in(tokens, value_set=self._words).fill_null(-1).to_numpy()
+        sums = (_per_text(values, sizes) for values in ((slots >= 0).astype(np.int64), self._log_counts[slots]))
+        return [sizes, *sums, _missed("word", tokens, slots, sizes)]
+
+    def _gram_sums(self, part: "_Normalised") -> list[pa.Array]:
+        grams, sizes = part.grams(self._depth)
+        slots = self._grams.get_indexer(grams)
+        bits = _per_text(self._bits[slots], sizes)
+        return [pa.array(sizes), pa.array(bits), _missed("gram", pa.array(grams), slots, sizes)]
+
+
 class _Normalised:
     """A slice of texts in lower case, with one space after each word and a line feed after each text."""
 
@@ -132,12 +186,11 @@ class _Normalised:
         return np.delete(grams_of(padded, depth), (padding + np.arange(len(padding)) - depth)[depth:]), sizes
 
 
-def _slices(texts: pa.Array | pa.ChunkedArray) -> list[_Normalised]:
-    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
-    return [_Normalised(chunk[part]) for chunk in chunks for part in bounded_slices(chunk, SLICE_BYTES)]
+def _slices(texts: pa.Array) -> list[_Normalised]:
+    return [_Normalised(texts[part]) for part in bounded_slices(texts, SLICE_BYTES)]
 
 
-def _counts(texts: pa.Array | pa.ChunkedArray, depth: int) -> pa.Table:
+def _counts(texts: pa.Array, depth: int) -> pa.Table:
     """The count of each distinct word and of each distinct gram, with null in the other column."""
 
     def tally(name: str, parts: Iterable) -> pa.Table:
@@ -151,30 +204,14 @@ def _counts(texts: pa.Array | pa.ChunkedArray, depth: int) -> pa.Table:
     return pa.concat_tables([words, grams], promote_options="default").select(["word", "gram", "count"])
 
 
-def _sums(texts: pa.ChunkedArray, answers: pa.Table, depth: int) -> pa.Table:
-    """Per text, the sums over its tokens and bytes of what the ``answers`` hold for them."""
-    words, grams = (answers.filter(answers[key].is_valid()) for key in ("word", "gram"))
-    slices = _slices(texts)
-
-    tokens, n_tokens = zip(*(part.tokens() for part in slices))
-    known = words["word"].combine_chunks().cast(pa.large_binary())
-    slots = pc.index_in(pa.chunked_array(tokens), value_set=known).fill_null(len(known)).to_numpy()
-    n_tokens, log_counts = np.concatenate(n_tokens), np.append(np.log10(words["count"].to_numpy() + 1), 0)
-
-    gram_slots, lengths = pd.Index(grams["gram"].to_numpy()), grams["bits"].to_numpy()
-    n_bytes, bits = [], []
-    for found, sizes in (part.grams(depth) for part in slices):
-        n_bytes.append(sizes)
-        bits.append(_per_text(lengths[gram_slots.get_indexer(found)], sizes))
-    return pa.table(
-        {
-            "n_tokens": n_tokens,
-            "n_known": _per_text((slots < len(known)).astype(np.int64), n_tokens),
-            "log_counts": _per_text(log_counts[slots], n_tokens),
-            "n_bytes": np.concatenate(n_bytes),
-            "bits": np.concatenate(bits),
-        }
-    )
+def _missed(name: str, keys: pa.Array, slots: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per text, each distinct key that has no slot, with how often the text ``uses`` it."""
+    positions = np.flatnonzero(slots < 0)
+    coded = keys.take(positions).dictionary_encode()
+    owners = np.searchsorted(np.cumsum(sizes), positions, side="right")
+    pairs, uses = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(pairs & 0xFFFFFFFF), pa.array(uses)], [name, "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(sizes) + 1)).astype(np.int32), entries)
 
 
 def _per_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +60,22 @@ def test_scores_equal_the_weighting_by_its_definition(spark, depth):
     assert [row.n_bytes for row in rows] == [len(list(decisions_of(text, depth))) // 8 for text in texts]
 
 
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
+    training = [*(f"{prose(seed % 5, 30)} {prose(seed, 30)} {prose(seed, 9)}" for seed in range(40)), *ODD_TEXTS]
+    model = lm_scoring.fit(documents(spark, training), depth=2)
+    docs = documents(spark, [*training, prose("unseen", 50), "unseen " * 30_000])
+    whole, *joined = (by_id(lm_scoring.score(docs, model, size)) for size in (1 << 30, 20_000, 0))
+    for rows in joined:
+        assert [tuple(row) for row in rows] == [pytest.approx(tuple(row), rel=1e-10) for row in whole]
+
+
+def test_the_head_has_the_commonest_keys_and_stays_in_bounds_when_counts_tie(spark):
+    count = F.when(F.col("id") < 50, 1000).otherwise(1).alias("count")
+    counts = spark.range(3000).select(F.lit(None).cast("binary").alias("word"), F.col("id").alias("gram"), count)
+    head = {row.gram for row in lm_scoring._commonest(counts, 1000 * lm_scoring.ENTRY_BYTES).collect()}
+    assert head >= set(range(50)) and 700 < len(head) <= 1000
+
+
 def test_the_next_byte_has_a_distribution_in_seen_and_unseen_contexts(spark):
     tree = lm_scoring.fit(documents(spark, [prose(1, 500)]), depth=2).tree
     for context in (b" a", b"\xff\xfe"):
@@ -76,6 +92,7 @@ def test_an_empty_model_and_rows_without_a_key(spark):
 
 def test_the_report_has_exact_word_scores_and_tells_prose_from_noise(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 200_000)
+    monkeypatch.setattr(lm_scoring, "score", partial(lm_scoring.score, head_bytes=200_000))
     given = texts_in(spark, data_dir)
     # Noise made up for the test: the given texts with their characters shuffled.
     noise = ["".join(random.Random(0).sample(text, len(text))) for text in given[:40]]
