@@ -5,7 +5,8 @@ spaces and a line feed for the end, after a context of line feeds.
 
 Vocabulary and tree grow with the corpus, so they stay in tables. Only their *head*, the commonest words and grams up
 to a fixed number of bytes, is broadcast. A text is scored against the head where it lies, and a join looks up each of
-its other words and grams once. No text is shuffled, and the keys that would crowd the join never reach it.
+its other words and grams once. No text is shuffled, and the model's hot keys never reach the join. A key that is hot
+only in the scored texts costs one row per text, and adaptive execution splits its partition.
 """
 
 import math

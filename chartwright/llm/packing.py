@@ -51,6 +51,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     A document is its ids and then ``end_id``, so a null or empty text is that id alone. The string of a special token
     is ordinary text. Only a document longer than ``capacity`` is cut, and only its first piece is shorter than that.
+
+    Texts of any length are tokenised whole. A row that is repeated or has a null ``doc_id`` gets pieces of its own, and
+    an empty table gives none. Other columns are ignored, whatever their names.
     """
     definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
@@ -71,7 +74,9 @@ def pack(pieces: DataFrame, capacity: int, mix_by: Sequence[str] = ("doc_id", "p
     """Add ``sequence_id``, from 0 without gaps, and ``offset`` in that sequence to rows that have a ``length``.
 
     Pieces of equal length are ordered by a hash of ``mix_by``, so the result does not depend on the partitioning.
-    A row whose length is null or not from 1 to ``capacity`` stays, with null in both columns.
+    A row whose length is null or not from 1 to ``capacity`` stays, with null in both columns. A repeated row
+    gets a place of its own, and an empty table stays empty. Other columns pass through, unless they have one of the
+    two names.
     """
     row, place = unused_name(pieces, "row"), unused_name(pieces, "place")
     stored = settle(pieces.withColumn(row, F.monotonically_increasing_id()))

@@ -53,6 +53,9 @@ def apply_edits(counted: DataFrame, ranks_path: str) -> DataFrame:
     order of their start, then end, then place in the array; where two overlap, the later starts at the earlier's
     end. A null replacement deletes, an edit with a null position is skipped, and a row without edits stays as it is.
     A row with edits whose tree is missing, or is of a text of another length, is counted afresh.
+
+    A null text is edited, and returned, as an empty one. Every row stays and takes only its own edits, repeated or not,
+    so an empty table stays empty. Other columns pass through, unless they have the name of a result.
     """
     ranks = broadcast_vocabulary(counted.sparkSession, ranks_path)
 

@@ -68,6 +68,30 @@ def test_empty_tables_and_rows_of_nulls(spark, barren_dir, query):
     assert len(query(spark, folder).collect()) == (0 if drops_nulls else size)
 
 
+@pytest.fixture(scope="module")
+def repetitive_dir(spark, tmp_path_factory):
+    """Tables of four rows, one repeated and one without an id, with columns named like the queries' own."""
+    path = tmp_path_factory.mktemp("repetitive")
+    names = "row ids decoded secrets edits kept kept_text n_words n_tokens score held_out rest length offset vector"
+    docs = documents(spark, [prose(1, 60), prose(1, 60), prose(2, 60), prose(3, 60)], ids=[1, 1, None, 3])
+    rows = [(20, [1.0]), (1, [0.5]), (1, [0.5]), (None, [0.25])]
+    tables = {
+        "documents": docs.withColumn("lang", F.when(F.col("doc_id") == 1, "en").otherwise("de")),
+        "embeddings": frame(spark, "vec_id long, embedding array<float>", rows),
+    }
+    for name, table in tables.items():
+        with_clashes(table, *names.split()).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
+def test_repeated_rows_and_clashing_columns(spark, repetitive_dir, query):
+    rows = rows_of(query(spark, repetitive_dir))
+    expected_ids = {queries.search_embeddings: [20, 20], corpus_pipeline.run: [None, 1, 3]}
+    assert [row[0] for row in rows] == expected_ids.get(query, [None, 1, 1, 3])
+    assert not any("mine" in row for row in rows)
+
+
 def test_a_query_runs_from_the_command_line(spark, tmp_path):
     main(["judge_quality", folder_of(spark, tmp_path, [prose(1, 60), "short"]), "--save", f"{tmp_path}/verdicts"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts"), "kept", "deciding_rule") == [
