@@ -5,7 +5,6 @@ those bits. So a new policy, or the question of what a rule costs, is answered f
 operations, and no text is read again. Most thresholds are those of Rae et al. (2021).
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.llm.abuse_terms import count_terms
 from chartwright.llm.documents import BLANKS, WORD, unused_name, whole_text, with_fields
 
 # When a document fails each rule. A rule's bit is its position here, so new rules go at the end.
@@ -29,6 +29,7 @@ RULES = {
     "ellipsis_lines": "10 * n_ellipsis_lines > 3 * n_lines",
     "shouting": "3 * n_capitals > word_chars",
     "abuse": "n_insults >= 2 AND 1000 * n_insults > n_words",
+    "learned_abuse": "n_learned_terms >= 2 AND 200 * n_learned_terms > n_words",
 }
 BITS = {name: 1 << position for position, name in enumerate(RULES)}
 MEASUREMENTS = (
@@ -45,6 +46,7 @@ MEASUREMENTS = (
     "n_letterless_words",
     "n_capitals",
     "n_insults",
+    "n_learned_terms",
 )
 
 # The default terms of abuse, which are English. A term matches as a whole word, in either case and with a plural s.
@@ -86,14 +88,17 @@ WELL_FORMED = Policy(
     ),
 )
 CIVIL = Policy(3, (*WELL_FORMED.rules, "abuse"))
-POLICIES = (MINIMAL, WELL_FORMED, CIVIL)
+MODERATED = Policy(4, (*CIVIL.rules, "learned_abuse"))
+POLICIES = (MINIMAL, WELL_FORMED, CIVIL, MODERATED)
 
 
-def with_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
+def with_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS, learned_terms: Sequence[str] = ()) -> DataFrame:
     """Add the ``MEASUREMENTS`` and ``failure_bits``. A null or empty text measures 0 and fails only ``few_words``.
 
     A line ends at a line feed and counts if it has a word. ``n_dup_lines`` are those equal to an earlier line, and
     ``n_repeat_words`` the words inside any occurrence of three words that the text has twice or more.
+    ``learned_terms`` come from :func:`abuse_terms.learn_terms`. They also have harmless uses, so their rule asks for a
+    higher density than that for the ``insults``.
 
     Texts of any length are measured whole, and one exactly at a threshold passes. Every row stays, repeated or not, so
     an empty table stays empty. Other columns pass through, unless they have the name of a new one.
@@ -114,7 +119,6 @@ def with_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     def chars(strings: Column) -> Column:
         return F.length(F.concat_ws("", strings))
 
-    any_insult = "|".join(map(re.escape, insults)) or "(?!)"
     measured = {
         "n_words": F.size(words),
         "word_chars": chars(words),
@@ -128,16 +132,17 @@ def with_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
         "n_ellipsis_lines": lines_like(r"(?:\.\.\.|…)\s*+$"),
         "n_letterless_words": matches(rf"(?<![^{BLANKS}])[^\p{{L}}{BLANKS}]++(?!\p{{L}})"),
         "n_capitals": matches(r"\p{Lu}"),
-        "n_insults": matches(rf"(?i)(?<!\p{{L}})(?:{any_insult})s?(?!\p{{L}})"),
+        "n_insults": count_terms(text, insults, ending="s?"),
+        "n_learned_terms": count_terms(text, learned_terms),
     }
     rows = with_fields(rows, F.struct(*(measured[name].cast("long") for name in MEASUREMENTS)), MEASUREMENTS)
     failures = [F.expr(condition).cast("long") * BITS[name] for name, condition in RULES.items()]
     return rows.drop(*steps, "failure_bits").withColumn("failure_bits", reduce(Column.bitwiseOR, failures))
 
 
-def ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
+def ledger(docs: DataFrame, insults: Sequence[str] = INSULTS, learned_terms: Sequence[str] = ()) -> DataFrame:
     """The table to store: ``doc_id``, the measurements and ``failure_bits``, without the texts."""
-    return with_ledger(docs.select("doc_id", "text"), insults).drop("text")
+    return with_ledger(docs.select("doc_id", "text"), insults, learned_terms).drop("text")
 
 
 def apply_policy(entries: DataFrame, policy: Policy = POLICIES[-1]) -> DataFrame:
@@ -146,9 +151,11 @@ def apply_policy(entries: DataFrame, policy: Policy = POLICIES[-1]) -> DataFrame
     return entries.drop(*verdict).withColumns(verdict)
 
 
-def keep_passing(docs: DataFrame, policy: Policy = POLICIES[-1], insults: Sequence[str] = INSULTS) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, policy: Policy = POLICIES[-1], insults: Sequence[str] = INSULTS, learned_terms: Sequence[str] = ()
+) -> DataFrame:
     """The documents that a policy keeps, with all their columns as they were."""
-    judged = with_ledger(docs.select("text", F.struct("*").alias("document")), insults)
+    judged = with_ledger(docs.select("text", F.struct("*").alias("document")), insults, learned_terms)
     return apply_policy(judged, policy).where("kept").select("document.*")
 
 

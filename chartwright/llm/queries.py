@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright.llm import (
+    abuse_terms,
     bpe,
     jaccard_join,
     language_id,
@@ -21,6 +22,7 @@ from chartwright.llm import (
 )
 from chartwright.llm.documents import BLANKS, settle, with_row_key
 from chartwright.llm.segments import vocabulary_path
+from chartwright.sources.folders import Location
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,6 +35,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def learn_abuse(spark: SparkSession, data_dir: str) -> list[str]:
+    """The terms of abuse that the folder's ``labels.parquet`` teaches. A folder without labels teaches none."""
+    labels = f"{data_dir}/labels.parquet"
+    if not Location(spark, labels).exists():
+        return []
+    return abuse_terms.learn_terms(read_documents(spark, data_dir), spark.read.parquet(labels))
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text to byte-level BPE ids and decode them again, and give the digests of both."""
     coded = bpe.round_trip(read_documents(spark, data_dir), vocabulary_path(RANKS_FILE, tokenizer_dir))
@@ -66,8 +76,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, store the ledger of failed rules, and apply the latest policy to it.
 
     Where one rule alone rejects a document, ``deciding_rule`` names it and ``n_decided`` counts all that it so rejects.
+    If the folder has labels, the terms of abuse in each of its languages are learned from them first.
     """
-    entries = settle(quality.ledger(read_documents(spark, data_dir)))
+    entries = settle(quality.ledger(read_documents(spark, data_dir), learned_terms=learn_abuse(spark, data_dir)))
     policy = quality.POLICIES[-1]
     per_rule = quality.ablations(entries, policy).select("bit", F.col("rule").alias("deciding_rule"), "n_decided")
     is_sole_fault = policy.violations() == F.col("bit")

@@ -24,6 +24,7 @@ OFFENDERS = {
     "ellipsis_lines": "\n".join(f"{prose(line, 9)}..." for line in range(8)),
     "shouting": prose(1, 60).upper(),
     "abuse": f"Stupid {prose(1, 60)} idiots!",
+    "learned_abuse": f"Grr {prose(1, 60)} grr!",
 }
 CLEAN = [prose(1, 50), f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}", f"{prose(1, 60)} oxymoron closer, trash"]
 
@@ -45,7 +46,7 @@ def test_measurements_equal_their_sql(spark, data_dir, tmp_path):
 
 
 def test_each_rule_sets_its_own_bit(spark):
-    rows = by_id(quality.ledger(documents(spark, [*OFFENDERS.values(), *CLEAN, None, ""])))
+    rows = by_id(quality.ledger(documents(spark, [*OFFENDERS.values(), *CLEAN, None, ""]), learned_terms=["grr"]))
     assert list(OFFENDERS) == list(quality.RULES)
     assert [row.failure_bits for row in rows] == [*quality.BITS.values(), 0, 0, 0, 1, 1]
 
