@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from chartwright.llm import jaccard_join, packing, quality, secret_scan, substrings
 from chartwright.llm.documents import settle
-from chartwright.llm.queries import END_ID, PASSAGE_WORDS, SEQUENCE_TOKENS, TOKENIZER_FILE, read_documents
+from chartwright.llm.queries import END_ID, PASSAGE_WORDS, SEQUENCE_TOKENS, TOKENIZER_FILE, learn_abuse, read_documents
 from chartwright.llm.segments import vocabulary_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the latest quality policy rejects, which include those with a null or empty text."""
-    return quality.keep_passing(docs)
+    """Drop the documents that the latest quality policy rejects, which include those with a null or empty text.
+
+    If the data folder has labels, the terms of abuse in each of its languages are learned from them first.
+    """
+    return quality.keep_passing(docs, learned_terms=learn_abuse(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
