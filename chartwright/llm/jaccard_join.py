@@ -2,13 +2,15 @@
 
 1. Documents with the same n-gram set collapse into one *set*, so exact copies are counted and never paired.
 2. Sets are shuffled on their band hashes. A bucket is only counted and given a *leader*, its smallest member.
-3. All buckets with one leader are verified together, so a set travels once per leader and not once per band. A crowded
-   leader's sets are dealt into blocks of bounded size, and every two blocks meet in a *tile* of their own.
-4. A tile intersects the full n-gram sets of the pairs that first collide there. It returns a link count per set and a
+3. The sets of a crowded leader are compared with that leader alone. Those close to it form a *core*, whose members are
+   known to belong together and are never compared with one another.
+4. All buckets with one leader are verified together, so a set travels once per leader and not once per band. A crowded
+   leader's sets are dealt into blocks of bounded size, and two blocks meet in a *tile* unless both are of one core.
+5. A tile intersects the full n-gram sets of the pairs that first collide there. It returns a link count per set and a
    spanning forest, never the pairs, and the forests are joined into classes.
 
-No bucket and no document's partners are capped. Counting every link among n different near copies is quadratic in n
-by nature; that work is spread evenly over the tiles.
+No bucket and no document's partners are capped. A group of near copies that fits into a core costs linear work. Each
+set outside the core meets the whole group, and that work is spread evenly over the tiles.
 """
 
 import math
@@ -17,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -44,6 +46,10 @@ class Similarity:
     recall: float = 0.999999
     max_hashes: int = 300
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def banding(self) -> tuple[int, int]:
         """Bands and rows per band: the most rows, hence the fewest false candidates, that reach the recall."""
@@ -67,7 +73,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Texts of any length count whole, and a repeated row is a copy. A null ``doc_id`` names a class only if it has no
     other. An empty table gives an empty result. Other columns are ignored, whatever their names.
     """
-    classes = _classes(with_row_key(docs.select("doc_id", "text"), "row"), similarity)
+    # Jaccard distance is a metric, so all sets within half the allowed distance of one leader are linked to each other.
+    closeness = (1 + similarity.exact_threshold) / 2
+    classes = _classes(with_row_key(docs.select("doc_id", "text"), "row"), similarity, closeness)
     return classes.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links", "class_size")
 
 
@@ -75,7 +83,8 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
     """Of each class, one row with the smallest ``doc_id``, with all its columns as they were."""
     row = unused_name(docs, "row")
     keyed = with_row_key(docs, row)
-    classes = _classes(keyed.select(F.col(row).alias("row"), "doc_id", "text"), similarity)
+    # No link is counted here, so a core may take in every set that is linked to its leader.
+    classes = _classes(keyed.select(F.col(row).alias("row"), "doc_id", "text"), similarity, similarity.exact_threshold)
     surplus = settle(classes.where(F.col("row") != F.col("first.row")).select(F.col("row").alias(row)))
     return keyed.join(surplus, row, "left_anti").drop(row)
 
@@ -93,8 +102,11 @@ def ngram_hashes(text: bytes, n: int) -> np.ndarray:
     return np.concatenate([grams[:1], grams[1:][grams[1:] != grams[:-1]]])
 
 
-def _classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row its links, the size of its class, and ``first``, the ``doc_id`` and ``row`` that stand for the class."""
+def _classes(keyed: DataFrame, similarity: Similarity, closeness: Fraction) -> DataFrame:
+    """Per row its links, the size of its class, and ``first``, the ``doc_id`` and ``row`` that stand for the class.
+
+    The sets whose similarity to one leader reaches ``closeness`` count as linked to each other.
+    """
     signed = settle(_signed(keyed, similarity))
     own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
     sets = settle(
@@ -103,7 +115,7 @@ def _classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min(own).alias("first"), F.count("*").alias("copies"))
         .withColumn("set", F.col("first.row"))
     )
-    links = settle(_verified(_candidates(keyed, sets, similarity), similarity))
+    links = settle(_links(keyed, sets, similarity, closeness))
 
     linked = links.groupBy("set").agg(F.sum("links").alias("links"))
     linked = with_components(linked, "set", links.select(F.col("set").alias("a"), F.col("root").alias("b")))
@@ -152,45 +164,107 @@ def _signed(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     return with_computed(keyed, [whole_text()], "digest binary, n_grams long, bands array<long>", compute).drop("text")
 
 
-def _candidates(keyed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that share a bucket, with their n-grams, their leader in every band and each leader's ``blocks``."""
+def _links(keyed: DataFrame, sets: DataFrame, similarity: Similarity, closeness: Fraction) -> DataFrame:
+    """``(set, root, links)``: per core or tile, a set's links to documents there, and a set connected to it."""
+    followers = settle(_followers(sets))
+    grams = settle(_gram_sets(keyed, followers, similarity.n))
+    cores = settle(_cores(followers, grams, closeness))
+    copies = sets.select("set", "copies")
+
+    in_cores = cores.join(copies, "set")
+    totals = in_cores.groupBy("core").agg(F.sum("copies").alias("total"))
+    within_cores = skew_join(in_cores, totals, "core").select("set", "core", F.col("total") - F.col("copies"))
+    seated = _seated(followers, cores, similarity).join(copies, "set").join(grams, "set")
+    return _verified(seated, similarity.exact_threshold).union(within_cores)
+
+
+def _followers(sets: DataFrame) -> DataFrame:
+    """The sets that share a bucket, once for each of their leaders and with the ``bands`` in which they follow it."""
     bucket = ["band", "hash"]
     banded = sets.select("set", "n_grams", F.posexplode("bands").alias(*bucket))
     buckets = banded.groupBy(*bucket).agg(F.min("set").alias("leader"), F.count("*").alias("size"))
     shared = skew_join(banded, buckets.where(F.col("size") > 1), bucket)
-    followers = settle(shared.groupBy("set", "n_grams", "leader").agg(F.collect_list("band").alias("bands")))
-    to_fit = F.sum(F.least(F.col("n_grams") + SET_WEIGHT, F.lit(BLOCK_WEIGHT))) / BLOCK_WEIGHT
-    to_spread = F.least(F.count("*") / SMALLEST_BLOCK, F.lit(2 * math.sqrt(_tasks(keyed))))
-    weights = followers.groupBy("leader").agg(F.ceil(F.greatest(to_fit, to_spread)).alias("blocks"))
-    hosts = F.collect_list(F.struct("leader", "blocks", "bands")).alias("hosts")
-    hosted = skew_join(followers, weights, "leader").groupBy("set").agg(hosts)
+    weight = F.least(F.col("n_grams") + SET_WEIGHT, F.lit(BLOCK_WEIGHT)).alias("weight")
+    return shared.groupBy("set", weight, "leader").agg(F.collect_list("band").alias("bands"))
+
+
+def _gram_sets(keyed: DataFrame, followers: DataFrame, n: int) -> DataFrame:
+    """The packed n-gram hashes of each set that follows a leader."""
+
+    def compute(batch: pa.Array) -> list:
+        return [[ngram_hashes(text, n).tobytes() for text in utf8_values(batch)]]
+
+    texts = keyed.withColumnRenamed("row", "set").join(followers.select("set"), "set", "left_semi")
+    return with_computed(texts, [whole_text()], "grams binary", compute).select("set", "grams")
+
+
+def _cores(followers: DataFrame, grams: DataFrame, closeness: Fraction) -> DataFrame:
+    """``(set, core)``: the smallest of a set's crowded leaders whose similarity to it reaches ``closeness``."""
+    blocks = _blocks(F.sum("weight"), F.count("*"), _tasks(followers)).alias("blocks")
+    crowded = followers.groupBy("leader").agg(blocks).where(F.col("blocks") > 1)
+    crowd = skew_join(followers, crowded, "leader").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+    centres = crowded.join(grams.toDF("leader", "centre"), "leader").select(
+        "leader", "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    )
+
+    def is_close(*packed: bytes) -> bool:
+        own, centre = (np.frombuffer(hashes, np.uint64) for hashes in packed)
+        common = len(np.intersect1d(own, centre, assume_unique=True))
+        return _reaches(common, len(own) + len(centre), closeness)
+
+    def compute(*sides: pa.Array) -> list:
+        return [list(map(is_close, *map(python_values, sides)))]
+
+    beside = crowd.join(grams, "set").join(centres, ["leader", "block"])
+    compared = with_computed(beside, [F.col("grams"), F.col("centre")], "is_close boolean", compute)
+    return compared.where("is_close").groupBy("set").agg(F.min("leader").alias("core"))
+
+
+def _seated(followers: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that some tile needs, with their ``core``, their ``leaders`` by band, and their ``seats``.
+
+    A seat is a leader, the set's block there, and the number of blocks, from the first, that it meets. A crowded
+    leader's heaviest core fills the last blocks, which meet only the open ones before them.
+    """
+    weight, size, tasks = F.col("weight"), F.col("size"), _tasks(followers)
+    members = followers.join(cores, "set", "left").withColumn("core", F.coalesce("core", "set"))
+    per_core = members.groupBy("leader", "core").agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
+    per_leader = per_core.groupBy("leader").agg(
+        F.max(F.struct(weight, size, "core")).alias("main"), F.sum(weight).alias("weight"), F.sum(size).alias("size")
+    )
+    main = F.col("main")
+    layouts = per_leader.where(_blocks(weight, size, tasks) > 1).select(
+        "leader",
+        main["core"].alias("main_core"),
+        _blocks(weight - main["weight"], size - main["size"], tasks).alias("open"),
+        _blocks(main["weight"], main["size"], tasks).alias("closed"),
+    )
+    in_main, lot, n_open = F.col("core") == F.col("main_core"), F.xxhash64("set"), F.col("open")
+    block = F.when(in_main, n_open + F.pmod(lot, "closed")).otherwise(F.pmod(lot, n_open)).alias("block")
+    meets = F.when(in_main, n_open).otherwise(n_open + F.col("closed")).alias("meets")
+    laid_out = skew_join(members, layouts, "leader", "left").fillna({"open": 1, "closed": 0})
+    hosted = laid_out.groupBy("set", "core").agg(F.collect_list(F.struct("leader", block, meets, "bands")).alias("all"))
 
     # A set that is alone in a band's bucket is its own leader there.
     leaders = F.transform(
         F.sequence(F.lit(0), F.lit(similarity.banding[0] - 1)),
         lambda band: F.coalesce(
-            F.get(F.filter("hosts", lambda host: F.array_contains(host["bands"], band)), 0)["leader"], F.col("set")
+            F.get(F.filter("all", lambda seat: F.array_contains(seat["bands"], band)), 0)["leader"], F.col("set")
         ),
     )
-    texts = hosted.join(sets.select("set", "copies"), "set").join(keyed.withColumnRenamed("row", "set"), "set")
+    seats = F.filter("all", lambda seat: seat["meets"] > 0)
+    return hosted.select("set", "core", leaders.alias("leaders"), seats.alias("seats")).where(F.size("seats") > 0)
 
-    def compute(batch: pa.Array) -> list:
-        return [[ngram_hashes(text, similarity.n).tobytes() for text in utf8_values(batch)]]
-
-    return with_computed(texts.withColumn("leaders", leaders), [whole_text()], "grams binary", compute)
 
-
-def _verified(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(set, root, links)``: per tile, the documents that a set is linked to there and a set connected to it."""
+def _verified(seated: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links that the tiles find, which are those between different cores."""
     block, other, tile = F.col("block"), F.col("other"), ["leader", "low", "high"]
     placed = (
-        candidates.select("set", "copies", "leaders", "grams", F.inline("hosts"))
-        .withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        seated.select("set", "core", "copies", "leaders", "grams", F.inline("seats"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-        .select(*tile, "block", "set", "copies", "leaders", "grams")
+        .select(*tile, "block", "set", "core", "copies", "leaders", "grams")
     )
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def verify(key: tuple, members: pa.Table) -> pa.Table:
         return _verify_tile(*(part.as_py() for part in key), members, threshold)
@@ -200,12 +274,22 @@ def _verified(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.applyInArrow(verify, "set long, root long, links long")
 
 
+def _blocks(weight: Column, size: Column, tasks: int) -> Column:
+    """The number of blocks for ``size`` sets of a total ``weight``, which is 0 for none."""
+    to_spread = F.least(size / SMALLEST_BLOCK, F.lit(2 * math.sqrt(tasks)))
+    return F.ceil(F.greatest(weight / BLOCK_WEIGHT, to_spread))
+
+
+def _reaches(common: np.ndarray | int, both_sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
+    return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
+
+
 def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _verify_tile(leader: int, low: int, high: int, members: pa.Table, threshold: Fraction) -> pa.Table:
-    sets, copies, block = (members[name].to_numpy() for name in ("set", "copies", "block"))
+    sets, cores, copies, block = (members[name].to_numpy() for name in ("set", "core", "copies", "block"))
     leaders = members["leaders"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
     grams = [np.frombuffer(packed, np.int64) for packed in python_values(members["grams"])]
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -213,11 +297,12 @@ def _verify_tile(leader: int, low: int, high: int, members: pa.Table, threshold:
     # A pair belongs to the leader of the first band in which it collides, and so to exactly one tile.
     collides = leaders[left, None] == leaders[None, right]
     owned = collides.any(axis=2) & (np.take_along_axis(leaders[left], collides.argmax(axis=2), axis=1) == leader)
+    owned &= cores[left, None] != cores[right]
     if low == high:
         owned &= left[:, None] < right
     if owned.any():
         sizes, common = np.array([len(hashes) for hashes in grams]), _intersections(grams, left, right)
-        owned &= common * threshold.denominator >= (sizes[left, None] + sizes[right] - common) * threshold.numerator
+        owned &= _reaches(common, sizes[left, None] + sizes[right], threshold)
 
     rows, columns = np.nonzero(owned)
     a, b = np.concatenate([left[rows], right[columns]]), np.concatenate([right[columns], left[rows]])

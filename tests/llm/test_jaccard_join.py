@@ -46,7 +46,37 @@ def test_crowded_groups_in_many_tiles_lose_no_link_and_count_none_twice(spark, m
     drifting = [" ".join(prose(9, 400).split()[at : at + 100]) for at in range(0, 300, 8)]
     texts = [*variants(1, 120, 300), *variants(2, 40, 60), *variants(3, 30_000, 3), *drifting, *ODD_TEXTS]
     random.Random(0).shuffle(texts)
-    assert rows_of(jaccard_join.similarity_classes(documents(spark, texts))) == brute_force(texts)
+    docs, expected = documents(spark, texts), brute_force(texts)
+    assert rows_of(jaccard_join.similarity_classes(docs)) == expected
+    assert rows_of(jaccard_join.keep_one_per_class(docs), "doc_id") == sorted({(row[1],) for row in expected})
+
+
+@pytest.fixture
+def seats_taken(monkeypatch):
+    """For each join, how many times a set is sent to a tile."""
+    counts, verified = [], jaccard_join._verified
+
+    def counting(seated, threshold):
+        counts.append(sum(seat.meets for row in seated.select("seats").collect() for seat in row.seats))
+        return verified(seated, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, seats_taken):
+    texts = [f"{prose(1, 60)} {number}" for number in range(2000)]
+    classes = jaccard_join.similarity_classes(documents(spark, [*texts, texts[7]]))
+    assert rows_of(classes) == [(number, 0, 2000, 2001) for number in range(2001)]
+    assert seats_taken == [0]
+
+
+def test_copies_that_are_linked_only_to_their_original_are_dropped_without_any_tile(spark, seats_taken):
+    texts = [prose(0, 84), *(f"{prose(0, 84)} {prose(number, 20)}" for number in range(1, 300))]
+    docs = documents(spark, texts)
+    assert rows_of(jaccard_join.keep_one_per_class(docs), "doc_id") == [(0,)]
+    assert seats_taken == [0]
+    assert rows_of(jaccard_join.similarity_classes(docs)) == brute_force(texts)
 
 
 def test_the_threshold_itself_links_and_other_sizes_work(spark):
