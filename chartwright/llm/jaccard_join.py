@@ -194,7 +194,9 @@ def _gram_sets(keyed: DataFrame, followers: DataFrame, n: int) -> DataFrame:
     def compute(batch: pa.Array) -> list:
         return [[ngram_hashes(text, n).tobytes() for text in utf8_values(batch)]]
 
-    texts = keyed.withColumnRenamed("row", "set").join(followers.select("set"), "set", "left_semi")
+    # Stored by themselves, the ids have a true size, and while that is small no text is shuffled.
+    wanted = settle(followers.select("set").distinct())
+    texts = keyed.withColumnRenamed("row", "set").join(wanted, "set", "left_semi")
     return with_computed(texts, [whole_text()], "grams binary", compute).select("set", "grams")
 
 
