@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ from chartwright.models import collaborators, outlook, song_matching, trajectori
 from chartwright.models.fitting import MODEL_REPORTS
 from chartwright.operators import network
 from chartwright.operators.introductions import Introductions
+from chartwright.operators.pairs import pairs_between
 from chartwright.operators.partnerships import Partnerships
 from chartwright.queries import estimates
 from chartwright.queries.defaults import TRAINING_CUTOFF
@@ -150,6 +151,39 @@ def test_all_look_alike_forms_are_compared_with_each_other(spark, warehouse):
     assert song_matching.compare_entries(staged(spark, *mixes), warehouse)[1].count() == math.comb(60, 2)
 
 
+def test_a_song_stays_one_when_title_and_artists_change_together_and_recall_counts_every_pair(spark, warehouse):
+    # Songs made up for the test. The last two share nothing but their uri.
+    songs = [("t1", "Night Lake", "Ana"), ("t1", "Night Lake (Live)", "Ana, Bo")]
+    songs += [("t2", "Alpha", "Cy"), ("t2", "Omicron", "Di")]
+    rows = [{"uri": uri, "track_name": title, "artist_names": names, "source": "Red"} for uri, title, names in songs]
+    matched = song_matching.match_entries(staged(spark, *rows), warehouse)
+    assert rows_of(matched, "entry", "song_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
+    measures = reported(warehouse)
+    assert measures["overall_recall"] == measures["candidate_recall"] == 0.5
+
+
+def test_forms_that_are_similar_in_all_they_both_state_are_compared_across_labels(spark, warehouse):
+    # Titles and credits made up for the test; some are empty.
+    draw, words = random.Random(1), ["night", "lake", "live", "remix", "sun", "road", "go"]
+    titles = [" ".join(draw.sample(words, draw.randrange(5))) for _ in range(150)]
+    casts = [set(draw.sample("abcdefgh", draw.randrange(6))) for _ in titles]
+    pieces = [{f" {title} "[n : n + 3] for n in range(len(title))} for title in titles]
+
+    def alike(a, b):
+        fields = [(pieces[a], pieces[b], 0.3), (casts[a], casts[b], 0.5)]
+        return {len(x & y) / len(x | y) >= least for x, y, least in fields if x and y} == {True}
+
+    rows = [{"track_name": titles[n], "artist_names": ",".join(casts[n]), "source": f"l{n}"} for n in range(150)]
+    compared = set(rows_of(song_matching.compare_entries(staged(spark, *rows), warehouse)[1], "a", "b"))
+    assert {(a + 1, b + 1) for a, b in combinations(range(150), 2) if alike(a, b)} <= compared
+
+
+def test_tiles_pair_every_left_member_with_every_right_one_once(spark):
+    lefts, rights = [(n % 3, n) for n in range(30)], [(n % 3 + 1, n) for n in range(20, 70)]
+    pairs = pairs_between(*(frame(spark, "g int, m int", rows) for rows in (lefts, rights)), ["g"], "m", tile=4)
+    assert rows_of(pairs) == sorted((g, a, b) for (g, a), (h, b) in product(lefts, rights) if g == h)
+
+
 @pytest.mark.parametrize("lead", ["", "Ana, "])
 def test_a_placeholder_title_does_not_make_matching_quadratic(spark, warehouse, lead):
     placeholder = {"track_name": "Untitled", "source": "Red"}
