@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from chartwright.sources.scratch import materialise
+from chartwright.sources.scratch import freeing_shuffles, materialise
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, and empty where it is null."""
@@ -54,10 +52,5 @@ def with_row_key(docs: DataFrame, name: str) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store a step's result in the shared folder and let Spark free the shuffle files that it no longer needs."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialise(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
