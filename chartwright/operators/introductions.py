@@ -7,11 +7,12 @@ connector's number of partners. Every connector and every cast counts in both, w
 Only the work depends on size. A quiet connector introduces all their partners to each other. A busy connector or an
 ensemble is a *hub*, and the artists with the same ties to hubs share a *profile*, whose introductions are worked out
 and ranked once. A score never falls as evidence grows, so an artist needs only the head of that ranking.
+Nor are a profile's hubs read whole: each is read from a ranked list, for as long as the rest could enter that head.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.operators.components import both_ways
@@ -53,26 +54,37 @@ class Introductions:
             seats = seats.union(network.ensembles.credits.select("artist_id", hub))
         self._ties = materialise(ties)
         profiles = same_sets(self._ties, "artist_id", ["hub", "casts", "closeness"])
-        self._profiles = materialise(profiles.select("artist_id", F.col("first").alias("profile")))
-
-        reach = materialise(self._reach(skew_join(seats, connectors, "connector")))
-        widest = F.max_by(F.struct("hub", *EVIDENCE), F.struct("count", "hub")).alias("widest")
-        self._widest = materialise(reach.groupBy("profile").agg(widest).select("profile", "widest.*"))
-        narrow = skew_join(reach, self._widest.select("profile", "hub"), ["profile", "hub"], "left_anti")
-        self._narrow = materialise(_added_up(_extended(narrow, self._ties, "hub"), ["profile", "other_id"]))
+        profiles = materialise(profiles.toDF("artist_id", "profile", "tied"))
+        self._profiles = profiles.drop("tied")
+
+        # Over the hubs wider than a given one, a profile's largest weights times a stranger's total ties bound the
+        # evidence between them. Attention is scaled by the hub's width, which makes the weights about equal.
+        common, attention, width = map(F.col, (*EVIDENCE, "width"))
+        reach = self._reach(skew_join(seats, connectors, "connector"))
+        weights = _over_wider_hubs("profile", wider_common=F.max(common), wider_attention=F.max(attention * width))
+        reach = skew_join(reach, self._partners.toDF("profile", "partners"), "profile")
+        self._hubs = materialise(reach.withColumns(weights))
+        members = skew_join(self._ties.withColumnRenamed("artist_id", "other_id"), self._widths(), "hub")
+        members = skew_join(members, self._partners.toDF("other_id", "other_partners"), "other_id")
+        sums = {"wider_casts": F.sum("casts"), "wider_closeness": F.sum(F.col("closeness") / width)}
+        self._members = materialise(members.withColumns(_over_wider_hubs("other_id", **sums)))
+
+        reached = self._hubs.groupBy("profile").agg(F.count("*").alias("reached"))
+        profiles = skew_join(profiles, reached, "profile", "left")
+        self._sizes = materialise(self._partners.join(profiles, "artist_id", "left"))
 
     def best(self, score: Scorer, places: int) -> DataFrame:
         """Each artist's first ``places`` strangers with their evidence, ``score`` and ``place``.
 
         Ties go to the one with more partners, and then to the smaller id.
         """
-        pairs = _added_up(union_all([self._near, self._shortlists(score, places)]), PAIR).where("artist_id != other_id")
-        pairs = self._strangers(unmatched(pairs, both_ways(self._network.links, *PAIR), PAIR), "artist_id")
-        pairs = self._with_hub_evidence(skew_join(pairs, self._profiles, "artist_id", "left"))
-        return first_rows_by(self._scored(pairs, "artist_id", score), _best_first(), "place", ["artist_id"], places)
+        pairs = _added_up(union_all([self._near, self._shortlists(score, places)]), PAIR, "has_hub_evidence")
+        pairs = unmatched(pairs.where("artist_id != other_id"), both_ways(self._network.links, *PAIR), PAIR)
+        pairs = self._with_hub_evidence(self._strangers(pairs, "artist_id"))
+        return first_rows_by(score(pairs), _best_first(), "place", ["artist_id"], places)
 
     def _reach(self, seats: DataFrame) -> DataFrame:
-        """Per profile, the evidence that leads to each hub other than its own ensembles, and that hub's tie count."""
+        """Per profile, the evidence that leads to each hub other than its own ensembles, and that hub's ``width``."""
         onward = skew_join(seats, seats.select("connector", F.col("hub").alias("target")), "connector")
         bridges = onward.groupBy("hub", "target").agg(F.count("*").alias("seats"), F.expr("sum(1 / partners) AS share"))
         firsts = self._profiles.where("artist_id = profile")
@@ -80,73 +92,141 @@ class Introductions:
         paths = skew_join(own, bridges, "hub").selectExpr("profile", "target", "casts * seats", "closeness * share")
         reach = _added_up(paths.toDF("profile", "hub", *EVIDENCE), ["profile", "hub"])
         reach = unmatched(reach, own.where("hub.is_ensemble"), ["profile", "hub"])
-        return skew_join(reach, self._ties.groupBy("hub").count(), "hub")
+        return skew_join(reach, self._widths(), "hub")
+
+    def _widths(self) -> DataFrame:
+        return self._ties.groupBy("hub").agg(F.count("*").alias("width"))
 
     def _shortlists(self, score: Scorer, places: int) -> DataFrame:
         """The pairs that hubs alone could bring into the first ``places``, with room for those who are no strangers.
 
-        The strangers whom a profile reaches only through its widest hub are in the same order for every profile.
-        That hub is therefore read from one ranked list, and only the profile's other hubs are read whole.
+        The strangers whom a profile reaches only through its widest hub are in the same order for every profile, so
+        the head of that hub's list will do. With the heads of its other hubs, it sets a ``bar`` for everyone else.
         """
-        as_reached = self._ties.toDF("other_id", "hub", *EVIDENCE)
-        members = self._profiles.join(self._partners, "artist_id")
-        depths = members.groupBy("profile").agg((F.max("partners") + places + 1).alias("needed"))
-        requests = self._widest.select("profile", "hub").join(depths, "profile")
-        from_widest = _heads(requests, self._scored(as_reached, "other_id", score), "hub")
-
-        reached = union_all([from_widest, self._narrow]).select("profile", "other_id").distinct()
-        ranking = self._scored(self._with_hub_evidence(self._strangers(reached, "profile")), "profile", score)
         links = both_ways(self._network.apart, *PAIR).groupBy("artist_id").count()
-        needed = (F.zeroifnull("count") + places + 1).alias("needed")
-        requests = self._profiles.join(links, "artist_id", "left").select("artist_id", "profile", needed)
-        return _heads(requests, ranking, "profile").select(*PAIR)
+        artists = self._sizes.dropna(subset="profile").join(links, "artist_id", "left")
+        artists = materialise(artists.withColumn("needed", F.zeroifnull("count") + places + 1))
+        depths = artists.groupBy("profile").agg(
+            F.max("needed").alias("depth"), (F.max("partners") + places + 1).alias("needed")
+        )
+
+        def ranked_by(common: Column, attention: Column) -> DataFrame:
+            measures = {"common": common, "attention": attention, "partners": F.col("other_partners")}
+            return _ranking(score(self._members.withColumns(measures)).drop(*measures, "width"), "hub")
+
+        casts, closeness = F.col("casts"), F.col("closeness")
+        by_tie = ranked_by(casts, closeness)
+        by_ceiling = ranked_by(*_total_ties())
+        widest, narrow = self._hubs.where("wider_common = 0"), self._hubs.where("wider_common > 0")
+        heads = [
+            _heads(widest.join(depths, "profile"), by_tie, "hub"),
+            _heads(narrow.withColumn("needed", F.lit(places + 1)), by_ceiling, "hub"),
+        ]
+        seen = _added_up(_multiplied(union_all(heads)), ["profile", "other_id"], "partners", "other_partners")
+        position = F.row_number().over(Window.partitionBy("profile").orderBy(*_best_first()))
+        leaders = score(self._strangers(seen, "profile")).withColumn("position", position).join(depths, "profile")
+        bar = F.when(F.col("position") == F.col("depth"), _standing()).alias("bar")
+        leaders = materialise(leaders.where("position <= depth").select("profile", "other_id", bar))
+
+        barred = skew_join(narrow, leaders.select("profile", "bar").dropna(), "profile", "left")
+        reached = union_all([leaders, _contenders(barred, by_ceiling, score)]).select("profile", "other_id").distinct()
+        ranking = score(self._with_hub_evidence(self._strangers(reached.toDF(*PAIR), "artist_id")))
+        ranking = _ranking(materialise(ranking.withColumnRenamed("artist_id", "profile").drop("partners")), "profile")
+        shortlists = _heads(artists.select("artist_id", "profile", "needed"), ranking, "profile")
+        return shortlists.select(*PAIR, *EVIDENCE, F.lit(True).alias("has_hub_evidence"))
 
     def _with_hub_evidence(self, pairs: DataFrame) -> DataFrame:
-        """Add all that leads from ``profile`` through hubs to ``other_id`` to any evidence that the pairs have."""
+        """Add both artists' numbers of partners, and all that leads through hubs unless ``has_hub_evidence`` is set.
 
-        def packed(rows: DataFrame, name: str, *key: str) -> DataFrame:
-            return rows.select(*key, F.struct(*EVIDENCE).alias(name))
-
-        own = [F.struct(*EVIDENCE)] if "common" in pairs.columns else []
-        pairs = skew_join(pairs, packed(self._narrow, "narrow", "profile", "other_id"), ["profile", "other_id"], "left")
-        pairs = skew_join(pairs, packed(self._widest, "wide", "profile", "hub"), "profile", "left")
-        ties = packed(self._ties.toDF("other_id", "hub", *EVIDENCE), "tie", "other_id", "hub")
-        pairs = skew_join(pairs, ties, ["other_id", "hub"], "left")
-        for name in EVIDENCE:
-            parts = [*(part[name] for part in own), F.col("narrow")[name], F.col("wide")[name] * F.col("tie")[name]]
-            pairs = pairs.withColumn(name, sum(map(F.zeroifnull, parts)))
-        return pairs.drop("narrow", "hub", "wide", "tie")
+        The hubs between two artists are looked up from the side that has fewer.
+        """
+        others = self._sizes.selectExpr("artist_id AS other_id", "partners AS other_partners", "tied")
+        pairs = materialise(skew_join(skew_join(pairs, self._sizes.drop("tied"), "artist_id"), others, "other_id"))
+        lacking = pairs.where(F.isnull("has_hub_evidence")) if "has_hub_evidence" in pairs.columns else pairs
+        forwards, backwards = (
+            lacking.where(side).select(*PAIR, "profile") for side in ("reached <= tied", "reached > tied")
+        )
+        hubs = self._hubs.select("profile", "hub", *EVIDENCE)
+        ties = self._ties.withColumnRenamed("artist_id", "other_id")
+        forwards = skew_join(skew_join(forwards, hubs, "profile"), ties, ["other_id", "hub"])
+        backwards = skew_join(skew_join(backwards, ties, "other_id"), hubs, ["profile", "hub"])
+        paths = union_all([pairs, _multiplied(forwards), _multiplied(backwards)])
+        return _added_up(paths, PAIR, "partners", "other_partners")
 
     def _strangers(self, pairs: DataFrame, artist: str) -> DataFrame:
         ensembles = self._network.ensembles
         return ensembles.strangers(pairs, artist, "other_id") if ensembles else pairs
 
-    def _scored(self, pairs: DataFrame, artist: str, score: Scorer) -> DataFrame:
-        counted = skew_join(pairs, self._partners.toDF(artist, "partners"), artist)
-        return score(materialise(skew_join(counted, self._partners.toDF("other_id", "other_partners"), "other_id")))
+
+def _contenders(hubs: DataFrame, ranking: DataFrame, score: Scorer) -> DataFrame:
+    """``(profile, other_id)`` for the members of the hubs who could reach the ``bar``, or all where there is none.
+
+    A stranger needs to be found only in the narrowest hub that leads to them, so this hub and the wider ones bound
+    their evidence. That ceiling is the profile's weights times the stranger's ties, so ``ranking`` has it in descending
+    order for every profile. It is tested at positions 1, 2, 4 and so on, and read up to the first that falls short.
+    """
+    casts, closeness = _total_ties()
+    ceiling = {
+        "common": F.greatest("common", "wider_common") * casts,
+        "attention": F.greatest(F.col("attention") * F.col("width"), "wider_attention") * closeness,
+    }
+    probes = score(skew_join(hubs, ranking.where(F.bit_count("position") == 1), "hub").withColumns(ceiling))
+    needed = F.when(_standing() > F.col("bar"), F.col("position") - 1).otherwise(F.col("width"))
+    depths = probes.groupBy("profile", "hub").agg(F.min(needed).alias("needed")).where("needed > 0")
+    read = _multiplied(_heads(materialise(hubs.join(depths, ["profile", "hub"])), ranking, "hub"))
+    closer_ceiling = {
+        "common": F.col("common") + F.col("wider_common") * F.col("wider_casts"),
+        "attention": F.col("attention") + F.col("wider_attention") * F.col("wider_closeness"),
+    }
+    possible = score(read.withColumns(closer_ceiling)).where(F.isnull("bar") | (_standing() <= F.col("bar")))
+    return possible.select("profile", "other_id")
+
+
+def _over_wider_hubs(owner: str, **totals: Column) -> dict[str, Column]:
+    """Each total over the owner's hubs that are wider than the row's, which is 0 for the widest."""
+    wider = Window.partitionBy(owner).orderBy(F.desc("width"), F.desc("hub")).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: F.coalesce(total.over(wider), F.lit(0)) for name, total in totals.items()}
+
+
+def _total_ties() -> tuple[Column, Column]:
+    """A member's casts and scaled closeness over this hub and the wider ones."""
+    return F.col("wider_casts") + F.col("casts"), F.col("wider_closeness") + F.col("closeness") / F.col("width")
 
 
 def _extended(paths: DataFrame, ties: DataFrame, through: str) -> DataFrame:
     """The paths to ``through``, each continued to every ``other_id`` that is tied to it."""
     last = ties.select(through, F.col("artist_id").alias("other_id"), "casts", "closeness")
+    return _multiplied(skew_join(paths, last, through))
+
+
+def _multiplied(paths: DataFrame) -> DataFrame:
     products = {"common": F.col("common") * F.col("casts"), "attention": F.col("attention") * F.col("closeness")}
-    return skew_join(paths, last, through).withColumns(products)
+    return paths.withColumns(products)
+
 
+def _added_up(paths: DataFrame, key: Sequence[str], *kept: str) -> DataFrame:
+    evidence = (F.sum(name).alias(name) for name in EVIDENCE)
+    return paths.groupBy(*key).agg(*evidence, *(F.max(name).alias(name) for name in kept))
 
-def _added_up(paths: DataFrame, key: Sequence[str]) -> DataFrame:
-    return paths.groupBy(*key).agg(*(F.sum(name).alias(name) for name in EVIDENCE))
 
+def _ranking(scored: DataFrame, key: str) -> DataFrame:
+    return number_rows(scored, _best_first(), "position", [key]).drop("score")
 
-def _heads(requests: DataFrame, scored: DataFrame, key: str) -> DataFrame:
-    """Each request with the first ``needed`` values of ``other_id`` in the ranking of its key.
+
+def _heads(requests: DataFrame, ranking: DataFrame, key: str) -> DataFrame:
+    """Each request with the first ``needed`` rows in the ranking of its key.
 
     Positions are joined in pages that grow with their depth, so a long head is few rows and many tasks.
     """
-    ranking = number_rows(scored.select(key, "score", "other_partners", "other_id"), _best_first(), "position", [key])
-    pages = ranking.select(key, "other_id", "position", F.floor(F.sqrt("position")).alias("page"))
+    pages = ranking.withColumn("page", F.floor(F.sqrt("position")))
     asked = requests.withColumn("page", F.explode(F.sequence(F.lit(1), F.floor(F.sqrt("needed")))))
     return skew_join(asked, pages, [key, "page"]).where("position <= needed")
 
 
+def _standing() -> Column:
+    """A value that ascends in the order of :func:`_best_first`."""
+    return F.struct((-F.col("score")).alias("score"), (-F.col("other_partners")).alias("partners"), "other_id")
+
+
 def _best_first() -> list:
     return [F.desc("score"), F.desc("other_partners"), "other_id"]
