@@ -13,16 +13,27 @@ from chartwright.operators.relational import ids_as, skew_join, union_all
 from chartwright.schemas import CATALOG_TABLES, FOREIGN_KEYS, UNIQUE_KEYS, Catalog, Table
 from chartwright.sources.scratch import materialise
 
+KEYS_PER_TASK = 500_000
+
 
 class IntegrityError(Exception):
     """Tables that were about to be published break one of their rules."""
 
 
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``(*key, n, problem)`` for the key values that are partly ``null`` or else ``repeated``."""
+    """``(*key, n, problem)`` for the key values that are partly ``null`` or else ``repeated``.
+
+    Nearly every row is a group of its own, which takes far more memory than its shuffled bytes suggest. So the number
+    of tasks follows the number of rows. Values that may be frequent are counted before the shuffle and crowd no task.
+    """
+    keys, hashed = rows.select(*key), F.xxhash64(*key)
+    frequent, count = keys.select(hashed.alias("hash")).freqItems(["hash"]).crossJoin(keys.groupBy().count()).first()
+    tasks = max(count // KEYS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    parts = keys.where(hashed.isin(frequent)), keys.where(~hashed.isin(frequent)).repartition(tasks, *key)
+    groups = union_all(part.groupBy(*key).agg(F.count("*").alias("n")) for part in parts)
     has_null = F.array_contains(F.array(*(F.isnull(column) for column in key)), True)
     problem = F.when(has_null, "null").when(F.col("n") > 1, "repeated")
-    return rows.groupBy(*key).agg(F.count("*").alias("n")).withColumn("problem", problem).dropna(subset="problem")
+    return groups.withColumn("problem", problem).dropna(subset="problem")
 
 
 def check_unique(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:

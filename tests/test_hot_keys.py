@@ -6,6 +6,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from chartwright.operators import integrity
 from chartwright.operators.chart_history import biggest_movers, song_rank_as_of
 from chartwright.operators.movement import rank_weeks
 from chartwright.operators.numbering import assign_ids, next_id, number_rows
@@ -126,3 +127,11 @@ def test_a_large_group_is_paired_once_and_in_many_tasks(spark):
     pairs = pairs_within(members, ["name"], "member", tile=20)
     assert rows_of(pairs) == [(name, *pair) for name, group in groups.items() for pair in combinations(group, 2)]
     assert largest_task_share(pairs) < 0.15
+
+
+def test_a_key_check_gives_each_task_a_bounded_number_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "KEYS_PER_TASK", 1000, raising=False)
+    rows = spark.range(ROWS).select(F.when(F.col("id") < 60_000, F.col("id") % 30_000).alias("key"))
+    broken = integrity.check_primary_key(rows, ["key"])
+    assert rows_of(broken) == [(None, 30_000, "null"), *((key, 2, "repeated") for key in range(30_000))]
+    assert largest_task_share(broken) * 30_000 < 1000
