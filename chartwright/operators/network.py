@@ -11,7 +11,7 @@ from chartwright.operators.charts import named_credits
 from chartwright.operators.components import both_ways, with_components
 from chartwright.operators.pairs import pairs_within
 from chartwright.operators.partnerships import ENSEMBLE_CAST, Partnerships
-from chartwright.operators.relational import ids_as, skew_join, union_all
+from chartwright.operators.relational import ids_as, shuffled, skew_join, union_all
 from chartwright.operators.repair import song_survivors
 from chartwright.schemas import Catalog
 from chartwright.sources.scratch import materialise, materialise_counted
@@ -22,8 +22,8 @@ LINEAGE_STEPS = 5
 
 def song_casts(catalog: Catalog) -> DataFrame:
     """The catalog's ``casts``, materialised because every graph job reads them several times."""
-    credits = skew_join(catalog.song_artist, ids_as(catalog.artists, "artist_id"), "artist_id", "left_semi")
-    credits = skew_join(credits, ids_as(catalog.songs, "song_id"), "song_id", "left_semi")
+    credits = skew_join(catalog.song_artist, shuffled(ids_as(catalog.artists, "artist_id")), "artist_id", "left_semi")
+    credits = skew_join(credits, shuffled(ids_as(catalog.songs, "song_id")), "song_id", "left_semi")
     return materialise(credits.select("song_id", "artist_id").distinct())
 
 
@@ -104,10 +104,10 @@ def artist_influence(
     linked, count = materialise_counted(network.partner_counts())
     share = 1 / max(count, 1)
     scores = linked.withColumn("score", F.lit(share))
-    for step in range(1, iterations + 1):
+    for _ in range(iterations):
         # Each artist also sends a 1, so every step yields the partner counts that the next one divides by.
         sent = scores.withColumns({"partners": F.lit(1).cast("bigint"), "score": F.col("score") / F.col("partners")})
         scores = network.sum_over_partners(sent).withColumn("score", (1 - damping) * share + damping * F.col("score"))
-        if network.ensembles or step % LINEAGE_STEPS == 0:
-            scores = materialise(scores)
+        # A task reports the metrics of its whole plan to the driver, so a plan holds only one step.
+        scores = materialise(scores)
     return scores

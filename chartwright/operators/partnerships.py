@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartwright.operators.components import both_ways
 from chartwright.operators.pairs import pairs_within
-from chartwright.operators.relational import skew_join, union_all
+from chartwright.operators.relational import shuffled, skew_join, union_all
 from chartwright.sources.scratch import materialise, materialise_counted
 
 ENSEMBLE_CAST = 64
@@ -55,15 +55,16 @@ class Ensembles:
     def sum_over_mates(self, values: DataFrame, names: Sequence[str]) -> DataFrame:
         """Per member, the totals over everyone else in their ensembles: the ensembles' own, less what repeats."""
         totals = [F.sum(name).alias(name) for name in names]
-        members = values.join(self.members, "artist_id")
+        members = values.join(shuffled(self.members), "artist_id")
         songs = self.credits.select(F.col("artist_id").alias("troupe"), "song_id")
         per_troupe = materialise(members.groupBy("troupe").agg(*totals))
-        troupe_songs = skew_join(songs, per_troupe, "troupe")
-        gross = skew_join(troupe_songs.drop(*names), troupe_songs.groupBy("song_id").agg(*totals), "song_id")
-        repeats = skew_join(self.overlaps, per_troupe.withColumnRenamed("troupe", "other"), "other")
+        troupe_songs = skew_join(songs, shuffled(per_troupe), "troupe")
+        per_song = troupe_songs.groupBy("song_id").agg(*totals)
+        gross = skew_join(troupe_songs.drop(*names), shuffled(per_song), "song_id")
+        repeats = skew_join(shuffled(self.overlaps), per_troupe.withColumnRenamed("troupe", "other"), "other")
         net = union_all([gross, repeats.withColumns({name: -F.col("surplus") * F.col(name) for name in names})])
         reach = net.groupBy("troupe").agg(F.struct(*totals).alias("reach"))
-        return skew_join(members, reach, "troupe").select(
+        return skew_join(members, shuffled(reach), "troupe").select(
             "artist_id", *((F.col("reach")[name] - F.col(name)).alias(name) for name in names)
         )
 
@@ -82,10 +83,10 @@ class Partnerships:
 
     @classmethod
     def of(cls, casts: DataFrame, ensemble_cast: int = ENSEMBLE_CAST) -> "Partnerships":
-        sized = same_sets(casts, "song_id", ["artist_id"]).where("song_id = first AND size > 1")
+        sized = shuffled(same_sets(casts, "song_id", ["artist_id"]).where("song_id = first AND size > 1"))
         credits = materialise(skew_join(casts, sized, "song_id").withColumn("closeness", 1 / (F.col("size") - 1)))
         is_large = F.col("size") > ensemble_cast
-        pairs = pairs_within(credits.where(~is_large), ["song_id", "closeness"], "artist_id")
+        pairs = pairs_within(shuffled(credits.where(~is_large)), ["song_id", "closeness"], "artist_id")
         strength = F.count("*").alias("casts"), F.sum("closeness").alias("closeness")
         links = materialise(pairs.groupBy("a", "b").agg(*strength))
         large, any_large = materialise_counted(credits.where(is_large).select("song_id", "artist_id", "closeness"))
@@ -98,7 +99,7 @@ class Partnerships:
         """From numbers per ``artist_id``, their totals over each artist's distinct partners."""
         names = values.drop("artist_id").columns
         spokes = both_ways(self.apart.select("a", "b"), "partner_id", "artist_id")
-        sent = [skew_join(spokes, values.withColumnRenamed("artist_id", "partner_id"), "partner_id")]
+        sent = [skew_join(shuffled(spokes), values.withColumnRenamed("artist_id", "partner_id"), "partner_id")]
         if self.ensembles:
             sent.append(self.ensembles.sum_over_mates(values, names))
         return union_all(sent).groupBy("artist_id").agg(*(F.sum(name).alias(name) for name in names))
@@ -119,4 +120,4 @@ def same_sets(rows: DataFrame, owner: str, element: Sequence[str]) -> DataFrame:
     halves = [F.bit_xor(F.xxhash64(F.lit(half), *element)).alias(half) for half in ("high", "low")]
     sets = rows.groupBy(owner).agg(F.count("*").alias("size"), *halves)
     firsts = sets.groupBy("high", "low").agg(F.min(owner).alias("first"))
-    return skew_join(sets, firsts, ["high", "low"]).select(owner, "first", "size")
+    return skew_join(sets, shuffled(firsts), ["high", "low"]).select(owner, "first", "size")

@@ -32,6 +32,15 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """The rows, marked so that their next join broadcasts neither side.
+
+    A broadcast passes through the driver, and is chosen by a table's stored size, which for ids is a small part of
+    what is sent. In a loop it is also sent again at every step.
+    """
+    return rows.hint("merge")
+
+
 def unmatched(groups: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The aggregated ``groups`` whose key is not among ``others``.
 

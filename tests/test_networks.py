@@ -145,3 +145,9 @@ def test_splitting_crowded_buckets_saves_comparisons_and_loses_no_pair(spark):
     compared = rows_of(similarity.candidate_shapes(shapes, 0.7, bands=36, band_size=6), "a", "b")
     assert matches_among(compared) == matches_among(unsplit) != set()
     assert len(compared) < len(unsplit) / 10
+
+
+def test_a_step_of_influence_broadcasts_nothing_and_leaves_no_lineage(spark):
+    catalog = catalog_with_casts(spark, [{1, 2}, {2, 3}])
+    assert "Broadcast" not in final_plan(Partnerships.of(network.song_casts(catalog)).partner_counts())
+    assert "Join" not in final_plan(network.artist_influence(catalog, iterations=1))
