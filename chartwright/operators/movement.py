live_sql_charts: rank a chart's history in one shuffle

Symptom: Every full chart asked for in SQL shuffled its whole history ten times, even for a week without any facts.
Evidence: At ten times sf0.1 each call wrote 144 MB and read 172 MB of shuffle for 17 MB of tables: the facts were totalled twice, and ranking took five more exchanges.
Fix: Total the facts once, rank each band of streams in one window and split only crowded bands, broadcast the band offsets (under 5,600 a week at any size), and stop early when the week has no facts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1980 -> 1042 s, shuffle 10.19 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.85 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 253 MB; at 6 GB of input CPU 10637 -> 5031 s, shuffle 79.79 -> 30.88 GB, spill 0.53 -> 0.36 GB, read 12.65 -> 11.19 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1718 -> 1052 s, shuffle 7.91 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.77 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 253 MB.

@@ -14,6 +14,8 @@ from chartwright.operators.numbering import first_rows_by, number_rows
 from chartwright.operators.relational import union_all
 
 SONG = ("song_id",)
+# In a lazy ranking, one window numbers at most 2**CELL_BITS songs.
+CELL_BITS = 16
 
 
 def history_of(keys: Sequence[str] = SONG) -> WindowSpec:
@@ -41,29 +43,33 @@ def rank_top(totals: DataFrame, places: int, keys: Sequence[str] = SONG, measure
 def rank_lazily(totals: DataFrame, period: Sequence[str]) -> DataFrame:
     """The song ranks of :func:`rank_weeks` as one plan, through which a later filter on the period reaches the scan.
 
-    Instead of sampled ranges it uses fixed ones: *bands* of streams within 2% of each other, and in these, *cells*
-    of equal streams and neighbouring song ids. A rank is the rows of earlier bands and cells plus the place in its own.
+    Instead of sampled ranges it uses fixed ones: *bands* of streams within 2% of each other. A crowded band is split
+    into *cells* of equal streams and neighbouring song ids, and any other band is one cell. A rank is the rows of
+    earlier bands and cells plus the place in its own.
     """
     magnitude = F.floor(64 * F.log1p(F.abs(F.col("streams").cast("double")))) * F.signum("streams").cast("int")
-    # Unknown streams come first, and a struct lets them join on plain equality.
-    placed = totals.withColumns(
-        {
-            "_band": F.coalesce(magnitude, F.lit(2**31)),
-            "_cell": F.struct("streams", F.shiftright("song_id", 16).alias("block")),
-        }
-    )
+    banded = totals.withColumn("_band", F.coalesce(magnitude, F.lit(2**31)))
     band, cell = [*period, "_band"], [*period, "_band", "_cell"]
 
     def rows_before(within: Sequence[str], *order: Column | str) -> Column:
         return F.sum("count").over(Window.partitionBy(*within).orderBy(*order)) - F.col("count")
 
-    cells = placed.groupBy(*cell).count()
-    bands = cells.groupBy(*band).agg(F.sum("count").alias("count"))
-    in_band = cells.select(*cell, rows_before(band, F.desc("_cell.streams"), "_cell.block").alias("_in_band"))
-    before_band = bands.select(*band, rows_before(period, F.desc("_band")).alias("_before_band"))
-    in_cells = placed.withColumn("_in_cell", F.row_number().over(Window.partitionBy(*cell).orderBy("song_id")))
-    rank = (F.col("_before_band") + F.col("_in_band") + F.col("_in_cell")).alias("rank")
-    return in_cells.join(in_band, cell).join(before_band, band).select(*totals.columns, rank)
+    is_crowded = (F.col("count") > 2**CELL_BITS).alias("_is_crowded")
+    before_band = rows_before(period, F.desc("_band")).alias("_before_band")
+    bands = banded.groupBy(*band).count().select(*band, is_crowded, before_band)
+    tie = F.struct("streams", F.shiftright("song_id", CELL_BITS).alias("block"))
+    # The range of a bigint holds fewer than 5,600 bands, however many rows a period has.
+    placed = banded.join(F.broadcast(bands), band).withColumn("_cell", F.when(F.col("_is_crowded"), tie))
+
+    # The earlier cells of a crowded band enter each cell's window as one row, which a filter on the period reaches.
+    cells = placed.where("_is_crowded").groupBy(*cell).count()
+    earlier = cells.select(*cell, rows_before(band, F.desc("_cell.streams"), "_cell.block").alias("_rows"))
+    order = F.asc_nulls_first("_before_band"), F.desc_nulls_first("streams"), "song_id"
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Spark keeps the aliases of a union's first input. Naming its columns here lets all branches share one scan.
+    songs = placed.toDF(*placed.columns).withColumn("_rows", F.lit(1))
+    rank = (F.col("_before_band") + F.sum("_rows").over(so_far)).alias("rank")
+    return union_all([songs, earlier]).select(*totals.columns, rank).where(F.isnotnull("rank"))
 
 
 def previous_week_rank(ranked: DataFrame, keys: Sequence[str] = SONG) -> DataFrame:

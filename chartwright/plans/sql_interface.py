@@ -13,6 +13,7 @@ if those are current.
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +39,24 @@ PLAIN_CHART = """
     SELECT * FROM {period_ranks} LEFT JOIN {period_details} USING (end_date, start_date, song_id)
     WHERE start_date = first_day AND end_date = last_day"""
 
-# Each song's history shrinks to one row in an aggregation, which starts on the map side.
+# Each song's history shrinks to one row in an aggregation, which starts on the map side. The asked week is one row, or
+# none if it has no facts, in which case adaptive execution stops before it ranks any history.
 COMPUTED_CHART = """
-    SELECT *, abs(previous - rank) AS move,
+    SELECT /*+ BROADCAST(asked_week) */ *, abs(previous - rank) AS move,
            CASE WHEN weeks = 1 THEN 'NEW' WHEN previous IS NULL THEN 'RE-ENTRY'
                 WHEN rank < previous THEN 'UP' WHEN rank > previous THEN 'DOWN' ELSE 'STOP' END AS type_move
     FROM (
-        SELECT song_id, max_by(rank, end_date) AS rank, max_by(streams, end_date) AS streams, min(rank) AS peak,
-               min(rank) FILTER (WHERE days_ago = 7) AS previous, count(*) AS weeks,
-               max(start_date) AS start_date, max(end_date) AS end_date
+        SELECT start_date, max(end_date) AS end_date FROM {weekly_facts}
+        WHERE start_date = first_day AND end_date <= last_day
+        GROUP BY start_date
+    ) AS asked_week
+    JOIN (
+        SELECT song_id, min(rank) AS peak, count(*) AS weeks, min(rank) FILTER (WHERE days_ago = 7) AS previous,
+               min(rank) FILTER (WHERE days_ago = 0) AS rank, min(streams) FILTER (WHERE days_ago = 0) AS streams,
+               min(end_date) FILTER (WHERE days_ago = 0) AS end_date
         FROM (SELECT *, datediff(last_day, end_date) AS days_ago FROM {weekly_ranks} WHERE end_date <= last_day)
         GROUP BY song_id
-    )
+    ) USING (end_date)
     LEFT JOIN {period_details} USING (end_date, start_date, song_id)
     WHERE start_date = first_day AND end_date = last_day"""
 
@@ -93,13 +100,16 @@ def register_sql_interface(
 
 def _serve(catalog: Catalog, published: DataFrame | None, check: str | None, first_end: date) -> None:
     """Point the functions at views with names of their own, so that each function switches to all of them at once."""
-    spark, ranks = catalog.songs.sparkSession, period_ranks(catalog)
-    on_calendar = ranks.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end))
+    spark = catalog.songs.sparkSession
+    # Filtered after ranking, the branches of the plan would differ, and each would read and total the facts anew.
+    weekly_facts = catalog.weeks_songs.where(is_calendar_week(F.col("start_date"), F.col("end_date"), first_end))
+    ranks = period_ranks(replace(catalog, weeks_songs=weekly_facts)) if published is None else published
     views = _create_views(
         {
-            "period_ranks": ranks,
+            "period_ranks": period_ranks(catalog),
             "period_details": period_details(catalog),
-            "weekly_ranks": on_calendar if published is None else published,
+            "weekly_facts": weekly_facts,
+            "weekly_ranks": ranks,
         }
     )
     full_chart = COMPUTED_CHART if published is None else PUBLISHED_CHART

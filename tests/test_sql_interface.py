@@ -1,5 +1,6 @@
 """The SQL functions read only what a call needs, and never answer from an outdated version."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -12,8 +13,9 @@ from chartwright.plans.sql_interface import register_sql_interface
 from chartwright.queries import charts as chart_queries
 from chartwright.queries import reports
 from chartwright.schemas import DELETE_REQUESTS, FACT_UPDATES
+from chartwright.sources.tables import working_warehouse
 from tests.golden import CHARTS
-from tests.support import final_plan, frame, in_order, period, rows_of, store, week
+from tests.support import catalog_of, configured, final_plan, frame, in_order, period, rows_of, store, week
 
 
 def ask(spark, function, number):
@@ -36,6 +38,42 @@ def test_ranks_from_fixed_ranges_equal_those_from_a_sort(spark, odd_dir):
         assert rows_of(movement.rank_lazily(totals, ["end_date"])) == rows_of(movement.rank_weeks(totals))
 
 
+def test_only_crowded_bands_are_split_and_ranks_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(movement, "CELL_BITS", 2)
+    streams = [None, 0, 1000, 1000, 1001, 1002, -5]
+    rows = [(week(song % 2), song - 30, streams[song % 7] if song < 90 else 2 ** (song - 79)) for song in range(99)]
+    totals = frame(spark, "end_date date, song_id bigint, streams bigint", rows)
+    assert rows_of(movement.rank_lazily(totals, ["end_date"])) == rows_of(movement.rank_weeks(totals))
+
+
+def test_history_is_totalled_once_and_shuffled_once_to_be_ranked(spark, data_dir):
+    register_sql_interface(working_warehouse(spark, data_dir, None))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(ask(spark, "top_songs_week_full", 22).select("song_id", "rank", "streams", "peak"))
+    assert len(re.findall(r"FileScan parquet \[[^]]*streams#", plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*_cell#", plan)) == 1
+
+
+def test_a_week_without_facts_ranks_nothing_and_odd_facts_change_no_chart(spark):
+    dated = [(1, 0, 5), (1, 0, 5), (2, 0, None), (None, 0, 9), (7, 0, 9), (1, 2, None), (2, 2, 1), (7, 3, 1)]
+    undated = [(20, 1, None, week(1), 1), (21, 2, period(1)[0], None, 1), (22, 2, period(1)[0], week(2), 1)]
+    catalog = catalog_of(
+        spark,
+        artists=[(1, None)],
+        record_companies=[(1, None)],
+        songs=[(1, None, 1), (2, "", 1)],
+        song_artist=[(1, 1, 1), (2, 2, 1)],
+        weeks_songs=[(n, song, *period(at), streams) for n, (song, at, streams) in enumerate(dated)] + undated,
+    )
+    register_sql_interface(catalog)
+    assert rows_of(ask(spark, "top_songs_week_full", 2), "song_id", "rank", "streams", "type_move", "peak") == [
+        (1, 1, None, "RE-ENTRY", 1),
+        (2, 2, 1, "RE-ENTRY", 1),
+    ]
+    chart = ask(spark, "top_songs_week_full", 1).select("song_id", "rank")
+    assert "Window" not in final_plan(chart) and not chart.collect()
+
+
 def test_each_call_sees_the_commits_before_it(spark, warehouse, repaired):
     register_sql_interface(warehouse)
     assert ask(spark, "top_songs_week_full", 2).isEmpty()
