@@ -88,6 +88,15 @@ def normalise_merged(staging: DataFrame, songs: DataFrame) -> Catalog:
     return _catalog(staging, songs, facts.select("id", "song_id", "start_date", "end_date", "streams"))
 
 
+def first_listings(staging: DataFrame) -> DataFrame:
+    """Per title, source and artist list, the ``id`` of its first row.
+
+    A song is listed week after week. These rows stand in for all of them wherever only first appearances count, as
+    for new names and :func:`first_rows`.
+    """
+    return staging.groupBy(*STAGED_SONG_KEY, "artist_names").agg(F.min("id").alias("id"))
+
+
 def first_rows(staging: DataFrame) -> DataFrame:
     """Per title and source, the ``id`` and ``artist_names`` of its first row, whose credits the song keeps."""
     return staging.groupBy(*STAGED_SONG_KEY).agg(

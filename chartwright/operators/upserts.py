@@ -37,13 +37,14 @@ def identify_changes(changes: DataFrame, facts: DataFrame, key: Sequence[str], s
     """
     stored = facts.groupBy(*key).agg(F.min("id").alias("stored_id"))
     matched = materialise(changes.join(stored, list(key), "left"))
-    restated = matched.dropna(subset="stored_id").withColumn("id", F.col("stored_id"))
+    restated = matched.where(F.isnotnull("stored_id")).withColumn("id", F.col("stored_id"))
     return restated.unionByName(assign_ids(matched.where(F.isnull("stored_id")), key, start))
 
 
 def apply_changes(facts: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The facts with each change in the place of all stored facts that have its key."""
-    untouched = skew_join(facts, changes.select(*key), key, "left_anti")
+    """The facts with each of :func:`identify_changes` in the place of all stored facts that have its key."""
+    restated = changes.where(F.isnotnull("stored_id"))
+    untouched = skew_join(facts, restated.select(*key), key, "left_anti")
     return untouched.unionByName(changes.select(*facts.columns))
 
 

@@ -19,10 +19,15 @@ from chartwright.sources.warehouse import Draft, Warehouse, weeks_of
 log = logging.getLogger(__name__)
 
 
-def merge_facts(draft: Draft, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert one change per key, rewriting only their weeks; return them with ``id`` and ``stored_id``."""
+def merge_facts(draft: Draft, changes: DataFrame, key: Sequence[str], dates: DataFrame | None = None) -> DataFrame:
+    """Upsert one change per key, rewriting only their weeks; return them with ``id`` and ``stored_id``.
+
+    Given ``dates``, which are any rows with the same end dates as the changes, the changes are computed only once.
+    """
     weeks, start = concurrently(
-        draft.spark, partial(weeks_of, changes), partial(next_id, draft.read(WEEKS_SONGS).select("id"))
+        draft.spark,
+        partial(weeks_of, changes if dates is None else dates),
+        partial(next_id, draft.read(WEEKS_SONGS).select("id")),
     )
     stored = draft.read(WEEKS_SONGS, weeks)
     identified = upserts.identify_changes(changes, stored, key, start)

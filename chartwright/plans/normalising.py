@@ -88,15 +88,16 @@ def merge_batch(draft: Draft, staging: DataFrame) -> DataFrame:
     no table.
     """
     dated = staging.dropna(subset="end_date")
+    listings = materialise(normalise.first_listings(dated))
     concurrently(
         draft.spark,
-        partial(add_unknown_names, draft, dated),
+        partial(add_unknown_names, draft, listings),
         partial(draft.append_missing, UNDATED_ROWS, staging.where(F.isnull("end_date"))),
     )
-    songs = _add_unknown_songs(draft, dated)
+    songs = _add_unknown_songs(draft, listings)
     totals = normalise.song_week_totals(normalise.latest_track_weeks(dated)).drop("id", "uri_count")
-    changes = materialise(skew_join(totals, songs, STAGED_SONG_KEY, nulls_match=True))
-    return merge_facts(draft, changes, ("song_id", "end_date"))
+    changes = skew_join(totals, songs, STAGED_SONG_KEY, nulls_match=True)
+    return merge_facts(draft, changes, ("song_id", "end_date"), dates=dated)
 
 
 def withdraw_facts(draft: Draft, song_weeks: DataFrame, weeks: Weeks) -> DataFrame:

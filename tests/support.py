@@ -60,6 +60,13 @@ def final_plan(result):
         return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how often one of them has been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    counted = rows.rdd.map(lambda row: reads.add(1) or row)
+    return rows.sparkSession.createDataFrame(counted, rows.schema), reads
+
+
 def rows_of(result, *columns):
     """A result as sorted tuples, with nulls first."""
     return in_order((result.select(*columns) if columns else result).collect())

@@ -9,7 +9,7 @@ from chartwright.plans import cleanup, normalising
 from chartwright.schemas import ARTISTS, DELETE_REQUESTS, RECORD_COMPANIES, VALUE_LIMITS, WEEKS_SONGS
 from chartwright.sources.warehouse import Draft
 from tests.golden import CHARTS, golden_staging
-from tests.support import catalog_of, contents, frame, period, rows_of, staged, store, week
+from tests.support import catalog_of, contents, counting_reads, frame, period, rows_of, staged, store, week
 
 
 def sizes(catalog):
@@ -27,6 +27,22 @@ def colliding(spark):
     )
 
 
+@pytest.fixture
+def odd_batch(spark):
+    """A song whose artists come only with its later rows, one without title or label, and a row that comes twice."""
+    columns = ("id", "track_name", "source", "artist_names", "end_date", "streams")
+    rows = [
+        (1, "A", "Red", None, week(0), 1),
+        (2, "A", "Red", "Bo, Ana", week(1), 2),
+        (3, "A", "Red", "Bo, Ana", week(1), 3),
+        (4, None, None, "Ana", week(0), 4),
+        (5, "", "", "Cy,Bo", week(1), None),
+        (5, "", "", "Cy,Bo", week(1), None),
+        (6, "B", "Blue", "Dee", None, 6),
+    ]
+    return staged(spark, *(dict(zip(columns, row)) for row in rows))
+
+
 def test_golden_feed_normalises_and_repairs(unrepaired, repaired):
     assert [name for _, name in rows_of(unrepaired.artists)] == ["Ana", "Bo", "Cy", "Dee", "The Third", "Eñe", "Zed"]
     assert (sizes(unrepaired), sizes(repaired)) == ([7, 2, 12, 19, 12], [7, 2, 5, 7, 12])
@@ -70,6 +86,28 @@ def test_batches_merged_one_by_one_give_the_golden_chart_and_can_be_merged_again
     assert rows_of(warehouse.read(normalising.UNDATED_ROWS), "id") == [(13,)]
 
 
+def test_a_batch_is_read_once_for_all_its_names_and_songs(spark, warehouse, odd_batch):
+    stored = {"songs": [(1, None, None)], "weeks_songs": [(n, 1, *period(n // 3), 9) for n in (1, 2, 7)]}
+    store(warehouse, catalog_of(spark, **stored))
+    batch, reads = counting_reads(odd_batch)
+    normalising.append_batch(warehouse, batch)
+    assert contents(warehouse.catalog()) == {
+        "artists": [(1, "Bo"), (2, "Ana"), (3, "Cy")],
+        "record_companies": [(1, "Red"), (2, "")],
+        "songs": [(1, None, None), (2, "A", 1), (3, "", 2)],
+        "song_artist": [(1, 3, 3), (2, 3, 1)],
+        "weeks_songs": [
+            (1, 1, *period(0), 4),
+            (7, 1, *period(2), 9),
+            (8, 2, *period(0), 1),
+            (9, 2, *period(1), 3),
+            (10, 3, *period(1), None),
+        ],
+    }
+    # Once each for names and songs, for totals, for weeks and for undated rows.
+    assert reads.value == 4 * odd_batch.count()
+
+
 def test_new_rows_never_adopt_dangling_ones(spark, warehouse):
     dangling = {"songs": [(1, "A", 5)], "song_artist": [(1, 8, 3)], "weeks_songs": [(1, 9, *period(0), 1)]}
     store(warehouse, catalog_of(spark, **dangling))
