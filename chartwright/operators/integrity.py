@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,16 @@ from pyspark.sql.types import StringType
 from chartwright.functions.bits import block_of, mask_agg
 from chartwright.functions.weeks import FIRST_WEEK_END, is_calendar_week
 from chartwright.operators.relational import ids_as, skew_join, union_all
-from chartwright.schemas import CATALOG_TABLES, FOREIGN_KEYS, UNIQUE_KEYS, Catalog, Table
+from chartwright.schemas import CATALOG_TABLES, FOREIGN_KEYS, NAME_TABLES, UNIQUE_KEYS, Catalog, Table
 from chartwright.sources.scratch import materialise
 
 KEYS_PER_TASK = 500_000
+# The rules of a sound catalog. While they are checked, each goes by its place in RULES.
+KEY_RULES = (
+    *(f"primary key of {table.name}" for table in CATALOG_TABLES),
+    *(f"unique key of {table.name}" for table in UNIQUE_KEYS),
+)
+RULES = (*KEY_RULES, *(f"foreign key {key.child.name}.{key.column}" for key in FOREIGN_KEYS))
 
 
 class IntegrityError(Exception):
@@ -86,16 +94,20 @@ def broken_unique_keys(catalog: Catalog) -> DataFrame:
 def require_sound(catalog: Catalog) -> None:
     """Raise :class:`IntegrityError` unless every primary key, unique key and foreign key holds.
 
-    This guards every rebuild of the catalog and only has to count, so it shuffles masks of ids instead of rows.
+    This guards every rebuild of the catalog and only has to count, so it shuffles masks of ids instead of rows. One
+    scan of a table serves all the rules on its numbers.
     """
-    faults = {f"primary key of {table.name}": _surplus_rows(catalog[table], ["id"]) for table in CATALOG_TABLES}
-    for table, key in UNIQUE_KEYS.items():
-        faults[f"unique key of {table.name}"] = _surplus_rows(catalog[table].dropna(subset=list(key)), key)
-    for child, column, parent in FOREIGN_KEYS:
-        faults[f"foreign key {child.name}.{column}"] = _missing_ids(catalog[child], column, catalog[parent])
-    found = union_all(counts.where("n > 0").withColumn("rule", F.lit(rule)) for rule, counts in faults.items())
-    if broken := found.groupBy("rule").sum("n").collect():
-        raise IntegrityError("; ".join(f"{rule}: {count} broken" for rule, count in sorted(broken)))
+    numbers = union_all(_numbers_by_rule(catalog[table], table) for table in CATALOG_TABLES)
+    blocks = numbers.withColumn("either", F.coalesce("held", "wanted")).groupBy("rule", block_of("either"), "rest")
+    is_reference = F.col("rule") >= len(KEY_RULES)
+    surplus = F.count("*") - F.zeroifnull(F.bit_count(mask_agg("held")))
+    faults = [blocks.agg(F.when(is_reference, _missing_ids("wanted", "held")).otherwise(surplus).alias("n"))]
+    for table in NAME_TABLES:
+        repeats = _surplus_rows(catalog[table].dropna(subset=list(UNIQUE_KEYS[table])), UNIQUE_KEYS[table])
+        faults.append(repeats.withColumn("rule", F.lit(RULES.index(f"unique key of {table.name}"))))
+    if broken := union_all(faults).where("n > 0").groupBy("rule").sum("n").collect():
+        named = sorted((RULES[rule], count) for rule, count in broken)
+        raise IntegrityError("; ".join(f"{rule}: {count} broken" for rule, count in named))
 
 
 def deletion_outcomes(catalog: Catalog, targets: Mapping[Table, DataFrame]) -> Catalog:
@@ -152,17 +164,35 @@ def uncharted_facts(catalog: Catalog, first_end: date = FIRST_WEEK_END) -> DataF
     return judged.select("id", "song_id", "end_date", "streams", reason.alias("reason")).dropna(subset="reason")
 
 
+def _numbers_by_rule(rows: DataFrame, table: Table) -> DataFrame:
+    """Each row once per ``rule`` on its numbers, with the key it has ``held`` or the id it has ``wanted`` of a parent.
+
+    ``rest`` holds the other columns of a key that has several.
+    """
+
+    def entry(rule: str, **values: Column) -> Column:
+        fields = (F.lit(values.get(name)).alias(name) for name in ("held", "wanted", "rest"))
+        return F.struct(F.lit(RULES.index(rule)).alias("rule"), *fields)
+
+    entries = [entry(f"primary key of {table.name}", held=F.col("id"))]
+    for child, column, parent in FOREIGN_KEYS:
+        rule = f"foreign key {child.name}.{column}"
+        if table is parent:
+            entries.append(entry(rule, held=F.col("id")))
+        if table is child:
+            entries.append(entry(rule, wanted=F.col(column)))
+    if table in UNIQUE_KEYS and table not in NAME_TABLES:
+        first, *rest = key = UNIQUE_KEYS[table]
+        unique = entry(f"unique key of {table.name}", held=F.col(first), rest=F.struct(*rest))
+        entries.append(F.when(reduce(and_, map(F.isnotnull, key)), unique))
+    return rows.select(F.inline(F.array(*entries))).where(F.isnotnull("rule"))
+
+
 def _surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Counts ``n`` that add up to the rows whose key repeats another's or begins with a null."""
-    first, *rest = key
-    if rows.schema[first].dataType == StringType():
-        return rows.groupBy(*key).agg((F.count("*") - F.least(F.count(first), F.lit(1))).alias("n")).select("n")
-    surplus = F.count("*") - F.zeroifnull(F.bit_count(mask_agg(first)))
-    return rows.groupBy(block_of(first), *rest).agg(surplus.alias("n")).select("n")
-
-
-def _missing_ids(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Counts ``n`` that add up to the distinct non-null values of ``column`` that are no id of ``parent``."""
-    ids = union_all([child.select(column), parent.select("id")]).withColumn("either", F.coalesce(column, "id"))
-    missing = mask_agg(column).bitwiseAND(F.bitwise_not(F.zeroifnull(mask_agg("id"))))
-    return ids.groupBy(block_of("either")).agg(F.bit_count(missing).alias("n")).select("n")
+    """Counts ``n`` that add up to the rows whose key repeats another's."""
+    return rows.groupBy(*key).agg((F.count("*") - 1).alias("n")).select("n")
+
+
+def _missing_ids(wanted: str, held: str) -> Column:
+    """An aggregate that counts the distinct non-null values of one column that the other lacks, within a block."""
+    return F.bit_count(mask_agg(wanted).bitwiseAND(F.bitwise_not(F.zeroifnull(mask_agg(held)))))

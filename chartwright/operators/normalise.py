@@ -77,15 +77,17 @@ def normalise(staging: DataFrame) -> Catalog:
     return _catalog(staging, staging, load_weekly_facts(staging))
 
 
-def normalise_merged(staging: DataFrame, songs: DataFrame) -> Catalog:
+def normalise_merged(staging: DataFrame, songs: DataFrame, listings: DataFrame | None = None) -> Catalog:
     """A fresh catalog with duplicates already merged, where ``songs`` are the :func:`first_rows` of ``staging``.
 
     Its charts equal those of :func:`normalise` followed by a repair, with reloaded rows counted once. It never
-    makes the per-row songs and credits that the repair would delete, which are most of them.
+    makes the per-row songs and credits that the repair would delete, which are most of them. Artists and labels are
+    taken from ``listings``, the :func:`first_listings` of ``staging``, if those are at hand.
     """
     song_ids = songs.select(*STAGED_SONG_KEY, F.col("id").alias("song_id"))
     facts = skew_join(song_week_totals(latest_track_weeks(staging)), song_ids, STAGED_SONG_KEY, nulls_match=True)
-    return _catalog(staging, songs, facts.select("id", "song_id", "start_date", "end_date", "streams"))
+    named = staging if listings is None else listings
+    return _catalog(named, songs, facts.select("id", "song_id", "start_date", "end_date", "streams"))
 
 
 def first_listings(staging: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def rebuild_catalog(warehouse: Warehouse, staging: DataFrame, merge_duplicates:
     draft = warehouse.open()
     with scratch_scope(draft.spark):
         if merge_duplicates:
-            catalog = normalise.normalise_merged(staging, materialise(normalise.first_rows(staging)))
+            listings = materialise(normalise.first_listings(staging))
+            catalog = normalise.normalise_merged(staging, materialise(normalise.first_rows(listings)), listings)
         else:
             catalog = normalise.normalise(staging)
         draft.replace_all({table: catalog[table] for table in CATALOG_TABLES})

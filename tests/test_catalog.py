@@ -108,6 +108,15 @@ def test_a_batch_is_read_once_for_all_its_names_and_songs(spark, warehouse, odd_
     assert reads.value == 4 * odd_batch.count()
 
 
+def test_a_rebuild_reads_staging_once_for_names_and_songs_and_once_for_facts(warehouse, odd_batch):
+    staging, reads = counting_reads(odd_batch)
+    normalising.rebuild_catalog(warehouse, staging, merge_duplicates=True)
+    assert contents(warehouse.catalog()) == contents(
+        normalise.normalise_merged(odd_batch, normalise.first_rows(odd_batch))
+    )
+    assert reads.value == 2 * odd_batch.count()
+
+
 def test_new_rows_never_adopt_dangling_ones(spark, warehouse):
     dangling = {"songs": [(1, "A", 5)], "song_artist": [(1, 8, 3)], "weeks_songs": [(1, 9, *period(0), 1)]}
     store(warehouse, catalog_of(spark, **dangling))
@@ -195,6 +204,30 @@ def test_an_unsound_catalog_is_refused_with_every_broken_rule(spark, repaired):
     ]
 
 
+def test_one_read_of_a_table_checks_all_rules_on_its_numbers(spark):
+    repeated = [(1, 1, *period(0), 1), (2, 1, *period(0), 1), (2, 1, *period(1), 1), (None, -65, *period(0), 1)]
+    exempt = [(3, 1, None, week(0), 1), (4, 1, None, week(0), 1), (5, None, *period(0), 1), (6, None, *period(0), 1)]
+    catalog = catalog_of(
+        spark,
+        songs=[(1, None, None), (1, "", 4), (None, "a", 4)],
+        song_artist=[(1, None, None), (2, 1, 64), (3, 65, 0)],
+        weeks_songs=repeated + exempt,
+    )
+    facts, reads = counting_reads(catalog.weeks_songs)
+    with pytest.raises(integrity.IntegrityError) as refusal:
+        integrity.require_sound(replace(catalog, weeks_songs=facts))
+    assert str(refusal.value).split("; ") == [
+        "foreign key song_artist.artist_id: 2 broken",
+        "foreign key song_artist.song_id: 1 broken",
+        "foreign key songs.record_company_id: 1 broken",
+        "foreign key weeks_songs.song_id: 1 broken",
+        "primary key of songs: 2 broken",
+        "primary key of weeks_songs: 2 broken",
+        "unique key of weeks_songs: 1 broken",
+    ]
+    assert reads.value == len(repeated + exempt)
+
+
 def test_limits_count_code_points_and_are_inclusive(spark):
     artists = frame(spark, ARTISTS.ddl, [(1, "🌙" * 120), (2, "x" * 120 + " "), (3, None)])
     assert rows_of(integrity.check_value_limits(artists, VALUE_LIMITS[ARTISTS])) == [(2, "name", 121, 120)]
