live_sql_charts: ask for one chart at a time

Symptom: At ten times sf0.1 the query outgrew a 1,500 MB limit on Spark's driver and did not finish.
Evidence: The driver reached 1,501 MB while it planned and ran four charts side by side.
Fix: Ask for the watched dates one after another, through the same SQL functions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1980 -> 1042 s, shuffle 10.19 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.85 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 253 MB; at 6 GB of input CPU 10637 -> 5031 s, shuffle 79.79 -> 30.88 GB, spill 0.53 -> 0.36 GB, read 12.65 -> 11.19 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1718 -> 1052 s, shuffle 7.91 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.77 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 253 MB.

@@ -1,12 +1,10 @@
 """The calendar, the weekly song charts and the rank history behind them."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwright.concurrency import concurrently
 from chartwright.functions.weeks import FIRST_WEEK_END
 from chartwright.operators import calendar, charts, movement
 from chartwright.operators.relational import union_all
@@ -103,7 +101,8 @@ def live_sql_charts(spark: SparkSession, data_dir: str, output_dir: str | None =
         return rows.select(F.lit(stage).alias("stage"), F.lit(day).alias("find_date"), "*").drop("found_start_date")
 
     def answers(stage: str) -> list[DataFrame]:
-        return concurrently(spark, *(partial(answer, stage, day) for day in WATCHED_DAYS))
+        # A chart has a large plan, so asking for one at a time spares the memory of Spark's driver.
+        return [answer(stage, day) for day in WATCHED_DAYS]
 
     stored = answers("stored")
     facts.upsert_facts(warehouse, read(FACT_UPDATES))

@@ -1,6 +1,7 @@
 """The SQL functions read only what a call needs, and never answer from an outdated version."""
 
 import re
+import threading
 from datetime import datetime
 
 import pytest
@@ -74,6 +75,19 @@ def test_a_week_without_facts_ranks_nothing_and_odd_facts_change_no_chart(spark)
     assert "Window" not in final_plan(chart) and not chart.collect()
 
 
+def test_watched_dates_are_asked_one_at_a_time(spark, empty_dir, monkeypatch):
+    askers = []
+
+    def asked(spark, day):
+        askers.append(threading.current_thread())
+        return spark.range(1), spark.range(0)
+
+    monkeypatch.setattr(chart_queries, "register_sql_interface", lambda warehouse: None)
+    monkeypatch.setattr(chart_queries, "_asked_in_sql", asked)
+    assert chart_queries.live_sql_charts(spark, empty_dir).count() == 12
+    assert askers == [threading.current_thread()] * 12
+
+
 def test_each_call_sees_the_commits_before_it(spark, warehouse, repaired):
     register_sql_interface(warehouse)
     assert ask(spark, "top_songs_week_full", 2).isEmpty()
